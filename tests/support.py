@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {
@@ -27,6 +28,27 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives for the SQL."""
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    """The result of the SQL in pandas, for brute-force checks."""
+    with duck(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
+class Stop(Exception):
+    """Stands for a job being stopped."""
+
+
+def stop(*_args, **_kwargs) -> None:
+    """A stand-in for the step at which a job is stopped."""
+    raise Stop
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
     with duck(data_dir) as connection:

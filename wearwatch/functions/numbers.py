@@ -15,6 +15,11 @@ def is_finite(number: Column) -> Column:
     return F.coalesce(F.abs(number) < math.inf, F.lit(False))
 
 
+def finite_or_null(number: Column) -> Column:
+    """The number if it is finite."""
+    return F.when(is_finite(number), number)
+
+
 def parse_decimal(text: Column, as_type: str = "double") -> Column:
     """The decimal number in ``text``, ignoring ASCII white space around it, or null.
 

@@ -34,5 +34,5 @@ def run_all(
     remaining = progress.entry.get("remaining") or list(stages)
     for position, stage in enumerate(remaining, start=1):
         stages[stage]()
-        progress.commit({"finished": stage, "remaining": remaining[position:]})
+        progress.commit([], finished=stage, remaining=remaining[position:])
     return read_table(spark, f"{output}/answers")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.domain import DEFAULT_RULE, LabelRule
@@ -32,6 +32,7 @@ def arrived_before(stamp: str, moment: datetime) -> Column:
 
 def upsert_daily_means(store: Store, files: DataFrame) -> DataFrame:
     """Merge a batch of sensor files into the stored daily means. A path counts once, however often it comes."""
+    store = store.latest()
     merges.merge_files(store, sensor_files.summarize(sensor_files.identify(files)))
     store.commit()
     return merges.stored_means(store)
@@ -39,6 +40,7 @@ def upsert_daily_means(store: Store, files: DataFrame) -> DataFrame:
 
 def upsert_utilization(store: Store, facts: DataFrame) -> DataFrame:
     """Merge a batch of warehouse rows into the stored copy, in which the latest load of each day wins."""
+    store = store.latest()
     usage = utilization.valid(facts).select(*LATEST_USAGE.columns)
 
     def merge_valid() -> None:
@@ -52,18 +54,14 @@ def upsert_utilization(store: Store, facts: DataFrame) -> DataFrame:
 
 
 def refresh_matrix(
-    spark: SparkSession,
-    sources: FleetSources,
-    location: str,
-    until: datetime | None = None,
-    rule: LabelRule = DEFAULT_RULE,
+    store: Store, sources: FleetSources, until: datetime | None = None, rule: LabelRule = DEFAULT_RULE
 ) -> DataFrame:
     """Apply what has arrived since the last refresh, and before ``until``, to the stored distinct matrix.
 
     Each source is read from its last noted arrival time on, that time included, because more rows with the
     same stamp may have come since. The merges ignore the rows that they have already seen.
     """
-    store = Store(spark, location)
+    store, spark = store.latest(), store.spark
 
     def unread(rows: DataFrame, source: str, stamp: str) -> DataFrame:
         if mark := store.notes.get("read_until", {}).get(source):

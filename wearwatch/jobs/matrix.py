@@ -40,9 +40,9 @@ DEFAULT_OPTIONS = MatrixOptions()
 
 def build_features(spark: SparkSession, sources: FleetSources, output: str) -> DataFrame:
     """Write the unlabelled feature table, keyed by aircraft and day, to ``output``."""
-    summaries = sensor_files.summarize(sensor_files.identify(SENSOR_FILES.read(spark, sources.sensor_files)))
+    files = sensor_files.identify(SENSOR_FILES.read(spark, sources.sensor_files))
     usage = utilization.valid(UTILIZATION.read(spark, sources.utilization))
-    return write_table(matrix.feature_rows(usage, sensor_files.daily_means(summaries)), output)
+    return write_table(matrix.feature_rows(usage, sensor_files.daily_means(files)), output)
 
 
 def build_matrix(
@@ -57,9 +57,10 @@ def build_matrix(
     facts = UTILIZATION.read(spark, sources.utilization)
     log = INTERRUPTIONS.read(spark, sources.interruptions)
     with cached(sensor_files.summarize(files, options.drop_tail)) as summaries:
+        means = sensor_files.as_means(sensor_files.daily_sums(summaries))
         rows, *_ = in_parallel(
             spark,
-            lambda: write_table(_label(summaries, utilization.valid(facts), log, options), f"{output}/table"),
+            lambda: write_table(_label(means, utilization.valid(facts), log, options), f"{output}/table"),
             lambda: write_quarantine(utilization.rejected(facts), f"{output}/quarantine/utilization"),
             lambda: write_quarantine(events.rejected(log, options.rule), f"{output}/quarantine/interruptions"),
         )
@@ -101,16 +102,15 @@ def backfill_matrix(
         starts = [F.lit(month).cast("date") for month in months]
         # The range can be pushed into the scan; the list leaves out finished months within it.
         wanted = F.col("day").between(starts[0], F.last_day(starts[-1])) & month_of("day").isin(*starts)
-        summaries = sensor_files.summarize(files.where(wanted), options.drop_tail)
-        store.replace(MATRIX, _label(summaries, usage.where(wanted), log, options), months)
+        means = sensor_files.daily_means(files.where(wanted), options.drop_tail)
+        store.replace(MATRIX, _label(means, usage.where(wanted), log, options), months)
         finished.update(months)
         store.notes["finished_months"] = sorted(finished)
         store.commit()
     return store.read(MATRIX)
 
 
-def _label(summaries: DataFrame, usage: DataFrame, log: DataFrame, options: MatrixOptions) -> DataFrame:
-    means = sensor_files.daily_means(summaries)
+def _label(means: DataFrame, usage: DataFrame, log: DataFrame, options: MatrixOptions) -> DataFrame:
     found = events.maintenance_events(log, options.rule)
     if options.distinct:
         return matrix.labelled_distinct(usage, means, events.label_window(found, options.rule.horizon_days))

@@ -1,4 +1,8 @@
-"""Jobs that apply the saved tree. Each loads the model first, so a missing one stops it before any work."""
+"""Jobs that apply the saved tree.
+
+Each loads the model first, so a missing one stops it before any work. ``drop_tail`` must be as it was when
+the model's matrix was built.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +25,22 @@ def answer_requests(
     output: str,
     drop_tail: bool = True,
 ) -> DataFrame:
-    """Write one answer per request to ``output``: a label, or a status that says what is missing.
-
-    ``drop_tail`` must be as it was when the model's matrix was built.
-    """
+    """Write one answer per request to ``output``: a label, or a status that says what is missing."""
     tree = load_tree(spark, model_location)
     asked = scoring.with_day(REQUESTS.read(spark, requests))
     files, usage = _files_and_usage(spark, sources)
     files = narrowed_to(files, asked.select(*AIRCRAFT_DAY))
-    means = sensor_files.daily_means(sensor_files.summarize(files, drop_tail))
+    means = sensor_files.daily_means(files, drop_tail)
     return write_table(scoring.answer(asked, scoring.day_answers(usage, means, tree)), output)
 
 
 def score_one(
-    spark: SparkSession, aircraft: str, day_text: str, sources: FleetSources, model_location: str
+    spark: SparkSession,
+    aircraft: str,
+    day_text: str,
+    sources: FleetSources,
+    model_location: str,
+    drop_tail: bool = True,
 ) -> DataFrame:
     """The answer for one aircraft and one ``ddmmyy`` day, with the sensor data behind it.
 
@@ -43,7 +49,7 @@ def score_one(
     tree = load_tree(spark, model_location)
     files, usage = _files_and_usage(spark, sources)
     this_pair = (F.col("aircraft") == aircraft) & (F.col("day") == parse_day(F.lit(day_text)))
-    means = checkpointed(sensor_files.daily_means(sensor_files.summarize(files.where(this_pair))))
+    means = checkpointed(sensor_files.daily_means(files.where(this_pair), drop_tail))
     request = small_frame(spark, [{"aircraft": aircraft, "day_text": day_text}], "aircraft string, day_text string")
     answered = scoring.answer(scoring.with_day(request), scoring.day_answers(usage.where(this_pair), means, tree))
     ok = F.col("status") == "ok"
@@ -56,11 +62,13 @@ def score_one(
     )
 
 
-def score_fleet(spark: SparkSession, sources: FleetSources, model_location: str, output: str) -> DataFrame:
+def score_fleet(
+    spark: SparkSession, sources: FleetSources, model_location: str, output: str, drop_tail: bool = True
+) -> DataFrame:
     """Write the score of every aircraft-day with both inputs to ``output``, with the id of the model."""
     tree = load_tree(spark, model_location)
     files, usage = _files_and_usage(spark, sources)
-    features = matrix.feature_rows(usage, sensor_files.daily_means(sensor_files.summarize(files)))
+    features = matrix.feature_rows(usage, sensor_files.daily_means(files, drop_tail))
     scores = scoring.day_scores(features, tree).withColumn("model_id", F.lit(tree.model_id).cast("bigint"))
     return write_table(scores, output)
 

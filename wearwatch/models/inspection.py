@@ -18,12 +18,14 @@ _BOUNDS = [f"{feature}_{end}" for feature in FEATURES for end in ("above", "upto
 
 def leaf_coverage(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     """Every leaf of every tree, reached or not: its rule, its training counts, and the rows that reach it."""
-    reached = F.array(
-        *(
-            F.struct(F.lit(tree.model_id).cast("bigint").alias("model_id"), tree.leaf().alias("node_no"))
-            for tree in trees
-        )
-    )
+
+    def leaf_in(model_id: Column) -> Column:
+        leaf = F.coalesce(*(F.when(model_id == tree.model_id, tree.leaf()) for tree in trees))
+        return F.struct(model_id.alias("model_id"), leaf.alias("node_no"))
+
+    # Inside a lambda the trees are walked as expressions. Inlined side by side, they would make one generated
+    # method too large for the JVM to compile.
+    reached = F.transform(F.lit([tree.model_id for tree in trees]), leaf_in)
     seen = (
         rows.select("label", F.inline(reached))
         .groupBy("model_id", "node_no")

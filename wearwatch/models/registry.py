@@ -82,7 +82,7 @@ def _find(spark: SparkSession, location: str) -> tuple[str, int]:
     """The folder of the current model, and its id if it was saved by this library."""
     log = CommitLog(spark, location)
     if log.version:
-        return f"{log.location}/{log.entry['folder']}", log.entry.get("model_id", 0)
+        return log.current_folders()[0], log.entry.get("model_id", 0)
     if not filesystem.exists(spark, location) or log.holds_only_drafts():
         raise ModelNotFoundError(location)
     return location, 0

@@ -26,12 +26,17 @@ def booked(feed: DataFrame) -> DataFrame:
 def kept_readings(readings: DataFrame) -> DataFrame:
     """Booked readings without copies, without each flight's final reading and without unusable values.
 
-    The final reading is found by an aggregate and removed by an anti join on the same columns that the
-    copies are removed by. The readings are therefore shuffled once, evenly, whatever the flights' sizes.
+    An aggregate finds each flight's last stamp and sends a marker to the group in which that reading's
+    copies meet. The readings are thus shuffled once, evenly and unsorted, whatever the flights' sizes.
     """
-    final = readings.groupBy(*FLIGHT).agg(F.max("ts").alias("ts"))
-    unique = readings.where(is_finite(F.col("value"))).dropDuplicates([*FLIGHT, "ts"])
-    return unique.join(final, [*FLIGHT, "ts"], "left_anti").select(*readings.columns)
+    markers = readings.groupBy(*FLIGHT).agg(F.max("ts").alias("ts"), F.lit(True).alias("final"))
+    usable = readings.where(is_finite(F.col("value"))).withColumn("final", F.lit(False))
+    unique = (
+        usable.unionByName(markers, allowMissingColumns=True)
+        .groupBy(*FLIGHT, "ts")
+        .agg(F.max("value").alias("value"), F.bool_or("final").alias("final"))
+    )
+    return unique.where(~F.col("final")).select(*readings.columns)
 
 
 def daily_sums(kept: DataFrame) -> DataFrame:

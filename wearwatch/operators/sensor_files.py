@@ -1,6 +1,6 @@
 """From whole flight files to readings, per-file sums and daily means.
 
-A file is parsed in the task that scans it, so its text never goes through a shuffle.
+A file is parsed in the task that holds it, so no operator here sends its text through a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,37 +21,39 @@ def identify(files: DataFrame) -> DataFrame:
     The other operators of this module take the result of this one.
     """
     name = F.col("file_name")
-    dated = files.withColumn("file_name", fmt.file_name("path")).withColumn("day", fmt.flight_day(name))
+    named = files.withColumn("file_name", fmt.file_name("path"))
+    dated = named.select("*", evaluated_once(day=fmt.flight_day(name)))
     return dated.withColumns(
         {part: F.when(_well_named(), name.substr(*span)) for part, span in fmt.NAME_PARTS.items()}
     )
 
 
 def summarize(files: DataFrame, drop_tail: bool = True) -> DataFrame:
-    """Replace each file's content by what its body holds.
+    """Replace each file's content by what its body holds, without a shuffle.
 
     ``readings`` and ``value_sum`` cover the finite values, and ``bad_lines`` lists the other lines of the
     body with their numbers. With ``drop_tail`` off, the final reading belongs to the body too.
     """
-    final_newline = F.col("content").endswith("\n")
-    body = fmt.body_of(fmt.pieces_of("content"), fmt.TAIL_PIECES if drop_tail else final_newline.cast("int"))
-    parsed = files.select("*", evaluated_once(values=fmt.line_values(body)))
-    counted = parsed.withColumn("finite", F.filter("values", is_finite))
+    values, finite = F.col("values"), F.col("finite")
     numbered = F.transform(
-        F.arrays_zip(body.alias("line"), "values"),
+        F.arrays_zip(F.col("body").alias("line"), values),
         lambda entry, index: entry.withField("line_no", index + fmt.FIRST_BODY_LINE),
     )
     bad_lines = F.transform(
         F.filter(numbered, lambda entry: ~is_finite(entry["values"])), lambda entry: entry.dropFields("values")
     )
-    return counted.withColumns(
-        {
-            "readings": F.size("finite").cast("bigint"),
-            "value_sum": _sum_of(F.col("finite")),
-            "bad_lines": F.when(F.size("finite") < F.size("values"), bad_lines).otherwise(F.array()),
-            "final_newline": final_newline,
-        }
-    ).drop("content", "values", "finite")
+    summary = evaluated_once(
+        readings=F.size(finite).cast("bigint"),
+        value_sum=_sum_of(finite),
+        bad_lines=F.when(F.size(finite) < F.size(values), bad_lines).otherwise(F.array()),
+    )
+    return (
+        _with_body(files, drop_tail)
+        .withColumn("values", fmt.line_values(F.col("body")))
+        .withColumn("finite", F.filter(values, is_finite))
+        .select("*", summary)
+        .drop("body", "values", "finite")
+    )
 
 
 def flight_means(summaries: DataFrame) -> DataFrame:
@@ -83,9 +85,9 @@ def as_means(sums: DataFrame) -> DataFrame:
     return sums.withColumn("sensor_avg", F.col("value_sum") / F.col("readings")).drop("value_sum")
 
 
-def daily_means(summaries: DataFrame) -> DataFrame:
+def daily_means(files: DataFrame, drop_tail: bool = True) -> DataFrame:
     """Mean sensor value per aircraft and flight day, with the number of files and readings behind it."""
-    return as_means(daily_sums(summaries))
+    return as_means(daily_sums(summarize(files, drop_tail)))
 
 
 def audit(summaries: DataFrame) -> DataFrame:
@@ -199,6 +201,14 @@ def mean_variants(files: DataFrame) -> DataFrame:
     return per_day.where(F.col("sensor_avg").isNotNull())
 
 
+def _with_body(files: DataFrame, drop_tail: bool) -> DataFrame:
+    split = files.withColumns(
+        {"pieces": fmt.pieces_of("content"), "final_newline": F.col("content").endswith("\n")}
+    )
+    tail = fmt.TAIL_PIECES if drop_tail else F.col("final_newline").cast("int")
+    return split.withColumn("body", fmt.body_of(F.col("pieces"), tail)).drop("content", "pieces")
+
+
 def _well_named() -> Column:
     return F.col("day").isNotNull()
 

@@ -26,15 +26,18 @@ def splittable_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str
     return rows.select("*", spread).join(other.select("*", spread), ["_spread", *keys], how).drop("_spread")
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def narrowed_to(rows: DataFrame, wanted: DataFrame, wanted_rows: int | None = None) -> DataFrame:
     """At least the rows that match ``wanted`` in its columns, without shuffling ``rows``.
 
-    This only saves work ahead of an exact join. If the wanted keys are few, their hashes are broadcast and
-    filter the scan; if not, all rows pass.
+    This only saves work ahead of an exact join. Up to `MAX_BROADCAST_KEYS` wanted keys are broadcast as
+    hashes and filter the scan; beyond that, all rows pass. Give ``wanted_rows`` if they are counted already.
     """
     key_hash = F.xxhash64(*wanted.columns)
-    hashes = wanted.select(key_hash.alias("_wanted")).distinct()
-    if hashes.count() > max_keys:
+    hashes = wanted.select(key_hash.alias("_wanted"))
+    if wanted_rows is None:
+        hashes = hashes.distinct()
+        wanted_rows = hashes.count()
+    if wanted_rows > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wearwatch.domain import CLASSES, FEATURES, SEED, TEST_SHARE
 from wearwatch.functions.evaluation import evaluated_once
 from wearwatch.functions.labels import indexed_label
-from wearwatch.functions.numbers import is_finite, parse_decimal, parse_whole
+from wearwatch.functions.numbers import finite_or_null, parse_decimal, parse_whole
 from wearwatch.operators.skew import running_totals
 
 TRAIN, TEST = "train", "test"
@@ -82,7 +82,7 @@ def _parsed(text: DataFrame) -> DataFrame:
         dm=parse_whole(F.col("dm")),
         sensor_avg=parse_decimal(F.col("sensoravg"), "float"),
     )
-    finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in ("fh", "sensor_avg")}
+    finite = {name: finite_or_null(F.col(name)) for name in ("fh", "sensor_avg")}
     kept = text.withColumn("as_read", F.struct(*text.columns))
     return kept.select("as_read", "row_id", "label", numbers).withColumns(finite)
 

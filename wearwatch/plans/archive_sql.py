@@ -1,7 +1,7 @@
 """What the queries on the archived matrix return, in DuckDB's SQL over views named after the input tables."""
 
 from wearwatch.plans.matrix_sql import FEATURE_ROWS
-from wearwatch.plans.sensors_sql import finite_decimal, trimmed
+from wearwatch.plans.sensors_sql import finite_decimal, nearest_float, trimmed
 
 
 def _whole(text: str) -> str:
@@ -9,9 +9,9 @@ def _whole(text: str) -> str:
     return f"CASE WHEN {shaped} THEN TRY_CAST(split_part({trimmed(text)}, '.', 1) AS INT) END"
 
 
-_FEATURE_AND_VALUE = """
+_FEATURE_AND_VALUE = f"""
 unnest(['fh', 'fc', 'dm', 'sensor_avg']) AS feature,
-unnest([fh::FLOAT::DOUBLE, fc::DOUBLE, dm::DOUBLE, sensor_avg::FLOAT::DOUBLE]) AS value
+unnest([{nearest_float("fh")}, fc::DOUBLE, dm::DOUBLE, {nearest_float("sensor_avg")}]) AS value
 """
 
 TYPED_MATRIX = f"""

@@ -42,7 +42,7 @@ class DataFolder:
 
     def daily_means(self) -> DataFrame:
         """The sensor mean of each aircraft and day, from the flight files."""
-        return sensor_files.daily_means(sensor_files.summarize(self.files()))
+        return sensor_files.daily_means(self.files())
 
     def booked_readings(self) -> DataFrame:
         """The feed's rows that have an aircraft and a flight day."""

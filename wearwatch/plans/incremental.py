@@ -23,7 +23,7 @@ def upsert_sensor_daily_mean(spark: SparkSession, data_dir: str, cutoff: datetim
     files, early = DataFolder(spark, data_dir).read(SENSOR_FILES), arrived_before("modified_at", cutoff)
     store = Store(spark, scratch_location(spark, "means"))
     upsert_daily_means(store, files.where(early))
-    first_load = store.version
+    first_load = store.latest().version
     upsert_daily_means(store, files.where(~early))
     means = upsert_daily_means(store, files.where(~early))
     outcome = (
@@ -45,9 +45,9 @@ def upsert_latest_utilization(spark: SparkSession, data_dir: str, cutoff: dateti
 
 def refresh_matrix_incrementally(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The refreshed matrix, each row beside the mean and the label that it had at the cutoff."""
-    sources, location = FleetSources.in_folder(data_dir), scratch_location(spark, "refresh")
-    before = refresh_matrix(spark, sources, location, until=cutoff)
-    after = refresh_matrix(spark, sources, location)
+    sources, store = FleetSources.in_folder(data_dir), Store(spark, scratch_location(spark, "refresh"))
+    before = refresh_matrix(store, sources, until=cutoff)
+    after = refresh_matrix(store, sources)
     old = before.withColumnsRenamed({"sensor_avg": "old_sensor_avg", "label": "old_label"})
     return after.join(old, [*AIRCRAFT_DAY, *USAGE], "left")
 

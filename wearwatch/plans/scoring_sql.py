@@ -1,7 +1,7 @@
 """What the scoring queries return, in DuckDB's SQL over views named after the input tables."""
 
 from wearwatch.plans.matrix_sql import FEATURE_ROWS, VALID_UTILIZATION
-from wearwatch.plans.sensors_sql import READINGS_WITHOUT_TAIL, SENSOR_DAILY_MEAN, ddmmyy
+from wearwatch.plans.sensors_sql import READINGS_WITHOUT_TAIL, SENSOR_DAILY_MEAN, ddmmyy, nearest_float
 
 CURRENT_MODEL = "SELECT max(model_id) FROM tree_nodes"
 
@@ -17,8 +17,8 @@ def walked(rows: str, models: str = CURRENT_MODEL) -> str:
         SELECT item, model_id, child, list_append(node_path, child),
                if(list_contains(used, tested), used, list_append(used, tested))
         FROM (SELECT *, ['fh', 'fc', 'dm', 'sensor_avg'][feature_index + 1] AS tested,
-                     if([item.fh::FLOAT::DOUBLE, item.fc::DOUBLE, item.dm::DOUBLE,
-                         item.sensor_avg::FLOAT::DOUBLE][feature_index + 1] <= threshold,
+                     if([{nearest_float("item.fh")}, item.fc::DOUBLE, item.dm::DOUBLE,
+                         {nearest_float("item.sensor_avg")}][feature_index + 1] <= threshold,
                         left_child, right_child) AS child
               FROM walk JOIN tree_nodes USING (model_id, node_no) WHERE left_child <> -1)
     )

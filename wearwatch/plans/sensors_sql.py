@@ -16,6 +16,11 @@ def finite_decimal(text: str, as_type: str = "DOUBLE") -> str:
     return f"CASE WHEN regexp_full_match({trimmed(text)}, '{_DECIMAL}') AND isfinite({number}) THEN {number} END"
 
 
+def nearest_float(number: str) -> str:
+    """SQL for the nearest 32-bit float as a double. DuckDB's own cast fails where the result is infinite."""
+    return f"coalesce(TRY_CAST({number} AS FLOAT)::DOUBLE, {number} * 'infinity'::DOUBLE)"
+
+
 def ddmmyy(text: str) -> str:
     """SQL for the date in a text of six digits, or null."""
     return f"CASE WHEN regexp_full_match({text}, '[0-9]{{6}}') THEN try_strptime({text}, '%d%m%y')::DATE END"

@@ -4,48 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.plans.folder import DataFolder
 from wearwatch.sources.scratch import scratch_location
+from wearwatch.sources.store import Store
 from wearwatch.sources.tables import REQUESTS, SENSOR_FEED, SENSOR_FILES, FleetSources
 from wearwatch.streaming import alerts, labels, requests, sensors
 
 
 def stream_sensor_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sensor means, kept current as flight files land."""
-    location = scratch_location(spark, "daily-means")
-    sensors.start_daily_means(spark, SENSOR_FILES.located_in(data_dir), location).awaitTermination()
-    return sensors.daily_means(spark, location)
+    store = Store(spark, scratch_location(spark, "daily-means"))
+    sensors.start_daily_means(store, SENSOR_FILES.located_in(data_dir)).awaitTermination()
+    return sensors.daily_means(store)
 
 
 def stream_flight_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running mean per flight of the live feed, always holding back the flight's latest reading."""
-    location = scratch_location(spark, "flight-means")
-    sensors.start_flight_means(spark, SENSOR_FEED.located_in(data_dir), location).awaitTermination()
-    return sensors.flight_means(spark, location)
+    store = Store(spark, scratch_location(spark, "flight-means"))
+    sensors.start_flight_means(store, SENSOR_FEED.located_in(data_dir)).awaitTermination()
+    return sensors.flight_means(store)
 
 
 def stream_hourly_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly sensor level per aircraft from the live feed, with late readings set aside."""
-    location = scratch_location(spark, "hourly-stats")
-    sensors.start_hourly_stats(spark, SENSOR_FEED.located_in(data_dir), location).awaitTermination()
-    return sensors.hourly_stats(spark, location)
+    store = Store(spark, scratch_location(spark, "hourly-stats"))
+    sensors.start_hourly_stats(store, SENSOR_FEED.located_in(data_dir)).awaitTermination()
+    return sensors.hourly_stats(store)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction requests, each answered exactly once as it arrives."""
-    data, location = DataFolder(spark, data_dir), scratch_location(spark, "answers")
-    asked = REQUESTS.located_in(data_dir)
-    requests.start_answering(spark, asked, data.sources, data.models, location).awaitTermination()
-    return requests.answers(spark, location).drop("model_id")
+    data, store = DataFolder(spark, data_dir), Store(spark, scratch_location(spark, "answers"))
+    requests.start_answering(store, REQUESTS.located_in(data_dir), data.sources, data.models).awaitTermination()
+    return requests.answers(store).drop("model_id")
 
 
 def stream_fleet_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintenance alerts that stand once all sensor files and utilization rows have arrived."""
-    data, location = DataFolder(spark, data_dir), scratch_location(spark, "alerts")
-    alerts.start_alerts(spark, data.sources, data.models, location).awaitTermination()
-    return alerts.standing_alerts(spark, location)
+    data, store = DataFolder(spark, data_dir), Store(spark, scratch_location(spark, "alerts"))
+    alerts.start_alerts(store, data.sources, data.models).awaitTermination()
+    return alerts.standing_alerts(store)
 
 
 def stream_label_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label of every aircraft-day, kept current as utilization rows and reports arrive."""
-    location = scratch_location(spark, "labels")
-    labels.start_day_labels(spark, FleetSources.in_folder(data_dir), location).awaitTermination()
-    return labels.day_labels(spark, location)
+    store = Store(spark, scratch_location(spark, "labels"))
+    labels.start_day_labels(store, FleetSources.in_folder(data_dir)).awaitTermination()
+    return labels.day_labels(store)

@@ -8,6 +8,7 @@ never has to delete anything.
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,12 +33,28 @@ class CommitLog:
         """A name, relative to the location, that no other attempt has used."""
         return f"{DATA_PREFIX}{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, entry: dict[str, Any]) -> None:
-        """Make ``entry`` the latest. Fails if another writer has committed since this log was opened."""
+    def commit(self, folders: Sequence[str], **facts: Any) -> None:
+        """Make the folders, and the facts about them, the latest. Fails if another writer got there first."""
+        entry = {"folders": list(folders), **facts}
         filesystem.create_text(self.spark, self._file(self.version + 1), json.dumps(entry, indent=1))
         self.version += 1
         self.entry = entry
 
+    def current_folders(self) -> list[str]:
+        """The locations of the folders that the latest commit names."""
+        return [f"{self.location}/{name}" for name in self.entry.get("folders", [])]
+
+    def superseded_folders(self) -> list[str]:
+        """The replaced and abandoned folders, for a retention job to remove once their readers are done.
+
+        Folders meant for the next commit are left out, since a writer may be at work in them.
+        """
+        if not self.version:
+            return []
+        next_commit = f"{DATA_PREFIX}{self.version + 1:08d}"
+        unused = set(filesystem.list_names(self.spark, self.location)) - set(self.entry["folders"])
+        return sorted(f"{self.location}/{n}" for n in unused if n.startswith(DATA_PREFIX) and n < next_commit)
+
     def holds_only_drafts(self) -> bool:
         """Whether an existing location has nothing but what writers left that never reached a commit."""
         names = filesystem.list_names(self.spark, self.location)

@@ -15,13 +15,13 @@ def replacing(spark: SparkSession, location: str, **notes: Any) -> Iterator[str]
     log = CommitLog(spark, location)
     folder = log.new_folder()
     yield f"{log.location}/{folder}"
-    log.commit({"folder": folder, **notes})
+    log.commit([folder], **notes)
 
 
 def current_folder(spark: SparkSession, location: str) -> str:
     """Where the data of a location is: its latest output, or the location itself if no job here wrote it."""
     log = CommitLog(spark, location)
-    return f"{log.location}/{log.entry['folder']}" if log.version else location
+    return log.current_folders()[0] if log.version else location
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wearwatch.operators.skew import narrowed_to
 from wearwatch.sources import filesystem
 from wearwatch.sources.commits import CommitLog
 from wearwatch.sources.scratch import small_frame
@@ -58,9 +59,19 @@ class Store:
         """The number of commits so far."""
         return self._log.version
 
+    @property
+    def location(self) -> str:
+        """The folder of the store."""
+        return self._log.location
+
+    def latest(self) -> "Store":
+        """The same store opened anew: with all commits so far, and without uncommitted changes."""
+        return Store(self.spark, self.location, self.period)
+
     def commit(self) -> None:
         """Publish all changes made through this object, in one step."""
-        self._log.commit({"period": self.period, "notes": self.notes, "tables": self._folders})
+        in_use = {name for periods in self._folders.values() for names in periods.values() for name in names}
+        self._log.commit(sorted(in_use), period=self.period, notes=self.notes, tables=self._folders)
 
     def periods_of(self, rows: DataFrame, dated_by: str = "day") -> list[str]:
         """The periods that the rows fall in. The calendar bounds their number, however many rows there are."""
@@ -79,10 +90,21 @@ class Store:
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def unseen(self, table: StoredTable, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """The rows whose keys the table does not hold yet. Equal keys must imply an equal period."""
+        """The rows whose keys the table does not hold yet. Equal keys must imply an equal date.
+
+        Only the periods and the span of time that the rows cover are read, and against a small batch the
+        stored keys are filtered in the scan instead of being shuffled.
+        """
         if not self._folders.get(table.name):
             return rows
-        return _without(rows, self.read(table, self.periods_of(rows, table.dated_by)).select(*keys))
+        day = F.col(table.dated_by).cast("date")
+        extent = [F.collect_set(self._period_of(table.dated_by)), F.min(day), F.max(day), F.count("*")]
+        periods, first, last, size = rows.agg(*extent).first()
+        stored = self.read(table, periods)
+        stamp, kind = F.col(table.dated_by), stored.schema[table.dated_by].dataType
+        in_span = (stamp >= F.lit(first).cast(kind)) & (stamp < F.date_add(F.lit(last), 1).cast(kind))
+        candidates = stored.where(in_span | stamp.isNull()).select(*keys)
+        return _without(rows, narrowed_to(candidates, rows.select(*keys), size))
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         """Add rows without rewriting what is there."""

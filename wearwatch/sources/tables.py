@@ -70,11 +70,16 @@ Source = str | Database | FileTree | MatrixCsv
 
 @dataclass(frozen=True)
 class Table:
-    """An input table: the columns that every job needs, and ``extras`` that only some jobs ask for."""
+    """An input table: the columns that every job needs, and ``extras`` that only some jobs ask for.
+
+    ``spread_by`` names a unique column of a table whose rows cost far more to parse than to move. If such a
+    table is so small that its scan would leave most cores idle, it is repartitioned. A large one never is.
+    """
 
     name: str
     columns: Mapping[str, str]
     extras: Mapping[str, str] = field(default_factory=dict)
+    spread_by: str | None = None
 
     def located_in(self, data_dir: str) -> str:
         """The table's usual place in a folder of Parquet tables."""
@@ -87,7 +92,11 @@ class Table:
         found = {column.name.lower(): column for column in rows.schema}
         if missing := [name for name in wanted if name not in found]:
             raise MissingColumnsError(f"{self.name} from {source!r} lacks the columns {', '.join(missing)}")
-        return rows.select(*(_as_type(found[name], kind).alias(name) for name, kind in wanted.items()))
+        typed = rows.select(*(_as_type(found[name], kind).alias(name) for name, kind in wanted.items()))
+        cores = spark.sparkContext.defaultParallelism
+        if self.spread_by and typed.rdd.getNumPartitions() * 2 < cores:
+            return typed.repartition(cores, self.spread_by)
+        return typed
 
     def stream(self, spark: SparkSession, source: str | FileTree, *extras: str, **options: str) -> DataFrame:
         """The declared columns of the files that land at a location, as a stream."""
@@ -111,7 +120,9 @@ def _as_type(column: StructField, kind: str) -> Column:
     return F.col(column.name).try_cast(kind)
 
 
-SENSOR_FILES = Table("sensor_files", {"path": "string", "content": "string", "modified_at": "timestamp_ntz"})
+SENSOR_FILES = Table(
+    "sensor_files", {"path": "string", "content": "string", "modified_at": "timestamp_ntz"}, spread_by="path"
+)
 SENSOR_FEED = Table(
     "sensor_readings",
     {
@@ -176,11 +187,11 @@ TREE_NODES = Table(
 
 @dataclass(frozen=True)
 class FleetSources:
-    """Where the three inputs of the labelled matrix are."""
+    """Where the three inputs of the labelled matrix are. A job that does not read one lets it be None."""
 
-    sensor_files: Source
-    utilization: Source
-    interruptions: Source
+    sensor_files: Source | None = None
+    utilization: Source | None = None
+    interruptions: Source | None = None
 
     @classmethod
     def in_folder(cls, data_dir: str) -> "FleetSources":

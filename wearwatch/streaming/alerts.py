@@ -1,6 +1,6 @@
 """Maintenance alerts, raised and withdrawn as sensor files and utilization rows arrive in either order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,34 +16,34 @@ ALERTS = StoredTable("alerts", "aircraft string, day date, probability double, s
 
 
 def start_alerts(
-    spark: SparkSession, sources: FleetSources, model_location: str, location: str, pace: Pace = CATCH_UP
+    store: Store, sources: FleetSources, model_location: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Score an aircraft-day once both sources have it, and again whenever either adds to it.
 
     An alert stands while the prediction is Maintenance; a later file can withdraw it.
     """
-    tree = load_tree(spark, model_location)
+    tree = load_tree(store.spark, model_location)
 
-    def rescore(store: Store, batch: DataFrame) -> None:
-        merges.merge_arrivals(store, batch)
-        days, periods = merges.touched_days(store, batch)
+    def rescore(state: Store, batch: DataFrame) -> None:
+        merges.merge_arrivals(state, batch)
+        days, periods = merges.touched_days(state, batch)
         if not periods:
             return
-        means = merges.stored_means(store, periods).join(days, AIRCRAFT_DAY, "left_semi")
+        means = merges.stored_means(state, periods).join(days, AIRCRAFT_DAY, "left_semi")
         scores = (
-            feature_rows(store.read(merges.USAGE_VERSIONS, periods), means)
+            feature_rows(state.read(merges.USAGE_VERSIONS, periods), means)
             .groupBy(*AIRCRAFT_DAY, "sensor_avg")
             .agg(F.max(tree.probability()).alias("probability"), F.bool_or(tree.alarm()).alias("alarm"))
         )
-        store.upsert(ALERTS, scores.where("alarm"), days, periods)
+        state.upsert(ALERTS, scores.where("alarm"), days, periods)
 
     arrivals = merges.arrivals(
-        SENSOR_FILES.stream(spark, sources.sensor_files, **pace.read_options),
-        UTILIZATION.stream(spark, sources.utilization, "loaded_at", **pace.read_options),
+        SENSOR_FILES.stream(store.spark, sources.sensor_files, **pace.read_options),
+        UTILIZATION.stream(store.spark, sources.utilization, "loaded_at", **pace.read_options),
     )
-    return merge_stream(arrivals, location, rescore, pace)
+    return merge_stream(arrivals, store, rescore, pace)
 
 
-def standing_alerts(spark: SparkSession, location: str) -> DataFrame:
+def standing_alerts(store: Store) -> DataFrame:
     """The current result of `start_alerts`."""
-    return Store(spark, location).read(ALERTS)
+    return store.latest().read(ALERTS)

@@ -1,6 +1,6 @@
 """The label of every aircraft-day, kept current as utilization rows and interruption reports arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,19 +15,15 @@ DAY_LABELS = StoredTable("day_labels", "aircraft string, day date, events bigint
 
 
 def start_day_labels(
-    spark: SparkSession,
-    sources: FleetSources,
-    location: str,
-    pace: Pace = CATCH_UP,
-    rule: LabelRule = DEFAULT_RULE,
+    store: Store, sources: FleetSources, pace: Pace = CATCH_UP, rule: LabelRule = DEFAULT_RULE
 ) -> StreamingQuery:
     """Label each day in service, and relabel it when a late report comes in.
 
     The two streams meet in an aggregation instead of a stream-stream join. Either may come first, and the
     state is two counters per aircraft-day, however many rows stand behind them.
     """
-    facts = UTILIZATION.stream(spark, sources.utilization, **pace.read_options)
-    log = INTERRUPTIONS.stream(spark, sources.interruptions, **pace.read_options)
+    facts = UTILIZATION.stream(store.spark, sources.utilization, **pace.read_options)
+    log = INTERRUPTIONS.stream(store.spark, sources.interruptions, **pace.read_options)
     logged = utilization.valid(facts).select(*AIRCRAFT_DAY, F.lit(False).alias("is_event"))
     warnings = events.warning_days(events.maintenance_events(log, rule), rule.horizon_days)
     days = (
@@ -36,12 +32,12 @@ def start_day_labels(
         .agg(F.count_if("is_event").alias("events"), F.count_if(~F.col("is_event")).alias("logged"))
     )
     labels = days.where(F.col("logged") > 0).withColumn("label", label_of(F.col("events") > 0))
-    return merge_stream(labels, location, _upsert_labels, pace)
+    return merge_stream(labels, store, _upsert_labels, pace)
 
 
-def day_labels(spark: SparkSession, location: str) -> DataFrame:
+def day_labels(store: Store) -> DataFrame:
     """The current result of `start_day_labels`."""
-    return Store(spark, location).read(DAY_LABELS)
+    return store.latest().read(DAY_LABELS)
 
 
 def _upsert_labels(store: Store, changed: DataFrame) -> None:

@@ -21,57 +21,47 @@ ANSWERS = StoredTable(
 
 
 def start_answering(
-    spark: SparkSession,
-    requests: str,
-    sources: FleetSources,
-    model_location: str,
-    location: str,
-    pace: Pace = CATCH_UP,
+    store: Store, requests: str, sources: FleetSources, model_location: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Answer each request exactly once, from fleet data and a model that stay as they are at the start.
 
     Every aircraft-day is scored once up front, so a micro-batch only looks its answers up.
     """
-    tree = load_tree(spark, model_location)
-    summaries = sensor_files.summarize(sensor_files.identify(SENSOR_FILES.read(spark, sources.sensor_files)))
-    usage = utilization.valid(UTILIZATION.read(spark, sources.utilization))
-    scored = scoring.day_answers(usage, sensor_files.daily_means(summaries), tree)
-    prepared = write_table(scored, f"{location}/day_answers")
+    tree = load_tree(store.spark, model_location)
+    files = sensor_files.identify(SENSOR_FILES.read(store.spark, sources.sensor_files))
+    usage = utilization.valid(UTILIZATION.read(store.spark, sources.utilization))
+    scored = scoring.day_answers(usage, sensor_files.daily_means(files), tree)
+    prepared = write_table(scored, f"{store.location}/day_answers")
 
-    def respond(store: Store, batch: DataFrame) -> None:
-        _append_answers(store, batch, prepared, tree.model_id)
+    def respond(state: Store, batch: DataFrame) -> None:
+        _append_answers(state, batch, prepared, tree.model_id)
 
-    return merge_stream(_request_stream(spark, requests, pace), location, respond, pace)
+    return merge_stream(_request_stream(store.spark, requests, pace), store, respond, pace)
 
 
 def start_live_answering(
-    spark: SparkSession,
-    requests: str,
-    fleet_location: str,
-    model_location: str,
-    location: str,
-    pace: Pace = CATCH_UP,
+    store: Store, requests: str, fleet_store: Store, model_location: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Answer each request exactly once, with the newest model and the newest state of the fleet.
 
-    ``fleet_location`` is the store of the retraining stream or of the matrix refresh. Each micro-batch looks
+    ``fleet_store`` is that of the retraining stream or of the matrix refresh. Each micro-batch looks
     up the latest commits, so a new model takes over between two batches without a pause.
     """
-    load_tree(spark, model_location)
+    load_tree(store.spark, model_location)
 
-    def respond(store: Store, batch: DataFrame) -> None:
-        tree = load_tree(store.spark, model_location)
-        fleet = Store(store.spark, fleet_location)
+    def respond(state: Store, batch: DataFrame) -> None:
+        tree = load_tree(state.spark, model_location)
+        fleet = fleet_store.latest()
         periods = fleet.periods_of(batch)
         usage, means = fleet.read(merges.USAGE_VERSIONS, periods), merges.stored_means(fleet, periods)
-        _append_answers(store, batch, scoring.day_answers(usage, means, tree), tree.model_id)
+        _append_answers(state, batch, scoring.day_answers(usage, means, tree), tree.model_id)
 
-    return merge_stream(_request_stream(spark, requests, pace), location, respond, pace)
+    return merge_stream(_request_stream(store.spark, requests, pace), store, respond, pace)
 
 
-def answers(spark: SparkSession, location: str) -> DataFrame:
+def answers(store: Store) -> DataFrame:
     """The answers given so far by either stream, each with the id of the model that gave it."""
-    return Store(spark, location).read(ANSWERS)
+    return store.latest().read(ANSWERS)
 
 
 def _request_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.domain import DEFAULT_RULE, LabelRule
@@ -34,10 +34,9 @@ WEEKLY = RetrainPolicy()
 
 
 def start_retraining(
-    spark: SparkSession,
+    store: Store,
     sources: FleetSources,
     model_location: str,
-    location: str,
     pace: Pace = CATCH_UP,
     policy: RetrainPolicy = WEEKLY,
     rule: LabelRule = DEFAULT_RULE,
@@ -47,19 +46,19 @@ def start_retraining(
     Run `wearwatch.streaming.requests.start_live_answering` beside it to serve each model as it appears.
     """
 
-    def merge(store: Store, batch: DataFrame) -> None:
-        merges.merge_into_matrix(store, batch)
+    def merge(state: Store, batch: DataFrame) -> None:
+        merges.merge_into_matrix(state, batch)
         # Requests should not wait for training to see the new data.
-        store.commit()
-        _retrain_if_due(store, model_location, policy, rule)
+        state.commit()
+        _retrain_if_due(state, model_location, policy, rule)
 
     arrivals = merges.arrivals(
-        SENSOR_FILES.stream(spark, sources.sensor_files, **pace.read_options),
-        UTILIZATION.stream(spark, sources.utilization, "loaded_at", **pace.read_options),
-        INTERRUPTIONS.stream(spark, sources.interruptions, "reported_at", **pace.read_options),
+        SENSOR_FILES.stream(store.spark, sources.sensor_files, **pace.read_options),
+        UTILIZATION.stream(store.spark, sources.utilization, "loaded_at", **pace.read_options),
+        INTERRUPTIONS.stream(store.spark, sources.interruptions, "reported_at", **pace.read_options),
         rule,
     )
-    return merge_stream(arrivals, location, merge, pace)
+    return merge_stream(arrivals, store, merge, pace)
 
 
 def _retrain_if_due(store: Store, model_location: str, policy: RetrainPolicy, rule: LabelRule) -> None:

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.sources.scratch import cached
 from wearwatch.sources.store import Store
@@ -26,27 +26,29 @@ class Pace:
         """The options for each file source."""
         return {"maxFilesPerTrigger": str(self.max_files)} if self.max_files else {}
 
-    def writer(self, rows: DataFrame, location: str) -> DataStreamWriter:
-        """A writer with this trigger and a checkpoint inside the location that it writes."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return rows.writeStream.trigger(**trigger).option("checkpointLocation", f"{location}/_checkpoint")
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        """The arguments of the stream's trigger."""
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
 CATCH_UP = Pace()
 
 
 def merge_stream(
-    rows: DataFrame, location: str, merge: Callable[[Store, DataFrame], None], pace: Pace
+    rows: DataFrame, store: Store, merge: Callable[[Store, DataFrame], None], pace: Pace
 ) -> StreamingQuery:
     """Apply ``merge`` to each cached micro-batch and commit its changes together.
 
-    Spark repeats the last batch after a stop, so ``merge`` must leave the store as it is on a repeat.
+    The checkpoint lies inside the store, so the two cannot be mixed up. Spark repeats the last batch after a
+    stop, so ``merge`` must leave the store as it is on a repeat.
     """
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        store = Store(batch.sparkSession, location)
+        current = store.latest()
         with cached(batch):
-            merge(store, batch)
-        store.commit()
+            merge(current, batch)
+        current.commit()
 
-    return pace.writer(rows, location).outputMode("update").foreachBatch(apply).start()
+    writer = rows.writeStream.outputMode("update").trigger(**pace.trigger).foreachBatch(apply)
+    return writer.option("checkpointLocation", f"{store.location}/_checkpoint").start()

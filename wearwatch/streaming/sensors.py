@@ -1,6 +1,6 @@
 """Sensor statistics kept current from landing flight files and from the live feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,53 +36,47 @@ LATE_READINGS = StoredTable(
 )
 
 
-def start_daily_means(
-    spark: SparkSession, source: str | FileTree, location: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
+def start_daily_means(store: Store, source: str | FileTree, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Merge flight files into the stored daily means as they land, however long after the flight."""
-    files = sensor_files.identify(SENSOR_FILES.stream(spark, source, **pace.read_options))
-    return merge_stream(sensor_files.summarize(files), location, merges.merge_files, pace)
+    files = sensor_files.identify(SENSOR_FILES.stream(store.spark, source, **pace.read_options))
+    return merge_stream(sensor_files.summarize(files), store, merges.merge_files, pace)
 
 
-def daily_means(spark: SparkSession, location: str) -> DataFrame:
+def daily_means(store: Store) -> DataFrame:
     """The current result of `start_daily_means`."""
-    return merges.stored_means(Store(spark, location)).drop("inserted_in", "updated_in")
+    return merges.stored_means(store.latest()).drop("inserted_in", "updated_in")
 
 
-def start_flight_means(spark: SparkSession, source: str, location: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_flight_means(store: Store, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep a running mean per flight, holding back its latest reading until a later one arrives."""
-    readings = feed.booked(SENSOR_FEED.stream(spark, source, **pace.read_options))
-    return merge_stream(readings, location, _merge_flights, pace)
+    readings = feed.booked(SENSOR_FEED.stream(store.spark, source, **pace.read_options))
+    return merge_stream(readings, store, _merge_flights, pace)
 
 
-def flight_means(spark: SparkSession, location: str) -> DataFrame:
+def flight_means(store: Store) -> DataFrame:
     """The current result of `start_flight_means`."""
-    flights = Store(spark, location).read(FLIGHT_SUMS).where(F.col("readings") > 0)
+    flights = store.latest().read(FLIGHT_SUMS).where(F.col("readings") > 0)
     mean = F.col("value_sum") / F.col("readings")
     return flights.select(*FLIGHT, "readings", mean.alias("value_mean"), "last_ts")
 
 
 def start_hourly_stats(
-    spark: SparkSession,
-    source: str,
-    location: str,
-    pace: Pace = CATCH_UP,
-    late_after_hours: int = LATE_AFTER_HOURS,
+    store: Store, source: str, pace: Pace = CATCH_UP, late_after_hours: int = LATE_AFTER_HOURS
 ) -> StreamingQuery:
     """Keep the hourly sensor level per aircraft, with late readings counted and set aside in a side table.
 
     A reading is late by its own two stamps, so the order in which the stream is read changes nothing.
     """
-    readings = SENSOR_FEED.stream(spark, source, "received_at", **pace.read_options).drop("flight_day")
+    readings = SENSOR_FEED.stream(store.spark, source, "received_at", **pace.read_options).drop("flight_day")
     usable = readings.where(F.col("aircraft").isNotNull() & is_finite(F.col("value")))
     late = F.col("received_at") > F.col("ts") + F.make_dt_interval(hours=F.lit(late_after_hours))
-    return merge_stream(usable.withColumn("late", late), location, _merge_hours, pace)
+    return merge_stream(usable.withColumn("late", late), store, _merge_hours, pace)
 
 
-def hourly_stats(spark: SparkSession, location: str) -> DataFrame:
+def hourly_stats(store: Store) -> DataFrame:
     """The current result of `start_hourly_stats`."""
     mean = F.try_divide("value_sum", "readings").alias("value_mean")
-    hours = Store(spark, location).read(HOURLY_SUMS)
+    hours = store.latest().read(HOURLY_SUMS)
     return hours.select("aircraft", "hour_start", "readings", "late_readings", mean, "value_max")
 
 
