@@ -59,8 +59,9 @@ def test_a_rerun_with_other_options_replaces_the_matrix(spark, two_events, out):
 def test_everything_skipped_is_quarantined_with_a_reason(spark, odd_sources, out):
     build_matrix(spark, odd_sources, out)
     files = read_table(spark, f"{out}/quarantine/sensor_files")
-    expected = {"bad_name": 7, "too_short": 4, "bad_value": 11, "blank_line": 1, "too_few_fields": 1}
-    assert_rows(files.groupBy("reason").count(), expected.items())
+    whole_files = {"bad_name": 7, "too_short": 4}
+    lines = {"bad_value": 11, "blank_line": 1, "repeated_header": 1, "too_few_fields": 1}
+    assert_rows(files.groupBy("reason").count(), (whole_files | lines).items())
     assert read_table(spark, f"{out}/quarantine/utilization").count() == 7
     assert read_table(spark, f"{out}/quarantine/interruptions").count() == 2
 

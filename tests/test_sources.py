@@ -107,11 +107,12 @@ def test_ingesting_a_tree_twice_gives_each_line_once(spark, odd_dir, file_tree,
 
     dirty = F.col("path") == "a/280224-AMS-OSL-0001-QB-BBB.csv"
     assert_rows(
-        readings.where(dirty & F.col("line_no").between(4, 6)).select("ts", "series"),
+        readings.where(dirty & F.col("line_no").between(5, 7)).select("ts", "series"),
         [(None, "eventData"), (datetime(2024, 3, 10, 2, 30), "selfTest"), (None, "")],
     )
     quarantine = read_table(spark, f"{out}/quarantine")
-    assert_rows(quarantine.where(dirty).select("line_no", "reason"), [(2, "blank_line"), (3, "too_few_fields")])
+    bad_lines = [(2, "repeated_header"), (3, "blank_line"), (4, "too_few_fields")]
+    assert_rows(quarantine.where(dirty).select("line_no", "reason"), bad_lines)
     assert_rows(quarantine.where("path = 'notes.txt'").select("line_no", "reason"), [(None, "bad_name")])
 
 

@@ -85,7 +85,7 @@ def test_daily_means(store, landing, odd_dir, run_with_a_stop):
     landing.drop_shuffled("sensor_files")
     run_with_a_stop(lambda: sensors.start_daily_means(store, landing.folder("sensor_files"), FILE_BY_FILE))
     assert_matches_sql(sensors.daily_means(store), odd_dir, sensors_sql.SENSOR_DAILY_MEAN)
-    assert store.latest().read(merges.REJECTED_FILES).count() == 24
+    assert store.latest().read(merges.REJECTED_FILES).count() == 25
 
 
 def test_daily_means_from_real_files(store, tmp_path):

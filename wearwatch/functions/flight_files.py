@@ -12,6 +12,7 @@ NAME_PARTS = {"origin": (8, 3), "destination": (12, 3), "flight_no": (16, 4), "a
 
 # Lines read "time;series;value". Means leave out the header and the last two pieces of a file, which are
 # its final reading and the empty text after the final line feed.
+HEADER = "date;series;value"
 TIME_FIELD, SERIES_FIELD, VALUE_FIELD = range(3)
 FIRST_BODY_LINE = 2
 TAIL_PIECES = 2
@@ -57,6 +58,7 @@ def line_fault(line: Column) -> Column:
     """Why a line without a finite value has none."""
     return (
         F.when(line.rlike(r"^\s*\z"), "blank_line")
+        .when(line.contains(HEADER), "repeated_header")
         .when(field_of(line, VALUE_FIELD).isNull(), "too_few_fields")
         .otherwise("bad_value")
     )

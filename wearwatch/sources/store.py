@@ -37,6 +37,10 @@ class StoredTable:
         """The column names, in order."""
         return StructType.fromDDL(self.schema).names
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows with just the table's columns, in the table's types."""
+        return rows.to(StructType.fromDDL(self.schema))
+
 
 class Store:
     """The tables at a location, as of the latest commit when it was opened.
@@ -117,7 +121,7 @@ class Store:
 
     def add_distinct(self, table: StoredTable, rows: DataFrame) -> None:
         """Treat the table as a set: add each row that it does not hold yet, once."""
-        self.append(table, self.unseen(table, rows.select(*table.columns).distinct(), table.columns))
+        self.append(table, self.unseen(table, table.conform(rows).distinct(), table.columns))
 
     def replace(self, table: StoredTable, rows: DataFrame, periods: Collection[str]) -> None:
         """Make ``rows`` the whole content of the given periods."""
@@ -143,7 +147,7 @@ class Store:
         """Write rows to a new folder; return its name and the periods in it."""
         folder = self._log.new_folder()
         path = f"{self._log.location}/{folder}"
-        dated = rows.to(StructType.fromDDL(table.schema)).select("*", self._period_of(table.dated_by))
+        dated = table.conform(rows).select("*", self._period_of(table.dated_by))
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             # Adaptive execution splits large periods over many tasks and packs small ones into few files.
             dated = dated.hint("rebalance", "period")

@@ -114,8 +114,12 @@ class Table:
 
 
 def _as_type(column: StructField, kind: str) -> Column:
-    """A cast to a decimal would move 3.999 up to 4.00, so such a column keeps the numeric type it has."""
-    if kind.startswith("decimal") and isinstance(column.dataType, NumericType):
+    """Cast only where needed, because a cast keeps filters from reaching a database.
+
+    A cast to a decimal would move 3.999 up to 4.00, so such a column keeps the numeric type it has.
+    """
+    exact_enough = kind.startswith("decimal") and isinstance(column.dataType, NumericType)
+    if exact_enough or column.dataType.simpleString() == kind:
         return F.col(column.name)
     return F.col(column.name).try_cast(kind)
 

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wearwatch.sources.scratch import cached
 from wearwatch.sources.store import Store
 
+# By default Spark ignores a file that was modified a week before the newest one, as a copied file may be.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -24,7 +27,8 @@ class Pace:
     @property
     def read_options(self) -> dict[str, str]:
         """The options for each file source."""
-        return {"maxFilesPerTrigger": str(self.max_files)} if self.max_files else {}
+        limit = {"maxFilesPerTrigger": str(self.max_files)} if self.max_files else {}
+        return {"maxFileAge": _ANY_AGE, **limit}
 
     @property
     def trigger(self) -> dict[str, str | bool]:
