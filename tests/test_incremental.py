@@ -36,7 +36,7 @@ def test_daily_means_survive_a_stop_and_count_overlapping_batches_once(spark, od
     assert_matches_sql(means.drop("inserted_in", "updated_in"), odd_dir, sensors_sql.SENSOR_DAILY_MEAN)
     touched_again = files.withColumn("modified_at", F.expr("modified_at + INTERVAL 90 DAYS"))
     assert upsert_daily_means(store, touched_again).inputFiles() == means.inputFiles()
-    rejected = sensor_files.rejected(sensor_files.summarize(sensor_files.identify(files)))
+    rejected = sensor_files.rejected(sensor_files.inspect(sensor_files.identify(files)))
     assert_rows(store.latest().read(merges.REJECTED_FILES), rejected)
 
 

@@ -1,10 +1,12 @@
 """The format of a flight's sensor file: what its name says and what its lines hold."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wearwatch.functions.dates import parse_day
-from wearwatch.functions.numbers import parse_decimal
+from wearwatch.functions.numbers import DECIMAL, is_finite, parse_decimal
 
 # A name such as 050124-AMS-OSL-0417-QA-ABC.csv, and the (start, length) of its parts after the day.
 _NAME_SHAPE = r"^\d{6}-[A-Z]{3}-[A-Z]{3}-\d{4}-[A-Z]{2}-[A-Z]{3}\.csv\z"
@@ -17,6 +19,10 @@ TIME_FIELD, SERIES_FIELD, VALUE_FIELD = range(3)
 FIRST_BODY_LINE = 2
 TAIL_PIECES = 2
 
+# A line feed, two fields, and a third that is a decimal number with nothing but blanks around it.
+_BLANKS = r"[ \t\r\x0b\f]*"
+_LINE_WITH_VALUE = rf"\n[^;\n]*;[^;\n]*;{_BLANKS}({DECIMAL}){_BLANKS}(?![^;\n])"
+
 
 def file_name(path: Column | str) -> Column:
     """The path after its last slash."""
@@ -33,9 +39,19 @@ def pieces_of(content: Column | str) -> Column:
     return F.split(content, "\n")
 
 
-def body_of(pieces: Column, tail: Column | int = TAIL_PIECES) -> Column:
-    """The elements after the header and before the last ``tail`` ones."""
-    return F.slice(pieces, FIRST_BODY_LINE, F.greatest(F.size(pieces) - 1 - tail, F.lit(0)))
+def cut_before_tail(content: Column) -> tuple[Column, Column]:
+    """A file's text in two: up to the end of its body, and from the line feed before its last two pieces."""
+    tail = F.substring_index(content, "\n", -TAIL_PIECES)
+    cut = F.greatest(F.octet_length(content) - F.octet_length(tail) - 1, F.lit(0))
+    # Cutting bytes spares Spark from counting the characters of the whole text.
+    raw = content.cast("binary")
+    return F.substr(raw, F.lit(1), cut).cast("string"), F.substr(raw, cut + 1).cast("string")
+
+
+def finite_values(text: Column) -> Column:
+    """The finite values of all lines but the first, found in one pass without splitting the text."""
+    values = F.regexp_extract_all(text, F.lit(_LINE_WITH_VALUE)).cast("array<double>")
+    return F.array_remove(F.array_remove(values, math.inf), -math.inf)
 
 
 def field_of(line: Column, position: int) -> Column:
@@ -48,10 +64,12 @@ def line_value(line: Column) -> Column:
     return parse_decimal(field_of(line, VALUE_FIELD))
 
 
-def line_values(lines: Column) -> Column:
-    """`line_value` of every line in an array, in two passes so that each line is split only once."""
-    fields = F.transform(lines, lambda line: field_of(line, VALUE_FIELD))
-    return F.transform(fields, lambda field: parse_decimal(field))
+def bad_lines(body: Column) -> Column:
+    """The ``line_no`` and text of each ``line`` without a finite value, in an array of the body's lines."""
+    numbered = F.transform(
+        body, lambda line, index: F.struct((index + FIRST_BODY_LINE).alias("line_no"), line.alias("line"))
+    )
+    return F.filter(numbered, lambda entry: ~is_finite(line_value(entry["line"])))
 
 
 def line_fault(line: Column) -> Column:

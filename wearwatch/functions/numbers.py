@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's own cast also takes "NaN", "inf", "1d" and "0x1p3", so the shape is checked first.
-_DECIMAL = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
-_WHOLE_PART = r"^\s*([+-]?\d+)(?:\.\d*)?\s*\z"
+DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+_WITHOUT_EXPONENT = r"[+-]?\d+(?:\.\d*)?"
 
 
 def is_finite(number: Column) -> Column:
@@ -17,7 +17,7 @@ def is_finite(number: Column) -> Column:
 
 def finite_or_null(number: Column) -> Column:
     """The number if it is finite."""
-    return F.when(is_finite(number), number)
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def parse_decimal(text: Column, as_type: str = "double") -> Column:
@@ -25,14 +25,23 @@ def parse_decimal(text: Column, as_type: str = "double") -> Column:
 
     A number too large for the type comes out infinite; check the result with `is_finite`.
     """
-    return F.when(text.rlike(_DECIMAL), text.cast(as_type))
+    return F.when(_is_padded(text, DECIMAL), text.cast(as_type))
 
 
 def parse_whole(text: Column) -> Column:
     """The 32-bit integer in ``text`` with any fraction cut off, or null."""
-    return F.regexp_extract(text, _WHOLE_PART, 1).try_cast("int")
+    return F.when(_is_padded(text, _WITHOUT_EXPONENT), F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def or_zero(number: Column | str) -> Column:
     """Zero in place of null, for counts and sums that found no rows."""
     return F.coalesce(number, F.lit(0))
+
+
+def sum_of(numbers: Column | str) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def _is_padded(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"^\s*{pattern}\s*\z")

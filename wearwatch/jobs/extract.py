@@ -32,14 +32,14 @@ def ingest_sensor_folder(spark: SparkSession, folder: str, output: str) -> DataF
     """
     packed = checkpointed(SENSOR_FILES.read(spark, FileTree(folder)).hint("rebalance"))
     files = sensor_files.identify(packed)
-    rejected = sensor_files.rejected(sensor_files.summarize(files))
+    rejected = sensor_files.rejected(sensor_files.inspect(files))
     return _write_both(sensor_files.readings(files), rejected, output, "readings")
 
 
 def audit_sensor_files(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Write every file's status to ``output/audit`` and the files that are not ok to ``output/not_ok``."""
-    summaries = sensor_files.summarize(sensor_files.identify(SENSOR_FILES.read(spark, source)))
-    audit = write_table(sensor_files.audit(summaries), f"{output}/audit")
+    inspected = sensor_files.inspect(sensor_files.identify(SENSOR_FILES.read(spark, source)))
+    audit = write_table(sensor_files.audit(inspected), f"{output}/audit")
     write_quarantine(audit.where(F.col("status") != "ok"), f"{output}/not_ok")
     return audit
 

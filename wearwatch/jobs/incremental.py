@@ -33,7 +33,7 @@ def arrived_before(stamp: str, moment: datetime) -> Column:
 def upsert_daily_means(store: Store, files: DataFrame) -> DataFrame:
     """Merge a batch of sensor files into the stored daily means. A path counts once, however often it comes."""
     store = store.latest()
-    merges.merge_files(store, sensor_files.summarize(sensor_files.identify(files)))
+    merges.merge_files(store, sensor_files.inspect(sensor_files.identify(files)))
     store.commit()
     return merges.stored_means(store)
 

@@ -1,14 +1,16 @@
 """Jobs that build the feature table and the labelled matrix from the three fleet sources."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.domain import DEFAULT_RULE, LabelRule
 from wearwatch.functions.dates import month_of
+from wearwatch.functions.flight_files import file_name, flight_day
 from wearwatch.operators import events, matrix, sensor_files, utilization
 from wearwatch.session import in_parallel
 from wearwatch.sources.matrix_csv import write_matrix_csv
@@ -56,8 +58,8 @@ def build_matrix(
     files = sensor_files.identify(SENSOR_FILES.read(spark, sources.sensor_files))
     facts = UTILIZATION.read(spark, sources.utilization)
     log = INTERRUPTIONS.read(spark, sources.interruptions)
-    with cached(sensor_files.summarize(files, options.drop_tail)) as summaries:
-        means = sensor_files.as_means(sensor_files.daily_sums(summaries))
+    with cached(sensor_files.inspect(files, options.drop_tail)) as inspected:
+        means = sensor_files.as_means(sensor_files.daily_sums(inspected))
         rows, *_ = in_parallel(
             spark,
             lambda: write_table(_label(means, utilization.valid(facts), log, options), f"{output}/table"),
@@ -67,7 +69,7 @@ def build_matrix(
         in_parallel(
             spark,
             lambda: write_matrix_csv(rows, f"{output}/csv"),
-            lambda: write_quarantine(sensor_files.rejected(summaries), f"{output}/quarantine/sensor_files"),
+            lambda: write_quarantine(sensor_files.rejected(inspected), f"{output}/quarantine/sensor_files"),
         )
     return rows
 
@@ -90,7 +92,7 @@ def backfill_matrix(
     so smaller passes lose less work to a stop and larger ones read less in total.
     """
     store = Store(spark, location, period="month")
-    files = sensor_files.identify(SENSOR_FILES.read(spark, sources.sensor_files))
+    files = SENSOR_FILES.read(spark, sources.sensor_files)
     usage = utilization.valid(UTILIZATION.read(spark, sources.utilization))
     log = INTERRUPTIONS.read(spark, sources.interruptions)
 
@@ -99,17 +101,21 @@ def backfill_matrix(
     candidates = in_service | finished if rewrite else in_service - finished
     pending = sorted(m for m in candidates if first.replace(day=1).isoformat() <= m <= last.isoformat())
     for months in batched(pending, months_per_pass):
-        starts = [F.lit(month).cast("date") for month in months]
-        # The range can be pushed into the scan; the list leaves out finished months within it.
-        wanted = F.col("day").between(starts[0], F.last_day(starts[-1])) & month_of("day").isin(*starts)
-        means = sensor_files.daily_means(files.where(wanted), options.drop_tail)
-        store.replace(MATRIX, _label(means, usage.where(wanted), log, options), months)
+        flown = sensor_files.identify(files.where(_in_months(flight_day(file_name("path")), months)))
+        means = sensor_files.daily_means(flown, options.drop_tail)
+        store.replace(MATRIX, _label(means, usage.where(_in_months(F.col("day"), months)), log, options), months)
         finished.update(months)
         store.notes["finished_months"] = sorted(finished)
         store.commit()
     return store.read(MATRIX)
 
 
+def _in_months(day: Column, months: Sequence[str]) -> Column:
+    """The range can be pushed into a scan; the list leaves out the finished months within it."""
+    starts = [F.lit(month).cast("date") for month in months]
+    return month_of(day).isin(*starts) & day.between(starts[0], F.last_day(starts[-1]))
+
+
 def _label(means: DataFrame, usage: DataFrame, log: DataFrame, options: MatrixOptions) -> DataFrame:
     found = events.maintenance_events(log, options.rule)
     if options.distinct:

@@ -33,12 +33,12 @@ WARNING_DAYS = StoredTable("warning_days", "aircraft string, day date")
 FROM_FILES, FROM_UTILIZATION, FROM_INTERRUPTIONS = "sensor_files", "utilization", "interruptions"
 
 
-def merge_files(store: Store, summaries: DataFrame) -> None:
-    """Add the summaries of files with unseen paths to the daily sums, and quarantine what they reject.
+def merge_files(store: Store, inspected: DataFrame) -> None:
+    """Add the inspected files with unseen paths to the daily sums, and quarantine what they reject.
 
     ``inserted_in`` and ``updated_in`` are the store versions in which a day got its first and last values.
     """
-    with cached(store.unseen(SEEN_FILES, summaries, ["path"]).dropDuplicates(["path"])) as fresh:
+    with cached(store.unseen(SEEN_FILES, inspected, ["path"]).dropDuplicates(["path"])) as fresh:
         periods = store.periods_of(fresh)
         if not periods:
             return
@@ -69,7 +69,7 @@ def arrivals(
     Every row is keyed by the aircraft-day that it affects, so an event appears once per day that it labels.
     """
     sources = {
-        FROM_FILES: (sensor_files.summarize(sensor_files.identify(files)), "modified_at"),
+        FROM_FILES: (sensor_files.inspect(sensor_files.identify(files)), "modified_at"),
         FROM_UTILIZATION: (utilization.valid(facts), "loaded_at"),
     }
     if log is not None:

@@ -7,13 +7,13 @@ the model's matrix was built.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.domain import AIRCRAFT_DAY
+from wearwatch.domain import AIRCRAFT_DAY, USAGE
 from wearwatch.functions.dates import parse_day
+from wearwatch.functions.labels import label_of
 from wearwatch.models.registry import load_tree
 from wearwatch.operators import matrix, scoring, sensor_files, utilization
 from wearwatch.operators.skew import narrowed_to
 from wearwatch.sources.outputs import write_table
-from wearwatch.sources.scratch import checkpointed, small_frame
 from wearwatch.sources.tables import REQUESTS, SENSOR_FILES, UTILIZATION, FleetSources, Source
 
 
@@ -44,21 +44,26 @@ def score_one(
 ) -> DataFrame:
     """The answer for one aircraft and one ``ddmmyy`` day, with the sensor data behind it.
 
-    The pair is pushed into both scans, so no other file is parsed and no other fault can disturb it.
+    The pair is pushed into both scans: no other file of a tree is opened, and no other row is parsed.
     """
     tree = load_tree(spark, model_location)
-    files, usage = _files_and_usage(spark, sources)
-    this_pair = (F.col("aircraft") == aircraft) & (F.col("day") == parse_day(F.lit(day_text)))
-    means = checkpointed(sensor_files.daily_means(files.where(this_pair), drop_tail))
-    request = small_frame(spark, [{"aircraft": aircraft, "day_text": day_text}], "aircraft string, day_text string")
-    answered = scoring.answer(scoring.with_day(request), scoring.day_answers(usage.where(this_pair), means, tree))
-    ok = F.col("status") == "ok"
-    return answered.join(means, AIRCRAFT_DAY, "left").select(
-        "aircraft",
-        F.lit(day_text).cast("string").alias("day_text"),
-        "status",
-        *(F.when(ok, F.col(name)).alias(name) for name in ("readings", "sensor_avg")),
-        "predicted_label",
+    path = F.col("path")
+    named_so = path.contains(f"{day_text}-") & path.endswith(f"-{aircraft}.csv")
+    files = sensor_files.identify(SENSOR_FILES.read(spark, sources.sensor_files).where(named_so))
+    usage = utilization.valid(UTILIZATION.read(spark, sources.utilization))
+    day = parse_day(F.lit(day_text))
+    this_pair = (F.col("aircraft") == aircraft) & (F.col("day") == day)
+
+    means = sensor_files.daily_means(files.where(this_pair), drop_tail)
+    rows = usage.where(this_pair).withColumn("sensor", means.select(F.struct("readings", "sensor_avg")).scalar())
+    recorded = F.count("sensor_avg") > 0
+    status = F.when(day.isNull(), "bad_day").when(F.count("*") == 0, "no_utilization").when(~recorded, "no_sensor")
+    return rows.select(*USAGE, "sensor.*").agg(
+        F.lit(aircraft).alias("aircraft"),
+        F.lit(day_text).alias("day_text"),
+        status.otherwise("ok").alias("status"),
+        *(F.max(name).alias(name) for name in ("readings", "sensor_avg")),
+        F.when(recorded, label_of(F.bool_or(tree.alarm()))).alias("predicted_label"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wearwatch.domain import CLASSES, FEATURES
 from wearwatch.functions.dates import each_offset
 from wearwatch.functions.labels import is_maintenance
-from wearwatch.models.tree import Tree, sql_at_most
+from wearwatch.models.tree import Tree, sql_at_most, with_leaves
 from wearwatch.operators.metrics import ALARM_METRICS, OUTCOMES, with_metrics
 from wearwatch.sources.scratch import small_frame
 
@@ -18,16 +18,8 @@ _BOUNDS = [f"{feature}_{end}" for feature in FEATURES for end in ("above", "upto
 
 def leaf_coverage(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     """Every leaf of every tree, reached or not: its rule, its training counts, and the rows that reach it."""
-
-    def leaf_in(model_id: Column) -> Column:
-        leaf = F.coalesce(*(F.when(model_id == tree.model_id, tree.leaf()) for tree in trees))
-        return F.struct(model_id.alias("model_id"), leaf.alias("node_no"))
-
-    # Inside a lambda the trees are walked as expressions. Inlined side by side, they would make one generated
-    # method too large for the JVM to compile.
-    reached = F.transform(F.lit([tree.model_id for tree in trees]), leaf_in)
     seen = (
-        rows.select("label", F.inline(reached))
+        with_leaves(rows, trees)
         .groupBy("model_id", "node_no")
         .agg(F.count("*").alias("seen_rows"), F.count_if(is_maintenance()).alias("maintenance_rows"))
     )

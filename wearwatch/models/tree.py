@@ -4,10 +4,10 @@ Scoring needs no join, vector or user-defined function this way: the tree become
 Spark compiles into the surrounding stage.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.domain import FEATURES, MODEL_TYPES
@@ -147,6 +147,36 @@ class Tree:
             yield from self._routes_below(route.nodes, route.end.right_child)
 
 
+def with_leaves(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+    """Each row once per tree, with that ``model_id`` and the ``node_no`` of the leaf that it reaches.
+
+    Many trees as nested tests would make a method too large for the JVM to compile. Their nodes are laid out
+    in constant arrays instead, so the generated code grows with the depth alone. A leaf leads to itself.
+    """
+    nodes = [(tree.model_id, route.end) for tree in trees for route in tree.routes]
+    slots = {(model_id, node.node_no): slot for slot, (model_id, node) in enumerate(nodes)}
+
+    def at_slot(values: Iterable[object]) -> Column:
+        return F.expr(f"array({', '.join(map(str, values))})[slot]")
+
+    left = at_slot(slots.get((model_id, node.left_child), slot) for slot, (model_id, node) in enumerate(nodes))
+    right = at_slot(slots.get((model_id, node.right_child), slot) for slot, (model_id, node) in enumerate(nodes))
+    tested = F.col("features")[at_slot(0 if node.is_leaf else node.feature_index for _, node in nodes)]
+    threshold = at_slot(sql_double(0.0 if node.is_leaf else node.threshold) for _, node in nodes)
+    step = F.when(tested <= threshold, left).otherwise(right)
+
+    features = F.array(*(F.col(name).cast(kind).cast("double") for name, kind in MODEL_TYPES.items()))
+    roots = F.explode(F.lit([slots[tree.model_id, 0] for tree in trees]))
+    walk = rows.withColumn("features", features).withColumn("slot", roots)
+    for _ in range(max(route.depth for tree in trees for route in tree.routes)):
+        walk = walk.withColumn("slot", step)
+    return walk.select(
+        *rows.columns,
+        at_slot(f"{model_id}L" for model_id, _ in nodes).alias("model_id"),
+        at_slot(node.node_no for _, node in nodes).alias("node_no"),
+    )
+
+
 def sql_double(number: float) -> str:
     """A double as SQL text, without loss of precision."""
     return f"DOUBLE('{number!r}')"

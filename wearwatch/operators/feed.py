@@ -23,20 +23,50 @@ def booked(feed: DataFrame) -> DataFrame:
     return known.select(*READING, "aircraft", F.col("flight_day").alias("day"), "value")
 
 
-def kept_readings(readings: DataFrame) -> DataFrame:
-    """Booked readings without copies, without each flight's final reading and without unusable values.
+def unique_readings(readings: DataFrame) -> DataFrame:
+    """Booked readings without copies: those with a finite value, and each flight's ``final`` one in any case.
 
     An aggregate finds each flight's last stamp and sends a marker to the group in which that reading's
     copies meet. The readings are thus shuffled once, evenly and unsorted, whatever the flights' sizes.
     """
     markers = readings.groupBy(*FLIGHT).agg(F.max("ts").alias("ts"), F.lit(True).alias("final"))
     usable = readings.where(is_finite(F.col("value"))).withColumn("final", F.lit(False))
-    unique = (
+    return (
         usable.unionByName(markers, allowMissingColumns=True)
         .groupBy(*FLIGHT, "ts")
         .agg(F.max("value").alias("value"), F.bool_or("final").alias("final"))
     )
-    return unique.where(~F.col("final")).select(*readings.columns)
+
+
+def kept_readings(readings: DataFrame) -> DataFrame:
+    """Booked readings without copies, without each flight's final reading and without unusable values."""
+    return unique_readings(readings).where(~F.col("final")).select(*readings.columns)
+
+
+def flight_sums(unique: DataFrame) -> DataFrame:
+    """Per flight, the number and sum of the `unique_readings` that are kept, and the one that is held back."""
+    final, value = F.col("final"), F.col("value")
+    return unique.groupBy(*FLIGHT).agg(
+        F.count_if(~final).alias("readings"),
+        or_zero(F.sum(F.when(~final, value))).alias("value_sum"),
+        F.max(F.when(final, F.col("ts"))).alias("last_ts"),
+        F.max(F.when(final, value)).alias("last_value"),
+    )
+
+
+def combine_flight_sums(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Two `flight_sums` of different readings as one. Of two readings held back, the earlier is released."""
+    released = F.when(F.count("last_ts") > 1, F.min_by("last_value", "last_ts"))
+    return (
+        stored.unionByName(added)
+        .groupBy(*FLIGHT)
+        .agg(
+            (F.sum("readings") + released.isNotNull().cast("int")).alias("readings"),
+            (F.sum("value_sum") + or_zero(released)).alias("value_sum"),
+            F.max("last_ts").alias("last_ts"),
+            F.max_by("last_value", "last_ts").alias("last_value"),
+        )
+    )
 
 
 def daily_sums(kept: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Classification metrics. Maintenance is the positive class, and an undefined ratio is null."""
 
-import numpy as np
-import pandas as pd
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.domain import CLASSES, SEED
+from wearwatch.domain import CLASSES
 from wearwatch.functions.labels import is_maintenance
 from wearwatch.operators.skew import running_totals
 
@@ -108,35 +108,37 @@ def roc_auc(pairs: DataFrame) -> DataFrame:
     )
 
 
-def bootstrap_intervals(pairs: DataFrame, resamples: int = 4000, seed: int = SEED) -> DataFrame:
-    """Per run, 95% bootstrap intervals of accuracy and of the recall and precision of Maintenance.
+def bootstrap_intervals(pairs: DataFrame, coverage: float = 0.95) -> DataFrame:
+    """Per run, bootstrap intervals of the accuracy and of the recall and precision of Maintenance.
 
-    A metric only depends on how many drawn rows are right, wrong or beside the point. Resampling rows is
-    therefore one multinomial draw over these three counts, whatever the size of the run.
+    When a metric's cases are drawn again with replacement, the number of right ones is binomial. The ends are
+    therefore read off that distribution: the limit of ever more resamples, without their cost or their noise.
     """
-
-    @F.pandas_udf("low double, high double")
-    def interval(stream: pd.Series, right: pd.Series, cases: pd.Series, rows: pd.Series) -> pd.DataFrame:
-        ends = []
-        for key, hits, relevant, size in zip(stream, right, cases, rows, strict=True):
-            chances = np.array([hits, relevant - hits, size - relevant]) / size
-            good, bad, _ = np.random.default_rng(key % 2**64).multinomial(size, chances, resamples).T
-            defined = good + bad > 0
-            ends.append(np.quantile(good[defined] / (good + bad)[defined], [0.025, 0.975]))
-        return pd.DataFrame(ends, columns=["low", "high"])
-
     per_metric = F.array(
         *(
             F.struct(F.lit(name).alias("metric"), _right(name).alias("right"), _cases(name).alias("cases"))
             for name in ALARM_METRICS
         )
     )
-    metrics = _run_outcomes(pairs).select("run_id", _cases("accuracy").alias("rows"), F.inline(per_metric))
-    drawn = metrics.where(F.col("cases") > 0).withColumn(
-        "interval", interval(F.xxhash64(F.lit(seed), "run_id", "metric"), "right", "cases", "rows")
+    cases = F.col("cases")
+    estimate = F.col("right") / cases
+    ends = {"low": (1 - coverage) / 2, "high": (1 + coverage) / 2}
+    defined = _run_outcomes(pairs).select("run_id", F.inline(per_metric)).where(cases > 0)
+    return defined.select(
+        "run_id",
+        "metric",
+        "cases",
+        estimate.alias("estimate"),
+        *((_binomial_quantile(cases, estimate, share) / cases).alias(end) for end, share in ends.items()),
     )
-    estimate = F.col("right") / F.col("cases")
-    return drawn.select("run_id", "metric", "cases", estimate.alias("estimate"), "interval.*")
+
+
+def _binomial_quantile(trials: Column, chance: Column, share: float) -> Column:
+    """The normal quantile with the Cornish-Fisher term for skewness, which is off by one count at most."""
+    z = NormalDist().inv_cdf(share)
+    count = trials * chance + z * F.sqrt(trials * chance * (1 - chance)) + (1 - 2 * chance) * (z * z - 1) / 6
+    bounded = F.least(F.greatest(F.round(count), F.lit(0)), trials)
+    return F.when(chance.isin(0.0, 1.0), trials * chance).otherwise(bounded)
 
 
 def _right(metric: str) -> Column:

@@ -10,7 +10,7 @@ from wearwatch.domain import AIRCRAFT_DAY
 from wearwatch.functions import flight_files as fmt
 from wearwatch.functions.dates import parse_reading_time
 from wearwatch.functions.evaluation import evaluated_once
-from wearwatch.functions.numbers import is_finite
+from wearwatch.functions.numbers import is_finite, sum_of
 from wearwatch.operators.skew import SLICE, in_slices
 from wearwatch.sources.scratch import checkpointed
 
@@ -29,42 +29,35 @@ def identify(files: DataFrame) -> DataFrame:
 
 
 def summarize(files: DataFrame, drop_tail: bool = True) -> DataFrame:
-    """Replace each file's content by what its body holds, without a shuffle.
+    """Replace each file's content by the number of ``readings`` in its body and their ``value_sum``.
 
-    ``readings`` and ``value_sum`` cover the finite values, and ``bad_lines`` lists the other lines of the
-    body with their numbers. With ``drop_tail`` off, the final reading belongs to the body too.
+    Only finite values count. With ``drop_tail`` off, the final reading belongs to the body too.
     """
-    values, finite = F.col("values"), F.col("finite")
-    numbered = F.transform(
-        F.arrays_zip(F.col("body").alias("line"), values),
-        lambda entry, index: entry.withField("line_no", index + fmt.FIRST_BODY_LINE),
-    )
-    bad_lines = F.transform(
-        F.filter(numbered, lambda entry: ~is_finite(entry["values"])), lambda entry: entry.dropFields("values")
-    )
-    summary = evaluated_once(
-        readings=F.size(finite).cast("bigint"),
-        value_sum=_sum_of(finite),
-        bad_lines=F.when(F.size(finite) < F.size(values), bad_lines).otherwise(F.array()),
-    )
-    return (
-        _with_body(files, drop_tail)
-        .withColumn("values", fmt.line_values(F.col("body")))
-        .withColumn("finite", F.filter(values, is_finite))
-        .select("*", summary)
-        .drop("body", "values", "finite")
-    )
+    return _with_sums(files, drop_tail).drop("content")
+
+
+def inspect(files: DataFrame, drop_tail: bool = True) -> DataFrame:
+    """`summarize`, and add ``final_newline`` and the body's ``bad_lines`` with their numbers.
+
+    Lines are only looked at one by one in the files that gave fewer values than they have lines.
+    """
+    final_newline = F.col("content").endswith("\n")
+    tail = fmt.TAIL_PIECES if drop_tail else final_newline.cast("int")
+    body_size = F.size("pieces") - 1 - tail
+    bad_lines = fmt.bad_lines(F.slice("pieces", fmt.FIRST_BODY_LINE, body_size))
+    findings = {
+        "final_newline": final_newline,
+        "bad_lines": F.when(F.col("readings") < body_size, bad_lines).otherwise(F.array()),
+    }
+    split = _with_sums(files, drop_tail).withColumn("pieces", fmt.pieces_of("content"))
+    return split.withColumns(findings).drop("content", "pieces")
 
 
 def flight_means(summaries: DataFrame) -> DataFrame:
     """Count, sum and mean of the values of each well-named file that has any."""
-    return summaries.where(_well_named() & (F.col("readings") > 0)).select(
-        "path",
-        *AIRCRAFT_DAY,
-        "readings",
-        "value_sum",
-        (F.col("value_sum") / F.col("readings")).alias("value_mean"),
-    )
+    sums = evaluated_once(readings=F.col("readings"), value_sum=F.col("value_sum"))
+    flights = summaries.where(_well_named()).select("path", *AIRCRAFT_DAY, sums).where(F.col("readings") > 0)
+    return flights.withColumn("value_mean", F.col("value_sum") / F.col("readings"))
 
 
 def daily_sums(summaries: DataFrame) -> DataFrame:
@@ -90,9 +83,9 @@ def daily_means(files: DataFrame, drop_tail: bool = True) -> DataFrame:
     return as_means(daily_sums(summarize(files, drop_tail)))
 
 
-def audit(summaries: DataFrame) -> DataFrame:
+def audit(inspected: DataFrame) -> DataFrame:
     """Each file's status (bad_name, too_short, bad_values or ok) with its counts of good and bad lines."""
-    return summaries.select(
+    return inspected.select(
         "path",
         _file_fault().when(F.size("bad_lines") > 0, "bad_values").otherwise("ok").alias("status"),
         F.col("readings").alias("good_lines"),
@@ -102,9 +95,9 @@ def audit(summaries: DataFrame) -> DataFrame:
     )
 
 
-def rejected(summaries: DataFrame) -> DataFrame:
+def rejected(inspected: DataFrame) -> DataFrame:
     """What the means leave out, with a reason: whole files, whose ``line_no`` is null, and single lines."""
-    faulty = summaries.where(_file_fault().isNotNull() | (F.size("bad_lines") > 0))
+    faulty = inspected.where(_file_fault().isNotNull() | (F.size("bad_lines") > 0))
     lines = faulty.select("*", F.inline_outer(F.when(_well_named(), F.col("bad_lines"))))
     reason = _file_fault().otherwise(fmt.line_fault(F.col("line")))
     return lines.select("path", "modified_at", "line_no", "line", reason.alias("reason"))
@@ -166,23 +159,16 @@ def catalog(files: DataFrame) -> DataFrame:
 
 def mean_variants(files: DataFrame) -> DataFrame:
     """The daily mean beside three others: of file means, with final readings, and of last deliveries only."""
-    parsed = files.where(_well_named()).select(
-        "*", evaluated_once(values=fmt.line_values(fmt.pieces_of("content")))
-    )
-    finite = parsed.withColumns(
-        {
-            "kept": F.filter(fmt.body_of(F.col("values")), is_finite),
-            "whole": F.filter(fmt.body_of(F.col("values"), tail=0), is_finite),
-        }
-    )
+    body, tail = map(fmt.finite_values, fmt.cut_before_tail(F.col("content")))
+    parsed = files.where(_well_named()).withColumns({"kept": body, "tail": tail})
     sums = {
-        "kept_sum": _sum_of(F.col("kept")),
+        "kept_sum": sum_of("kept"),
         "kept_count": F.size("kept"),
-        "whole_sum": _sum_of(F.col("whole")),
-        "whole_count": F.size("whole"),
+        "whole_sum": sum_of(F.concat("kept", "tail")),
+        "whole_count": F.size("kept") + F.size("tail"),
     }
     file_mean = F.try_divide("kept_sum", "kept_count")
-    per_name = finite.withColumns(sums).groupBy(*AIRCRAFT_DAY, "file_name").agg(
+    per_name = parsed.withColumns(sums).groupBy(*AIRCRAFT_DAY, "file_name").agg(
         *(F.sum(name).alias(name) for name in sums),
         F.sum(file_mean).alias("means_sum"),
         F.count(file_mean).alias("means_count"),
@@ -201,12 +187,11 @@ def mean_variants(files: DataFrame) -> DataFrame:
     return per_day.where(F.col("sensor_avg").isNotNull())
 
 
-def _with_body(files: DataFrame, drop_tail: bool) -> DataFrame:
-    split = files.withColumns(
-        {"pieces": fmt.pieces_of("content"), "final_newline": F.col("content").endswith("\n")}
-    )
-    tail = fmt.TAIL_PIECES if drop_tail else F.col("final_newline").cast("int")
-    return split.withColumn("body", fmt.body_of(F.col("pieces"), tail)).drop("content", "pieces")
+def _with_sums(files: DataFrame, drop_tail: bool) -> DataFrame:
+    content = F.col("content")
+    values = fmt.finite_values(fmt.cut_before_tail(content)[0] if drop_tail else content)
+    sums = {"readings": F.size("values").cast("bigint"), "value_sum": sum_of("values")}
+    return files.withColumn("values", values).withColumns(sums).drop("values")
 
 
 def _well_named() -> Column:
@@ -214,9 +199,5 @@ def _well_named() -> Column:
 
 
 def _file_fault() -> Column:
-    """Why a summarized file is left out as a whole, as an open ``when`` chain."""
+    """Why an inspected file is left out as a whole, as an open ``when`` chain."""
     return F.when(~_well_named(), "bad_name").when(F.col("readings") + F.size("bad_lines") == 0, "too_short")
-
-
-def _sum_of(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -8,7 +8,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -49,4 +48,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def small_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few records, such as a model's nodes, as a relation whose exact size the optimizer knows."""
     columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+    table = pa.table({name: [record[name] for record in records] for name in columns.names})
+    return spark.createDataFrame(table, columns)

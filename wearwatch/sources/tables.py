@@ -57,8 +57,10 @@ class FileTree:
             schema="path string, modificationTime timestamp, length bigint, content binary",
             recursiveFileLookup=True,
         )
+        # Taken from the metadata column, the path lets Spark apply filters on it before opening any file.
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         return files.select(
-            F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("path"),
+            F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("path"),
             F.col("content").cast("string"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         )
@@ -70,16 +72,11 @@ Source = str | Database | FileTree | MatrixCsv
 
 @dataclass(frozen=True)
 class Table:
-    """An input table: the columns that every job needs, and ``extras`` that only some jobs ask for.
-
-    ``spread_by`` names a unique column of a table whose rows cost far more to parse than to move. If such a
-    table is so small that its scan would leave most cores idle, it is repartitioned. A large one never is.
-    """
+    """An input table: the columns that every job needs, and ``extras`` that only some jobs ask for."""
 
     name: str
     columns: Mapping[str, str]
     extras: Mapping[str, str] = field(default_factory=dict)
-    spread_by: str | None = None
 
     def located_in(self, data_dir: str) -> str:
         """The table's usual place in a folder of Parquet tables."""
@@ -92,11 +89,7 @@ class Table:
         found = {column.name.lower(): column for column in rows.schema}
         if missing := [name for name in wanted if name not in found]:
             raise MissingColumnsError(f"{self.name} from {source!r} lacks the columns {', '.join(missing)}")
-        typed = rows.select(*(_as_type(found[name], kind).alias(name) for name, kind in wanted.items()))
-        cores = spark.sparkContext.defaultParallelism
-        if self.spread_by and typed.rdd.getNumPartitions() * 2 < cores:
-            return typed.repartition(cores, self.spread_by)
-        return typed
+        return rows.select(*(_as_type(found[name], kind).alias(name) for name, kind in wanted.items()))
 
     def stream(self, spark: SparkSession, source: str | FileTree, *extras: str, **options: str) -> DataFrame:
         """The declared columns of the files that land at a location, as a stream."""
@@ -124,9 +117,7 @@ def _as_type(column: StructField, kind: str) -> Column:
     return F.col(column.name).try_cast(kind)
 
 
-SENSOR_FILES = Table(
-    "sensor_files", {"path": "string", "content": "string", "modified_at": "timestamp_ntz"}, spread_by="path"
-)
+SENSOR_FILES = Table("sensor_files", {"path": "string", "content": "string", "modified_at": "timestamp_ntz"})
 SENSOR_FEED = Table(
     "sensor_readings",
     {

@@ -39,7 +39,7 @@ LATE_READINGS = StoredTable(
 def start_daily_means(store: Store, source: str | FileTree, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Merge flight files into the stored daily means as they land, however long after the flight."""
     files = sensor_files.identify(SENSOR_FILES.stream(store.spark, source, **pace.read_options))
-    return merge_stream(sensor_files.summarize(files), store, merges.merge_files, pace)
+    return merge_stream(sensor_files.inspect(files), store, merges.merge_files, pace)
 
 
 def daily_means(store: Store) -> DataFrame:
