@@ -242,13 +242,16 @@ def _archived_matrix() -> list[tuple]:
         plain.append((*map(str, fields), "Maintenance" if due else "NoMaintenance"))
     numbers = [None, "", " 2 ", "\x0b2\x0c", "nan", "inf", "1e60", "1e-60", "2,5", "1f", "-3.75", "+.5", "3.", "1e2"]
     wholes = ["2147483647", "2147483648", "-2147483648.9", "00000000000000000007", "-0.5"]
+    labels = ["", "maintenance", "Maintenance ", "Maintenance", "\uffee", "\U0001f600"]
     rows = [
         *plain,
         *plain[:5],
+        # With both labels on the same features, no line separates the classes and a best logistic fit exists.
+        *((*row[:4], label) for row in plain[5:11] for label in ("Maintenance", "NoMaintenance")),
         *((text, "1", "1", text, "NoMaintenance") for text in numbers),
         *(("1", text, "1", "30", "NoMaintenance") for text in numbers),
         *(("1", "1", text, "30", None) for text in wholes),
-        *(("1", "1", "1", "40.1", label) for label in ["", "maintenance", "Maintenance ", "Maintenance", "\uffee", "\U0001f600"]),
+        *(("1", "1", "1", "40.1", label) for label in labels),
         ("FH", "FC", "DM", "SensorAVG", "Label"),
     ]
     return [(number - 20, *row) for number, row in enumerate(rows)]

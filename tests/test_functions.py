@@ -1,6 +1,9 @@
 """Parsing of numbers, days and times."""
 
+import math
+import re
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,3 +61,15 @@ def test_every_six_digit_text_is_read_as_python_reads_it(spark):
     texts = [f"{day:02}{month:02}{year:02}" for day in range(33) for month in range(14) for year in range(100)]
     frame = small_frame(spark, [{"text": text} for text in texts], "text string")
     assert dict(frame.select("text", dates.parse_day(F.col("text"))).collect()) == {t: expected(t) for t in texts}
+
+
+def test_every_short_text_is_a_number_exactly_if_the_grammar_says_so(spark):
+    grammar = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+    texts = ["".join(letters) for length in range(6) for letters in product("9.+-eEd ", repeat=length)]
+    expected = {text: float(text) if grammar.fullmatch(text) else None for text in texts}
+    frame = small_frame(spark, [{"text": text} for text in texts], "text string").repartition(8)
+    assert dict(frame.select("text", numbers.parse_decimal(F.col("text"))).collect()) == expected
+
+    in_a_file = flight_files.finite_values(F.format_string("header\ntime;series;%s\n", "text"))
+    finite = {text: [] if value in (None, math.inf) else [value] for text, value in expected.items()}
+    assert dict(frame.select("text", in_a_file).collect()) == finite

@@ -113,9 +113,10 @@ def test_too_many_wanted_keys_are_not_broadcast(spark, monkeypatch):
         reliability.sensor_around_events,
     ],
 )
-def test_sensor_files_are_scanned_and_split_once_in_the_jvm(spark, odd_dir, query):
+def test_sensor_files_are_scanned_and_parsed_once_in_the_jvm(spark, odd_dir, query):
     plan = final_plan(query(spark, odd_dir))
-    assert plan.count("sensor_files.parquet") == 1 and plan.count("split(content") == 1
+    parses_the_body = "regexp_extract_all(cast(substr(cast(content as binary), 1,"
+    assert plan.count("sensor_files.parquet") == 1 and re.sub(r"#\d+", "", plan).count(parses_the_body) == 1
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast", plan)
 
 

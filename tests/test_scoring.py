@@ -8,7 +8,7 @@ from tests.support import Stop, assert_rows
 from wearwatch.jobs.scoring import answer_requests, score_fleet, score_one
 from wearwatch.models import registry
 from wearwatch.models.training import decision_tree, fit, predict
-from wearwatch.models.tree import Node, Tree
+from wearwatch.models.tree import Node, Tree, with_leaves
 from wearwatch.plans.folder import DataFolder
 from wearwatch.sources.outputs import read_table, replacing
 from wearwatch.sources.tables import REQUESTS, TREE_NODES
@@ -62,8 +62,10 @@ def test_a_pipeline_saved_by_mllib_scores_the_same_as_an_expression(spark, sampl
 def test_the_deepest_tree_can_be_walked(spark):
     steps = [Node(depth, 100 + depth, depth + 1, 1, float(depth), 0.0, [1, 0]) for depth in range(30)]
     tree = Tree(1, [*steps, *(leaf(100 + depth) for depth in range(30)), leaf(30)])
-    reached = spark.range(31).toDF("fc").select("fc", tree.leaf())
-    assert_rows(reached, [*((depth, 100 + depth) for depth in range(30)), (30, 30)])
+    rows = spark.range(31).selectExpr("0 AS fh", "id AS fc", "0 AS dm", "0 AS sensor_avg")
+    expected = [*((depth, 100 + depth) for depth in range(30)), (30, 30)]
+    assert_rows(rows.select("fc", tree.leaf()), expected)
+    assert_rows(with_leaves(rows, [tree]).select("fc", "node_no"), expected)
 
 
 @pytest.mark.parametrize("right_child", [0, 2], ids=["cycle", "missing-child"])

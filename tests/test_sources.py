@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_fleet
-from tests.support import assert_matches_sql, assert_rows, final_plan, sql_rows
+from tests.support import assert_matches_sql, assert_rows, final_plan, settings, sql_rows
 from wearwatch.jobs import extract
 from wearwatch.jobs.matrix import build_matrix
 from wearwatch.operators import events, training_rows
@@ -57,8 +57,9 @@ def test_the_matrix_from_databases_and_files_equals_that_from_tables(spark, odd_
 def test_a_database_is_read_in_parallel_and_filters_at_the_source(spark, databases):
     warehouse, log = databases
     assert tables.UTILIZATION.read(spark, warehouse).rdd.getNumPartitions() == 3
-    plan = final_plan(events.maintenance_events(tables.INTERRUPTIONS.read(spark, log)))
-    assert "PushedFilters: [*" in plan and " Filter " not in plan
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(events.maintenance_events(tables.INTERRUPTIONS.read(spark, log)))
+    assert "*EqualTo(subsystem,3453)" in plan and "*In(kind, [AircraftOnGround,Delay,Safety])" in plan
 
 
 def test_database_options_are_not_shown():
@@ -131,8 +132,8 @@ def test_a_csv_with_another_header_is_refused(spark, tmp_path):
 def test_malformed_csv_lines_are_unusable_or_stop_a_strict_read(spark, tmp_path):
     lines = ["1.0E-5,2,30,40.5,Maintenance", "1,2,3,4,Maintenance,extra", "1,2,3", "1,two,3,4,Maintenance"]
     location = csv_file(tmp_path, "FH,FC,DM,SensorAVG,Label", *lines)
-    text = tables.ARCHIVED_MATRIX.read(spark, MatrixCsv(location))
-    assert_rows(training_rows.usable(text).drop("row_id"), [(1e-5, 2, 30, 40.5, "Maintenance")])
-    assert_rows(training_rows.rejected(text).select("reason"), [("bad_label",), ("bad_sensor_avg",), ("bad_fc",)])
+    rows = training_rows.checked(tables.ARCHIVED_MATRIX.read(spark, MatrixCsv(location)))
+    assert_rows(training_rows.usable(rows).drop("row_id"), [(1e-5, 2, 30, 40.5, "Maintenance")])
+    assert_rows(training_rows.rejected(rows).select("reason"), [("bad_label",), ("bad_sensor_avg",), ("bad_fc",)])
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         read_matrix_csv(spark, location).collect()

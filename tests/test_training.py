@@ -6,10 +6,13 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.sql import functions as F
 
 from tests.odd_fleet import write_tables
 from tests.support import Stop, assert_rows, sql_frame, sql_rows, stop
-from wearwatch.domain import FEATURES
+from wearwatch.domain import FEATURES, SEED
+from wearwatch.functions.labels import indexed_label
 from wearwatch.jobs import full_run, training
 from wearwatch.models import registry
 from wearwatch.models.training import NoTrainingRowsError, decision_tree, fit, predict
@@ -19,9 +22,12 @@ from wearwatch.plans import training as queries
 from wearwatch.plans.archive_sql import USABLE_ROWS
 from wearwatch.plans.folder import DataFolder
 from wearwatch.sources.commits import CommitLog
+from wearwatch.sources.matrix_csv import MatrixCsv, write_matrix_csv
 from wearwatch.sources.outputs import current_folder, read_table
 from wearwatch.sources.tables import ARCHIVED_MATRIX, EVALUATION_PAIRS, REQUESTS, TREE_NODES
 
+PER_CLASS_METRICS = [(f"{kind}_{n}", f"{kind}ByLabel", n) for kind in ("recall", "precision") for n in (0, 1)]
+
 
 def best_threshold_accuracy(rows: pd.DataFrame) -> float:
     """The accuracy of the best rule 'Maintenance if sensor_avg exceeds t', trying every t."""
@@ -53,6 +59,19 @@ def test_the_random_split_is_whole_even_and_independent_of_partitioning(spark, d
     assert_rows(again.select(*split.columns), split)
 
 
+def test_a_csv_matrix_is_split_and_scored_as_by_plain_mllib(spark, odd_dir, out):
+    rows = DataFolder(spark, odd_dir).training_rows().drop("row_id")
+    write_matrix_csv(rows.sortWithinPartitions(F.desc("dm")), f"{out}/csv")
+    (outcome,) = training.train_and_evaluate(spark, MatrixCsv(f"{out}/csv"), f"{out}/model", f"{out}/r").collect()
+
+    train_rows, test_rows = rows.randomSplit([0.7, 0.3], SEED)
+    assert_rows(training_rows.positional_split(rows).where("part = 'test'").drop("part"), test_rows)
+    tested = fit(decision_tree(), train_rows).transform(test_rows.select("*", indexed_label()))
+    for name, metric, index in [("accuracy", "accuracy", 0), *PER_CLASS_METRICS]:
+        evaluator = MulticlassClassificationEvaluator(labelCol="indexed_label", metricName=metric, metricLabel=index)
+        assert outcome[name] == evaluator.evaluate(tested)
+
+
 def test_training_reports_quarantines_and_saves_a_model_that_needs_no_label(spark, data_dir, usable, out):
     matrix = ARCHIVED_MATRIX.located_in(data_dir)
     (row,) = training.train_and_evaluate(spark, matrix, f"{out}/model", f"{out}/report").collect()
@@ -124,7 +143,7 @@ def test_cross_validation_equals_separate_fits_and_saves_the_best_depth(spark, o
     best = trials.groupby("max_depth").correct.sum().idxmax()
     assert len(trials) == 9 and (trials.chosen == (trials.max_depth == best)).all()
     saved = registry.load_tree(spark, out)
-    assert max(route.depth for route in saved.routes) <= best and sum(saved.routes[0].end.class_counts) == len(usable)
+    assert saved.depth <= best and sum(saved.routes[0].end.class_counts) == len(usable)
 
 
 def test_the_forest_is_accurate_and_calibrated(spark, data_dir, usable):

@@ -1,12 +1,10 @@
 """The format of a flight's sensor file: what its name says and what its lines hold."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wearwatch.functions.dates import parse_day
-from wearwatch.functions.numbers import DECIMAL, is_finite, parse_decimal
+from wearwatch.functions.numbers import DECIMAL_CHARACTERS, is_finite, parse_decimal
 
 # A name such as 050124-AMS-OSL-0417-QA-ABC.csv, and the (start, length) of its parts after the day.
 _NAME_SHAPE = r"^\d{6}-[A-Z]{3}-[A-Z]{3}-\d{4}-[A-Z]{2}-[A-Z]{3}\.csv\z"
@@ -19,9 +17,9 @@ TIME_FIELD, SERIES_FIELD, VALUE_FIELD = range(3)
 FIRST_BODY_LINE = 2
 TAIL_PIECES = 2
 
-# A line feed, two fields, and a third that is a decimal number with nothing but blanks around it.
+# A line feed, two fields, and a third that may be a decimal number, with nothing but blanks around it.
 _BLANKS = r"[ \t\r\x0b\f]*"
-_LINE_WITH_VALUE = rf"\n[^;\n]*;[^;\n]*;{_BLANKS}({DECIMAL}){_BLANKS}(?![^;\n])"
+_LINE_WITH_VALUE = rf"\n[^;\n]*;[^;\n]*;{_BLANKS}({DECIMAL_CHARACTERS}){_BLANKS}(?![^;\n])"
 
 
 def file_name(path: Column | str) -> Column:
@@ -50,18 +48,18 @@ def cut_before_tail(content: Column) -> tuple[Column, Column]:
 
 def finite_values(text: Column) -> Column:
     """The finite values of all lines but the first, found in one pass without splitting the text."""
-    values = F.regexp_extract_all(text, F.lit(_LINE_WITH_VALUE)).cast("array<double>")
-    return F.array_remove(F.array_remove(values, math.inf), -math.inf)
+    values = F.regexp_extract_all(text, F.lit(_LINE_WITH_VALUE)).try_cast("array<double>")
+    return F.filter(values, is_finite)
 
 
-def field_of(line: Column, position: int) -> Column:
-    """One of the three fields of a line, or null if the line is too short. Further fields are ignored."""
-    return F.get(F.split(line, ";", position + 2), position)
+def fields_of(line: Column) -> Column:
+    """The time, series and value of a line, as far as it has them. Whatever follows stays in one piece."""
+    return F.split(line, ";", VALUE_FIELD + 2)
 
 
 def line_value(line: Column) -> Column:
     """The number in a line's value field, or null. It may be infinite."""
-    return parse_decimal(field_of(line, VALUE_FIELD))
+    return parse_decimal(F.get(fields_of(line), VALUE_FIELD))
 
 
 def bad_lines(body: Column) -> Column:
@@ -77,6 +75,6 @@ def line_fault(line: Column) -> Column:
     return (
         F.when(line.rlike(r"^\s*\z"), "blank_line")
         .when(line.contains(HEADER), "repeated_header")
-        .when(field_of(line, VALUE_FIELD).isNull(), "too_few_fields")
+        .when(F.get(fields_of(line), VALUE_FIELD).isNull(), "too_few_fields")
         .otherwise("bad_value")
     )

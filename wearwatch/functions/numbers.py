@@ -5,8 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own cast also takes "NaN", "inf", "1d" and "0x1p3", so the shape is checked first.
-DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+# Spark's cast also takes "NaN", "inf", "1d" and "0x1p3". Among texts of these characters alone, it takes
+# exactly the decimal numbers, and checking the characters costs half as much as checking the grammar.
+DECIMAL_CHARACTERS = r"[-+.0-9eE]+"
 _WITHOUT_EXPONENT = r"[+-]?\d+(?:\.\d*)?"
 
 
@@ -25,7 +26,7 @@ def parse_decimal(text: Column, as_type: str = "double") -> Column:
 
     A number too large for the type comes out infinite; check the result with `is_finite`.
     """
-    return F.when(_is_padded(text, DECIMAL), text.cast(as_type))
+    return F.when(_is_padded(text, DECIMAL_CHARACTERS), text.try_cast(as_type))
 
 
 def parse_whole(text: Column) -> Column:

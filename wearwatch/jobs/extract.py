@@ -7,7 +7,6 @@ from wearwatch.domain import AIRCRAFT_DAY, DEFAULT_RULE, LabelRule
 from wearwatch.operators import events, sensor_files, utilization
 from wearwatch.session import in_parallel
 from wearwatch.sources.outputs import write_quarantine, write_table
-from wearwatch.sources.scratch import checkpointed
 from wearwatch.sources.tables import INTERRUPTIONS, SENSOR_FILES, UTILIZATION, FileTree, Source
 
 
@@ -27,10 +26,10 @@ def extract_events(spark: SparkSession, source: Source, output: str, rule: Label
 def ingest_sensor_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Turn a tree of small flight files into ``output/readings``, with the rest in ``output/quarantine``.
 
-    Opening a small file costs more than parsing it, so the files are read once and packed into large
-    partitions, which then become the few files of the table.
+    Opening a small file costs more than parsing it, so each is opened once and packed into the table
+    ``output/files``. The readings come from that table, and every other job can take it as its sensor files.
     """
-    packed = checkpointed(SENSOR_FILES.read(spark, FileTree(folder)).hint("rebalance"))
+    packed = write_table(SENSOR_FILES.read(spark, FileTree(folder)).hint("rebalance"), f"{output}/files")
     files = sensor_files.identify(packed)
     rejected = sensor_files.rejected(sensor_files.inspect(files))
     return _write_both(sensor_files.readings(files), rejected, output, "readings")

@@ -24,15 +24,16 @@ def run_all(
     then ``answers``. Finished stages are recorded in ``progress``. After a stop, the next call resumes at the
     unfinished stage; after a complete run, it starts afresh.
     """
-    model = f"{output}/model"
+    matrix, model, answers = (f"{output}/{name}" for name in ("matrix", "model", "answers"))
+    means = f"{matrix}/daily_means"
     stages = {
-        "matrix": lambda: build_matrix(spark, sources, f"{output}/matrix", options),
-        "model": lambda: train_and_evaluate(spark, MatrixCsv(f"{output}/matrix/csv"), model, f"{output}/report"),
-        "answers": lambda: answer_requests(spark, requests, sources, model, f"{output}/answers", options.drop_tail),
+        "matrix": lambda: build_matrix(spark, sources, matrix, options),
+        "model": lambda: train_and_evaluate(spark, MatrixCsv(f"{matrix}/csv"), model, f"{output}/report"),
+        "answers": lambda: answer_requests(spark, requests, sources, model, answers, daily_means=means),
     }
     progress = CommitLog(spark, f"{output}/progress")
     remaining = progress.entry.get("remaining") or list(stages)
     for position, stage in enumerate(remaining, start=1):
         stages[stage]()
         progress.commit([], finished=stage, remaining=remaining[position:])
-    return read_table(spark, f"{output}/answers")
+    return read_table(spark, answers)

@@ -52,25 +52,26 @@ def build_matrix(
 ) -> DataFrame:
     """Build the labelled matrix, replacing an earlier one.
 
-    Writes ``output/table`` (Parquet, with aircraft and day), ``output/csv`` (the exchange format) and one
-    table per source under ``output/quarantine``. The sensor files are parsed once for all of these.
+    Writes ``output/table`` (Parquet, with aircraft and day), ``output/csv`` (the exchange format),
+    ``output/daily_means`` (for scoring to reuse) and one table per source under ``output/quarantine``. The
+    sensor files are read and parsed once for all of these.
     """
     files = sensor_files.identify(SENSOR_FILES.read(spark, sources.sensor_files))
     facts = UTILIZATION.read(spark, sources.utilization)
     log = INTERRUPTIONS.read(spark, sources.interruptions)
     with cached(sensor_files.inspect(files, options.drop_tail)) as inspected:
-        means = sensor_files.as_means(sensor_files.daily_sums(inspected))
-        rows, *_ = in_parallel(
+        means, *_ = in_parallel(
             spark,
-            lambda: write_table(_label(means, utilization.valid(facts), log, options), f"{output}/table"),
+            lambda: write_table(sensor_files.as_means(sensor_files.daily_sums(inspected)), f"{output}/daily_means"),
             lambda: write_quarantine(utilization.rejected(facts), f"{output}/quarantine/utilization"),
             lambda: write_quarantine(events.rejected(log, options.rule), f"{output}/quarantine/interruptions"),
         )
-        in_parallel(
+        rows, _ = in_parallel(
             spark,
-            lambda: write_matrix_csv(rows, f"{output}/csv"),
+            lambda: write_table(_label(means, utilization.valid(facts), log, options), f"{output}/table"),
             lambda: write_quarantine(sensor_files.rejected(inspected), f"{output}/quarantine/sensor_files"),
         )
+    write_matrix_csv(rows, f"{output}/csv")
     return rows
 
 

@@ -13,7 +13,7 @@ from wearwatch.functions.labels import label_of
 from wearwatch.models.registry import load_tree
 from wearwatch.operators import matrix, scoring, sensor_files, utilization
 from wearwatch.operators.skew import narrowed_to
-from wearwatch.sources.outputs import write_table
+from wearwatch.sources.outputs import read_table, write_table
 from wearwatch.sources.tables import REQUESTS, SENSOR_FILES, UTILIZATION, FleetSources, Source
 
 
@@ -24,14 +24,20 @@ def answer_requests(
     model_location: str,
     output: str,
     drop_tail: bool = True,
+    daily_means: str | None = None,
 ) -> DataFrame:
-    """Write one answer per request to ``output``: a label, or a status that says what is missing."""
+    """Write one answer per request to ``output``: a label, or a status that says what is missing.
+
+    Only the files of requested days are parsed. If ``daily_means`` names the means that the matrix job wrote,
+    none is.
+    """
     tree = load_tree(spark, model_location)
     asked = scoring.with_day(REQUESTS.read(spark, requests))
-    files, usage = _files_and_usage(spark, sources)
-    files = narrowed_to(files, asked.select(*AIRCRAFT_DAY))
-    means = sensor_files.daily_means(files, drop_tail)
-    return write_table(scoring.answer(asked, scoring.day_answers(usage, means, tree)), output)
+    if daily_means:
+        means = read_table(spark, daily_means)
+    else:
+        means = sensor_files.daily_means(narrowed_to(_files(spark, sources), asked.select(*AIRCRAFT_DAY)), drop_tail)
+    return write_table(scoring.answer(asked, scoring.day_answers(_usage(spark, sources), means, tree)), output)
 
 
 def score_one(
@@ -50,7 +56,7 @@ def score_one(
     path = F.col("path")
     named_so = path.contains(f"{day_text}-") & path.endswith(f"-{aircraft}.csv")
     files = sensor_files.identify(SENSOR_FILES.read(spark, sources.sensor_files).where(named_so))
-    usage = utilization.valid(UTILIZATION.read(spark, sources.utilization))
+    usage = _usage(spark, sources)
     day = parse_day(F.lit(day_text))
     this_pair = (F.col("aircraft") == aircraft) & (F.col("day") == day)
 
@@ -72,12 +78,15 @@ def score_fleet(
 ) -> DataFrame:
     """Write the score of every aircraft-day with both inputs to ``output``, with the id of the model."""
     tree = load_tree(spark, model_location)
-    files, usage = _files_and_usage(spark, sources)
-    features = matrix.feature_rows(usage, sensor_files.daily_means(files, drop_tail))
+    means = sensor_files.daily_means(_files(spark, sources), drop_tail)
+    features = matrix.feature_rows(_usage(spark, sources), means)
     scores = scoring.day_scores(features, tree).withColumn("model_id", F.lit(tree.model_id).cast("bigint"))
     return write_table(scores, output)
 
 
-def _files_and_usage(spark: SparkSession, sources: FleetSources) -> tuple[DataFrame, DataFrame]:
-    files = sensor_files.identify(SENSOR_FILES.read(spark, sources.sensor_files))
-    return files, utilization.valid(UTILIZATION.read(spark, sources.utilization))
+def _files(spark: SparkSession, sources: FleetSources) -> DataFrame:
+    return sensor_files.identify(SENSOR_FILES.read(spark, sources.sensor_files))
+
+
+def _usage(spark: SparkSession, sources: FleetSources) -> DataFrame:
+    return utilization.valid(UTILIZATION.read(spark, sources.utilization))

@@ -14,6 +14,7 @@ from wearwatch.models.training import decision_tree, fit, predict, random_forest
 from wearwatch.operators import metrics, training_rows
 from wearwatch.operators.training_rows import TEST, TRAIN
 from wearwatch.session import in_parallel
+from wearwatch.sources.matrix_csv import MatrixCsv
 from wearwatch.sources.outputs import replacing, write_quarantine, write_report, write_table
 from wearwatch.sources.scratch import cached, checkpointed, small_frame
 from wearwatch.sources.tables import ARCHIVED_MATRIX, EVALUATION_PAIRS, Source
@@ -34,12 +35,12 @@ def train_and_evaluate(
     Under ``report_location`` it writes ``metrics`` (the returned row), ``text`` (the readable report) and
     ``quarantine`` (the unusable rows).
     """
-    text = ARCHIVED_MATRIX.read(spark, matrix)
-    with cached(training_rows.random_split(training_rows.usable(text), test_share, seed)) as rows:
+    with cached(_read_in_parts(spark, matrix, test_share, seed)) as checked:
+        rows = training_rows.usable(checked)
         model, _ = in_parallel(
             spark,
             lambda: fit(decision_tree(max_depth, seed), rows.where(_in_part(TRAIN))),
-            lambda: write_quarantine(training_rows.rejected(text), f"{report_location}/quarantine"),
+            lambda: write_quarantine(training_rows.rejected(checked), f"{report_location}/quarantine"),
         )
         outcome, _ = in_parallel(
             spark,
@@ -51,7 +52,7 @@ def train_and_evaluate(
 
 def split_matrix(spark: SparkSession, matrix: Source, output: str, seed: int = SEED) -> DataFrame:
     """Write the usable rows with their features to ``output``, in the partitions train and test."""
-    rows = training_rows.random_split(training_rows.usable(ARCHIVED_MATRIX.read(spark, matrix)), seed=seed)
+    rows = training_rows.usable(_read_in_parts(spark, matrix, seed=seed))
     with replacing(spark, output) as folder:
         rows.write.partitionBy("part").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -59,14 +60,14 @@ def split_matrix(spark: SparkSession, matrix: Source, output: str, seed: int = S
 
 def publish_final_tree(spark: SparkSession, matrix: Source, model_location: str, nodes_location: str) -> DataFrame:
     """Fit the tree on all usable rows, save it, and write its nodes as a table."""
-    with cached(training_rows.usable(ARCHIVED_MATRIX.read(spark, matrix))) as rows:
+    with cached(training_rows.usable(_read(spark, matrix))) as rows:
         registry.save_model(spark, fit(decision_tree(), rows), model_location)
     return registry.write_nodes(spark, registry.load_tree(spark, model_location), nodes_location)
 
 
 def predict_after_reload(spark: SparkSession, matrix: Source, model_location: str) -> DataFrame:
     """Train and save the tree, then predict every usable row with both the reloaded and the original model."""
-    rows = checkpointed(training_rows.random_split(training_rows.usable(ARCHIVED_MATRIX.read(spark, matrix))))
+    rows = checkpointed(training_rows.usable(_read_in_parts(spark, matrix)))
     model = fit(decision_tree(), rows.where(_in_part(TRAIN)))
     registry.save_model(spark, model, model_location)
     both = predict(registry.load_model(spark, model_location), predict(model, rows, prefix="unsaved_"))
@@ -78,7 +79,7 @@ def choose_depth(
     spark: SparkSession, matrix: Source, model_location: str, depths: Sequence[int] = (2, 5, 8), folds: int = 3
 ) -> DataFrame:
     """Cross-validate the depths, then fit the best one on all usable rows and save it."""
-    with cached(training_rows.usable(ARCHIVED_MATRIX.read(spark, matrix))) as rows:
+    with cached(training_rows.usable(_read(spark, matrix))) as rows:
         depth, trials = validation.cross_validate_depth(rows, depths, folds)
         registry.save_model(spark, fit(decision_tree(depth), rows), model_location)
     return trials
@@ -90,7 +91,7 @@ def train_challenger(spark: SparkSession, matrix: Source, model_location: str, r
     Under ``report_location`` it writes the returned ``predictions``, their ``metrics`` and the ``text`` report.
     """
     held_out = F.pmod("row_id", F.lit(10)) >= 7
-    with cached(training_rows.usable(ARCHIVED_MATRIX.read(spark, matrix))) as rows:
+    with cached(training_rows.usable(_read(spark, matrix))) as rows:
         model = fit(random_forest(), rows.where(~held_out))
         tested = predict(model, rows.where(held_out)).select("row_id", "label", "probability", "predicted_label")
         predictions, _ = in_parallel(
@@ -138,6 +139,16 @@ def report_runs(spark: SparkSession, pairs: Source, output: str) -> DataFrame:
     return table
 
 
+def _read(spark: SparkSession, matrix: Source) -> DataFrame:
+    return training_rows.checked(ARCHIVED_MATRIX.read(spark, matrix))
+
+
+def _read_in_parts(spark: SparkSession, matrix: Source, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """A table is split by its row ids. A CSV matrix has none that would last from one export to the next."""
+    split = training_rows.positional_split if isinstance(matrix, MatrixCsv) else training_rows.random_split
+    return split(_read(spark, matrix), test_share, seed)
+
+
 def _in_part(part: str) -> Column:
     return F.col("part") == part
 

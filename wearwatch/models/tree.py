@@ -95,6 +95,11 @@ class Tree:
         self._nodes = {node.node_no: node for node in nodes}
         self.routes = list(self._routes_below((), 0))
 
+    @property
+    def depth(self) -> int:
+        """The number of steps to the deepest leaf."""
+        return max(route.depth for route in self.routes)
+
     def leaves(self) -> list[Route]:
         """The routes that end in a leaf."""
         return [route for route in self.routes if route.end.is_leaf]
@@ -151,30 +156,24 @@ def with_leaves(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     """Each row once per tree, with that ``model_id`` and the ``node_no`` of the leaf that it reaches.
 
     Many trees as nested tests would make a method too large for the JVM to compile. Their nodes are laid out
-    in constant arrays instead, so the generated code grows with the depth alone. A leaf leads to itself.
+    in constant arrays instead, and a row steps from slot to slot. A leaf leads to itself.
     """
     nodes = [(tree.model_id, route.end) for tree in trees for route in tree.routes]
     slots = {(model_id, node.node_no): slot for slot, (model_id, node) in enumerate(nodes)}
+    left = _constants(slots.get((model, node.left_child), slot) for slot, (model, node) in enumerate(nodes))
+    right = _constants(slots.get((model, node.right_child), slot) for slot, (model, node) in enumerate(nodes))
+    tested = _constants(0 if node.is_leaf else node.feature_index for _, node in nodes)
+    threshold = _constants(sql_double(0.0 if node.is_leaf else node.threshold) for _, node in nodes)
 
-    def at_slot(values: Iterable[object]) -> Column:
-        return F.expr(f"array({', '.join(map(str, values))})[slot]")
-
-    left = at_slot(slots.get((model_id, node.left_child), slot) for slot, (model_id, node) in enumerate(nodes))
-    right = at_slot(slots.get((model_id, node.right_child), slot) for slot, (model_id, node) in enumerate(nodes))
-    tested = F.col("features")[at_slot(0 if node.is_leaf else node.feature_index for _, node in nodes)]
-    threshold = at_slot(sql_double(0.0 if node.is_leaf else node.threshold) for _, node in nodes)
-    step = F.when(tested <= threshold, left).otherwise(right)
+    def step(slot: Column, _level: Column) -> Column:
+        return F.when(F.col("features")[tested[slot]] <= threshold[slot], left[slot]).otherwise(right[slot])
 
     features = F.array(*(F.col(name).cast(kind).cast("double") for name, kind in MODEL_TYPES.items()))
-    roots = F.explode(F.lit([slots[tree.model_id, 0] for tree in trees]))
-    walk = rows.withColumn("features", features).withColumn("slot", roots)
-    for _ in range(max(route.depth for tree in trees for route in tree.routes)):
-        walk = walk.withColumn("slot", step)
-    return walk.select(
-        *rows.columns,
-        at_slot(f"{model_id}L" for model_id, _ in nodes).alias("model_id"),
-        at_slot(node.node_no for _, node in nodes).alias("node_no"),
-    )
+    starts = _constants(f"struct({tree.model_id}L, {slots[tree.model_id, 0]}, {tree.depth})" for tree in trees)
+    walks = rows.withColumn("features", features).select("*", F.inline(starts).alias("model_id", "root", "steps"))
+    leaf = F.aggregate(F.array_repeat(F.lit(0), F.col("steps")), F.col("root"), step)
+    node_no = _constants(node.node_no for _, node in nodes)[leaf]
+    return walks.select(*rows.columns, "model_id", node_no.alias("node_no"))
 
 
 def sql_double(number: float) -> str:
@@ -185,3 +184,7 @@ def sql_double(number: float) -> str:
 def sql_at_most(feature: str, threshold: float) -> str:
     """A tree's test as SQL text: the feature has the precision of training, the threshold its full one."""
     return f"CAST({feature} AS {MODEL_TYPES[feature]}) <= {sql_double(threshold)}"
+
+
+def _constants(values: Iterable[object]) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})")

@@ -10,7 +10,7 @@ from wearwatch.domain import AIRCRAFT_DAY
 from wearwatch.functions import flight_files as fmt
 from wearwatch.functions.dates import parse_reading_time
 from wearwatch.functions.evaluation import evaluated_once
-from wearwatch.functions.numbers import is_finite, sum_of
+from wearwatch.functions.numbers import is_finite, parse_decimal, sum_of
 from wearwatch.operators.skew import SLICE, in_slices
 from wearwatch.sources.scratch import checkpointed
 
@@ -37,7 +37,7 @@ def summarize(files: DataFrame, drop_tail: bool = True) -> DataFrame:
 
 
 def inspect(files: DataFrame, drop_tail: bool = True) -> DataFrame:
-    """`summarize`, and add ``final_newline`` and the body's ``bad_lines`` with their numbers.
+    """A small row per file: its key and sums as in `summarize`, ``final_newline``, and its ``bad_lines``.
 
     Lines are only looked at one by one in the files that gave fewer values than they have lines.
     """
@@ -45,12 +45,16 @@ def inspect(files: DataFrame, drop_tail: bool = True) -> DataFrame:
     tail = fmt.TAIL_PIECES if drop_tail else final_newline.cast("int")
     body_size = F.size("pieces") - 1 - tail
     bad_lines = fmt.bad_lines(F.slice("pieces", fmt.FIRST_BODY_LINE, body_size))
-    findings = {
-        "final_newline": final_newline,
-        "bad_lines": F.when(F.col("readings") < body_size, bad_lines).otherwise(F.array()),
-    }
     split = _with_sums(files, drop_tail).withColumn("pieces", fmt.pieces_of("content"))
-    return split.withColumns(findings).drop("content", "pieces")
+    return split.select(
+        "path",
+        "modified_at",
+        *AIRCRAFT_DAY,
+        "readings",
+        "value_sum",
+        final_newline.alias("final_newline"),
+        F.when(F.col("readings") < body_size, bad_lines).otherwise(F.array()).alias("bad_lines"),
+    )
 
 
 def flight_means(summaries: DataFrame) -> DataFrame:
@@ -111,14 +115,16 @@ def readings(files: DataFrame) -> DataFrame:
     lines = split.withColumn("last_kept", F.size("pieces") - fmt.TAIL_PIECES).select(
         "*", F.posexplode("pieces").alias("position", "line")
     )
-    line, line_no = F.col("line"), F.col("position") + 1
-    valued = lines.where(line_no >= fmt.FIRST_BODY_LINE).select("*", evaluated_once(value=fmt.line_value(line)))
-    return valued.where(is_finite(F.col("value"))).select(
+    line_no = F.col("position") + 1
+    body = lines.where(line_no >= fmt.FIRST_BODY_LINE).withColumn("fields", fmt.fields_of(F.col("line")))
+    time, series, value = (F.get("fields", field) for field in (fmt.TIME_FIELD, fmt.SERIES_FIELD, fmt.VALUE_FIELD))
+    valued = body.select("*", evaluated_once(value=parse_decimal(value))).where(is_finite(F.col("value")))
+    return valued.select(
         "path",
         line_no.alias("line_no"),
         *AIRCRAFT_DAY,
-        parse_reading_time(fmt.field_of(line, fmt.TIME_FIELD)).alias("ts"),
-        fmt.field_of(line, fmt.SERIES_FIELD).alias("series"),
+        parse_reading_time(time).alias("ts"),
+        series.alias("series"),
         "value",
         (line_no <= F.col("last_kept")).alias("kept"),
     )

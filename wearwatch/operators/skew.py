@@ -34,11 +34,10 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, wanted_rows: int | None = No
     """
     key_hash = F.xxhash64(*wanted.columns)
     hashes = wanted.select(key_hash.alias("_wanted"))
-    if wanted_rows is None:
+    if (hashes.count() if wanted_rows is None else wanted_rows) > MAX_BROADCAST_KEYS:
         hashes = hashes.distinct()
-        wanted_rows = hashes.count()
-    if wanted_rows > MAX_BROADCAST_KEYS:
-        return rows
+        if hashes.count() > MAX_BROADCAST_KEYS:
+            return rows
     return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
 
 

@@ -15,19 +15,37 @@ _DRAWS = 2**32
 _HASH_BUCKETS, _TRAIN_BUCKETS = 10, 7
 
 
-def typed(text: DataFrame) -> DataFrame:
-    """Each row in its training types, null where a field is not a number, and whether it is ``usable``."""
-    return _parsed(text).select("row_id", *FEATURES, "label", _fault().isNull().alias("usable"))
+def checked(text: DataFrame) -> DataFrame:
+    """Each row in its training types, null where a field is not a number.
+
+    An unusable row also gets a ``reason``, the first thing that is wrong with it, and keeps its text in
+    ``as_read``. `typed`, `usable` and `rejected` take this result, so one pass can serve them all.
+    """
+    numbers = evaluated_once(
+        fh=parse_decimal(F.col("fh"), "float"),
+        fc=parse_whole(F.col("fc")),
+        dm=parse_whole(F.col("dm")),
+        sensor_avg=parse_decimal(F.col("sensoravg"), "float"),
+    )
+    finite = {name: finite_or_null(F.col(name)) for name in ("fh", "sensor_avg")}
+    parsed = text.withColumn("as_read", F.struct(*text.columns)).select("row_id", numbers, "label", "as_read")
+    judged = parsed.withColumns(finite).withColumn("reason", _fault())
+    return judged.withColumn("as_read", F.when(~_is_usable(), F.col("as_read")))
+
+
+def typed(rows: DataFrame) -> DataFrame:
+    """All `checked` rows, and whether each is ``usable``."""
+    return rows.select("row_id", *FEATURES, "label", _is_usable().alias("usable"))
 
 
-def usable(text: DataFrame) -> DataFrame:
-    """The typed rows that have all four features and one of the two labels."""
-    return typed(text).where("usable").drop("usable")
+def usable(rows: DataFrame) -> DataFrame:
+    """The `checked` rows that have all four features and one of the two labels."""
+    return rows.where(_is_usable()).drop("as_read", "reason")
 
 
-def rejected(text: DataFrame) -> DataFrame:
-    """The unusable rows as they came, with the first thing that is wrong with each."""
-    return _parsed(text).select("as_read.*", _fault().alias("reason")).where(F.col("reason").isNotNull())
+def rejected(rows: DataFrame) -> DataFrame:
+    """The other `checked` rows as they came, each with its reason."""
+    return rows.where(~_is_usable()).select("as_read.*", "reason")
 
 
 def assembled(rows: DataFrame) -> DataFrame:
@@ -64,6 +82,16 @@ def random_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SE
     return rows.withColumn("part", F.when(draw < int(test_share * _DRAWS), TEST).otherwise(TRAIN))
 
 
+def positional_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``part`` to rows whose ids mean nothing, such as the lines of a CSV matrix.
+
+    This draws the same parts as ``DataFrame.randomSplit`` does from the features and the label, in one pass
+    for both. They depend on which rows share a partition, but not on the order in which those were written.
+    """
+    ordered = rows.sortWithinPartitions(*FEATURES, "label")
+    return ordered.withColumn("part", F.when(F.rand(seed) < 1 - test_share, TRAIN).otherwise(TEST))
+
+
 def hash_split(rows: DataFrame) -> DataFrame:
     """Add ``bucket`` and ``part`` from the MD5 of ``aircraft|day``, which any other tool can reproduce.
 
@@ -75,16 +103,8 @@ def hash_split(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", bucket).withColumn("part", part)
 
 
-def _parsed(text: DataFrame) -> DataFrame:
-    numbers = evaluated_once(
-        fh=parse_decimal(F.col("fh"), "float"),
-        fc=parse_whole(F.col("fc")),
-        dm=parse_whole(F.col("dm")),
-        sensor_avg=parse_decimal(F.col("sensoravg"), "float"),
-    )
-    finite = {name: finite_or_null(F.col(name)) for name in ("fh", "sensor_avg")}
-    kept = text.withColumn("as_read", F.struct(*text.columns))
-    return kept.select("as_read", "row_id", "label", numbers).withColumns(finite)
+def _is_usable() -> Column:
+    return F.col("reason").isNull()
 
 
 def _fault() -> Column:

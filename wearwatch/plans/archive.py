@@ -12,7 +12,7 @@ from wearwatch.sources.tables import ARCHIVED_MATRIX
 
 def typed_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix in its training types, with the rows marked that can be trained on."""
-    return training_rows.typed(DataFolder(spark, data_dir).read(ARCHIVED_MATRIX))
+    return training_rows.typed(DataFolder(spark, data_dir).archived_rows())
 
 
 def matrix_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,9 +80,13 @@ class DataFolder:
         """The prediction requests, with their days parsed."""
         return scoring.with_day(self.read(tables.REQUESTS))
 
+    def archived_rows(self) -> DataFrame:
+        """All rows of the archived matrix, typed and checked."""
+        return training_rows.checked(self.read(tables.ARCHIVED_MATRIX))
+
     def training_rows(self) -> DataFrame:
         """The usable rows of the archived matrix, typed."""
-        return training_rows.usable(self.read(tables.ARCHIVED_MATRIX))
+        return training_rows.usable(self.archived_rows())
 
     def tree(self) -> Tree:
         """The current saved tree."""

@@ -12,9 +12,13 @@ SETTINGS = {
     # Hot join keys are split by adaptive execution; see wearwatch.operators.skew.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A flight file has a kilobyte or two. The default would give each task no more than 32 of them.
+    "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same plans in every micro-batch, with more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

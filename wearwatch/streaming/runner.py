@@ -17,18 +17,21 @@ _ANY_AGE = "36500d"
 class Pace:
     """When a stream runs and how much it takes at a time.
 
-    Without an ``interval`` such as "1 minute" it works off what has arrived and then ends. ``max_files``
-    limits the files per source and micro-batch; the rest wait for the next one.
+    Without an ``interval`` such as "1 minute" it works off what has arrived and then ends. A micro-batch
+    takes ``max_files`` files per source, or else ``max_bytes`` of them; the rest wait for the next one. A large
+    backlog is thus worked off in steps that fit the cache and that a stop does not undo.
     """
 
     interval: str | None = None
     max_files: int | None = None
+    max_bytes: int = 100 * 2**30
 
     @property
     def read_options(self) -> dict[str, str]:
         """The options for each file source."""
-        limit = {"maxFilesPerTrigger": str(self.max_files)} if self.max_files else {}
-        return {"maxFileAge": _ANY_AGE, **limit}
+        if self.max_files:
+            return {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": str(self.max_files)}
+        return {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": str(self.max_bytes)}
 
     @property
     def trigger(self) -> dict[str, str | bool]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.functions.dates import hour_of
-from wearwatch.functions.numbers import is_finite, or_zero
+from wearwatch.functions.numbers import is_finite
 from wearwatch.jobs import merges
 from wearwatch.operators import feed, sensor_files
 from wearwatch.operators.feed import FLIGHT, READING
@@ -80,44 +80,23 @@ def hourly_stats(store: Store) -> DataFrame:
     return hours.select("aircraft", "hour_start", "readings", "late_readings", mean, "value_max")
 
 
-def _fresh(store: Store, batch: DataFrame) -> DataFrame:
-    """The readings of a batch without copies, whether of each other or of earlier batches."""
-    return store.unseen(SEEN_READINGS, batch.distinct(), READING)
-
-
 def _merge_flights(store: Store, batch: DataFrame) -> None:
-    """Let held-back and fresh readings compete for last place; all the others join their flight's sums."""
-    periods = store.periods_of(batch)
-    if not periods:
-        return
-    with cached(_fresh(store, batch)) as fresh:
-        touched = fresh.select(*FLIGHT).distinct()
-        before = store.read(FLIGHT_SUMS, periods).join(touched, FLIGHT, "left_semi")
-        held = before.select(*FLIGHT, F.col("last_ts").alias("ts"), F.col("last_value").alias("value"))
-        contenders = fresh.unionByName(held)
-        last = contenders.groupBy(*FLIGHT).agg(
-            F.max("ts").alias("last_ts"), F.max_by("value", "ts").alias("last_value")
-        )
-        released = (
-            contenders.where(is_finite(F.col("value")))
-            .join(last.select("flight_id", F.col("last_ts").alias("ts")), READING, "left_anti")
-            .select(*FLIGHT, F.lit(1).alias("readings"), F.col("value").alias("value_sum"))
-        )
-        sums = (
-            released.unionByName(before.select(*released.columns))
-            .groupBy(*FLIGHT)
-            .agg(F.sum("readings").alias("readings"), F.sum("value_sum").alias("value_sum"))
-        )
-        flights = last.join(sums, FLIGHT, "left").withColumn("readings", or_zero("readings"))
-        store.append(SEEN_READINGS, fresh)
-        store.upsert(FLIGHT_SUMS, flights, touched, periods)
+    """Sum up the readings not seen before, and combine those sums with the stored ones of their flights."""
+    with cached(feed.unique_readings(store.unseen(SEEN_READINGS, batch, READING))) as fresh:
+        if periods := store.periods_of(fresh):
+            flights = feed.combine_flight_sums(store.read(FLIGHT_SUMS, periods), feed.flight_sums(fresh))
+            in_parallel(
+                store.spark,
+                lambda: store.replace(FLIGHT_SUMS, flights, periods),
+                lambda: store.append(SEEN_READINGS, fresh),
+            )
 
 
 def _merge_hours(store: Store, batch: DataFrame) -> None:
     periods = store.periods_of(batch, "ts")
     if not periods:
         return
-    with cached(_fresh(store, batch)) as fresh:
+    with cached(store.unseen(SEEN_READINGS, batch, READING).distinct()) as fresh:
         late = F.col("late")
         added = fresh.select(
             "aircraft",
