@@ -204,7 +204,7 @@ def _interruptions() -> list[tuple]:
         ("QA-AAA", datetime(2024, 3, 10, 2, 30), "3453", "Delay", LATE),
         ("QC-CCC", datetime(2024, 2, 15, 8), "3453", "Delay", LATE),
         ("QC-CCC", datetime(2024, 2, 23, 8), "3453", "Safety", EARLY),
-        ("QD-DDD", datetime(2025, 1, 1), "3453", "Safety", LATE),
+        *[("QD-DDD", datetime(2025, 1, 1), "3453", "Safety", LATE)] * 2,
         ("QB-BBB", noon, "3453 ", "Delay", EARLY),
         ("QB-BBB", noon, "03453", "AircraftOnGround", EARLY),
         ("QB-BBB", noon, "3453", "DELAY", EARLY),

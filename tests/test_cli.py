@@ -47,7 +47,9 @@ def test_build_train_and_score_one_by_one(inputs, out, capsys):
 def test_a_store_is_made_with_the_chosen_period(spark, odd_dir, inputs, out):
     assert cli.main(["refresh-matrix", *inputs, f"--store={out}", "--period=day"]) == 0
     assert Store(spark, out).period == "day"
-    assert_matches_sql(Store(spark, out).read(MATRIX), odd_dir, matrix_sql.DISTINCT_MATRIX)
+    assert cli.main(["export", "matrix", f"--store={out}", f"--output={out}-export"]) == 0
+    for stored in (Store(spark, out).read(MATRIX), read_table(spark, f"{out}-export")):
+        assert_matches_sql(stored, odd_dir, matrix_sql.DISTINCT_MATRIX)
 
 
 def test_a_named_query_is_written_where_other_tools_can_find_it(spark, odd_dir, out, capsys):

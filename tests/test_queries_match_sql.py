@@ -14,6 +14,8 @@ from wearwatch.plans import (
     matrix_sql,
     monitoring,
     monitoring_sql,
+    quality,
+    quality_sql,
     reliability,
     reliability_sql,
     scoring,
@@ -42,6 +44,13 @@ STATEMENTS = {
     matrix.labelled_matrix_dedup: matrix_sql.DISTINCT_MATRIX,
     matrix.hash_split: matrix_sql.HASH_SPLIT,
     matrix.source_coverage: matrix_sql.SOURCE_COVERAGE,
+    matrix.split_leakage: matrix_sql.SPLIT_LEAKAGE,
+    quality.quarantine_summary: quality_sql.QUARANTINE_SUMMARY,
+    quality.arrival_lags: quality_sql.ARRIVAL_LAGS,
+    quality.misspelt_registrations: quality_sql.MISSPELT_REGISTRATIONS,
+    quality.duplicate_incidents: quality_sql.DUPLICATE_INCIDENTS,
+    quality.utilization_restatements: quality_sql.UTILIZATION_RESTATEMENTS,
+    quality.suspect_flight_files: quality_sql.SUSPECT_FLIGHT_FILES,
     archive.typed_matrix: archive_sql.TYPED_MATRIX,
     archive.matrix_csv_roundtrip: archive_sql.EXPORTED_MATRIX,
     archive.assembled_features: archive_sql.ASSEMBLED_FEATURES,
@@ -53,6 +62,8 @@ STATEMENTS = {
     evaluation.classification_metrics: evaluation_sql.CLASSIFICATION_METRICS,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
     evaluation.roc_auc: evaluation_sql.ROC_AUC,
+    evaluation.cheapest_alarm_threshold: evaluation_sql.CHEAPEST_ALARM_THRESHOLD,
+    evaluation.score_calibration: evaluation_sql.SCORE_CALIBRATION,
     scoring.answer_score_requests: scoring_sql.REQUEST_ANSWERS,
     scoring.score_single_request: scoring_sql.MOST_REQUESTED_ANSWER,
     scoring.score_fleet_days: scoring_sql.FLEET_DAY_SCORES,
@@ -60,6 +71,7 @@ STATEMENTS = {
     scoring.daily_risk_ranking: scoring_sql.DAILY_RISK_RANKING,
     scoring.requested_readings: scoring_sql.REQUESTED_READINGS,
     scoring.requested_utilization: scoring_sql.REQUESTED_UTILIZATION,
+    scoring.request_readiness: scoring_sql.REQUEST_READINESS,
     monitoring.compare_saved_models: monitoring_sql.SAVED_MODEL_COMPARISON,
     monitoring.tree_leaf_rules: monitoring_sql.TREE_LEAF_RULES,
     monitoring.leaf_outcome_check: monitoring_sql.LEAF_OUTCOMES,
@@ -70,6 +82,7 @@ STATEMENTS = {
     reliability.days_to_next_event: reliability_sql.DAYS_TO_NEXT_EVENT,
     reliability.usage_between_events: reliability_sql.USAGE_BETWEEN_EVENTS,
     reliability.interruption_rates: reliability_sql.INTERRUPTION_RATES,
+    reliability.fault_free_survival: reliability_sql.FAULT_FREE_SURVIVAL,
     reliability.sensor_around_events: reliability_sql.SENSOR_AROUND_EVENTS,
     reliability.label_horizon_sweep: reliability_sql.LABEL_HORIZON_SWEEP,
     reliability.label_balance_by_subsystem: reliability_sql.LABEL_BALANCE_BY_SUBSYSTEM,

@@ -14,10 +14,10 @@ from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.domain import HORIZON_DAYS, UNSCHEDULED_KINDS, WATCHED_SUBSYSTEM, LabelRule
-from wearwatch.jobs import extract, full_run, incremental, matrix, scoring, training
+from wearwatch.domain import HORIZON_DAYS, MAX_DEPTH, SEED, TEST_SHARE, UNSCHEDULED_KINDS, WATCHED_SUBSYSTEM, LabelRule
+from wearwatch.jobs import extract, full_run, incremental, matrix, merges, scoring, training
 from wearwatch.models.registry import ModelNotFoundError
 from wearwatch.models.training import NoTrainingRowsError
 from wearwatch.plans.catalog import named_queries
@@ -34,6 +34,20 @@ from wearwatch.streaming.runner import Pace
 Args = argparse.Namespace
 Handler = Callable[[SparkSession, Args], None]
 
+_STORED_RESULTS: dict[str, Callable[[Store], DataFrame]] = {
+    "matrix": lambda store: store.read(matrix.MATRIX),
+    "utilization": lambda store: store.read(incremental.LATEST_USAGE),
+    "rejected-utilization": lambda store: store.read(incremental.REJECTED_USAGE),
+    "daily-means": sensors.daily_means,
+    "rejected-files": lambda store: store.read(merges.REJECTED_FILES),
+    "flight-means": sensors.flight_means,
+    "hourly-stats": sensors.hourly_stats,
+    "late-readings": lambda store: store.read(sensors.LATE_READINGS),
+    "labels": labels.day_labels,
+    "alerts": alerts.standing_alerts,
+    "answers": requests.answers,
+}
+
 
 def source(text: str) -> Source:
     """A SOURCE argument as the object that the jobs take."""
@@ -64,6 +78,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--interruptions": _input("the maintenance system's log"),
     "--requests": _input("the prediction requests"),
     "--matrix": _input("the training matrix"),
+    "--pairs": _input("the held-out rows of past training runs"),
     "--folder": _location("the root of a tree of flight files"),
     "--data": _location("a folder with the input tables as NAME.parquet"),
     "--model": _location("the saved model"),
@@ -77,6 +92,10 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--horizon-days": {"type": int, "default": HORIZON_DAYS, "help": "the length of the warning window"},
     "--keep-tail": {"action": "store_true", "help": "count each file's final reading too"},
     "--distinct": {"action": "store_true", "help": "give each matrix row once, however many events follow"},
+    "--max-depth": {"type": int, "default": MAX_DEPTH, "help": "the greatest depth of the tree"},
+    "--depths": {"type": int, "nargs": "+", "default": training.TRIED_DEPTHS, "help": "the depths to try"},
+    "--test-share": {"type": float, "default": TEST_SHARE, "help": "the share of rows to hold out"},
+    "--seed": {"type": int, "default": SEED, "help": "the seed of the split and of training"},
     "--first": {"type": date.fromisoformat, "default": date.min, "help": "a day in the first month"},
     "--last": {"type": date.fromisoformat, "default": date.max, "help": "a day in the last month"},
     "--rewrite": {"action": "store_true", "help": "replace finished months too"},
@@ -87,6 +106,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "aircraft": {"help": "the registration"},
     "day": {"help": "the day, as ddmmyy"},
     "location": {"help": "an output or a store"},
+    "result": {"choices": _STORED_RESULTS, "metavar": "RESULT", "help": "one of: %(choices)s"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 _SCORED = ("--sensor-files", "--utilization")
@@ -121,10 +141,41 @@ def _build_matrix(spark: SparkSession, args: Args) -> None:
     matrix.build_matrix(spark, _fleet(args), args.output, _matrix_options(args))
 
 
-@_command("train", "--matrix", "--model", "--report")
+@_command("build-features", *_SCORED, "--output")
+def _build_features(spark: SparkSession, args: Args) -> None:
+    """Write the unlabelled feature table, keyed by aircraft and day."""
+    matrix.build_features(spark, _fleet(args), args.output)
+
+
+@_command("train", "--matrix", "--model", "--report", "--max-depth", "--test-share", "--seed")
 def _train(spark: SparkSession, args: Args) -> None:
     """Train the tree, evaluate it on held-out rows and save it."""
-    training.train_and_evaluate(spark, args.matrix, args.model, args.report).show(vertical=True)
+    settings = {"max_depth": args.max_depth, "test_share": args.test_share, "seed": args.seed}
+    training.train_and_evaluate(spark, args.matrix, args.model, args.report, **settings).show(vertical=True)
+
+
+@_command("choose-depth", "--matrix", "--model", "--depths")
+def _choose_depth(spark: SparkSession, args: Args) -> None:
+    """Cross-validate several depths, and save the best tree fitted on all rows."""
+    training.choose_depth(spark, args.matrix, args.model, args.depths).show()
+
+
+@_command("publish-tree", "--matrix", "--model", "--output")
+def _publish_tree(spark: SparkSession, args: Args) -> None:
+    """Fit the tree on all rows, save it, and write its nodes as a table."""
+    training.publish_final_tree(spark, args.matrix, args.model, args.output)
+
+
+@_command("train-forest", "--matrix", "--model", "--report")
+def _train_forest(spark: SparkSession, args: Args) -> None:
+    """Train and evaluate a random forest, as a yardstick for the tree."""
+    training.train_challenger(spark, args.matrix, args.model, args.report)
+
+
+@_command("report-runs", "--pairs", "--output")
+def _report_runs(spark: SparkSession, args: Args) -> None:
+    """Write the metrics of past training runs, as a table and in words."""
+    training.report_runs(spark, args.pairs, args.output)
 
 
 @_command("answer", *_SCORED, "--requests", "--model", "--output", "--keep-tail")
@@ -262,6 +313,12 @@ def _query(spark: SparkSession, args: Args) -> None:
     write_table(named_queries()[args.name](spark, args.data), args.output).show()
 
 
+@_command("export", "result", "--store", "--output")
+def _export(spark: SparkSession, args: Args) -> None:
+    """Write what a store holds now as one Parquet table."""
+    write_table(_STORED_RESULTS[args.result](Store(spark, args.store)), args.output)
+
+
 @_command("current", "location")
 def _current(spark: SparkSession, args: Args) -> None:
     """Print the folders that hold a location's data now."""

@@ -21,6 +21,12 @@ WATCHED_SUBSYSTEM = "3453"
 UNSCHEDULED_KINDS = ("Delay", "Safety", "AircraftOnGround")
 HORIZON_DAYS = 7
 
+# The status of a request is the first of these that applies.
+BAD_DAY = "bad_day"
+NO_UTILIZATION = "no_utilization"
+NO_SENSOR = "no_sensor"
+OK = "ok"
+
 # Training defaults: random seed, share of held-out rows, and the size of the tree.
 SEED = 123456
 TEST_SHARE = 0.3

@@ -7,7 +7,7 @@ the model's matrix was built.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.domain import AIRCRAFT_DAY, USAGE
+from wearwatch.domain import AIRCRAFT_DAY, BAD_DAY, NO_SENSOR, NO_UTILIZATION, OK, USAGE
 from wearwatch.functions.dates import parse_day
 from wearwatch.functions.labels import label_of
 from wearwatch.models.registry import load_tree
@@ -63,11 +63,11 @@ def score_one(
     means = sensor_files.daily_means(files.where(this_pair), drop_tail)
     rows = usage.where(this_pair).withColumn("sensor", means.select(F.struct("readings", "sensor_avg")).scalar())
     recorded = F.count("sensor_avg") > 0
-    status = F.when(day.isNull(), "bad_day").when(F.count("*") == 0, "no_utilization").when(~recorded, "no_sensor")
+    status = F.when(day.isNull(), BAD_DAY).when(F.count("*") == 0, NO_UTILIZATION).when(~recorded, NO_SENSOR)
     return rows.select(*USAGE, "sensor.*").agg(
         F.lit(aircraft).alias("aircraft"),
         F.lit(day_text).alias("day_text"),
-        status.otherwise("ok").alias("status"),
+        status.otherwise(OK).alias("status"),
         *(F.max(name).alias(name) for name in ("readings", "sensor_avg")),
         F.when(recorded, label_of(F.bool_or(tree.alarm()))).alias("predicted_label"),
     )

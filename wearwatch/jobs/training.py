@@ -19,6 +19,8 @@ from wearwatch.sources.outputs import replacing, write_quarantine, write_report,
 from wearwatch.sources.scratch import cached, checkpointed, small_frame
 from wearwatch.sources.tables import ARCHIVED_MATRIX, EVALUATION_PAIRS, Source
 
+TRIED_DEPTHS = (2, 5, 8)
+
 
 def train_and_evaluate(
     spark: SparkSession,
@@ -76,7 +78,7 @@ def predict_after_reload(spark: SparkSession, matrix: Source, model_location: st
 
 
 def choose_depth(
-    spark: SparkSession, matrix: Source, model_location: str, depths: Sequence[int] = (2, 5, 8), folds: int = 3
+    spark: SparkSession, matrix: Source, model_location: str, depths: Sequence[int] = TRIED_DEPTHS, folds: int = 3
 ) -> DataFrame:
     """Cross-validate the depths, then fit the best one on all usable rows and save it."""
     with cached(training_rows.usable(_read(spark, matrix))) as rows:

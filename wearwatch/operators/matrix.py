@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.domain import AIRCRAFT_DAY, FEATURES, HORIZON_DAYS, MAINTENANCE, NO_MAINTENANCE, USAGE
+from wearwatch.domain import AIRCRAFT_DAY, FEATURES, HORIZON_DAYS, MAINTENANCE, NO_MAINTENANCE, TEST_SHARE, USAGE
 from wearwatch.functions.dates import month_of
+from wearwatch.functions.labels import label_of
 from wearwatch.operators.events import label_window, warning_days, with_label
 from wearwatch.operators.skew import splittable_join
 
@@ -49,6 +50,27 @@ def labelled_distinct(usage: DataFrame, means: DataFrame, window: DataFrame) ->
     return splittable_join(distinct_usage(usage), days, AIRCRAFT_DAY).select(*AIRCRAFT_DAY, *FEATURES, "label")
 
 
+def split_leakage(usage: DataFrame, means: DataFrame, window: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+    """Per label, the share of a random split's test rows that can be expected to have a copy in training.
+
+    The repeats of `labelled` are counted, not produced. A test row has no copy in training only if all its
+    copies were drawn for the test too.
+    """
+    versions = usage.groupBy(*AIRCRAFT_DAY, *USAGE).agg(F.count("*").alias("repeats"))
+    days = means.select(*AIRCRAFT_DAY).join(window, AIRCRAFT_DAY, "left")
+    copies = F.col("repeats") * F.coalesce("events", F.lit(1))
+    leaked = copies * (1 - F.pow(test_share, copies - 1))
+    return (
+        splittable_join(versions, days, AIRCRAFT_DAY)
+        .groupBy(label_of(F.col("events") > 0).alias("label"))
+        .agg(
+            F.sum(copies).alias("matrix_rows"),
+            F.count("*").alias("distinct_rows"),
+            (F.sum(leaked) / F.sum(copies)).alias("leaked_share"),
+        )
+    )
+
+
 def source_coverage(usage: DataFrame, means: DataFrame, window: DataFrame) -> DataFrame:
     """Per aircraft and month, the days that reach the matrix and those lost for want of either source."""
     logged = usage.groupBy(*AIRCRAFT_DAY).agg((F.max("fc") > 0).alias("flew"))

@@ -91,6 +91,51 @@ def threshold_sweep(pairs: DataFrame) -> DataFrame:
     )
 
 
+def cheapest_thresholds(pairs: DataFrame, miss_cost: int = 5, false_alarm_cost: int = 1) -> DataFrame:
+    """Per run, the alarm threshold at which missed cases and false alarms together cost least.
+
+    Ties go to the threshold with fewer alarms. It is null if never to alarm is cheapest.
+    """
+    missed, false_alarms = F.col("positives_total") - F.col("positives_upto"), F.col("negatives_upto")
+    choice = F.struct(
+        F.col("probability").alias("threshold"),
+        missed.alias("missed"),
+        false_alarms.alias("false_alarms"),
+        (missed * miss_cost + false_alarms * false_alarm_cost).alias("cost"),
+    )
+    runs = (
+        _scores_from_the_top(pairs)
+        .withColumn("choice", choice)
+        .groupBy("run_id")
+        .agg(
+            F.min_by("choice", F.struct("choice.cost", -F.col("probability"))).alias("best"),
+            F.sum("positives").alias("due"),
+        )
+    )
+    silence = F.struct(
+        F.lit(None).alias("threshold"),
+        F.col("due").alias("missed"),
+        F.lit(0).alias("false_alarms"),
+        (F.col("due") * miss_cost).alias("cost"),
+    )
+    cheapest = F.when(F.col("best.cost") < silence["cost"], F.col("best")).otherwise(silence)
+    return runs.withColumn("best", cheapest).select("run_id", "best.*")
+
+
+def calibration(pairs: DataFrame, bands: int = 10) -> DataFrame:
+    """Per run and ``band`` of scores, from 0 upwards, the mean score beside the share that did need maintenance."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+    return (
+        _scored(pairs)
+        .groupBy("run_id", band.alias("band"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg("label").alias("maintenance_share"),
+        )
+    )
+
+
 def roc_auc(pairs: DataFrame) -> DataFrame:
     """Per run, the exact area under the ROC curve (ties count half) and the Brier score."""
     positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("probability")
@@ -155,10 +200,13 @@ def _run_outcomes(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("run_id").agg(F.count("*").alias("all_rows"), *counts)
 
 
+def _scored(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("label").isin(0.0, 1.0) & F.col("probability").between(0.0, 1.0))
+
+
 def _scores_from_the_top(pairs: DataFrame) -> DataFrame:
     """Positives and negatives per run and distinct score, with running totals from the highest score down."""
-    scored = pairs.where(F.col("label").isin(0.0, 1.0) & F.col("probability").between(0.0, 1.0))
-    counts = scored.groupBy("run_id", "probability").agg(
+    counts = _scored(pairs).groupBy("run_id", "probability").agg(
         F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
     )
     return running_totals(counts, ["run_id"], [F.desc("probability")], ["positives", "negatives"])

@@ -74,6 +74,28 @@ def interruption_rates(unscheduled: DataFrame, daily_usage: DataFrame) -> DataFr
     )
 
 
+def fault_free_survival(unscheduled: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per subsystem, the Kaplan-Meier estimate of the chance that a fault has not come back after so many days.
+
+    A spell runs from an aircraft's fault day to its next in the same subsystem. The last spell is censored on
+    the aircraft's last day in service; leaving it out would make faults seem to recur sooner than they do.
+    """
+    fault_days = unscheduled.select("subsystem", *AIRCRAFT_DAY).dropna().distinct()
+    following = F.lead("day").over(Window.partitionBy("subsystem", "aircraft").orderBy("day"))
+    in_service = usage.groupBy("aircraft").agg(F.max("day").alias("last_day"))
+    spells = splittable_join(fault_days.withColumn("next_day", following), in_service, ["aircraft"], "left")
+    lengths = (
+        spells.withColumn("days", F.datediff(F.coalesce("next_day", "last_day"), "day"))
+        .where(F.col("days") > 0)
+        .groupBy("subsystem", "days")
+        .agg(F.count("next_day").alias("recurrences"), F.count_if(F.col("next_day").isNull()).alias("censored"))
+    )
+    subsystem = Window.partitionBy("subsystem")
+    at_risk = F.sum(F.col("recurrences") + F.col("censored")).over(subsystem.orderBy(F.desc("days")))
+    survival = F.product(1 - F.col("recurrences") / F.col("at_risk")).over(subsystem.orderBy("days"))
+    return lengths.withColumn("at_risk", at_risk).withColumn("survival", survival)
+
+
 def sensor_around_events(means: DataFrame, events: DataFrame, before: int = 14, after: int = 7) -> DataFrame:
     """Mean and sample deviation of the daily sensor mean, per kind of event and days from the event.
 

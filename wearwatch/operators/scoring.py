@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearwatch.domain import AIRCRAFT_DAY, CLASSES, USAGE
+from wearwatch.domain import AIRCRAFT_DAY, BAD_DAY, CLASSES, NO_SENSOR, NO_UTILIZATION, OK, USAGE
 from wearwatch.functions.dates import parse_day
 from wearwatch.functions.labels import label_of
 from wearwatch.models.tree import Tree
@@ -38,7 +38,7 @@ def day_answers(usage: DataFrame, means: DataFrame, tree: Tree) -> DataFrame:
         feature_rows(usage, means, "left")
         .groupBy(*AIRCRAFT_DAY)
         .agg(
-            F.when(recorded, "ok").otherwise("no_sensor").alias("status"),
+            F.when(recorded, OK).otherwise(NO_SENSOR).alias("status"),
             F.when(recorded, label_of(F.bool_or(tree.alarm()))).alias("predicted_label"),
         )
     )
@@ -49,12 +49,32 @@ def answer(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
     A pair is scored once, however often it is asked for. The requests may be a stream.
     """
-    unanswered = F.when(F.col("day").isNull(), "bad_day").otherwise("no_utilization")
+    unanswered = F.when(F.col("day").isNull(), BAD_DAY).otherwise(NO_UTILIZATION)
     return splittable_join(requests, answers, AIRCRAFT_DAY, "left").select(
         *requests.columns, F.coalesce("status", unanswered).alias("status"), "predicted_label"
     )
 
 
+def readiness(requests: DataFrame, usage: DataFrame, flights: DataFrame) -> DataFrame:
+    """Each request's status by the data that had arrived when it was asked, and when both inputs were first in."""
+    logged = usage.groupBy(*AIRCRAFT_DAY).agg(F.min("loaded_at").alias("logged_at"))
+    recorded = flights.groupBy(*AIRCRAFT_DAY).agg(F.min("modified_at").alias("recorded_at"))
+    was_logged, was_recorded = (F.col(stamp) <= F.col("requested_at") for stamp in ("logged_at", "recorded_at"))
+    status = (
+        F.when(F.col("day").isNull(), BAD_DAY)
+        .when(was_logged & was_recorded, OK)
+        .when(was_logged, NO_SENSOR)
+        .otherwise(NO_UTILIZATION)
+    )
+    return splittable_join(requests, logged.join(recorded, AIRCRAFT_DAY, "left"), AIRCRAFT_DAY, "left").select(
+        "request_id",
+        *AIRCRAFT_DAY,
+        "requested_at",
+        status.alias("status_when_asked"),
+        F.when(F.col("recorded_at").isNotNull(), F.greatest("logged_at", "recorded_at")).alias("answerable_at"),
+    )
+
+
 def explain(usage: DataFrame, means: DataFrame, tree: Tree) -> DataFrame:
     """For each distinct feature row: the nodes it visits, the features tested on the way, and the verdict."""
     leaves = small_frame(

@@ -57,10 +57,10 @@ def inspect(files: DataFrame, drop_tail: bool = True) -> DataFrame:
     )
 
 
-def flight_means(summaries: DataFrame) -> DataFrame:
-    """Count, sum and mean of the values of each well-named file that has any."""
+def flight_means(summaries: DataFrame, *keep: str) -> DataFrame:
+    """Count, sum and mean of the values of each well-named file that has any, and the columns to ``keep``."""
     sums = evaluated_once(readings=F.col("readings"), value_sum=F.col("value_sum"))
-    flights = summaries.where(_well_named()).select("path", *AIRCRAFT_DAY, sums).where(F.col("readings") > 0)
+    flights = summaries.where(_well_named()).select("path", *AIRCRAFT_DAY, *keep, sums).where(F.col("readings") > 0)
     return flights.withColumn("value_mean", F.col("value_sum") / F.col("readings"))
 
 

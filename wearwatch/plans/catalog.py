@@ -11,6 +11,7 @@ from wearwatch.plans import (
     incremental,
     matrix,
     monitoring,
+    quality,
     reliability,
     scoring,
     sensors,
@@ -18,7 +19,19 @@ from wearwatch.plans import (
     training,
 )
 
-_GROUPS = (sensors, matrix, archive, training, evaluation, scoring, monitoring, reliability, incremental, streams)
+_GROUPS = (
+    sensors,
+    matrix,
+    quality,
+    archive,
+    training,
+    evaluation,
+    scoring,
+    monitoring,
+    reliability,
+    incremental,
+    streams,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

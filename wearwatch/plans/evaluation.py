@@ -24,6 +24,16 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_sweep(DataFolder(spark, data_dir).read(EVALUATION_PAIRS))
 
 
+def cheapest_alarm_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold to put each run into service with, if a missed case costs as much as five false alarms."""
+    return metrics.cheapest_thresholds(DataFolder(spark, data_dir).read(EVALUATION_PAIRS))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's scores can be read as chances: predicted against observed share, in ten bands."""
+    return metrics.calibration(DataFolder(spark, data_dir).read(EVALUATION_PAIRS))
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's scores rated regardless of threshold."""
     return metrics.roc_auc(DataFolder(spark, data_dir).read(EVALUATION_PAIRS))

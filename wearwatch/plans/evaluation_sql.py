@@ -32,6 +32,20 @@ FROM (SELECT DISTINCT run_id, probability AS threshold,
       WINDOW run AS (PARTITION BY run_id), alarms AS (PARTITION BY run_id ORDER BY probability DESC))
 """
 
+CHEAPEST_ALARM_THRESHOLD = f"""
+SELECT run_id, threshold, positives - tp AS missed, fp AS false_alarms, 5 * missed + false_alarms AS cost
+FROM (SELECT run_id, threshold, tp, fp FROM ({THRESHOLD_SWEEP})
+      UNION ALL SELECT DISTINCT run_id, NULL, 0, 0 FROM ({_SCORED_PAIRS}))
+JOIN (SELECT run_id, count(*) FILTER (label = 1) AS positives FROM ({_SCORED_PAIRS}) GROUP BY ALL) USING (run_id)
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY cost, tp + fp) = 1
+"""
+
+SCORE_CALIBRATION = f"""
+SELECT run_id, least(floor(probability * 10), 9)::INT AS band, count(*) AS cases,
+       avg(probability) AS mean_probability, avg(label) AS maintenance_share
+FROM ({_SCORED_PAIRS}) GROUP BY ALL
+"""
+
 # The area under the curve as the Mann-Whitney statistic of the positives' mid-ranks.
 ROC_AUC = f"""
 SELECT run_id, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,

@@ -36,9 +36,9 @@ class DataFolder:
         """The sensor files, with what their names say."""
         return sensor_files.identify(self.read(tables.SENSOR_FILES))
 
-    def flight_means(self) -> DataFrame:
+    def flight_means(self, *keep: str) -> DataFrame:
         """The sensor mean of each flight file."""
-        return sensor_files.flight_means(sensor_files.summarize(self.files()))
+        return sensor_files.flight_means(sensor_files.summarize(self.files()), *keep)
 
     def daily_means(self) -> DataFrame:
         """The sensor mean of each aircraft and day, from the flight files."""
@@ -76,9 +76,9 @@ class DataFolder:
         """The labelled matrix without repeats."""
         return matrix.labelled_distinct(self.usage(), self.daily_means(), self.label_window())
 
-    def requests(self) -> DataFrame:
+    def requests(self, *extras: str) -> DataFrame:
         """The prediction requests, with their days parsed."""
-        return scoring.with_day(self.read(tables.REQUESTS))
+        return scoring.with_day(self.read(tables.REQUESTS, *extras))
 
     def archived_rows(self) -> DataFrame:
         """All rows of the archived matrix, typed and checked."""

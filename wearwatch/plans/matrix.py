@@ -45,6 +45,12 @@ def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows.hash_split(DataFolder(spark, data_dir).feature_days().drop("sensor_avg"))
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the matrix's repeated rows flatter a test on a random split, per label."""
+    data = DataFolder(spark, data_dir)
+    return matrix.split_leakage(data.usage(), data.daily_means(), data.label_window())
+
+
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per aircraft and month, the days that the matrix loses because one source is missing."""
     data = DataFolder(spark, data_dir)

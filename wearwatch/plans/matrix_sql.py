@@ -47,6 +47,13 @@ SELECT aircraft, day, count(*) AS row_count,
 FROM ({FEATURE_ROWS}) GROUP BY aircraft, day
 """
 
+SPLIT_LEAKAGE = f"""
+SELECT label, count(*) AS matrix_rows, count(DISTINCT (aircraft, day, fh, fc, dm)) AS distinct_rows,
+       avg(1 - pow(0.3, copies - 1)) AS leaked_share
+FROM (SELECT *, count(*) OVER (PARTITION BY aircraft, day, fh, fc, dm) AS copies FROM ({LABELLED_MATRIX}))
+GROUP BY label
+"""
+
 SOURCE_COVERAGE = f"""
 WITH days AS (
     SELECT aircraft, day, bool_or(fc IS NOT NULL) AS logged, bool_or(fc IS NULL) AS recorded,

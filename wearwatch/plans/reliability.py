@@ -25,6 +25,12 @@ def interruption_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.interruption_rates(data.unscheduled(), utilization.latest(data.usage("loaded_at")))
 
 
+def fault_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a repair holds: per subsystem, the chance that a fault has not come back after so many days."""
+    data = DataFolder(spark, data_dir)
+    return reliability.fault_free_survival(data.unscheduled(), data.usage())
+
+
 def sensor_around_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor level from two weeks before to one week after events, to size the warning window."""
     data = DataFolder(spark, data_dir)

@@ -89,3 +89,22 @@ FROM days JOIN (SELECT DISTINCT aircraft, level AS alarm_level FROM days) USING
 GROUP BY aircraft, alarm_level
 QUALIFY row_number() OVER (PARTITION BY aircraft ORDER BY correct DESC, alarm_level DESC) = 1
 """
+
+FAULT_FREE_SURVIVAL = f"""
+WITH faults AS (SELECT DISTINCT subsystem, aircraft, day FROM ({UNSCHEDULED_INTERRUPTIONS})),
+spells AS (
+    SELECT f.subsystem, later.day IS NOT NULL AS recurred, (coalesce(later.day, last_day) - f.day)::INT AS days
+    FROM faults f
+    ASOF LEFT JOIN faults later ON f.subsystem = later.subsystem AND f.aircraft = later.aircraft AND f.day < later.day
+    LEFT JOIN (SELECT aircraft, max(day) AS last_day FROM ({VALID_UTILIZATION}) GROUP BY ALL) u
+        ON u.aircraft = f.aircraft
+),
+steps AS (
+    SELECT t.subsystem, t.days, count(*) FILTER (s.days = t.days AND recurred) AS recurrences,
+           count(*) FILTER (s.days = t.days AND NOT recurred) AS censored, count(*) AS at_risk
+    FROM (SELECT DISTINCT subsystem, days FROM spells WHERE days > 0) t
+    JOIN spells s ON s.subsystem = t.subsystem AND s.days >= t.days
+    GROUP BY t.subsystem, t.days
+)
+SELECT *, product(1 - recurrences / at_risk) OVER (PARTITION BY subsystem ORDER BY days) AS survival FROM steps
+"""

@@ -58,3 +58,9 @@ def requested_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid warehouse rows of the aircraft-days that users asked about, restated versions included."""
     data = DataFolder(spark, data_dir)
     return scoring.requested_rows(data.usage(), data.requests())
+
+
+def request_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each request could have been answered on the spot, and if not, from when on."""
+    data = DataFolder(spark, data_dir)
+    return scoring.readiness(data.requests("requested_at"), data.usage("loaded_at"), data.flight_means("modified_at"))

@@ -1,7 +1,13 @@
 """What the scoring queries return, in DuckDB's SQL over views named after the input tables."""
 
-from wearwatch.plans.matrix_sql import FEATURE_ROWS, VALID_UTILIZATION
-from wearwatch.plans.sensors_sql import READINGS_WITHOUT_TAIL, SENSOR_DAILY_MEAN, ddmmyy, nearest_float
+from wearwatch.plans.matrix_sql import FEATURE_ROWS, LOADED_UTILIZATION, VALID_UTILIZATION
+from wearwatch.plans.sensors_sql import (
+    FLIGHT_SENSOR_MEANS,
+    READINGS_WITHOUT_TAIL,
+    SENSOR_DAILY_MEAN,
+    ddmmyy,
+    nearest_float,
+)
 
 CURRENT_MODEL = "SELECT max(model_id) FROM tree_nodes"
 
@@ -78,3 +84,16 @@ FROM ({FLEET_DAY_SCORES}) QUALIFY place <= 10
 REQUESTED_READINGS = f"SELECT * FROM ({READINGS_WITHOUT_TAIL}) JOIN ({REQUEST_COUNTS}) USING (aircraft, day)"
 
 REQUESTED_UTILIZATION = f"SELECT * FROM ({VALID_UTILIZATION}) JOIN ({REQUEST_COUNTS}) USING (aircraft, day)"
+
+REQUEST_READINESS = f"""
+WITH landed AS (
+    SELECT aircraft, day, modified_at FROM ({FLIGHT_SENSOR_MEANS}) JOIN sensor_files USING (path)
+)
+SELECT request_id, aircraft, day, requested_at,
+       CASE WHEN day IS NULL THEN 'bad_day'
+            WHEN count(*) FILTER (loaded_at <= requested_at) = 0 THEN 'no_utilization'
+            WHEN count(*) FILTER (modified_at <= requested_at) = 0 THEN 'no_sensor' ELSE 'ok' END AS status_when_asked,
+       min(greatest(loaded_at, modified_at)) FILTER (loaded_at IS NOT NULL AND modified_at IS NOT NULL) AS answerable_at
+FROM ({DATED_REQUESTS}) LEFT JOIN ({LOADED_UTILIZATION}) USING (aircraft, day) LEFT JOIN landed USING (aircraft, day)
+GROUP BY request_id, aircraft, day, requested_at
+"""
