@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tests import odd_fleet
 from tests.odd_fleet import LATE, write_tables
 from tests.support import Stop, assert_matches_sql, assert_rows, stop
+from wearwatch.domain import LabelRule
+from wearwatch.errors import UsageError
 from wearwatch.jobs import merges
 from wearwatch.jobs.incremental import (
     REJECTED_USAGE,
@@ -53,7 +55,7 @@ def test_a_refresh_can_be_stopped_and_repeated(spark, odd_dir, odd_sources, out,
     store = Store(spark, out, period="week")
     before = refresh_matrix(store, odd_sources, until=LATE).collect()
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Store, "upsert", stop)
+        patch.setattr(merges.StoredDays, "replace", stop)
         refresh_matrix(store, odd_sources)
     assert_rows(store.latest().read(MATRIX), before)
     assert set(store.latest().notes["read_until"].values()) == {str(odd_fleet.EARLY)}
@@ -69,3 +71,18 @@ def test_a_report_with_the_last_seen_stamp_still_relabels(spark, odd_sources, tm
     report = (1, "QB-BBB", datetime(1969, 1, 7), "3453", "Safety", LATE)
     grown = write_tables(tmp_path, operation_interruptions=[*odd_fleet.TABLES["operation_interruptions"], report])
     assert refresh_matrix(store, FleetSources.in_folder(grown)).where(old_day).first().label == "Maintenance"
+
+
+def test_a_stamp_in_the_future_hides_no_later_arrivals(spark, odd_dir, tmp_path, out):
+    log = odd_fleet.TABLES["operation_interruptions"]
+    wrong_clock = (1, "QZ-ZZZ", LATE, "3453", "Safety", datetime(2999, 1, 1))
+    for name, reports in {"first": [wrong_clock], "later": [wrong_clock, *log]}.items():
+        sources = FleetSources.in_folder(write_tables(tmp_path / name, operation_interruptions=reports))
+        matrix = refresh_matrix(Store(spark, out), sources)
+    assert_matches_sql(matrix, odd_dir, matrix_sql.DISTINCT_MATRIX)
+
+
+def test_a_stored_matrix_is_not_refreshed_by_another_rule(spark, odd_sources, out):
+    refresh_matrix(Store(spark, out), odd_sources, until=datetime(2000, 1, 1))
+    with pytest.raises(UsageError, match='built for .*"horizon_days": 7'):
+        refresh_matrix(Store(spark, out), odd_sources, rule=LabelRule(horizon_days=14))

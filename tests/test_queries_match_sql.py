@@ -1,7 +1,10 @@
 """Every query with an exact result gives the same rows as an independent statement of it in SQL."""
 
+from datetime import date
+
 import pytest
 
+from tests.odd_fleet import TABLES, flight_file, write_tables
 from tests.support import assert_matches_sql
 from wearwatch.plans import (
     archive,
@@ -103,3 +106,10 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+
+@pytest.mark.parametrize("query", [reliability.label_balance_by_subsystem, reliability.per_aircraft_alarm_levels])
+def test_a_far_out_reading_spoils_no_other_days(spark, tmp_path, query):
+    far_out = flight_file("QA-AAA", date(2024, 2, 27), 1e300, 0, folder="far")
+    folder = write_tables(tmp_path, sensor_files=[*TABLES["sensor_files"], far_out])
+    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])

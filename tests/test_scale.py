@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, final_plan, settings
 from tests.test_queries_match_sql import STATEMENTS
-from wearwatch.operators import matrix, scoring, sensor_files, skew
-from wearwatch.plans import archive, evaluation, monitoring, reliability, sensors
+from wearwatch.operators import feed, matrix, scoring, sensor_files, skew
+from wearwatch.plans import archive, evaluation, incremental, monitoring, reliability, sensors
 from wearwatch.plans import scoring as scoring_queries
 from wearwatch.plans.folder import DataFolder
 from wearwatch.plans.matrix import hash_split, labelled_matrix_dedup, source_coverage
@@ -91,11 +91,32 @@ def test_deliveries_of_one_name_are_numbered_across_slices(spark):
     assert_rows(catalog, [(f"{n:04}/name.csv", n + 1, n % 2 == 0 if n else None) for n in range(2_000)])
 
 
+def test_a_long_recording_is_spread_and_a_regular_flight_stays_together(spark):
+    def flight(number: int, size: int, step_seconds: int):
+        ts = f"timestamp_ntz'2024-01-10' + make_dt_interval(0, 0, 0, id * {step_seconds}) AS ts"
+        return spark.range(size).selectExpr(f"{number}L AS flight_id", ts, "'QA-AAA' AS aircraft", DAY, "1D AS value")
+
+    dense, endless, regular, copies = flight(1, 9_000, 1), flight(2, 60_000, 300), flight(3, 50, 300), flight(3, 900, 0)
+    kept = feed.kept_readings(dense.union(endless).union(regular).union(copies))
+    per_task = kept.groupBy("flight_id", F.spark_partition_id()).count().toPandas().groupby("flight_id")["count"]
+    assert per_task.sum().to_dict() == {1: 8_999, 2: 59_999, 3: 49}
+    largest_share = per_task.max() / per_task.sum()
+    assert largest_share[1] < 0.25 and largest_share[2] < 0.25 and largest_share[3] == 1
+
+
 def test_too_many_wanted_keys_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
     rows = spark.range(10)
-    assert_rows(skew.narrowed_to(rows, spark.range(3).union(spark.range(3))), spark.range(3))
-    assert skew.narrowed_to(rows, spark.range(4)) is rows
+    few, many = skew.KeySieve(spark.range(3).union(spark.range(3))), skew.KeySieve(spark.range(4))
+    assert_rows(few.passed(rows), spark.range(3))
+    assert_rows(few.rest(rows), spark.range(3, 10))
+    assert many.passed(rows) is rows and many.rest(rows).isEmpty()
+
+
+@pytest.mark.parametrize("query", [incremental.refresh_matrix_incrementally, scoring_queries.answer_score_requests])
+def test_results_are_the_same_beyond_the_broadcast_limit(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
 
 
 @pytest.mark.parametrize(

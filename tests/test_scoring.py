@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_fleet import write_table
 from tests.support import Stop, assert_rows
+from wearwatch.errors import ModelNotFoundError
 from wearwatch.jobs.scoring import answer_requests, score_fleet, score_one
 from wearwatch.models import registry
 from wearwatch.models.training import decision_tree, fit, predict
@@ -46,7 +47,7 @@ def test_a_missing_empty_or_half_written_model_is_a_clear_error(spark, odd_dir,
         spark.range(1).write.parquet(folder)
         raise Stop
     for model in (f"{tmp_path}/none", f"{tmp_path}/half", write_table(tmp_path / "empty", "tree_nodes", [])):
-        with pytest.raises(registry.ModelNotFoundError, match="no saved model"):
+        with pytest.raises(ModelNotFoundError, match="no saved model"):
             answer_requests(spark, REQUESTS.located_in(odd_dir), odd_sources, model, out)
 
 

@@ -1,5 +1,6 @@
 """Reading from databases, file trees and CSV, and the jobs that extract one source."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tests import odd_fleet
 from tests.support import assert_matches_sql, assert_rows, final_plan, settings, sql_rows
+from wearwatch.errors import MissingColumnsError
 from wearwatch.jobs import extract
+from wearwatch.jobs.incremental import arrived_before
 from wearwatch.jobs.matrix import build_matrix
 from wearwatch.operators import events, training_rows
 from wearwatch.plans import matrix_sql, sensors_sql
 from wearwatch.sources import tables
 from wearwatch.sources.matrix_csv import MatrixCsv, read_matrix_csv
 from wearwatch.sources.outputs import read_table
-from wearwatch.sources.tables import Database, FileTree, FleetSources, MissingColumnsError
+from wearwatch.sources.tables import Database, FileTree, FleetSources
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +65,14 @@ def test_a_database_is_read_in_parallel_and_filters_at_the_source(spark, databas
     assert "*EqualTo(subsystem,3453)" in plan and "*In(kind, [AircraftOnGround,Delay,Safety])" in plan
 
 
+@pytest.mark.parametrize("column", ['"timeid"', '"flightcycles"'])
+def test_the_bounds_of_a_parallel_read_are_looked_up(spark, databases, column):
+    table = {name: databases[0].options[name] for name in ("url", "dbtable")}
+    rows = Database({**table, "partitionColumn": column, "numPartitions": "4"}).read(spark)
+    assert rows.rdd.getNumPartitions() == 4
+    assert_rows(rows, Database(table).read(spark))
+
+
 def test_database_options_are_not_shown():
     # The password is made up for the test.
     assert "hunter2" not in repr(FleetSources(utilization=Database({"password": "hunter2"})))
@@ -117,6 +128,18 @@ def test_ingesting_a_tree_twice_gives_each_line_once(spark, odd_dir, file_tree,
     assert_rows(quarantine.where("path = 'notes.txt'").select("line_no", "reason"), [(None, "bad_name")])
 
 
+def test_filters_on_path_and_time_spare_a_tree_from_opening_other_files(spark, tmp_path):
+    for name in ("old.csv", "other.txt", "wanted.csv"):
+        (tmp_path / name).write_text(name)
+    os.utime(tmp_path / "old.csv", (1e9, 1e9))
+    files = tables.SENSOR_FILES.read(spark, FileTree(str(tmp_path)))
+    # The files are listed by now, so opening either of these would fail.
+    for name in ("old.csv", "other.txt"):
+        (tmp_path / name).unlink()
+    wanted = F.col("path").endswith(".csv") & ~arrived_before("modified_at", datetime(2020, 1, 1))
+    assert_rows(files.where(wanted).select("content"), [("wanted.csv",)])
+
+
 def csv_file(folder: Path, *lines: str) -> str:
     (folder / "matrix.csv").write_text("\n".join(lines))
     return str(folder / "matrix.csv")

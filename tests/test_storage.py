@@ -94,12 +94,23 @@ def test_a_set_takes_each_row_once_even_with_nulls(spark, out):
     assert_rows(store.read(COUNTS), [(JANUARY, None), (None, 1), (FEBRUARY, 1)])
 
 
-def test_many_appends_are_packed_into_one_folder(spark, out):
-    store = Store(spark, out)
-    for n in range(17):
+def test_appends_are_packed_without_rewriting_larger_folders(spark, out, monkeypatch):
+    monkeypatch.setattr("wearwatch.sources.store._PACK_SIZE", 3)
+    store, folders = Store(spark, out), []
+    for n in range(10):
         store.append(COUNTS, counts(spark, (JANUARY, n)))
-    assert_rows(store.read(COUNTS), [(JANUARY, n) for n in range(17)])
-    assert len({Path(path).parent for path in store.read(COUNTS).inputFiles()}) == 1
+        store.commit()
+        store = store.latest()
+        folders.append({Path(path).parent for path in store.read(COUNTS).inputFiles()})
+    assert_rows(store.read(COUNTS), [(JANUARY, n) for n in range(10)])
+    assert [len(names) for names in folders] == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2] and folders[2] < folders[7]
+
+
+def test_the_first_and_last_days_of_the_calendar_are_recognised(spark, out):
+    store, rows = Store(spark, out), [(date.min, 1), (date.max, 2)]
+    for _ in range(2):
+        store.add_distinct(COUNTS, counts(spark, *rows))
+    assert_rows(store.read(COUNTS), rows)
 
 
 def test_scratch_locations_lie_in_the_folder_that_the_session_names(spark, out):

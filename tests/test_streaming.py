@@ -12,11 +12,12 @@ from pyspark.errors import StreamingQueryException
 from tests import odd_fleet
 from tests.odd_fleet import EARLY, flight_file, usage
 from tests.support import Stop, assert_matches_sql, assert_rows
+from wearwatch.errors import ModelNotFoundError, UsageError
 from wearwatch.jobs import merges
-from wearwatch.models.registry import ModelNotFoundError, load_tree, load_trees, save_tree
+from wearwatch.models.registry import load_tree, load_trees, save_tree
 from wearwatch.plans import sensors_sql, streams_sql
 from wearwatch.sources.store import Store
-from wearwatch.sources.tables import TREE_NODES, FileTree, FleetSources
+from wearwatch.sources.tables import TREE_NODES, Database, FileTree, FleetSources
 from wearwatch.streaming import alerts, labels, requests, sensors
 from wearwatch.streaming.retraining import RetrainPolicy, start_retraining
 from wearwatch.streaming.runner import Pace
@@ -157,6 +158,14 @@ def test_streams_refuse_to_start_without_a_model(spark, store, landing, tmp_path
     assert not spark.streams.active
 
 
+def test_a_stream_refuses_the_store_of_another_and_a_source_where_nothing_lands(store, landing):
+    store.opened_for("flight means").commit()
+    with pytest.raises(UsageError, match="built for .*flight means"):
+        sensors.start_hourly_stats(store, landing.folder("sensor_readings"))
+    with pytest.raises(UsageError, match="where files land"):
+        sensors.start_flight_means(store, Database({}))
+
+
 def test_the_running_request_stream_switches_to_a_tree_trained_on_settled_labels(
     spark, store, landing, models, tmp_path
 ):

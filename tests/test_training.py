@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tests.odd_fleet import write_tables
 from tests.support import Stop, assert_rows, sql_frame, sql_rows, stop
 from wearwatch.domain import FEATURES, SEED
+from wearwatch.errors import NoTrainingRowsError
 from wearwatch.functions.labels import indexed_label
 from wearwatch.jobs import full_run, training
 from wearwatch.models import registry
-from wearwatch.models.training import NoTrainingRowsError, decision_tree, fit, predict
+from wearwatch.models.training import decision_tree, fit, predict
 from wearwatch.operators import training_rows
 from wearwatch.plans import archive, matrix_sql, scoring_sql
 from wearwatch.plans import training as queries

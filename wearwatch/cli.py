@@ -17,9 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.domain import HORIZON_DAYS, MAX_DEPTH, SEED, TEST_SHARE, UNSCHEDULED_KINDS, WATCHED_SUBSYSTEM, LabelRule
+from wearwatch.errors import UsageError
 from wearwatch.jobs import extract, full_run, incremental, matrix, merges, scoring, training
-from wearwatch.models.registry import ModelNotFoundError
-from wearwatch.models.training import NoTrainingRowsError
 from wearwatch.plans.catalog import named_queries
 from wearwatch.session import session_builder
 from wearwatch.sources import tables
@@ -27,7 +26,7 @@ from wearwatch.sources.commits import CommitLog
 from wearwatch.sources.matrix_csv import MatrixCsv
 from wearwatch.sources.outputs import write_table
 from wearwatch.sources.store import PERIODS, Store
-from wearwatch.sources.tables import Database, FileTree, FleetSources, MissingColumnsError, Source
+from wearwatch.sources.tables import Database, FileTree, FleetSources, Source
 from wearwatch.streaming import alerts, labels, requests, retraining, sensors
 from wearwatch.streaming.runner import Pace
 
@@ -345,7 +344,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     try:
         args.handler(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
-    except (ModelNotFoundError, MissingColumnsError, NoTrainingRowsError) as error:
+    except UsageError as error:
         print(f"wearwatch: {error}", file=sys.stderr)
         return 1
     return 0

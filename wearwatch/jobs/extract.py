@@ -7,18 +7,18 @@ from wearwatch.domain import AIRCRAFT_DAY, DEFAULT_RULE, LabelRule
 from wearwatch.operators import events, sensor_files, utilization
 from wearwatch.session import in_parallel
 from wearwatch.sources.outputs import write_quarantine, write_table
-from wearwatch.sources.tables import INTERRUPTIONS, SENSOR_FILES, UTILIZATION, FileTree, Source
+from wearwatch.sources.tables import INTERRUPTIONS, SENSOR_FILES, UTILIZATION, FileTree, Source, snapshot
 
 
 def extract_utilization(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Write the valid warehouse rows to ``output/utilization`` and the others to ``output/quarantine``."""
-    facts = UTILIZATION.read(spark, source)
+    facts = snapshot(UTILIZATION.read(spark, source), source)
     return _write_both(utilization.valid(facts), utilization.rejected(facts), output, "utilization")
 
 
 def extract_events(spark: SparkSession, source: Source, output: str, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
     """Write the maintenance events to ``output/events`` and incomplete ones to ``output/quarantine``."""
-    log = INTERRUPTIONS.read(spark, source, "interruption_id")
+    log = snapshot(events.watched(INTERRUPTIONS.read(spark, source, "interruption_id"), rule), source)
     found = events.maintenance_events(log, rule).select("interruption_id", *AIRCRAFT_DAY, "kind")
     return _write_both(found, events.rejected(log, rule), output, "events")
 

@@ -1,5 +1,6 @@
 """Jobs that bring stored tables up to date without recomputing them. Each call is one atomic commit."""
 
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,7 @@ def arrived_before(stamp: str, moment: datetime) -> Column:
 
 def upsert_daily_means(store: Store, files: DataFrame) -> DataFrame:
     """Merge a batch of sensor files into the stored daily means. A path counts once, however often it comes."""
-    store = store.latest()
+    store = store.opened_for("daily means")
     merges.merge_files(store, sensor_files.inspect(sensor_files.identify(files)))
     store.commit()
     return merges.stored_means(store)
@@ -40,7 +41,7 @@ def upsert_daily_means(store: Store, files: DataFrame) -> DataFrame:
 
 def upsert_utilization(store: Store, facts: DataFrame) -> DataFrame:
     """Merge a batch of warehouse rows into the stored copy, in which the latest load of each day wins."""
-    store = store.latest()
+    store = store.opened_for("utilization")
     usage = utilization.valid(facts).select(*LATEST_USAGE.columns)
 
     def merge_valid() -> None:
@@ -61,7 +62,7 @@ def refresh_matrix(
     Each source is read from its last noted arrival time on, that time included, because more rows with the
     same stamp may have come since. The merges ignore the rows that they have already seen.
     """
-    store, spark = store.latest(), store.spark
+    store, spark = store.opened_for("matrix", **asdict(rule)), store.spark
 
     def unread(rows: DataFrame, source: str, stamp: str) -> DataFrame:
         if mark := store.notes.get("read_until", {}).get(source):

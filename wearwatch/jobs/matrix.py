@@ -1,7 +1,7 @@
 """Jobs that build the feature table and the labelled matrix from the three fleet sources."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from itertools import batched
 
@@ -17,7 +17,7 @@ from wearwatch.sources.matrix_csv import write_matrix_csv
 from wearwatch.sources.outputs import write_quarantine, write_table
 from wearwatch.sources.scratch import cached
 from wearwatch.sources.store import Store, StoredTable
-from wearwatch.sources.tables import INTERRUPTIONS, SENSOR_FILES, UTILIZATION, FleetSources
+from wearwatch.sources.tables import INTERRUPTIONS, SENSOR_FILES, UTILIZATION, FleetSources, snapshot
 
 MATRIX = StoredTable(
     "matrix", "aircraft string, day date, fh double, fc int, dm int, sensor_avg double, label string"
@@ -57,8 +57,8 @@ def build_matrix(
     sensor files are read and parsed once for all of these.
     """
     files = sensor_files.identify(SENSOR_FILES.read(spark, sources.sensor_files))
-    facts = UTILIZATION.read(spark, sources.utilization)
-    log = INTERRUPTIONS.read(spark, sources.interruptions)
+    facts = snapshot(UTILIZATION.read(spark, sources.utilization), sources.utilization)
+    log = _watched_log(spark, sources, options.rule)
     with cached(sensor_files.inspect(files, options.drop_tail)) as inspected:
         means, *_ = in_parallel(
             spark,
@@ -92,10 +92,10 @@ def backfill_matrix(
     ``rewrite`` asks to replace them. Each pass reads the sources once and parses only its own months' files,
     so smaller passes lose less work to a stop and larger ones read less in total.
     """
-    store = Store(spark, location, period="month")
+    store = Store(spark, location, period="month").opened_for("backfill", **asdict(options))
     files = SENSOR_FILES.read(spark, sources.sensor_files)
     usage = utilization.valid(UTILIZATION.read(spark, sources.utilization))
-    log = INTERRUPTIONS.read(spark, sources.interruptions)
+    log = _watched_log(spark, sources, options.rule)
 
     finished = set(store.notes.get("finished_months", []))
     in_service = set(store.periods_of(usage))
@@ -111,6 +111,10 @@ def backfill_matrix(
     return store.read(MATRIX)
 
 
+def _watched_log(spark: SparkSession, sources: FleetSources, rule: LabelRule) -> DataFrame:
+    return snapshot(events.watched(INTERRUPTIONS.read(spark, sources.interruptions), rule), sources.interruptions)
+
+
 def _in_months(day: Column, months: Sequence[str]) -> Column:
     """The range can be pushed into a scan; the list leaves out the finished months within it."""
     starts = [F.lit(month).cast("date") for month in months]

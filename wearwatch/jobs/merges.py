@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wearwatch.domain import AIRCRAFT_DAY, DEFAULT_RULE, LabelRule
 from wearwatch.jobs.matrix import MATRIX
 from wearwatch.operators import events, matrix, sensor_files, utilization
+from wearwatch.operators.skew import KeySieve
 from wearwatch.session import in_parallel
 from wearwatch.sources.scratch import cached
 from wearwatch.sources.store import Store, StoredTable
@@ -85,9 +86,11 @@ def arrivals(
 def merge_arrivals(store: Store, batch: DataFrame) -> None:
     """Merge a cached batch of `arrivals` into the sums, utilization versions and warning days.
 
-    The latest arrival of each source is noted under ``read_until``.
+    The latest arrival of each source is noted under ``read_until``. Stamps in the future do not count for
+    that, or one wrong clock would hide all later arrivals.
     """
-    latest = dict(batch.groupBy("source").agg(F.max("arrived_at").cast("string")).collect())
+    arrived_at = F.when(F.col("arrived_at") <= F.localtimestamp(), F.col("arrived_at"))
+    latest = dict(batch.groupBy("source").agg(F.max(arrived_at).cast("string")).collect())
     steps = {
         FROM_FILES: lambda: merge_files(store, batch.where(F.col("source") == FROM_FILES)),
         FROM_UTILIZATION: lambda: store.add_distinct(
@@ -99,28 +102,44 @@ def merge_arrivals(store: Store, batch: DataFrame) -> None:
     }
     in_parallel(store.spark, *(steps[source] for source in latest))
     read_until = store.notes.setdefault("read_until", {})
-    read_until.update({source: max(stamp, read_until.get(source, stamp)) for source, stamp in latest.items()})
+    for source, stamp in latest.items():
+        if stamp and stamp > read_until.get(source, ""):
+            read_until[source] = stamp
 
 
-def touched_days(store: Store, batch: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The aircraft-days that a batch of `arrivals` affects, and the store's periods that hold them."""
-    keyed = batch.where(F.col("day").isNotNull())
-    return keyed.select(*AIRCRAFT_DAY).distinct(), store.periods_of(keyed)
+class StoredDays:
+    """The part of a store that holds the aircraft-days of a batch, and possibly other whole days.
 
+    Only the batch's periods are read. Against a small batch their other days are dropped in the scan, so the
+    joins that follow grow with the batch and not with the store.
+    """
+
+    def __init__(self, store: Store, batch: DataFrame) -> None:
+        days = batch.select(*AIRCRAFT_DAY).dropna()
+        self._store, self._periods, self._sieve = store, store.periods_of(days), KeySieve(days)
+
+    def read(self, table: StoredTable) -> DataFrame:
+        """A table's rows for these days."""
+        return self._sieve.passed(self._store.read(table, self._periods))
+
+    def means(self) -> DataFrame:
+        """The sensor means of these days."""
+        return sensor_files.as_means(self.read(DAILY_SUMS))
 
-def stored_means(store: Store, periods: list[str] | None = None) -> DataFrame:
+    def replace(self, table: StoredTable, rows: DataFrame) -> None:
+        """Make ``rows`` all that the table holds for these days. They must be built from what `read` gave."""
+        if self._periods:
+            untouched = self._sieve.rest(self._store.read(table, self._periods))
+            self._store.replace(table, untouched.unionByName(table.conform(rows)), self._periods)
+
+
+def stored_means(store: Store) -> DataFrame:
     """The stored daily sums as means."""
-    return sensor_files.as_means(store.read(DAILY_SUMS, periods))
+    return sensor_files.as_means(store.read(DAILY_SUMS))
 
 
 def merge_into_matrix(store: Store, batch: DataFrame) -> None:
-    """Merge a cached batch of `arrivals` and rebuild the stored matrix's rows for the days that it touches."""
+    """Merge a cached batch of `arrivals` and upsert the stored matrix's rows for the days that it touches."""
     merge_arrivals(store, batch)
-    days, periods = touched_days(store, batch)
-    if periods:
-        rows = matrix.labelled_distinct(
-            store.read(USAGE_VERSIONS, periods),
-            stored_means(store, periods).join(days, AIRCRAFT_DAY, "left_semi"),
-            store.read(WARNING_DAYS, periods),
-        )
-        store.upsert(MATRIX, rows, days, periods)
+    days = StoredDays(store, batch)
+    days.replace(MATRIX, matrix.labelled_distinct(days.read(USAGE_VERSIONS), days.means(), days.read(WARNING_DAYS)))

@@ -12,7 +12,7 @@ from wearwatch.functions.dates import parse_day
 from wearwatch.functions.labels import label_of
 from wearwatch.models.registry import load_tree
 from wearwatch.operators import matrix, scoring, sensor_files, utilization
-from wearwatch.operators.skew import narrowed_to
+from wearwatch.operators.skew import KeySieve
 from wearwatch.sources.outputs import read_table, write_table
 from wearwatch.sources.tables import REQUESTS, SENSOR_FILES, UTILIZATION, FleetSources, Source
 
@@ -36,7 +36,8 @@ def answer_requests(
     if daily_means:
         means = read_table(spark, daily_means)
     else:
-        means = sensor_files.daily_means(narrowed_to(_files(spark, sources), asked.select(*AIRCRAFT_DAY)), drop_tail)
+        files = KeySieve(asked.select(*AIRCRAFT_DAY)).passed(_files(spark, sources))
+        means = sensor_files.daily_means(files, drop_tail)
     return write_table(scoring.answer(asked, scoring.day_answers(_usage(spark, sources), means, tree)), output)
 
 

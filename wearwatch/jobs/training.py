@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wearwatch.domain import MAX_DEPTH, SEED, TEST_SHARE
 from wearwatch.functions.labels import is_maintenance
 from wearwatch.models import registry, validation
-from wearwatch.models.training import decision_tree, fit, predict, random_forest
+from wearwatch.models.training import decision_tree, fit, logistic_weights, predict, random_forest
 from wearwatch.operators import metrics, training_rows
 from wearwatch.operators.training_rows import TEST, TRAIN
 from wearwatch.session import in_parallel
@@ -105,6 +105,12 @@ def train_challenger(spark: SparkSession, matrix: Source, model_location: str, r
     return predictions
 
 
+def fit_baseline(spark: SparkSession, matrix: Source, output: str) -> DataFrame:
+    """Write the weights and the log loss of a logistic regression on all usable rows to ``output``."""
+    with cached(training_rows.usable(_read(spark, matrix))) as rows:
+        return write_table(logistic_weights(rows), output)
+
+
 def retrain_and_promote(
     matrix: DataFrame, test_from: date, model_location: str, report_location: str
 ) -> DataFrame:

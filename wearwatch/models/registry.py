@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearwatch.errors import ModelNotFoundError
 from wearwatch.models.tree import NO_NODE, Node, Tree
 from wearwatch.sources import filesystem
 from wearwatch.sources.commits import CommitLog
@@ -23,13 +24,6 @@ MAX_NODES = 100_000
 _TREE_STAGE = "_DecisionTreeClassifier_"
 
 
-class ModelNotFoundError(FileNotFoundError):
-    """There is no saved model at a location."""
-
-    def __init__(self, location: str) -> None:
-        super().__init__(f"no saved model at {location}; train one first")
-
-
 def save_model(spark: SparkSession, model: PipelineModel, location: str, model_id: int | None = None) -> None:
     """Replace the model at a location. Unless one is given, its id is one above that of the replaced model."""
     if model_id is None:

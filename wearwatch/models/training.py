@@ -14,15 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.domain import CLASSES, FEATURES, MAX_BINS, MAX_DEPTH, MODEL_TYPES, SEED
+from wearwatch.errors import NoTrainingRowsError
 from wearwatch.functions.labels import indexed_label, is_maintenance
 
 _LARGEST_FLOAT = float(np.finfo(np.float32).max)
 
 
-class NoTrainingRowsError(ValueError):
-    """There is nothing to learn from."""
-
-
 def decision_tree(max_depth: int = MAX_DEPTH, seed: int = SEED) -> DecisionTreeClassifier:
     """The maintenance classifier: a single Gini tree."""
     return DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=MAX_BINS, seed=seed)

@@ -10,21 +10,23 @@ from wearwatch.functions.labels import label_of
 
 def unscheduled(log: DataFrame, kinds: tuple[str, ...] = UNSCHEDULED_KINDS) -> DataFrame:
     """Unplanned interruptions of any subsystem, keyed by ``aircraft`` and the ``day`` on which they start."""
-    placed = log.where(_is_exactly("kind", *kinds) & _is_placed())
-    keyed = placed.withColumnsRenamed({"aircraftregistration": "aircraft", "starttime": "day"})
-    return keyed.withColumn("day", F.col("day").cast("date"))
+    return _keyed(log.where(_is_exactly("kind", *kinds)))
+
+
+def watched(log: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
+    """The entries of the rule's subsystem and kinds, unchanged. Codes and kinds must match exactly."""
+    return log.where(_is_exactly("subsystem", rule.subsystem) & _is_exactly("kind", *rule.kinds))
 
 
 def maintenance_events(log: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
-    """The unplanned interruptions of the watched subsystem. Codes and kinds must match exactly."""
-    return unscheduled(log, rule.kinds).where(_is_exactly("subsystem", rule.subsystem)).drop("subsystem")
+    """The `watched` interruptions, keyed by ``aircraft`` and the ``day`` on which they start."""
+    return _keyed(watched(log, rule)).drop("subsystem")
 
 
 def rejected(log: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
     """Interruptions that would be events but lack a registration or a start, with the reason."""
-    relevant = log.where(_is_exactly("subsystem", rule.subsystem) & _is_exactly("kind", *rule.kinds))
     reason = F.when(F.col("starttime").isNull(), "missing_starttime").otherwise("missing_registration")
-    return relevant.where(~_is_placed()).withColumn("reason", reason)
+    return watched(log, rule).where(~_is_placed()).withColumn("reason", reason)
 
 
 def per_day(events: DataFrame) -> DataFrame:
@@ -50,6 +52,11 @@ def with_label(days: DataFrame, window: DataFrame) -> DataFrame:
     return days.join(covered, AIRCRAFT_DAY, "left").withColumn("label", label_of(F.col("label")))
 
 
+def _keyed(log: DataFrame) -> DataFrame:
+    placed = log.where(_is_placed()).withColumnsRenamed({"aircraftregistration": "aircraft", "starttime": "day"})
+    return placed.withColumn("day", F.col("day").cast("date"))
+
+
 def _is_exactly(column: str, *texts: str) -> Column:
     """The first test is pushed to the source. Spark makes the second, as a database may ignore case or padding."""
     return F.col(column).isin(*texts) & F.array_contains(F.lit(list(texts)), F.col(column))

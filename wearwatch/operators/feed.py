@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from wearwatch.domain import AIRCRAFT_DAY
 from wearwatch.functions.dates import hour_of, month_name, month_of
-from wearwatch.functions.numbers import is_finite, or_zero
+from wearwatch.functions.numbers import finite_or_null, is_finite, or_zero
 
 READING = ["flight_id", "ts"]
 FLIGHT = ["flight_id", *AIRCRAFT_DAY]
 
-CADENCE_SECONDS = 300
+CADENCE_MINUTES = 5
 BAND_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -24,31 +24,36 @@ def booked(feed: DataFrame) -> DataFrame:
 
 
 def unique_readings(readings: DataFrame) -> DataFrame:
-    """Booked readings without copies: those with a finite value, and each flight's ``final`` one in any case.
+    """Booked readings without copies, with null for an unusable value, and each flight's ``final`` one marked.
 
-    An aggregate finds each flight's last stamp and sends a marker to the group in which that reading's
-    copies meet. The readings are thus shuffled once, evenly and unsorted, whatever the flights' sizes.
+    Copies meet in their track: the readings of one flight and date that lie whole cadence steps apart. A
+    day has only 288 such steps, however long or dense the recording, yet a regular flight is a single
+    track. It crosses the shuffle as one row and stays together for the next aggregation. A separate
+    aggregate finds each flight's last stamp and sends it to that reading's track.
     """
-    markers = readings.groupBy(*FLIGHT).agg(F.max("ts").alias("ts"), F.lit(True).alias("final"))
-    usable = readings.where(is_finite(F.col("value"))).withColumn("final", F.lit(False))
-    return (
-        usable.unionByName(markers, allowMissingColumns=True)
-        .groupBy(*FLIGHT, "ts")
-        .agg(F.max("value").alias("value"), F.bool_or("final").alias("final"))
+    ts, value = F.col("ts"), finite_or_null(F.col("value"))
+    packed = readings.select(*FLIGHT, ts, F.struct(ts, value.alias("value")).alias("reading"))
+    markers = readings.groupBy(*FLIGHT).agg(F.max(ts).alias("ts")).withColumn("last_ts", ts)
+    tracks = (
+        packed.unionByName(markers, allowMissingColumns=True)
+        .groupBy(_track(ts), *FLIGHT)
+        .agg(F.collect_set("reading").alias("readings"), F.max("last_ts").alias("last_ts"))
     )
+    unique = tracks.select(*FLIGHT, "last_ts", F.inline("readings"))
+    return unique.withColumn("final", ts.eqNullSafe(F.col("last_ts"))).drop("last_ts")
 
 
 def kept_readings(readings: DataFrame) -> DataFrame:
     """Booked readings without copies, without each flight's final reading and without unusable values."""
-    return unique_readings(readings).where(~F.col("final")).select(*readings.columns)
+    return unique_readings(readings).where(_is_kept()).select(*readings.columns)
 
 
 def flight_sums(unique: DataFrame) -> DataFrame:
     """Per flight, the number and sum of the `unique_readings` that are kept, and the one that is held back."""
     final, value = F.col("final"), F.col("value")
     return unique.groupBy(*FLIGHT).agg(
-        F.count_if(~final).alias("readings"),
-        or_zero(F.sum(F.when(~final, value))).alias("value_sum"),
+        F.count_if(_is_kept()).alias("readings"),
+        or_zero(F.sum(F.when(_is_kept(), value))).alias("value_sum"),
         F.max(F.when(final, F.col("ts"))).alias("last_ts"),
         F.max(F.when(final, value)).alias("last_value"),
     )
@@ -69,6 +74,26 @@ def combine_flight_sums(stored: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
+def add_to_hourly_sums(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    """The stored sums per aircraft and clock hour with new readings added. ``late`` ones are only counted."""
+    late = F.col("late")
+    added = readings.select(
+        "aircraft",
+        hour_of(F.col("ts")).alias("hour_start"),
+        (~late).cast("int").alias("readings"),
+        late.cast("int").alias("late_readings"),
+        *(F.when(~late, F.col("value")).alias(name) for name in ("value_sum", "value_max")),
+    )
+    return (
+        added.unionByName(stored)
+        .groupBy("aircraft", "hour_start")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("readings", "late_readings", "value_sum")),
+            F.max("value_max").alias("value_max"),
+        )
+    )
+
+
 def daily_sums(kept: DataFrame) -> DataFrame:
     """The number and the sum of the kept readings per aircraft and flight day."""
     return kept.groupBy(*AIRCRAFT_DAY).agg(F.count("*").alias("readings"), F.sum("value").alias("value_sum"))
@@ -103,13 +128,13 @@ def weekly_trend(kept: DataFrame) -> DataFrame:
     return days.withColumn("ratio", F.try_divide("sensor_avg", "week_avg"))
 
 
-def cadence_audit(feed: DataFrame, cadence_seconds: int = CADENCE_SECONDS) -> DataFrame:
+def cadence_audit(feed: DataFrame, cadence_minutes: int = CADENCE_MINUTES) -> DataFrame:
     """Per recording: copies, steps off the cadence, gaps of two steps or more, and unusable values.
 
     Steps are measured within each clock hour first and between the hours' summaries afterwards, so a task
     sorts one hour of a recording, or one row per hour.
     """
-    cadence = F.make_dt_interval(secs=F.lit(cadence_seconds))
+    cadence = F.make_dt_interval(mins=F.lit(cadence_minutes))
     off_steps, gaps = F.count_if(F.col("step") != cadence), F.count_if(F.col("step") >= cadence * 2)
 
     unique = feed.groupBy(*READING).agg(
@@ -180,5 +205,15 @@ def reporting_counts(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:
     )
 
 
+def _track(ts: Column) -> Column:
+    """A number shared by the stamps of one day that lie whole cadence steps apart: the earliest of them."""
+    micros, minute = F.unix_micros(ts.cast("timestamp")), 60_000_000
+    return micros - F.pmod(micros, 24 * 60 * minute) + F.pmod(micros, CADENCE_MINUTES * minute)
+
+
+def _is_kept() -> Column:
+    return ~F.col("final") & F.col("value").isNotNull()
+
+
 def _whole_milliseconds(interval: Column) -> Column:
     return F.floor(interval.cast("decimal(20,6)") * 1000).cast("bigint")

@@ -150,25 +150,38 @@ def horizon_sweep(days: DataFrame, events: DataFrame, horizons: Sequence[int] =
 
 
 def balance_by_subsystem(days: DataFrame, unscheduled: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Per subsystem, the mean sensor level on the days that lead up to its faults and on all other days."""
-    days = checkpointed(days.select(*AIRCRAFT_DAY, "sensor_avg"))
-    fleet_days, fleet_sum = days.agg(F.count("*"), or_zero(F.sum("sensor_avg"))).first()
+    """Per subsystem, the mean sensor level on the days that lead up to its faults and on all other days.
+
+    The other days are the fleet's days minus the run-ups, so days are not paired with all subsystems. That
+    difference is taken per order of magnitude, or else one far-out mean would swallow the digits of the rest.
+    """
+    magnitude = F.floor(F.log10(F.abs("sensor_avg") + 1)).alias("magnitude")
+    days = checkpointed(days.select(*AIRCRAFT_DAY, "sensor_avg", magnitude))
     faults = unscheduled.where(F.col("subsystem").isNotNull())
     covered = warning_days(faults, horizon_days).select("subsystem", *AIRCRAFT_DAY).distinct()
     run_ups = (
         splittable_join(covered, days, AIRCRAFT_DAY)
-        .groupBy("subsystem")
+        .groupBy("subsystem", "magnitude")
         .agg(F.count("*").alias("n"), F.sum("sensor_avg").alias("total"))
     )
-    totals = faults.groupBy("subsystem").agg(F.count("*").alias("events")).join(run_ups, "subsystem", "left")
-    other_days = fleet_days - or_zero("n")
-    return totals.select(
-        "subsystem",
-        "events",
-        or_zero("n").alias("maintenance_days"),
-        other_days.alias("other_days"),
-        (F.col("total") / F.col("n")).alias("maintenance_mean"),
-        F.try_divide(fleet_sum - or_zero("total"), other_days).alias("other_mean"),
+    fleet = days.groupBy("magnitude").agg(F.count("*").alias("fleet_n"), F.sum("sensor_avg").alias("fleet_total"))
+    subsystems = (
+        faults.groupBy("subsystem")
+        .agg(F.count("*").alias("events"))
+        .withColumn("fleet", fleet.agg(F.collect_list(F.struct(*fleet.columns))).scalar())
+        .select("subsystem", "events", F.inline_outer("fleet"))
+    )
+    other_n = F.col("fleet_n") - or_zero("n")
+    other_total = F.when(other_n > 0, F.col("fleet_total") - or_zero("total"))
+    return (
+        subsystems.join(run_ups, ["subsystem", "magnitude"], "left")
+        .groupBy("subsystem", "events")
+        .agg(
+            or_zero(F.sum("n")).alias("maintenance_days"),
+            or_zero(F.sum(other_n)).alias("other_days"),
+            F.try_divide(F.sum("total"), F.sum("n")).alias("maintenance_mean"),
+            F.try_divide(F.sum(other_total), F.sum(other_n)).alias("other_mean"),
+        )
     )
 
 

@@ -10,7 +10,7 @@ from wearwatch.domain import AIRCRAFT_DAY
 from wearwatch.functions import flight_files as fmt
 from wearwatch.functions.dates import parse_reading_time
 from wearwatch.functions.evaluation import evaluated_once
-from wearwatch.functions.numbers import is_finite, parse_decimal, sum_of
+from wearwatch.functions.numbers import is_finite, or_zero, parse_decimal, sum_of
 from wearwatch.operators.skew import SLICE, in_slices
 from wearwatch.sources.scratch import checkpointed
 
@@ -134,25 +134,32 @@ def catalog(files: DataFrame) -> DataFrame:
     """What each name says, which delivery of that name the file is, and whether it equals the first.
 
     Contents are compared by SHA-256. Deliveries are numbered slice by slice, because a recorder that is
-    stuck may deliver one name without end.
+    stuck may deliver one name without end. Only a slice's last name can run on into later slices, so what
+    is carried over amounts to a row or two per slice.
     """
-    digests = files.withColumn("digest", F.unhex(F.sha2("content", 256))).drop("content")
+    digests = files.select("file_name", "modified_at", "path", F.unhex(F.sha2("content", 256)).alias("digest"))
     sliced = in_slices(checkpointed(digests), "file_name", "modified_at", "path")
-    per_slice = sliced.groupBy("file_name", SLICE).agg(
-        F.count("*").alias("deliveries"), F.min(F.struct("modified_at", "path", "digest")).alias("earliest")
-    )
+    last_names = sliced.groupBy(SLICE).agg(F.max("file_name").alias("file_name")).drop(SLICE)
     slices_so_far = Window.partitionBy("file_name").orderBy(SLICE)
-    starts = per_slice.select(
-        "file_name",
-        SLICE,
-        (F.sum("deliveries").over(slices_so_far) - F.col("deliveries")).alias("delivered_before"),
-        F.first("earliest.digest").over(slices_so_far).alias("first_digest"),
+    carried = (
+        sliced.join(F.broadcast(last_names), "file_name", "left_semi")
+        .groupBy("file_name", SLICE)
+        .agg(F.count("*").alias("deliveries"), F.min(F.struct("modified_at", "path", "digest")).alias("earliest"))
+        .select(
+            "file_name",
+            SLICE,
+            (F.sum("deliveries").over(slices_so_far) - F.col("deliveries")).alias("delivered_before"),
+            F.first("earliest.digest").over(slices_so_far).alias("first_digest"),
+        )
     )
     in_slice = Window.partitionBy("file_name", SLICE).orderBy("modified_at", "path")
-    numbered = sliced.join(starts, ["file_name", SLICE]).withColumn(
-        "delivery_no", (F.col("delivered_before") + F.row_number().over(in_slice)).cast("int")
+    numbered = sliced.join(carried, ["file_name", SLICE], "left").withColumns(
+        {
+            "delivery_no": (or_zero("delivered_before") + F.row_number().over(in_slice)).cast("int"),
+            "first_digest": F.coalesce("first_digest", F.first("digest").over(in_slice)),
+        }
     )
-    return numbered.select(
+    return identify(numbered).select(
         "path",
         "file_name",
         _well_named().alias("well_formed"),

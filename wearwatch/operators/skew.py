@@ -26,19 +26,30 @@ def splittable_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str
     return rows.select("*", spread).join(other.select("*", spread), ["_spread", *keys], how).drop("_spread")
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, wanted_rows: int | None = None) -> DataFrame:
-    """At least the rows that match ``wanted`` in its columns, without shuffling ``rows``.
+class KeySieve:
+    """Divides rows, without a shuffle, into a part that has at least all the ``wanted`` keys, and the rest.
 
-    This only saves work ahead of an exact join. Up to `MAX_BROADCAST_KEYS` wanted keys are broadcast as
-    hashes and filter the scan; beyond that, all rows pass. Give ``wanted_rows`` if they are counted already.
+    Up to `MAX_BROADCAST_KEYS` wanted keys are broadcast as hashes and filter the scan; beyond that, all rows
+    pass. Either way, rows with equal keys end up in the same part. Give ``wanted_rows`` if they are counted.
     """
-    key_hash = F.xxhash64(*wanted.columns)
-    hashes = wanted.select(key_hash.alias("_wanted"))
-    if (hashes.count() if wanted_rows is None else wanted_rows) > MAX_BROADCAST_KEYS:
-        hashes = hashes.distinct()
-        if hashes.count() > MAX_BROADCAST_KEYS:
-            return rows
-    return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
+
+    def __init__(self, wanted: DataFrame, wanted_rows: int | None = None) -> None:
+        key_hash = F.xxhash64(*wanted.columns)
+        hashes = wanted.select(key_hash.alias("_wanted"))
+        size = hashes.count() if wanted_rows is None else wanted_rows
+        if size > MAX_BROADCAST_KEYS:
+            hashes = hashes.distinct()
+            size = hashes.count()
+        self._hashes = F.broadcast(hashes) if size <= MAX_BROADCAST_KEYS else None
+        self._is_wanted = key_hash == F.col("_wanted")
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows with a wanted key, and possibly others."""
+        return rows if self._hashes is None else rows.join(self._hashes, self._is_wanted, "semi")
+
+    def rest(self, rows: DataFrame) -> DataFrame:
+        """The rows that did not pass."""
+        return rows.where(F.lit(False)) if self._hashes is None else rows.join(self._hashes, self._is_wanted, "anti")
 
 
 def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:

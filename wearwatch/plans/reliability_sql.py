@@ -8,7 +8,7 @@ from wearwatch.plans.matrix_sql import (
     UNSCHEDULED_INTERRUPTIONS,
     VALID_UTILIZATION,
 )
-from wearwatch.plans.sensors_sql import SENSOR_DAILY_MEAN
+from wearwatch.plans.sensors_sql import SENSOR_DAILY_MEAN, nearest_float
 
 DAYS_TO_NEXT_EVENT = f"""
 SELECT u.aircraft, u.day, (min(e.day) FILTER (e.day >= u.day) - u.day)::INT AS days_to_next,
@@ -80,7 +80,7 @@ GROUP BY subsystem, events
 
 PER_AIRCRAFT_ALARM_LEVELS = f"""
 WITH days AS (
-    SELECT DISTINCT aircraft, day, sensor_avg::FLOAT AS level, label = 'Maintenance' AS due
+    SELECT DISTINCT aircraft, day, {nearest_float("sensor_avg")}::FLOAT AS level, label = 'Maintenance' AS due
     FROM ({DISTINCT_MATRIX})
 )
 SELECT aircraft, count(*) AS days, count(*) FILTER (due) AS maintenance_days, alarm_level,

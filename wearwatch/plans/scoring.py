@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wearwatch.domain import AIRCRAFT_DAY
 from wearwatch.jobs.scoring import answer_requests, score_fleet, score_one
 from wearwatch.operators import feed, scoring
-from wearwatch.operators.skew import narrowed_to
+from wearwatch.operators.skew import KeySieve
 from wearwatch.plans.folder import DataFolder
 from wearwatch.sources.scratch import scratch_location
 from wearwatch.sources.tables import REQUESTS
@@ -50,7 +50,7 @@ def requested_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept feed readings of the aircraft-days that users asked about, for an engineer to inspect."""
     data = DataFolder(spark, data_dir)
     requests = data.requests()
-    candidates = narrowed_to(data.booked_readings(), requests.select(*AIRCRAFT_DAY))
+    candidates = KeySieve(requests.select(*AIRCRAFT_DAY)).passed(data.booked_readings())
     return scoring.requested_rows(feed.kept_readings(candidates), requests)
 
 

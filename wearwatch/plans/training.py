@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from wearwatch.jobs import training
 from wearwatch.jobs.full_run import run_all
 from wearwatch.models.registry import save_tree
-from wearwatch.models.training import logistic_weights
 from wearwatch.models.validation import backtest
 from wearwatch.plans.folder import DataFolder
 from wearwatch.sources.outputs import read_table
-from wearwatch.sources.scratch import checkpointed, scratch_location
+from wearwatch.sources.scratch import scratch_location
 from wearwatch.sources.tables import ARCHIVED_MATRIX, REQUESTS, FleetSources
 
 PROMOTION_TEST_FROM = date(2024, 5, 1)
@@ -73,7 +72,7 @@ def forest_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear baseline with weights that an engineer can read."""
-    return logistic_weights(checkpointed(DataFolder(spark, data_dir).training_rows()))
+    return training.fit_baseline(spark, ARCHIVED_MATRIX.located_in(data_dir), scratch_location(spark, "baseline"))
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str, months: Sequence[date] = BACKTEST_MONTHS) -> DataFrame:

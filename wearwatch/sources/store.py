@@ -5,23 +5,26 @@ periods that it touches. Changes are visible to the `Store` object that made the
 else after `Store.commit`.
 """
 
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wearwatch.operators.skew import narrowed_to
+from wearwatch.errors import UsageError
+from wearwatch.operators.skew import KeySieve
 from wearwatch.sources import filesystem
 from wearwatch.sources.commits import CommitLog
 from wearwatch.sources.scratch import small_frame
 
 PERIODS = ("day", "week", "month")
 
-# Appends add one folder per period. Beyond this many, the period is rewritten as one.
-_MAX_FOLDERS_PER_PERIOD = 16
+# Each append adds a folder to its periods. This many folders of as many appends each are packed into one.
+_PACK_SIZE = 16
 
 
 @dataclass(frozen=True)
@@ -32,14 +35,19 @@ class StoredTable:
     schema: str
     dated_by: str = "day"
 
+    @cached_property
+    def struct(self) -> StructType:
+        """The parsed schema."""
+        return StructType.fromDDL(self.schema)
+
     @property
     def columns(self) -> list[str]:
         """The column names, in order."""
-        return StructType.fromDDL(self.schema).names
+        return self.struct.fieldNames()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with just the table's columns, in the table's types."""
-        return rows.to(StructType.fromDDL(self.schema))
+        return rows.to(self.struct)
 
 
 class Store:
@@ -56,7 +64,8 @@ class Store:
         self._log = CommitLog(spark, location)
         self.period: str = self._log.entry.get("period", period)
         self.notes: dict[str, Any] = self._log.entry.get("notes", {})
-        self._folders: dict[str, dict[str, list[str]]] = self._log.entry.get("tables", {})
+        # By table and period: the folders, oldest first, and how many appends each one holds.
+        self._folders: dict[str, dict[str, dict[str, int]]] = self._log.entry.get("tables", {})
 
     @property
     def version(self) -> int:
@@ -72,6 +81,13 @@ class Store:
         """The same store opened anew: with all commits so far, and without uncommitted changes."""
         return Store(self.spark, self.location, self.period)
 
+    def opened_for(self, job: str, **settings: Any) -> "Store":
+        """The `latest` state for a job to change, unless another job or other settings have built it."""
+        store, purpose = self.latest(), json.dumps({"job": job, **settings}, sort_keys=True)
+        if (built_for := store.notes.setdefault("purpose", purpose)) != purpose:
+            raise UsageError(f"the store at {self.location} was built for {built_for}, not for {purpose}")
+        return store
+
     def commit(self) -> None:
         """Publish all changes made through this object, in one step."""
         in_use = {name for periods in self._folders.values() for names in periods.values() for name in names}
@@ -83,15 +99,8 @@ class Store:
 
     def read(self, table: StoredTable, periods: Collection[str] | None = None) -> DataFrame:
         """The table, or only some of its periods. A table that was never written is empty."""
-        paths = [
-            f"{self._log.location}/{folder}/period={period}"
-            for period, folders in self._folders.get(table.name, {}).items()
-            if periods is None or period in periods
-            for folder in folders
-        ]
-        if not paths:
-            return small_frame(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        stored = self._folders.get(table.name, {})
+        return self._scan(table, stored if periods is None else {key: stored.get(key, ()) for key in periods})
 
     def unseen(self, table: StoredTable, rows: DataFrame, keys: list[str]) -> DataFrame:
         """The rows whose keys the table does not hold yet. Equal keys must imply an equal date.
@@ -102,22 +111,25 @@ class Store:
         if not self._folders.get(table.name):
             return rows
         day = F.col(table.dated_by).cast("date")
-        extent = [F.collect_set(self._period_of(table.dated_by)), F.min(day), F.max(day), F.count("*")]
-        periods, first, last, size = rows.agg(*extent).first()
+        size, periods, start, end = rows.agg(
+            F.count("*"),
+            F.collect_set(self._period_of(table.dated_by)),
+            F.min(day).cast("string"),
+            F.date_add(F.max(day), 1).cast("string"),
+        ).first()
         stored = self.read(table, periods)
         stamp, kind = F.col(table.dated_by), stored.schema[table.dated_by].dataType
-        in_span = (stamp >= F.lit(first).cast(kind)) & (stamp < F.date_add(F.lit(last), 1).cast(kind))
+        in_span = (stamp >= F.lit(start).cast(kind)) & (stamp < F.lit(end).cast(kind))
         candidates = stored.where(in_span | stamp.isNull()).select(*keys)
-        return _without(rows, narrowed_to(candidates, rows.select(*keys), size))
+        return _without(rows, KeySieve(rows.select(*keys), size).passed(candidates))
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
-        """Add rows without rewriting what is there."""
+        """Add rows beside those that are there."""
         folder, written = self._write(table, rows)
         stored = self._folders.setdefault(table.name, {})
         for period in written:
-            stored.setdefault(period, []).append(folder)
-        if crowded := [period for period in written if len(stored[period]) > _MAX_FOLDERS_PER_PERIOD]:
-            self.replace(table, self.read(table, crowded), crowded)
+            stored.setdefault(period, {})[folder] = 1
+        self._pack(table)
 
     def add_distinct(self, table: StoredTable, rows: DataFrame) -> None:
         """Treat the table as a set: add each row that it does not hold yet, once."""
@@ -131,7 +143,7 @@ class Store:
         stored = self._folders.setdefault(table.name, {})
         for period in periods:
             stored.pop(period, None)
-        stored.update({period: [folder] for period in written})
+        stored.update({period: {folder: 1} for period in written})
 
     def upsert(self, table: StoredTable, rows: DataFrame, keys: DataFrame, periods: Collection[str]) -> None:
         """Within the periods, take out the stored rows that match ``keys`` and put ``rows`` in."""
@@ -143,6 +155,20 @@ class Store:
         start = day if self.period == "day" else F.trunc(day, self.period)
         return F.coalesce(start.cast("string"), F.lit("undated")).alias("period")
 
+    def _scan(self, table: StoredTable, folders: Mapping[str, Iterable[str]]) -> DataFrame:
+        paths = [f"{self.location}/{name}/period={period}" for period, names in folders.items() for name in names]
+        if not paths:
+            return small_frame(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def _pack(self, table: StoredTable) -> None:
+        """Keep a stream's many small appends in few files, without rewriting the large old ones each time."""
+        stored = self._folders[table.name]
+        while crowded := {period: names for period, folders in stored.items() if (names := _packable(folders))}:
+            packed, _ = self._write(table, self._scan(table, crowded))
+            for period, names in crowded.items():
+                stored[period][packed] = sum(stored[period].pop(name) for name in names)
+
     def _write(self, table: StoredTable, rows: DataFrame) -> tuple[str, list[str]]:
         """Write rows to a new folder; return its name and the periods in it."""
         folder = self._log.new_folder()
@@ -156,6 +182,12 @@ class Store:
         return folder, [name.removeprefix("period=") for name in names if name.startswith("period=")]
 
 
+def _packable(folders: Mapping[str, int]) -> list[str]:
+    fewest = min(folders.values())
+    smallest = [name for name, appends in folders.items() if appends == fewest]
+    return smallest if len(smallest) >= _PACK_SIZE else []
+
+
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match no row of ``keys`` in its columns, null matching null."""
     matches = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]

@@ -7,28 +7,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
+from wearwatch.errors import MissingColumnsError, UsageError
 from wearwatch.sources import filesystem
 from wearwatch.sources.matrix_csv import MatrixCsv
 from wearwatch.sources.outputs import read_table
+from wearwatch.sources.scratch import checkpointed
 
-
-class MissingColumnsError(ValueError):
-    """A source lacks columns that the job needs."""
+# Without a fetch size, PostgreSQL hands a task its whole result at once.
+_JDBC_DEFAULTS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
 
 
 @dataclass(frozen=True)
 class Database:
     """A database table, given by the options of Spark's JDBC source: ``url``, ``dbtable``, credentials.
 
-    Add ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions`` to read a large table in
-    parallel. The options stay out of ``repr`` so that passwords stay out of logs.
+    To read a large table in parallel, add ``numPartitions`` and a number or date as ``partitionColumn``. Its
+    bounds are looked up unless they are given too. The options stay out of ``repr`` so that passwords stay out
+    of logs.
     """
 
     options: Mapping[str, str] = field(repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table, with timestamps as stored. Filters and column choices are pushed to the database."""
-        return spark.read.format("jdbc").option("preferTimestampNTZ", True).options(**self.options).load()
+        options = {**_JDBC_DEFAULTS, **self.options}
+        if "partitionColumn" in options and "lowerBound" not in options:
+            column = options.pop("partitionColumn")
+            ends = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {options['dbtable']}) ends"
+            bounds = spark.read.load(format="jdbc", **options | {"dbtable": ends})
+            low, high = bounds.select(*(F.col(name).cast("string") for name in bounds.columns)).first()
+            if low is not None:
+                options |= {"partitionColumn": column, "lowerBound": low, "upperBound": high}
+        return spark.read.load(format="jdbc", **options)
 
 
 @dataclass(frozen=True)
@@ -57,12 +67,12 @@ class FileTree:
             schema="path string, modificationTime timestamp, length bigint, content binary",
             recursiveFileLookup=True,
         )
-        # Taken from the metadata column, the path lets Spark apply filters on it before opening any file.
+        # Spark applies filters on the metadata column before it opens any file.
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         return files.select(
             F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("path"),
             F.col("content").cast("string"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         )
 
 
@@ -70,6 +80,11 @@ Source = str | Database | FileTree | MatrixCsv
 """Where a table is. Plain text is the location of a Parquet file or folder."""
 
 
+def snapshot(rows: DataFrame, source: Source) -> DataFrame:
+    """Rows that a job may go over several times. A database is asked only once, as it can change meanwhile."""
+    return checkpointed(rows) if isinstance(source, Database) else rows
+
+
 @dataclass(frozen=True)
 class Table:
     """An input table: the columns that every job needs, and ``extras`` that only some jobs ask for."""
@@ -95,6 +110,8 @@ class Table:
         """The declared columns of the files that land at a location, as a stream."""
         if isinstance(source, FileTree):
             return source.stream(spark, options)
+        if not isinstance(source, str):
+            raise UsageError(f"a stream of {self.name} needs a location where files land, not {source!r}")
         if filesystem.is_file(spark, source):
             # A file stream takes a folder or a pattern, so a single file is given as a pattern.
             folder, _, name = filesystem.qualified(spark, source).rpartition("/")

@@ -26,22 +26,19 @@ def start_alerts(
 
     def rescore(state: Store, batch: DataFrame) -> None:
         merges.merge_arrivals(state, batch)
-        days, periods = merges.touched_days(state, batch)
-        if not periods:
-            return
-        means = merges.stored_means(state, periods).join(days, AIRCRAFT_DAY, "left_semi")
+        days = merges.StoredDays(state, batch)
         scores = (
-            feature_rows(state.read(merges.USAGE_VERSIONS, periods), means)
+            feature_rows(days.read(merges.USAGE_VERSIONS), days.means())
             .groupBy(*AIRCRAFT_DAY, "sensor_avg")
             .agg(F.max(tree.probability()).alias("probability"), F.bool_or(tree.alarm()).alias("alarm"))
         )
-        state.upsert(ALERTS, scores.where("alarm"), days, periods)
+        days.replace(ALERTS, scores.where("alarm"))
 
     arrivals = merges.arrivals(
         SENSOR_FILES.stream(store.spark, sources.sensor_files, **pace.read_options),
         UTILIZATION.stream(store.spark, sources.utilization, "loaded_at", **pace.read_options),
     )
-    return merge_stream(arrivals, store, rescore, pace)
+    return merge_stream(arrivals, store.opened_for("alerts"), rescore, pace)
 
 
 def standing_alerts(store: Store) -> DataFrame:

@@ -1,5 +1,7 @@
 """The label of every aircraft-day, kept current as utilization rows and interruption reports arrive."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +34,7 @@ def start_day_labels(
         .agg(F.count_if("is_event").alias("events"), F.count_if(~F.col("is_event")).alias("logged"))
     )
     labels = days.where(F.col("logged") > 0).withColumn("label", label_of(F.col("events") > 0))
-    return merge_stream(labels, store, _upsert_labels, pace)
+    return merge_stream(labels, store.opened_for("labels", **asdict(rule)), _upsert_labels, pace)
 
 
 def day_labels(store: Store) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wearwatch.domain import AIRCRAFT_DAY
 from wearwatch.jobs import merges
 from wearwatch.models.registry import load_tree
 from wearwatch.operators import scoring, sensor_files, utilization
+from wearwatch.operators.skew import KeySieve
 from wearwatch.sources.outputs import write_table
 from wearwatch.sources.store import Store, StoredTable
 from wearwatch.sources.tables import REQUESTS, SENSOR_FILES, UTILIZATION, FleetSources
@@ -34,9 +36,9 @@ def start_answering(
     prepared = write_table(scored, f"{store.location}/day_answers")
 
     def respond(state: Store, batch: DataFrame) -> None:
-        _append_answers(state, batch, prepared, tree.model_id)
+        _append_answers(state, batch, KeySieve(batch.select(*AIRCRAFT_DAY)).passed(prepared), tree.model_id)
 
-    return merge_stream(_request_stream(store.spark, requests, pace), store, respond, pace)
+    return merge_stream(_request_stream(store.spark, requests, pace), store.opened_for("answers"), respond, pace)
 
 
 def start_live_answering(
@@ -51,12 +53,11 @@ def start_live_answering(
 
     def respond(state: Store, batch: DataFrame) -> None:
         tree = load_tree(state.spark, model_location)
-        fleet = fleet_store.latest()
-        periods = fleet.periods_of(batch)
-        usage, means = fleet.read(merges.USAGE_VERSIONS, periods), merges.stored_means(fleet, periods)
-        _append_answers(state, batch, scoring.day_answers(usage, means, tree), tree.model_id)
+        days = merges.StoredDays(fleet_store.latest(), batch)
+        scored = scoring.day_answers(days.read(merges.USAGE_VERSIONS), days.means(), tree)
+        _append_answers(state, batch, scored, tree.model_id)
 
-    return merge_stream(_request_stream(store.spark, requests, pace), store, respond, pace)
+    return merge_stream(_request_stream(store.spark, requests, pace), store.opened_for("answers"), respond, pace)
 
 
 def answers(store: Store) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keeping the labelled matrix current, and retraining the tree as its labels mature."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -58,7 +58,7 @@ def start_retraining(
         INTERRUPTIONS.stream(store.spark, sources.interruptions, "reported_at", **pace.read_options),
         rule,
     )
-    return merge_stream(arrivals, store, merge, pace)
+    return merge_stream(arrivals, store.opened_for("matrix", **asdict(rule)), merge, pace)
 
 
 def _retrain_if_due(store: Store, model_location: str, policy: RetrainPolicy, rule: LabelRule) -> None:

@@ -1,6 +1,7 @@
 """What all streams share: their pace, their checkpoint, and one store commit per micro-batch."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,19 +44,19 @@ CATCH_UP = Pace()
 
 
 def merge_stream(
-    rows: DataFrame, store: Store, merge: Callable[[Store, DataFrame], None], pace: Pace
+    rows: DataFrame, store: Store, merge: Callable[[Store, DataFrame], None], pace: Pace, *, cache: bool = True
 ) -> StreamingQuery:
-    """Apply ``merge`` to each cached micro-batch and commit its changes together.
+    """Apply ``merge`` to each micro-batch and commit its changes together, in a store opened for this stream.
 
     The checkpoint lies inside the store, so the two cannot be mixed up. Spark repeats the last batch after a
-    stop, so ``merge`` must leave the store as it is on a repeat.
+    stop, so ``merge`` must leave the store as it is on a repeat. Turn ``cache`` off for a plain scan, which
+    costs less to repeat than to cache.
     """
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        current = store.latest()
-        with cached(batch):
-            merge(current, batch)
-        current.commit()
+        with cached(batch) if cache else nullcontext():
+            merge(store, batch)
+        store.commit()
 
     writer = rows.writeStream.outputMode("update").trigger(**pace.trigger).foreachBatch(apply)
     return writer.option("checkpointLocation", f"{store.location}/_checkpoint").start()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wearwatch.functions.dates import hour_of
 from wearwatch.functions.numbers import is_finite
 from wearwatch.jobs import merges
 from wearwatch.operators import feed, sensor_files
@@ -39,7 +38,7 @@ LATE_READINGS = StoredTable(
 def start_daily_means(store: Store, source: str | FileTree, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Merge flight files into the stored daily means as they land, however long after the flight."""
     files = sensor_files.identify(SENSOR_FILES.stream(store.spark, source, **pace.read_options))
-    return merge_stream(sensor_files.inspect(files), store, merges.merge_files, pace)
+    return merge_stream(sensor_files.inspect(files), store.opened_for("daily means"), merges.merge_files, pace)
 
 
 def daily_means(store: Store) -> DataFrame:
@@ -50,7 +49,7 @@ def daily_means(store: Store) -> DataFrame:
 def start_flight_means(store: Store, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep a running mean per flight, holding back its latest reading until a later one arrives."""
     readings = feed.booked(SENSOR_FEED.stream(store.spark, source, **pace.read_options))
-    return merge_stream(readings, store, _merge_flights, pace)
+    return merge_stream(readings, store.opened_for("flight means"), _merge_flights, pace, cache=False)
 
 
 def flight_means(store: Store) -> DataFrame:
@@ -70,7 +69,8 @@ def start_hourly_stats(
     readings = SENSOR_FEED.stream(store.spark, source, "received_at", **pace.read_options).drop("flight_day")
     usable = readings.where(F.col("aircraft").isNotNull() & is_finite(F.col("value")))
     late = F.col("received_at") > F.col("ts") + F.make_dt_interval(hours=F.lit(late_after_hours))
-    return merge_stream(usable.withColumn("late", late), store, _merge_hours, pace)
+    store = store.opened_for("hourly stats", late_after_hours=late_after_hours)
+    return merge_stream(usable.withColumn("late", late), store, _merge_hours, pace, cache=False)
 
 
 def hourly_stats(store: Store) -> DataFrame:
@@ -93,29 +93,13 @@ def _merge_flights(store: Store, batch: DataFrame) -> None:
 
 
 def _merge_hours(store: Store, batch: DataFrame) -> None:
-    periods = store.periods_of(batch, "ts")
-    if not periods:
-        return
+    """Add the readings not seen before to the sums of their hours, and set the late ones aside."""
     with cached(store.unseen(SEEN_READINGS, batch, READING).distinct()) as fresh:
-        late = F.col("late")
-        added = fresh.select(
-            "aircraft",
-            hour_of(F.col("ts")).alias("hour_start"),
-            (~late).cast("int").alias("readings"),
-            late.cast("int").alias("late_readings"),
-            *(F.when(~late, F.col("value")).alias(name) for name in ("value_sum", "value_max")),
-        )
-        hours = (
-            added.unionByName(store.read(HOURLY_SUMS, periods))
-            .groupBy("aircraft", "hour_start")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("readings", "late_readings", "value_sum")),
-                F.max("value_max").alias("value_max"),
+        if periods := store.periods_of(fresh, "ts"):
+            hours = feed.add_to_hourly_sums(store.read(HOURLY_SUMS, periods), fresh)
+            in_parallel(
+                store.spark,
+                lambda: store.replace(HOURLY_SUMS, hours, periods),
+                lambda: store.append(SEEN_READINGS, fresh),
+                lambda: store.append(LATE_READINGS, fresh.where("late")),
             )
-        )
-        in_parallel(
-            store.spark,
-            lambda: store.replace(HOURLY_SUMS, hours, periods),
-            lambda: store.append(SEEN_READINGS, fresh),
-            lambda: store.append(LATE_READINGS, fresh.where(late)),
-        )
