@@ -1,11 +1,15 @@
 """What keeps the plans fit for large, skewed data: split hot keys, single scans, pruning and pushdown."""
 
+import math
+import random
 import re
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.odd_fleet import write_tables
 from tests.support import assert_matches_sql, assert_rows, final_plan, settings
 from tests.test_queries_match_sql import STATEMENTS
 from wearwatch.operators import feed, matrix, scoring, sensor_files, skew
@@ -91,17 +95,29 @@ def test_deliveries_of_one_name_are_numbered_across_slices(spark):
     assert_rows(catalog, [(f"{n:04}/name.csv", n + 1, n % 2 == 0 if n else None) for n in range(2_000)])
 
 
-def test_a_long_recording_is_spread_and_a_regular_flight_stays_together(spark):
+def test_long_and_dense_recordings_are_spread_and_regular_ones_are_packed(spark):
     def flight(number: int, size: int, step_seconds: int):
         ts = f"timestamp_ntz'2024-01-10' + make_dt_interval(0, 0, 0, id * {step_seconds}) AS ts"
         return spark.range(size).selectExpr(f"{number}L AS flight_id", ts, "'QA-AAA' AS aircraft", DAY, "1D AS value")
 
-    dense, endless, regular, copies = flight(1, 9_000, 1), flight(2, 60_000, 300), flight(3, 50, 300), flight(3, 900, 0)
-    kept = feed.kept_readings(dense.union(endless).union(regular).union(copies))
+    dense, endless, regular, copies = flight(1, 9_000, 1), flight(2, 60_000, 300), flight(3, 48, 300), flight(3, 900, 0)
+    kept = feed.kept_readings(feed.flight_tracks(dense.union(endless)))
     per_task = kept.groupBy("flight_id", F.spark_partition_id()).count().toPandas().groupby("flight_id")["count"]
-    assert per_task.sum().to_dict() == {1: 8_999, 2: 59_999, 3: 49}
-    largest_share = per_task.max() / per_task.sum()
-    assert largest_share[1] < 0.25 and largest_share[2] < 0.25 and largest_share[3] == 1
+    assert per_task.sum().to_dict() == {1: 8_999, 2: 59_999} and (per_task.max() < per_task.sum() / 4).all()
+    assert_rows(feed.flight_tracks(regular.union(copies)).select(F.bit_count("present")), [(12,)] * 4)
+
+
+@pytest.mark.parametrize("query", [sensors.reading_cadence_audit, sensors.readings_without_tail])
+def test_recordings_that_interleave_cadences_and_run_for_months(spark, tmp_path, query):
+    draw, rows = random.Random(3), []
+    for flight_id in range(20):
+        ts = datetime(draw.choice([1969, 2023]), 12, 30, 23)
+        for _ in range(150):
+            ts += timedelta(seconds=draw.choice([300, 300, 300, 600, 100, 200, 1e-6, 599.999999, 3600, 900_000]))
+            value = draw.choice([None, math.nan, draw.random(), draw.random()])
+            rows += [(flight_id, "QA-AAA", date(2024, 1, 1), ts, value, ts)] * draw.choice([1, 1, 2, 5])
+    folder = write_tables(tmp_path, sensor_readings=draw.sample(rows, len(rows)))
+    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
 
 
 def test_too_many_wanted_keys_are_not_broadcast(spark, monkeypatch):

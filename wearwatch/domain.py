@@ -21,6 +21,9 @@ WATCHED_SUBSYSTEM = "3453"
 UNSCHEDULED_KINDS = ("Delay", "Safety", "AircraftOnGround")
 HORIZON_DAYS = 7
 
+# A recorder takes a reading this often.
+CADENCE_MINUTES = 5
+
 # The status of a request is the first of these that applies.
 BAD_DAY = "bad_day"
 NO_UTILIZATION = "no_utilization"

@@ -14,7 +14,7 @@ from wearwatch.models.registry import load_tree
 from wearwatch.operators import matrix, scoring, sensor_files, utilization
 from wearwatch.operators.skew import KeySieve
 from wearwatch.sources.outputs import read_table, write_table
-from wearwatch.sources.tables import REQUESTS, SENSOR_FILES, UTILIZATION, FleetSources, Source
+from wearwatch.sources.tables import REQUESTS, SENSOR_FILES, UTILIZATION, FleetSources, Source, snapshot
 
 
 def answer_requests(
@@ -32,7 +32,7 @@ def answer_requests(
     none is.
     """
     tree = load_tree(spark, model_location)
-    asked = scoring.with_day(REQUESTS.read(spark, requests))
+    asked = scoring.with_day(snapshot(REQUESTS.read(spark, requests), requests))
     if daily_means:
         means = read_table(spark, daily_means)
     else:

@@ -39,15 +39,12 @@ def train_and_evaluate(
     """
     with cached(_read_in_parts(spark, matrix, test_share, seed)) as checked:
         rows = training_rows.usable(checked)
-        model, _ = in_parallel(
-            spark,
-            lambda: fit(decision_tree(max_depth, seed), rows.where(_in_part(TRAIN))),
-            lambda: write_quarantine(training_rows.rejected(checked), f"{report_location}/quarantine"),
-        )
-        outcome, _ = in_parallel(
+        model = fit(decision_tree(max_depth, seed), rows.where(_in_part(TRAIN)))
+        outcome, *_ = in_parallel(
             spark,
             lambda: _report(_holdout_metrics(model, rows), "Decision tree", report_location),
             lambda: registry.save_model(spark, model, model_location),
+            lambda: write_quarantine(training_rows.rejected(checked), f"{report_location}/quarantine"),
         )
     return outcome
 
@@ -122,19 +119,19 @@ def retrain_and_promote(
     spark = matrix.sparkSession
     current = registry.load_tree(spark, model_location)
     in_training, in_test = validation.known_before(test_from), F.col("day") >= test_from
-    with cached(matrix) as rows:
-        counts = rows.agg(
-            F.count_if(in_training).alias("train_rows"),
-            F.count_if(in_test).alias("test_rows"),
-            F.count_if(in_test & (current.alarm() == is_maintenance())).alias("current_correct"),
-        )
-        result = {**counts.first().asDict(), "candidate_correct": 0, "promoted": False}
-        if result["train_rows"]:
-            candidate = fit(decision_tree(), rows.where(in_training))
-            correct = predict(candidate, rows.where(in_test)).where("predicted_label = label").count()
-            result.update(candidate_correct=correct, promoted=correct > result["current_correct"])
-            if result["promoted"]:
-                registry.save_model(spark, candidate, model_location, current.model_id + 1)
+    rows = checkpointed(matrix)
+    counts = rows.agg(
+        F.count_if(in_training).alias("train_rows"),
+        F.count_if(in_test).alias("test_rows"),
+        F.count_if(in_test & (current.alarm() == is_maintenance())).alias("current_correct"),
+    )
+    result = {**counts.first().asDict(), "candidate_correct": 0, "promoted": False}
+    if result["train_rows"]:
+        candidate = fit(decision_tree(), rows.where(in_training))
+        correct = predict(candidate, rows.where(in_test)).where("predicted_label = label").count()
+        result.update(candidate_correct=correct, promoted=correct > result["current_correct"])
+        if result["promoted"]:
+            registry.save_model(spark, candidate, model_location, current.model_id + 1)
     schema = "train_rows bigint, test_rows bigint, current_correct bigint, candidate_correct bigint, promoted boolean"
     return write_table(small_frame(spark, [result], schema), report_location)
 

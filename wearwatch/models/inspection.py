@@ -1,15 +1,22 @@
-"""What saved trees do on labelled rows. Each study reads the rows once and shuffles only counts."""
+"""What saved trees do on labelled rows.
 
-from collections.abc import Sequence
+A tree only sees in which band between its thresholds a value lies. Each study therefore counts the rows per
+label and combination of bands, and applies the trees to these cells, whose number does not grow with the rows.
+"""
+
+import math
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearwatch.domain import CLASSES, FEATURES
+from wearwatch.domain import CLASSES, FEATURES, MODEL_TYPES
 from wearwatch.functions.dates import each_offset
 from wearwatch.functions.labels import is_maintenance
-from wearwatch.models.tree import Tree, sql_at_most, with_leaves
+from wearwatch.models.tree import Tree, with_leaves
 from wearwatch.operators.metrics import ALARM_METRICS, OUTCOMES, with_metrics
 from wearwatch.sources.scratch import small_frame
 
@@ -18,10 +25,11 @@ _BOUNDS = [f"{feature}_{end}" for feature in FEATURES for end in ("above", "upto
 
 def leaf_coverage(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     """Every leaf of every tree, reached or not: its rule, its training counts, and the rows that reach it."""
+    edges = _band_edges(trees)
     seen = (
-        with_leaves(rows, trees)
+        with_leaves(_cells(rows, edges), [_on_bands(tree, edges) for tree in trees])
         .groupBy("model_id", "node_no")
-        .agg(F.count("*").alias("seen_rows"), F.count_if(is_maintenance()).alias("maintenance_rows"))
+        .agg(F.sum("n").alias("seen_rows"), F.sum(F.when(is_maintenance(), F.col("n"))).alias("maintenance_rows"))
     )
     leaves = small_frame(
         rows.sparkSession,
@@ -78,30 +86,28 @@ def compare(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
 def permutation_importance(rows: DataFrame, tree: Tree) -> DataFrame:
     """Per feature, the tree's accuracy with that feature shuffled, averaged exactly over all shuffles.
 
-    The tree only sees which band between its thresholds a value lies in. Rows are counted per combination of
-    bands, each combination is tried with every band of the shuffled feature, and a shuffle deals out a band
-    with a chance equal to its share of the rows. No row needs to be moved.
+    Each cell is tried with every band of the shuffled feature, and a shuffle deals out a band with a chance
+    equal to its share of the rows. No row needs to be moved.
     """
-    thresholds = {name: tree.thresholds(name) for name in FEATURES}
-    cells = rows.groupBy("label", *(_band(name, cuts).alias(name) for name, cuts in thresholds.items())).count()
+    edges = _band_edges([tree])
     features = F.array(
         *(
-            F.struct(F.lit(name).alias("feature"), F.col(name).alias("own_band"), F.lit(len(cuts)).alias("top"))
-            for name, cuts in thresholds.items()
+            F.struct(F.lit(name).alias("feature"), F.col(name).alias("own_band"), F.lit(len(ends) - 2).alias("top"))
+            for name, ends in edges.items()
         )
     )
     dealt = {name: F.when(F.col("feature") == name, F.col("band")).otherwise(F.col(name)) for name in FEATURES}
-    trials = cells.select("*", F.inline(features)).withColumn("band", each_offset(0, F.col("top")))
-    correct = (_on_bands(tree, thresholds).alarm() == is_maintenance()).cast("int")
+    trials = _cells(rows, edges).select("*", F.inline(features)).withColumn("band", each_offset(0, F.col("top")))
+    correct = (_on_bands(tree, edges).alarm() == is_maintenance()).cast("int")
     own = (F.col("band") == F.col("own_band")).cast("int")
     bands = (
         trials.withColumns(dealt)
         .groupBy("feature", "band")
         .agg(
-            F.sum(own * F.col("count")).alias("rows"),
-            F.sum(own * correct * F.col("count")).alias("correct"),
-            F.sum(correct * F.col("count")).alias("correct_if_dealt"),
-            F.sum("count").alias("all_rows"),
+            F.sum(own * F.col("n")).alias("rows"),
+            F.sum(own * correct * F.col("n")).alias("correct"),
+            F.sum(correct * F.col("n")).alias("correct_if_dealt"),
+            F.sum("n").alias("all_rows"),
         )
     )
     chance, accuracy_if_dealt = (F.col(name) / F.col("all_rows") for name in ("rows", "correct_if_dealt"))
@@ -114,16 +120,28 @@ def permutation_importance(rows: DataFrame, tree: Tree) -> DataFrame:
     return names.join(importance, "feature", "left").fillna(0, ["usable_rows"])
 
 
-def _band(feature: str, cuts: list[float]) -> Column:
-    """The position of the first cut that the feature does not exceed, or the number of cuts."""
-    tests = "".join(f"WHEN {sql_at_most(feature, cut)} THEN {band} " for band, cut in enumerate(cuts))
-    return F.expr(f"CASE {tests}WHEN true THEN {len(cuts)} END")
+def _band_edges(trees: Sequence[Tree]) -> dict[str, list[float]]:
+    """Per feature, where its bands begin: just above each threshold, and at 1 so that there are at least two."""
+
+    def edges(feature: str) -> list[float]:
+        above = {math.nextafter(cut, math.inf) for tree in trees for cut in tree.thresholds(feature)}
+        return sorted(above | {-math.inf, 1.0, math.inf})
+
+    return {feature: edges(feature) for feature in FEATURES}
+
+
+def _cells(rows: DataFrame, edges: Mapping[str, list[float]]) -> DataFrame:
+    """The number ``n`` of rows per label and combination of bands, with band numbers in place of the features."""
+    inputs = {f"{name}_value": F.col(name).cast(kind) for name, kind in MODEL_TYPES.items()}
+    bands = Bucketizer(inputCols=list(inputs), outputCols=FEATURES, splitsArray=[edges[name] for name in FEATURES])
+    banded = bands.transform(rows.withColumns(inputs).drop(*FEATURES))
+    return banded.groupBy("label", *FEATURES).agg(F.count("*").alias("n"))
 
 
-def _on_bands(tree: Tree, thresholds: dict[str, list[float]]) -> Tree:
-    """The same tree for rows that hold band numbers in place of values."""
+def _on_bands(tree: Tree, edges: Mapping[str, list[float]]) -> Tree:
+    """The same tree for cells: each threshold becomes the number of the band that it closes."""
     nodes = (route.end for route in tree.routes)
     return Tree(
         tree.model_id,
-        (n if n.is_leaf else replace(n, threshold=thresholds[n.feature].index(n.threshold)) for n in nodes),
+        (n if n.is_leaf else replace(n, threshold=bisect_right(edges[n.feature], n.threshold) - 1) for n in nodes),
     )

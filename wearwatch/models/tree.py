@@ -130,14 +130,14 @@ class Tree:
 
     def probability(self) -> Column:
         """A row's probability of Maintenance."""
-        return self._decide(lambda leaf: sql_double(leaf.probability))
+        return self._decide(lambda leaf: _sql_double(leaf.probability))
 
     def _decide(self, outcome: Callable[[Node], str]) -> Column:
         def below(node_no: int) -> str:
             node = self._nodes[node_no]
             if node.is_leaf:
                 return outcome(node)
-            test = sql_at_most(node.feature, node.threshold)
+            test = _sql_at_most(node.feature, node.threshold)
             return f"IF({test}, {below(node.left_child)}, {below(node.right_child)})"
 
         return F.expr(below(0))
@@ -163,7 +163,7 @@ def with_leaves(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     left = _constants(slots.get((model, node.left_child), slot) for slot, (model, node) in enumerate(nodes))
     right = _constants(slots.get((model, node.right_child), slot) for slot, (model, node) in enumerate(nodes))
     tested = _constants(0 if node.is_leaf else node.feature_index for _, node in nodes)
-    threshold = _constants(sql_double(0.0 if node.is_leaf else node.threshold) for _, node in nodes)
+    threshold = _constants(_sql_double(0.0 if node.is_leaf else node.threshold) for _, node in nodes)
 
     def step(slot: Column, _level: Column) -> Column:
         return F.when(F.col("features")[tested[slot]] <= threshold[slot], left[slot]).otherwise(right[slot])
@@ -176,14 +176,14 @@ def with_leaves(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     return walks.select(*rows.columns, "model_id", node_no.alias("node_no"))
 
 
-def sql_double(number: float) -> str:
+def _sql_double(number: float) -> str:
     """A double as SQL text, without loss of precision."""
     return f"DOUBLE('{number!r}')"
 
 
-def sql_at_most(feature: str, threshold: float) -> str:
+def _sql_at_most(feature: str, threshold: float) -> str:
     """A tree's test as SQL text: the feature has the precision of training, the threshold its full one."""
-    return f"CAST({feature} AS {MODEL_TYPES[feature]}) <= {sql_double(threshold)}"
+    return f"CAST({feature} AS {MODEL_TYPES[feature]}) <= {_sql_double(threshold)}"
 
 
 def _constants(values: Iterable[object]) -> Column:

@@ -9,49 +9,41 @@ from pyspark.sql import functions as F
 from wearwatch.domain import AIRCRAFT_DAY
 from wearwatch.functions.dates import hour_of, month_name, month_of
 from wearwatch.functions.numbers import finite_or_null, is_finite, or_zero
+from wearwatch.operators.tracks import Packing
 
-READING = ["flight_id", "ts"]
 FLIGHT = ["flight_id", *AIRCRAFT_DAY]
-
-CADENCE_MINUTES = 5
 BAND_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+_FLIGHT_TRACKS = Packing(keys=AIRCRAFT_DAY, values=["value"], flags=["final"])
+_HOURLY_TRACKS = Packing(keys=["aircraft"], values=["value", "received_at"])
+
 
 def booked(feed: DataFrame) -> DataFrame:
     """The rows that are booked to an aircraft and a flight ``day``."""
     known = feed.where(F.col("aircraft").isNotNull() & F.col("flight_day").isNotNull())
-    return known.select(*READING, "aircraft", F.col("flight_day").alias("day"), "value")
+    return known.select("flight_id", "ts", "aircraft", F.col("flight_day").alias("day"), "value")
 
 
-def unique_readings(readings: DataFrame) -> DataFrame:
-    """Booked readings without copies, with null for an unusable value, and each flight's ``final`` one marked.
+def flight_tracks(readings: DataFrame) -> DataFrame:
+    """Booked readings as tracks, with null for an unusable value and each flight's ``final`` reading flagged.
 
-    Copies meet in their track: the readings of one flight and date that lie whole cadence steps apart. A
-    day has only 288 such steps, however long or dense the recording, yet a regular flight is a single
-    track. It crosses the shuffle as one row and stays together for the next aggregation. A separate
-    aggregate finds each flight's last stamp and sends it to that reading's track.
+    A separate aggregate finds each flight's last stamp and sends a flagged copy of that reading to its track.
+    The readings are thus shuffled once, evenly and unsorted, whatever the flights' sizes.
     """
-    ts, value = F.col("ts"), finite_or_null(F.col("value"))
-    packed = readings.select(*FLIGHT, ts, F.struct(ts, value.alias("value")).alias("reading"))
-    markers = readings.groupBy(*FLIGHT).agg(F.max(ts).alias("ts")).withColumn("last_ts", ts)
-    tracks = (
-        packed.unionByName(markers, allowMissingColumns=True)
-        .groupBy(_track(ts), *FLIGHT)
-        .agg(F.collect_set("reading").alias("readings"), F.max("last_ts").alias("last_ts"))
-    )
-    unique = tracks.select(*FLIGHT, "last_ts", F.inline("readings"))
-    return unique.withColumn("final", ts.eqNullSafe(F.col("last_ts"))).drop("last_ts")
+    finals = readings.groupBy(*FLIGHT).agg(F.max("ts").alias("ts"), F.lit(True).alias("final"))
+    usable = readings.withColumn("value", finite_or_null(F.col("value")))
+    return _FLIGHT_TRACKS.pack(usable.unionByName(finals, allowMissingColumns=True))
 
 
-def kept_readings(readings: DataFrame) -> DataFrame:
-    """Booked readings without copies, without each flight's final reading and without unusable values."""
-    return unique_readings(readings).where(_is_kept()).select(*readings.columns)
+def kept_readings(tracks: DataFrame, *keep: str) -> DataFrame:
+    """The readings in `flight_tracks` that are neither final nor unusable, with the further columns to ``keep``."""
+    return _FLIGHT_TRACKS.unpack(tracks).where(_is_kept()).select("flight_id", "ts", *AIRCRAFT_DAY, "value", *keep)
 
 
-def flight_sums(unique: DataFrame) -> DataFrame:
-    """Per flight, the number and sum of the `unique_readings` that are kept, and the one that is held back."""
+def flight_sums(tracks: DataFrame) -> DataFrame:
+    """Per flight of `flight_tracks`, the number and sum of the kept readings, and the one that is held back."""
     final, value = F.col("final"), F.col("value")
-    return unique.groupBy(*FLIGHT).agg(
+    return _FLIGHT_TRACKS.unpack(tracks).groupBy(*FLIGHT).agg(
         F.count_if(_is_kept()).alias("readings"),
         or_zero(F.sum(F.when(_is_kept(), value))).alias("value_sum"),
         F.max(F.when(final, F.col("ts"))).alias("last_ts"),
@@ -74,12 +66,24 @@ def combine_flight_sums(stored: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def add_to_hourly_sums(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """The stored sums per aircraft and clock hour with new readings added. ``late`` ones are only counted."""
-    late = F.col("late")
-    added = readings.select(
+def hourly_tracks(feed: DataFrame, late_after_hours: int) -> DataFrame:
+    """The finite readings of known aircraft as tracks. Only the late ones keep their ``received_at``."""
+    usable = feed.where(F.col("aircraft").isNotNull() & is_finite(F.col("value")))
+    late = F.col("received_at") > F.col("ts") + F.make_dt_interval(hours=F.lit(late_after_hours))
+    return _HOURLY_TRACKS.pack(usable.withColumn("received_at", F.when(late, F.col("received_at"))))
+
+
+def late_readings(tracks: DataFrame) -> DataFrame:
+    """The late readings in `hourly_tracks`."""
+    return _HOURLY_TRACKS.unpack(tracks).dropna(subset="received_at")
+
+
+def add_to_hourly_sums(stored: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The stored sums per aircraft and clock hour with `hourly_tracks` added. Late readings are only counted."""
+    late = F.col("received_at").isNotNull()
+    added = _HOURLY_TRACKS.unpack(tracks).select(
         "aircraft",
-        hour_of(F.col("ts")).alias("hour_start"),
+        hour_of(F.col("start")).alias("hour_start"),
         (~late).cast("int").alias("readings"),
         late.cast("int").alias("late_readings"),
         *(F.when(~late, F.col("value")).alias(name) for name in ("value_sum", "value_max")),
@@ -128,50 +132,6 @@ def weekly_trend(kept: DataFrame) -> DataFrame:
     return days.withColumn("ratio", F.try_divide("sensor_avg", "week_avg"))
 
 
-def cadence_audit(feed: DataFrame, cadence_minutes: int = CADENCE_MINUTES) -> DataFrame:
-    """Per recording: copies, steps off the cadence, gaps of two steps or more, and unusable values.
-
-    Steps are measured within each clock hour first and between the hours' summaries afterwards, so a task
-    sorts one hour of a recording, or one row per hour.
-    """
-    cadence = F.make_dt_interval(mins=F.lit(cadence_minutes))
-    off_steps, gaps = F.count_if(F.col("step") != cadence), F.count_if(F.col("step") >= cadence * 2)
-
-    unique = feed.groupBy(*READING).agg(
-        F.count("*").alias("received"), F.bool_or(~is_finite(F.col("value"))).alias("unusable")
-    )
-    in_hour = Window.partitionBy("flight_id", "hour").orderBy("ts")
-    hours = (
-        unique.withColumn("hour", hour_of(F.col("ts")))
-        .withColumn("step", F.col("ts") - F.lag("ts").over(in_hour))
-        .groupBy("flight_id", "hour")
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum(F.col("received") - 1).alias("copies"),
-            off_steps.alias("off_steps"),
-            gaps.alias("gaps"),
-            F.max("step").alias("longest_step"),
-            F.count_if("unusable").alias("unusable"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-    )
-    by_hour = Window.partitionBy("flight_id").orderBy("hour")
-    return (
-        hours.withColumn("step", F.col("first_ts") - F.lag("last_ts").over(by_hour))
-        .groupBy("flight_id")
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.sum("copies").alias("copies"),
-            (F.sum("off_steps") + off_steps).alias("off_steps"),
-            (F.sum("gaps") + gaps).alias("gaps"),
-            _whole_milliseconds(F.max(F.greatest("longest_step", "step"))).alias("longest_step_ms"),
-            F.sum("unusable").alias("unusable"),
-            (F.min("first_ts").cast("date") != F.max("last_ts").cast("date")).alias("crosses_midnight"),
-        )
-    )
-
-
 def operating_bands(kept: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Per aircraft, the exact range of its readings and quantiles with a rank error of 1 / ``accuracy``."""
     sketched = kept.groupBy("aircraft").agg(
@@ -205,15 +165,5 @@ def reporting_counts(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:
     )
 
 
-def _track(ts: Column) -> Column:
-    """A number shared by the stamps of one day that lie whole cadence steps apart: the earliest of them."""
-    micros, minute = F.unix_micros(ts.cast("timestamp")), 60_000_000
-    return micros - F.pmod(micros, 24 * 60 * minute) + F.pmod(micros, CADENCE_MINUTES * minute)
-
-
 def _is_kept() -> Column:
     return ~F.col("final") & F.col("value").isNotNull()
-
-
-def _whole_milliseconds(interval: Column) -> Column:
-    return F.floor(interval.cast("decimal(20,6)") * 1000).cast("bigint")

@@ -48,6 +48,10 @@ class DataFolder:
         """The feed's rows that have an aircraft and a flight day."""
         return feed.booked(self.read(tables.SENSOR_FEED))
 
+    def kept_readings(self) -> DataFrame:
+        """The booked readings without copies, final readings and unusable values."""
+        return feed.kept_readings(feed.flight_tracks(self.booked_readings()))
+
     def usage(self, *extras: str) -> DataFrame:
         """The valid utilization rows."""
         return utilization.valid(self.read(tables.UTILIZATION, *extras))

@@ -51,7 +51,7 @@ def requested_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     requests = data.requests()
     candidates = KeySieve(requests.select(*AIRCRAFT_DAY)).passed(data.booked_readings())
-    return scoring.requested_rows(feed.kept_readings(candidates), requests)
+    return feed.kept_readings(scoring.requested_rows(feed.flight_tracks(candidates), requests), "requests")
 
 
 def requested_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

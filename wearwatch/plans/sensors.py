@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.jobs.extract import audit_sensor_files
-from wearwatch.operators import feed, profiles, sensor_files
+from wearwatch.operators import cadence, feed, profiles, sensor_files
 from wearwatch.plans.folder import DataFolder
 from wearwatch.sources.scratch import scratch_location
 from wearwatch.sources.tables import SENSOR_FEED, SENSOR_FILES
@@ -41,28 +41,28 @@ def sensor_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_without_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed without copies, final readings and unusable values."""
-    return feed.kept_readings(DataFolder(spark, data_dir).booked_readings())
+    return DataFolder(spark, data_dir).kept_readings()
 
 
 def merge_sensor_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily sensor mean per aircraft over the flight files and the feed together."""
     data = DataFolder(spark, data_dir)
-    return feed.pooled_daily_means(data.flight_means(), feed.kept_readings(data.booked_readings()))
+    return feed.pooled_daily_means(data.flight_means(), data.kept_readings())
 
 
 def reading_cadence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording of the feed checked against the five-minute cadence."""
-    return feed.cadence_audit(DataFolder(spark, data_dir).read(SENSOR_FEED))
+    return cadence.audit(DataFolder(spark, data_dir).read(SENSOR_FEED))
 
 
 def sensor_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's daily mean in the feed against its own previous week, to spot rising wear."""
-    return feed.weekly_trend(readings_without_tail(spark, data_dir))
+    return feed.weekly_trend(DataFolder(spark, data_dir).kept_readings())
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normal operating band of each aircraft's sensor, as approximate quantiles of the feed."""
-    return feed.operating_bands(readings_without_tail(spark, data_dir))
+    return feed.operating_bands(DataFolder(spark, data_dir).kept_readings())
 
 
 def approx_reporting_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ SETTINGS = {
     # Hot join keys are split by adaptive execution; see wearwatch.operators.skew.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A flight file has a kilobyte or two. The default would give each task no more than 32 of them.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.session.timeZone": "UTC",

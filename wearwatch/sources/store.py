@@ -102,14 +102,14 @@ class Store:
         stored = self._folders.get(table.name, {})
         return self._scan(table, stored if periods is None else {key: stored.get(key, ()) for key in periods})
 
-    def unseen(self, table: StoredTable, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """The rows whose keys the table does not hold yet. Equal keys must imply an equal date.
+    def candidates(self, table: StoredTable, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """At least the stored rows that share their keys with one of ``rows``. Equal keys must imply an equal date.
 
         Only the periods and the span of time that the rows cover are read, and against a small batch the
-        stored keys are filtered in the scan instead of being shuffled.
+        other stored rows are dropped in the scan instead of being shuffled.
         """
         if not self._folders.get(table.name):
-            return rows
+            return self.read(table)
         day = F.col(table.dated_by).cast("date")
         size, periods, start, end = rows.agg(
             F.count("*"),
@@ -120,8 +120,11 @@ class Store:
         stored = self.read(table, periods)
         stamp, kind = F.col(table.dated_by), stored.schema[table.dated_by].dataType
         in_span = (stamp >= F.lit(start).cast(kind)) & (stamp < F.lit(end).cast(kind))
-        candidates = stored.where(in_span | stamp.isNull()).select(*keys)
-        return _without(rows, KeySieve(rows.select(*keys), size).passed(candidates))
+        return KeySieve(rows.select(*keys), size).passed(stored.where(in_span | stamp.isNull()))
+
+    def unseen(self, table: StoredTable, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """The rows whose keys the table does not hold yet. Equal keys must imply an equal date."""
+        return _without(rows, self.candidates(table, rows, keys).select(*keys))
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         """Add rows beside those that are there."""

@@ -1,13 +1,16 @@
 """Sensor statistics kept current from landing flight files and from the live feed."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wearwatch.functions.numbers import is_finite
 from wearwatch.jobs import merges
 from wearwatch.operators import feed, sensor_files
-from wearwatch.operators.feed import FLIGHT, READING
+from wearwatch.operators.feed import FLIGHT
+from wearwatch.operators.tracks import TRACK, without_seen
 from wearwatch.session import in_parallel
 from wearwatch.sources.scratch import cached
 from wearwatch.sources.store import Store, StoredTable
@@ -16,7 +19,7 @@ from wearwatch.streaming.runner import CATCH_UP, Pace, merge_stream
 
 LATE_AFTER_HOURS = 2
 
-SEEN_READINGS = StoredTable("seen_readings", "flight_id bigint, ts timestamp_ntz", dated_by="ts")
+SEEN_TRACKS = StoredTable("seen_tracks", "flight_id bigint, start timestamp_ntz, present int", dated_by="start")
 FLIGHT_SUMS = StoredTable(
     "flight_sums",
     "flight_id bigint, aircraft string, day date, readings bigint, value_sum double, "
@@ -66,11 +69,13 @@ def start_hourly_stats(
 
     A reading is late by its own two stamps, so the order in which the stream is read changes nothing.
     """
+
+    def merge(state: Store, batch: DataFrame) -> None:
+        _merge_hours(state, feed.hourly_tracks(batch, late_after_hours))
+
     readings = SENSOR_FEED.stream(store.spark, source, "received_at", **pace.read_options).drop("flight_day")
-    usable = readings.where(F.col("aircraft").isNotNull() & is_finite(F.col("value")))
-    late = F.col("received_at") > F.col("ts") + F.make_dt_interval(hours=F.lit(late_after_hours))
     store = store.opened_for("hourly stats", late_after_hours=late_after_hours)
-    return merge_stream(usable.withColumn("late", late), store, _merge_hours, pace, cache=False)
+    return merge_stream(readings, store, merge, pace, cache=False)
 
 
 def hourly_stats(store: Store) -> DataFrame:
@@ -80,26 +85,33 @@ def hourly_stats(store: Store) -> DataFrame:
     return hours.select("aircraft", "hour_start", "readings", "late_readings", mean, "value_max")
 
 
+@contextmanager
+def _fresh(store: Store, tracks: DataFrame) -> Iterator[DataFrame]:
+    """A batch's tracks, cached, without the readings that earlier batches had."""
+    with cached(tracks), cached(without_seen(tracks, store.candidates(SEEN_TRACKS, tracks, TRACK))) as fresh:
+        yield fresh
+
+
 def _merge_flights(store: Store, batch: DataFrame) -> None:
     """Sum up the readings not seen before, and combine those sums with the stored ones of their flights."""
-    with cached(feed.unique_readings(store.unseen(SEEN_READINGS, batch, READING))) as fresh:
+    with _fresh(store, feed.flight_tracks(batch)) as fresh:
         if periods := store.periods_of(fresh):
             flights = feed.combine_flight_sums(store.read(FLIGHT_SUMS, periods), feed.flight_sums(fresh))
             in_parallel(
                 store.spark,
                 lambda: store.replace(FLIGHT_SUMS, flights, periods),
-                lambda: store.append(SEEN_READINGS, fresh),
+                lambda: store.append(SEEN_TRACKS, fresh),
             )
 
 
-def _merge_hours(store: Store, batch: DataFrame) -> None:
+def _merge_hours(store: Store, tracks: DataFrame) -> None:
     """Add the readings not seen before to the sums of their hours, and set the late ones aside."""
-    with cached(store.unseen(SEEN_READINGS, batch, READING).distinct()) as fresh:
-        if periods := store.periods_of(fresh, "ts"):
+    with _fresh(store, tracks) as fresh:
+        if periods := store.periods_of(fresh, "start"):
             hours = feed.add_to_hourly_sums(store.read(HOURLY_SUMS, periods), fresh)
             in_parallel(
                 store.spark,
                 lambda: store.replace(HOURLY_SUMS, hours, periods),
-                lambda: store.append(SEEN_READINGS, fresh),
-                lambda: store.append(LATE_READINGS, fresh.where("late")),
+                lambda: store.append(SEEN_TRACKS, fresh),
+                lambda: store.append(LATE_READINGS, feed.late_readings(fresh)),
             )
