@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import odd_fleet
 from tests.support import assert_matches_sql, assert_rows, final_plan, settings, sql_rows
-from wearwatch.errors import MissingColumnsError
+from wearwatch.errors import MissingColumnsError, UsageError
 from wearwatch.jobs import extract
 from wearwatch.jobs.incremental import arrived_before
 from wearwatch.jobs.matrix import build_matrix
@@ -84,6 +84,12 @@ def test_a_missing_column_is_named(spark, odd_sources, out):
         extract.extract_utilization(spark, f"{out}/input", out)
 
 
+def test_a_missing_source_is_named(spark, tmp_path, out):
+    for source in (out, FileTree(out), str(tmp_path)):
+        with pytest.raises(UsageError, match="there is no sensor_files at"):
+            tables.SENSOR_FILES.read(spark, source)
+
+
 def test_other_column_types_and_cases_are_read_as_declared(spark, out):
     row = "'QA-AAA' AIRCRAFTID, '2024-01-05' TimeId, 1.5 flighthours, 2L flightcycles, 3.999D delayedminutes"
     spark.sql(f"SELECT {row}").write.parquet(f"{out}/input")

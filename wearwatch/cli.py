@@ -335,6 +335,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(
         "wearwatch", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
     )
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="override a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -342,14 +345,22 @@ def main(argv: Sequence[str] | None = None) -> int:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or session_builder().config(map=dict(args.conf)).getOrCreate()
     try:
-        args.handler(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+        args.handler(spark, args)
     except UsageError as error:
         print(f"wearwatch: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _fleet(args: Args) -> FleetSources:
     return FleetSources(*(getattr(args, name, None) for name in ("sensor_files", "utilization", "interruptions")))
 

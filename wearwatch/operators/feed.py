@@ -14,6 +14,7 @@ from wearwatch.operators.tracks import Packing
 FLIGHT = ["flight_id", *AIRCRAFT_DAY]
 BAND_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+_MERGE_LANES = 256
 _FLIGHT_TRACKS = Packing(keys=AIRCRAFT_DAY, values=["value"], flags=["final"])
 _HOURLY_TRACKS = Packing(keys=["aircraft"], values=["value", "received_at"])
 
@@ -148,10 +149,12 @@ def reporting_counts(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct aircraft, flights and aircraft-days among booked rows, per month and over ``all``.
 
     A theta sketch keeps the ``2 ** sketch_bits`` smallest hashes, so copies and row order cannot move an
-    estimate. The default is exact up to 16,384 values and has a standard error of 0.8% beyond.
+    estimate. The default is exact up to 16,384 values and has a standard error of 0.8% beyond. Every scan
+    task sends a sketch per month, so these are merged in lanes first and not all by one task.
     """
     counted = {"aircraft_count": ["aircraft"], "flights": ["flight_id"], "aircraft_days": AIRCRAFT_DAY}
-    months = readings.groupBy(month_of("day").alias("month")).agg(
+    lanes = readings.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+    months = lanes.groupBy(month_of("day").alias("month"), "lane").agg(
         F.count("*").alias("feed_rows"),
         *(F.theta_sketch_agg(F.xxhash64(*keys), sketch_bits).alias(name) for name, keys in counted.items()),
     )

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
@@ -99,7 +100,12 @@ class Table:
 
     def read(self, spark: SparkSession, source: Source, *extras: str) -> DataFrame:
         """The declared columns in their declared types. A value that does not fit its type becomes null."""
-        rows = read_table(spark, source) if isinstance(source, str) else source.read(spark)
+        try:
+            rows = read_table(spark, source) if isinstance(source, str) else source.read(spark)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise UsageError(f"there is no {self.name} at {source!r}") from error
+            raise
         wanted = self._declared(extras)
         found = {column.name.lower(): column for column in rows.schema}
         if missing := [name for name in wanted if name not in found]:
