@@ -13,7 +13,7 @@ from tests.odd_fleet import write_tables
 from tests.support import assert_matches_sql, assert_rows, final_plan, settings
 from tests.test_queries_match_sql import STATEMENTS
 from wearwatch.operators import feed, matrix, scoring, sensor_files, skew
-from wearwatch.plans import archive, evaluation, incremental, monitoring, reliability, sensors
+from wearwatch.plans import archive, evaluation, incremental, monitoring, quality, reliability, sensors
 from wearwatch.plans import scoring as scoring_queries
 from wearwatch.plans.folder import DataFolder
 from wearwatch.plans.matrix import hash_split, labelled_matrix_dedup, source_coverage
@@ -143,6 +143,9 @@ def test_results_are_the_same_beyond_the_broadcast_limit(spark, odd_dir, monkeyp
         source_coverage,
         sensors.sensor_mean_variants,
         sensors.merge_sensor_sources,
+        quality.quarantine_summary,
+        quality.utilization_restatements,
+        scoring_queries.request_readiness,
         monitoring.alert_episodes,
         monitoring.event_warning_lead_time,
         monitoring.model_change_impact,

@@ -19,6 +19,7 @@ from wearwatch.sources import tables
 from wearwatch.sources.matrix_csv import MatrixCsv, read_matrix_csv
 from wearwatch.sources.outputs import read_table
 from wearwatch.sources.tables import Database, FileTree, FleetSources
+from wearwatch.sources.walk import WalkedTree
 
 
 @pytest.fixture(scope="module")
@@ -52,8 +53,9 @@ def databases(spark, odd_dir, tmp_path_factory) -> tuple[Database, Database]:
     )
 
 
-def test_the_matrix_from_databases_and_files_equals_that_from_tables(spark, odd_dir, file_tree, databases, out):
-    matrix = build_matrix(spark, FleetSources(FileTree(file_tree), *databases), out)
+@pytest.mark.parametrize("tree", [FileTree, WalkedTree])
+def test_the_matrix_from_databases_and_files_equals_that_from_tables(spark, odd_dir, file_tree, databases, out, tree):
+    matrix = build_matrix(spark, FleetSources(tree(file_tree), *databases), out)
     assert_matches_sql(matrix, odd_dir, matrix_sql.LABELLED_MATRIX)
 
 
@@ -132,13 +134,28 @@ def test_ingesting_a_tree_twice_gives_each_line_once(spark, odd_dir, file_tree,
     bad_lines = [(2, "repeated_header"), (3, "blank_line"), (4, "too_few_fields")]
     assert_rows(quarantine.where(dirty).select("line_no", "reason"), bad_lines)
     assert_rows(quarantine.where("path = 'notes.txt'").select("line_no", "reason"), [(None, "bad_name")])
+    empty_file = F.col("path") == "a/290224-AMS-OSL-0003-QB-BBB.csv"
+    assert_rows(quarantine.where(empty_file).select("reason"), [("too_short",)])
 
 
-def test_filters_on_path_and_time_spare_a_tree_from_opening_other_files(spark, tmp_path):
+def test_a_walk_finds_every_file_whatever_its_name(spark, tmp_path):
+    texts = {"empty": "", "_late/.hidden": "é", "k=v/10:30 [1]*/a+b%20.gz": "plain\r\n", "a/b/c/d.csv": "deep"}
+    (tmp_path / "nothing here").mkdir()
+    for path, text in texts.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(text.encode())
+        os.utime(tmp_path / path, (0, 86_400))
+    # Midnight in UTC is 19:00 in the session's zone.
+    expected = [(path, text, datetime(1970, 1, 1, 19)) for path, text in texts.items()]
+    assert_rows(tables.SENSOR_FILES.read(spark, WalkedTree(str(tmp_path))), expected)
+
+
+@pytest.mark.parametrize("tree", [FileTree, WalkedTree])
+def test_filters_on_path_and_time_spare_a_tree_from_opening_other_files(spark, tmp_path, tree):
     for name in ("old.csv", "other.txt", "wanted.csv"):
         (tmp_path / name).write_text(name)
     os.utime(tmp_path / "old.csv", (1e9, 1e9))
-    files = tables.SENSOR_FILES.read(spark, FileTree(str(tmp_path)))
+    files = tables.SENSOR_FILES.read(spark, tree(str(tmp_path)))
     # The files are listed by now, so opening either of these would fail.
     for name in ("old.csv", "other.txt"):
         (tmp_path / name).unlink()

@@ -2,6 +2,7 @@
 
 A SOURCE is the location of a Parquet table, or one of:
   tree:FOLDER   a folder tree of sensor files
+  walk:FOLDER   the same, listed by the executors; for many millions of files
   csv:LOCATION  a training matrix in CSV
   jdbc:FILE     a database table; FILE is local JSON with the options of Spark's JDBC source
 """
@@ -27,6 +28,7 @@ from wearwatch.sources.matrix_csv import MatrixCsv
 from wearwatch.sources.outputs import write_table
 from wearwatch.sources.store import PERIODS, Store
 from wearwatch.sources.tables import Database, FileTree, FleetSources, Source
+from wearwatch.sources.walk import WalkedTree
 from wearwatch.streaming import alerts, labels, requests, retraining, sensors
 from wearwatch.streaming.runner import Pace
 
@@ -53,6 +55,8 @@ def source(text: str) -> Source:
     kind, _, rest = text.partition(":")
     if kind == "tree":
         return FileTree(rest)
+    if kind == "walk":
+        return WalkedTree(rest)
     if kind == "csv":
         return MatrixCsv(rest)
     if kind == "jdbc":

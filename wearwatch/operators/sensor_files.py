@@ -101,8 +101,9 @@ def audit(inspected: DataFrame) -> DataFrame:
 
 def rejected(inspected: DataFrame) -> DataFrame:
     """What the means leave out, with a reason: whole files, whose ``line_no`` is null, and single lines."""
-    faulty = inspected.where(_file_fault().isNotNull() | (F.size("bad_lines") > 0))
-    lines = faulty.select("*", F.inline_outer(F.when(_well_named(), F.col("bad_lines"))))
+    whole_file = F.array(F.struct(F.lit(None).alias("line_no"), F.lit(None).alias("line")))
+    findings = F.when(_file_fault().isNotNull(), whole_file).otherwise(F.col("bad_lines"))
+    lines = inspected.select("*", F.inline(findings))
     reason = _file_fault().otherwise(fmt.line_fault(F.col("line")))
     return lines.select("path", "modified_at", "line_no", "line", reason.alias("reason"))
 

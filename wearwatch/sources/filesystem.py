@@ -1,6 +1,8 @@
 """Small metadata operations on whatever file system a location names (HDFS, object store, local)."""
 
+import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """The location in the form that PyArrow's file systems take, for tasks that open files themselves."""
+    return quote(re.sub("^s3a:", "s3:", qualified(spark, location)), safe="/:@")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder."""
     system, path = _locate(spark, folder)

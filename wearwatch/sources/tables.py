@@ -13,6 +13,7 @@ from wearwatch.sources import filesystem
 from wearwatch.sources.matrix_csv import MatrixCsv
 from wearwatch.sources.outputs import read_table
 from wearwatch.sources.scratch import checkpointed
+from wearwatch.sources.walk import WalkedTree
 
 # Without a fetch size, PostgreSQL hands a task its whole result at once.
 _JDBC_DEFAULTS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
@@ -46,8 +47,8 @@ class Database:
 class FileTree:
     """A folder tree of UTF-8 files, read as one row of ``path``, ``content`` and ``modified_at`` per file.
 
-    Paths are relative to the root. Like every Spark file source it passes over files of zero bytes and
-    names that start with a dot or an underscore.
+    Paths are relative to the root. Like every Spark file source it keeps the whole listing in one process, and
+    passes over empty files and names that start with a dot or an underscore. `WalkedTree` does neither.
     """
 
     root: str
@@ -77,7 +78,7 @@ class FileTree:
         )
 
 
-Source = str | Database | FileTree | MatrixCsv
+Source = str | Database | FileTree | WalkedTree | MatrixCsv
 """Where a table is. Plain text is the location of a Parquet file or folder."""
 
 
