@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each ``start_*`` function returns its running query.
 
-No input is ever too late for these jobs, so none uses a watermark. What they must remember without limit,
-such as the readings already seen, lives in date-partitioned stored tables and not in executor memory.
+No input is ever too late for these jobs, so none uses a watermark. What grows with every file or reading, such
+as the record of those already seen, lives in date-partitioned stored tables and not on the executors.
 """
