@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -62,3 +64,15 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):
         raise FileExistsError(f"{location} was written by another job in the meantime")
+
+
+@contextmanager
+def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a new folder whose location is the prefix and a random ending, and remove it after the block."""
+    location = f"{prefix}-{uuid.uuid4().hex}"
+    system, made = _locate(spark, location)
+    system.mkdirs(made)
+    try:
+        yield location
+    finally:
+        system.delete(made, True)

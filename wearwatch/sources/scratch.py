@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -10,6 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wearwatch.sources import filesystem
+
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -29,6 +33,29 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wearwatch-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder that lasts for one block."""
+    with filesystem.own_folder(spark, f"{shared_folder(spark)}/wearwatch-{purpose}") as folder:
+        yield folder
+
+
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """Give a function that writes rows to the shared folder and reads them back. The tables last for the block.
+
+    Unlike a checkpoint, such a table is compressed, is read by column, and has a size that the optimizer knows.
+    """
+    with scratch_folder(spark, purpose) as folder:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            location = f"{folder}/{uuid.uuid4().hex[:12]}"
+            rows.write.option("parquet.block.size", 32 << 20).parquet(location, compression="zstd")
+            return spark.read.schema(rows.schema).parquet(location)
+
+        yield stage
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, computed once into the shared folder. For plans that are returned before they run."""
     shared_folder(rows.sparkSession)
