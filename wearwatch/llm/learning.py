@@ -1,11 +1,34 @@
-"""What the classifiers share: clean labels, a bounded training sample, and small logistic fits."""
+"""What the classifiers share: clean labels, a bounded training sample, and logistic regression."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.llm.arrays import Ragged
 from wearwatch.llm.blocks import whole_text
 
+# A training row: its distinct hash buckets, their values as a vector of length one, and its label.
+Example = tuple[np.ndarray, np.ndarray, float]
+
+_FOLDS = 3
+_EPOCHS = 5
+
+
+@dataclass(frozen=True)
+class HashedModel:
+    """A logistic regression with a weight per hash bucket, scaled so that it gives calibrated log odds."""
+
+    weights: np.ndarray
+    intercept: float
+
+    def log_odds(self, buckets: Ragged, values: np.ndarray) -> np.ndarray:
+        """The log odds of label 1 for each row of buckets, whose values stand beside them."""
+        return buckets.sums(self.weights[buckets.values] * values) + self.intercept
+
 
 def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
     """One ``label``, 0 or 1, per ``doc_id``. Nulls, other values and ids with both labels are left out."""
@@ -59,3 +82,34 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) -> tu
             step /= 2
         weights -= step
     return weights[:-1], float(weights[-1])
+
+
+def fit_hashed_model(
+    examples: Sequence[Example], buckets: int, rate: float, guessed: Sequence[Example] = ()
+) -> tuple[HashedModel, np.ndarray]:
+    """A calibrated model, and the log odds that it gives each example when that is held out.
+
+    Each of three folds is predicted by a model of the other two, those predictions are calibrated by Platt scaling,
+    and the three models are averaged. Examples with ``guessed`` labels are learnt from but do not calibrate.
+    """
+    margins, weights = np.zeros(len(examples)), np.zeros(buckets)
+    for fold in range(_FOLDS):
+        others = [example for place, example in enumerate(examples) if place % _FOLDS != fold]
+        fitted = _descend([*others, *guessed], buckets, rate)
+        margins[fold::_FOLDS] = [fitted[used] @ values for used, values, _ in examples[fold::_FOLDS]]
+        weights += fitted / _FOLDS
+    (slope,), intercept = fit_logistic(margins[:, None], np.array([label for *_, label in examples]), penalty=0.1)
+    return HashedModel((slope * weights).astype(np.float32), intercept), slope * margins + intercept
+
+
+def _descend(examples: Sequence[Example], buckets: int, rate: float) -> np.ndarray:
+    """Stochastic gradient descent on the logistic loss, in a fixed order and with shrinking steps."""
+    weights = np.zeros(buckets, np.float32)
+    random = np.random.default_rng(0)
+    for epoch in range(_EPOCHS):
+        for place in random.permutation(len(examples)).tolist():
+            used, values, label = examples[place]
+            touched = weights.take(used)
+            error = label - 0.5 - 0.5 * math.tanh(0.5 * float(touched @ values))
+            weights.put(used, touched + rate * (1 - epoch / _EPOCHS) * error * values)
+    return weights

@@ -1,6 +1,5 @@
 """Keep or reject documents by fixed rules and by a logistic regression on hashed word and character n-grams."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.llm.arrays import Ragged, tally
 from wearwatch.llm.blocks import TextBlock, annotate, text_blocks
-from wearwatch.llm.learning import fit_logistic, labelled_sample, sigmoid
+from wearwatch.llm.learning import Example, HashedModel, fit_hashed_model, labelled_sample, sigmoid
 from wearwatch.llm.text_counts import SCHEMA, text_counts
 from wearwatch.sources.scratch import cached
 
@@ -17,13 +16,9 @@ BUCKET_BITS = 18
 WORD_NGRAMS = (1, 2)
 CHARACTER_NGRAMS = (2, 3)
 
-_FOLDS = 3
-_EPOCHS = 5
 _LEARNING_RATE = 4.0
 _GOLDEN_32 = np.uint32(0x9E3779B1)
 
-_Example = tuple[np.ndarray, np.ndarray, float]
-
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -39,44 +34,23 @@ class Thresholds:
         return (words < self.min_words) | (100 * counts["n_repeat_words"] > self.max_repeat_percent * words)
 
 
-@dataclass(frozen=True)
-class NgramModel:
-    """A weight per hash bucket and an intercept, both scaled so that they give calibrated log odds."""
-
-    weights: np.ndarray
-    intercept: float
-
-    def probabilities(self, block: TextBlock) -> np.ndarray:
-        """The chance that each text is good."""
-        buckets, values = _features(block)
-        return sigmoid(buckets.sums(self.weights[buckets.values] * values) + self.intercept)
-
-
 def fit_ngram_model(
     docs: DataFrame,
     labels: DataFrame,
     thresholds: Thresholds = Thresholds(),
     max_rows: int = 5000,
     max_bytes: int = 32 << 20,
-) -> NgramModel:
+) -> HashedModel:
     """Learn ``labels.quality`` (1 is good) from the documents that pass the fixed rules, since it decides on those.
 
     The fit sees a sample of at most ``max_rows`` whole texts; if these exceed ``max_bytes`` together, the longest
-    are left out of it. Each of three folds is predicted by a model of the other two, those predictions are
-    calibrated by Platt scaling, and the three models are averaged. Without usable labels every text gets 0.5.
+    are left out of it. Without usable labels every text gets a probability of 0.5.
     """
     examples = _examples(labelled_sample(docs, labels, "quality", max_rows), thresholds, max_bytes)
-    margins = np.zeros(len(examples))
-    weights = np.zeros(1 << BUCKET_BITS)
-    for fold in range(_FOLDS):
-        fitted = _descend([example for place, example in enumerate(examples) if place % _FOLDS != fold])
-        margins[fold::_FOLDS] = [fitted[buckets] @ values for buckets, values, _ in examples[fold::_FOLDS]]
-        weights += fitted / _FOLDS
-    (slope,), intercept = fit_logistic(margins[:, None], np.array([label for *_, label in examples]), penalty=0.1)
-    return NgramModel((slope * weights).astype(np.float32), intercept)
+    return fit_hashed_model(examples, 1 << BUCKET_BITS, _LEARNING_RATE)[0]
 
 
-def judge_quality(docs: DataFrame, model: NgramModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def judge_quality(docs: DataFrame, model: HashedModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Add the counts of ``text_counts``, ``base_failed``, ``quality_probability`` and ``kept`` to every row.
 
     A document is kept if it passes the fixed rules and its probability reaches the threshold; a tie passes.
@@ -86,7 +60,7 @@ def judge_quality(docs: DataFrame, model: NgramModel, thresholds: Thresholds = T
 
     def judge(block: TextBlock) -> dict[str, np.ndarray]:
         counts = text_counts(block)
-        failed, probability = thresholds.failed_by(counts), model.probabilities(block)
+        failed, probability = thresholds.failed_by(counts), sigmoid(model.log_odds(*_features(block)))
         kept = ~failed & (probability >= thresholds.min_probability)
         return counts | {"base_failed": failed, "quality_probability": probability, "kept": kept}
 
@@ -112,7 +86,7 @@ def _features(block: TextBlock) -> tuple[Ragged, np.ndarray]:
     return buckets, np.sqrt(counts / np.repeat(buckets.sums(counts), buckets.lengths), dtype=np.float32)
 
 
-def _examples(sample: DataFrame, thresholds: Thresholds, max_bytes: int) -> list[_Example]:
+def _examples(sample: DataFrame, thresholds: Thresholds, max_bytes: int) -> list[Example]:
     size = F.octet_length("text")
     with cached(sample):
         sizes = np.sort(sample.select(size).toArrow()[0].to_numpy())
@@ -126,16 +100,3 @@ def _examples(sample: DataFrame, thresholds: Thresholds, max_bytes: int) -> list
         failures = thresholds.failed_by(text_counts(block))
         examples += [row for row, failed in zip(rows, failures, strict=True) if not failed]
     return examples
-
-
-def _descend(examples: Sequence[_Example]) -> np.ndarray:
-    """Stochastic gradient descent on the logistic loss, in a fixed order and with shrinking steps."""
-    weights = np.zeros(1 << BUCKET_BITS, np.float32)
-    random = np.random.default_rng(0)
-    for epoch in range(_EPOCHS):
-        for place in random.permutation(len(examples)):
-            buckets, values, label = examples[place]
-            touched = weights.take(buckets)
-            step = _LEARNING_RATE * (1 - epoch / _EPOCHS) * (label - float(sigmoid(touched @ values)))
-            weights.put(buckets, touched + step * values)
-    return weights

@@ -12,14 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.errors import UsageError
-from wearwatch.llm import secret_scan
+from wearwatch.llm import personal_patterns, secret_scan
+from wearwatch.llm.co_training import classify_quality
 from wearwatch.llm.decontamination import find_contamination
+from wearwatch.llm.license_scan import scan_licenses
+from wearwatch.llm.lm_scoring import score_texts
 from wearwatch.llm.minmax_hash import Similarity
 from wearwatch.llm.near_duplicates import find_near_duplicates
+from wearwatch.llm.personal_data import fit_tagger, scan_personal_data
+from wearwatch.llm.personal_examples import weakly_labelled
 from wearwatch.llm.piece_codec import encode_and_decode
 from wearwatch.llm.piece_model import PieceModel, parse_piece_model
 from wearwatch.llm.quality_rules import fit_ngram_model, judge_quality
 from wearwatch.llm.spans import BY_PATTERN
+from wearwatch.llm.toxicity import fit_toxicity_model, score_toxicity
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
@@ -37,6 +43,45 @@ def standard_piece_model(folder: str | None = None) -> PieceModel:
     return parse_piece_model(Path(folder, PIECE_MODEL_FILE).read_bytes())
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic. The labels of a fifth are held out, to judge the scores by."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _id_remainder(5) == 0
+    scored = score_toxicity(docs, fit_toxicity_model(docs, read(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts of what the patterns find, and all spans by kind."""
+    docs, kinds = read(spark, data_dir, "documents"), personal_patterns.KINDS
+    found = scan_personal_data(docs, fit_tagger(weakly_labelled(docs)))
+    return _span_report(found, kinds, lambda span: (_place(span, kinds), span["start"]))
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, joined by commas, and the strictest of their categories."""
+    return scan_licenses(read(spark, data_dir, "documents")).withColumn("licenses", F.array_join("licenses", ","))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by its content, by its metadata and by both. A fifth of the labels is held out.
+
+    A page describes the document whose id ends the path of its address.
+    """
+    number = F.regexp_extract("url", r"^[^?#]*/([0-9]+)(?:\.html|/)?(?:[?#]|$)", 1)
+    title = F.regexp_extract("html", r"(?i)<title[^<>]*>([^<]*)", 1)
+    pages = read(spark, data_dir, "pages").select(number.try_cast("long").alias("doc_id"), "url", title.alias("title"))
+    held_out = _id_remainder(5) == 0
+    labels = read(spark, data_dir, "labels").where(~held_out)
+    return classify_quality(read(spark, data_dir, "documents"), labels, pages).withColumn("held_out", held_out)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under models of bytes and of words, learnt from six sevenths of them."""
+    return score_texts(read(spark, data_dir, "documents"), learn_from=_id_remainder(7) != 2)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the fixed rules and the n-gram model keep it."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
@@ -85,6 +130,10 @@ def token_summary() -> list[Column]:
     ]
 
 
+def _id_remainder(divisor: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
 def _list_digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)
 
