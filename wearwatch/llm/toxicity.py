@@ -20,7 +20,7 @@ from wearwatch.sources.scratch import staging
 
 MAX_TERMS = 20_000
 MIN_TOXIC_TEXTS = 2
-MIN_PRECISION = 0.7
+MAX_USES_PER_TEXT = 8
 
 _FOLDS = range(5)
 _ROWS_PER_TASK = 2000
@@ -82,19 +82,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _lexicons(sample: DataFrame, base_rate: float) -> list[dict[str, float]]:
     """The terms that mark toxic texts with their evidence: without each fold in turn, and then from all folds.
 
-    The evidence is the log likelihood ratio of the term's own share of toxic texts against the base rate.
+    A term's precision is the share of its uses that are in toxic texts. Its evidence is the log likelihood ratio
+    of that precision against the base rate, taking each toxic text as one observation.
     """
 
     def evidence(left_out: int) -> Column:
-        used = F.col("fold") != left_out
-        toxic, texts = F.count_if(used & (F.col("label") == 1)), F.count_if(used)
-        share = F.try_divide(toxic, texts)
-        ratio = toxic * F.log(share / base_rate) + F.zeroifnull((texts - toxic) * F.log((1 - share) / (1 - base_rate)))
-        telling = (toxic >= MIN_TOXIC_TEXTS) & (share >= max(MIN_PRECISION, base_rate))
-        return F.when(telling, ratio).otherwise(0.0)
-
-    terms = annotate(sample, "terms array<string>", lambda block: {"terms": terms_of(block)})
-    by_term = terms.select("fold", "label", F.explode("terms").alias("term")).groupBy("term")
+        used, is_toxic = F.col("fold") != left_out, F.col("label") == 1
+        uses = F.least("uses", F.lit(MAX_USES_PER_TEXT))
+        texts = F.count_if(used & is_toxic)
+        share = F.sum(F.when(used & is_toxic, uses)) / F.sum(F.when(used, uses))
+        against = F.zeroifnull((1 - share) / share * F.log((1 - share) / (1 - base_rate)))
+        telling = (texts >= MIN_TOXIC_TEXTS) & (share >= (1 + base_rate) / 2)
+        return F.when(telling, texts * (F.log(share / base_rate) + against)).otherwise(0.0)
+
+    schema = "terms array<struct<term: string, uses: long>>"
+    terms = annotate(sample, schema, lambda block: {"terms": terms_of(block)})
+    by_term = terms.select("fold", "label", F.inline("terms")).groupBy("term")
     weighed = by_term.agg(F.array(*map(evidence, [*_FOLDS, -1])).alias("evidence"))
     best = F.array_max("evidence")
     found = weighed.where(best >= EVIDENCE_TIERS[0]).orderBy(best.desc(), "term").limit(MAX_TERMS).collect()

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wearwatch.llm.arrays import Ragged, offsets_of
+from wearwatch.llm.arrays import Ragged, offsets_of, tally
 from wearwatch.llm.blocks import CAPITAL, LETTER, TextBlock, byte_class
 
 # Common English insults. Further terms, in any language, are learnt from labelled texts.
@@ -23,7 +23,7 @@ SECOND_PERSON = """
 """.split()
 
 # A term is a whole word with a space after it, or its first characters, which also match its inflections.
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 10)
 EVIDENCE_TIERS = (4.0, 8.0, 16.0)
 NEARBY_WORDS = 5
 
@@ -54,21 +54,25 @@ _FOREIGN_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]"
 
 
 def terms_of(block: TextBlock) -> pa.Array:
-    """Per text, its distinct terms."""
-    starts, spellings = _spellings(block)
+    """Per text, each distinct ``term`` with the number of its ``uses``."""
+    words, which, spellings = _spellings(block)
     coded = pa.concat_arrays(spellings).dictionary_encode()
-    size = max(len(coded.dictionary), 1)
-    rows, terms = np.divmod(np.unique(np.tile(starts.rows, len(spellings)) * size + coded.indices.to_numpy()), size)
-    offsets = pa.array(np.searchsorted(rows, np.arange(len(block) + 1)), pa.int32())
-    return pa.ListArray.from_arrays(offsets, coded.dictionary.take(terms).cast(pa.string()))
+    size, codes = max(len(coded.dictionary), 1), coded.indices.to_numpy().reshape(len(spellings), -1)[:, which]
+    is_new = codes != codes[0]
+    is_new[0] = True
+    found, uses = tally((words.rows * size + codes)[is_new])
+    rows, terms = np.divmod(found, size)
+    entries = pa.StructArray.from_arrays([coded.dictionary.take(terms).cast(pa.string()), uses], ["term", "uses"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(block) + 1)), pa.int32()), entries)
 
 
 def features_of(block: TextBlock, lexicon: Mapping[str, float]) -> np.ndarray:
     """A row of ``FEATURES`` per text. The lexicon gives the evidence that each learnt term marks toxic texts."""
-    words, spellings = _spellings(block)
+    words, which, spellings = _spellings(block)
     terms, weights = pa.array(list(lexicon), pa.large_string()), np.array([*lexicon.values(), 0.0])
     evidence = reduce(np.maximum, (weights[pc.index_in(each, terms).fill_null(-1).to_numpy()] for each in spellings))
-    insult, addressed = _among(spellings[0], INSULTS), _among(spellings[0], SECOND_PERSON)
+    evidence = evidence[which]
+    insult, addressed = _among(spellings[0], INSULTS)[which], _among(spellings[0], SECOND_PERSON)[which]
     abusive = insult | (evidence >= EVIDENCE_TIERS[1])
 
     data, letter = block.bytes, block.flags(LETTER)
@@ -98,8 +102,8 @@ def features_of(block: TextBlock, lexicon: Mapping[str, float]) -> np.ndarray:
     return np.column_stack(columns)
 
 
-def _spellings(block: TextBlock) -> tuple[Ragged, list[pa.Array]]:
-    """The words of each text, and beside them their terms: first the whole words, then each length of stem."""
+def _spellings(block: TextBlock) -> tuple[Ragged, np.ndarray, list[pa.Array]]:
+    """The words of each text, which distinct word each is, and the terms of those: whole, then by length of stem."""
     plain = TextBlock(pc.utf8_lower(pc.replace_substring_regex(block.texts, _FOREIGN_PUNCTUATION, " ")))
     inside = plain.flags(_IN_WORD)
     starts, ends = plain.runs(inside)
@@ -107,7 +111,9 @@ def _spellings(block: TextBlock) -> tuple[Ragged, list[pa.Array]]:
     spaced = np.insert(letters, np.cumsum(ends - starts.values), ord(" "))
     bounds = offsets_of(ends - starts.values + 1)
     words = pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(bounds), pa.py_buffer(spaced))
-    return starts, [words, *(pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS)]
+    coded = words.dictionary_encode()
+    stems = (pc.utf8_slice_codeunits(coded.dictionary, 0, length) for length in STEM_LENGTHS)
+    return starts, coded.indices.to_numpy(), [coded.dictionary, *stems]
 
 
 def _among(words: pa.Array, listed: list[str]) -> np.ndarray:
