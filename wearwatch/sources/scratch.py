@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,10 @@ from wearwatch.sources import filesystem
 
 Stage = Callable[[DataFrame], DataFrame]
 
+# The bytes of rows per file: the most to aim for, and the least that is worth a core of its own.
+FULL_FILE = 256 << 20
+SMALL_FILE = 4 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -50,7 +55,8 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
 
         def stage(rows: DataFrame) -> DataFrame:
             location = f"{folder}/{uuid.uuid4().hex[:12]}"
-            rows.write.option("parquet.block.size", 32 << 20).parquet(location, compression="zstd")
+            with compacted(rows) as packed:
+                packed.write.option("parquet.block.size", 32 << 20).parquet(location, compression="zstd")
             return spark.read.schema(rows.schema).parquet(location)
 
         yield stage
@@ -62,6 +68,33 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fitting_file_count(rows: DataFrame) -> int:
+    """How many files suit rows whose size Spark knows, such as those of a table or a filled cache."""
+    size = int(str(rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    per_core = min(rows.sparkSession.sparkContext.defaultParallelism, size // SMALL_FILE + 1)
+    return min(max(per_core, size // FULL_FILE), 2**31 - 1)
+
+
+@contextmanager
+def compacted(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows in as many partitions as suit their size, for writing. They are still computed by all their tasks.
+
+    A summary of a large table would otherwise leave one tiny file per task.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.write.format("noop").mode("append").save()
+        yield rows.coalesce(fitting_file_count(rows))
+    finally:
+        rows.unpersist()
+
+
+def compact_checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, in as many files as suit the rows' size."""
+    with compacted(rows) as packed:
+        return checkpointed(packed)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache deterministic rows for one block. Their lineage stays, so lost partitions are recomputed."""
