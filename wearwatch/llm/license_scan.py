@@ -31,6 +31,7 @@ MIN_PARAGRAPH_LETTERS = 80
 
 _LINE_START = r"(?md)^[^\p{L}\p{N}\n©(]*+"
 _COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4}).*?(?=all rights reserved|$)"
+_LEADING_RESERVATION = r"\A\n*+allrightsreserved\n++(?=.)"
 _LIST_NUMBER = r"\(?\d[.)](?=[ \t]++\p{L})"
 
 
@@ -54,7 +55,8 @@ def scan_licenses(docs: DataFrame, catalog: Sequence[KnownLicense] | None = None
     whole. Rows equal in id (or null) and text are reported once. Other columns are ignored; no rows give no rows.
     """
     texts = docs.select("doc_id", text_digest().alias("document"), canonical_lines(whole_text()).alias("lines"))
-    parts = F.concat(F.array("lines"), F.array_remove(_paragraphs(), F.col("lines")), F.split("lines", "\n"))
+    entire = F.regexp_replace("lines", _LEADING_RESERVATION, "")
+    parts = F.concat(F.array(entire), F.array_remove(_paragraphs(), F.col("lines")), F.split("lines", "\n"))
     units = texts.select("doc_id", "document", F.posexplode(parts).alias("place", "part"))
     units = units.select("doc_id", "document", (F.col("place") == 0).alias("entire"), _digest("part").alias("digest"))
 

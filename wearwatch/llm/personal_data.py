@@ -66,7 +66,7 @@ def scan_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def _tags(piece: Row) -> np.ndarray:
     """The tags of a piece's characters and of the line break after it."""
     tags = np.zeros(len(piece.text) + 1, np.uint8)
-    for span in piece.spans:
+    for span in piece.spans or ():
         if span.kind in KINDS and span.start < span.end:
             first, start = 2 * KINDS.index(span.kind) + 1, max(span.start - piece.offset, 0)
             tags[:-1][start : span.end - piece.offset] = first + 1
