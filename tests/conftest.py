@@ -40,6 +40,8 @@ def no_stream_left_running():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The generated fleet of about two thousand flight files."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -66,3 +68,17 @@ def odd_sources(odd_dir) -> FleetSources:
 def out(tmp_path) -> str:
     """A location that does not exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def lose_executors(spark):
+    """A function that discards all shuffle outputs and cached blocks."""
+
+    def lose() -> None:
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        blocks = environment.blockManager()
+        environment.mapOutputTracker().removeOutputsOnExecutor(blocks.executorId())
+        for number in list(spark._jsc.getPersistentRDDs()):
+            blocks.master().removeRdd(number, True)
+
+    return lose

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {
@@ -66,6 +67,11 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(got) == len(wanted), f"{len(got)} rows in place of {len(wanted)}"
 
 
+def rows_written(location: str) -> int:
+    """The rows in all Parquet files under a location, superseded ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(location).rglob("*.parquet"))
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was executed, after adaptive execution has had its say."""
     result.collect()

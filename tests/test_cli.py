@@ -4,14 +4,15 @@ import json
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 from wearwatch import cli
 from wearwatch.jobs.matrix import MATRIX
 from wearwatch.plans import evaluation_sql, matrix_sql
 from wearwatch.sources.matrix_csv import MatrixCsv
 from wearwatch.sources.outputs import read_table
 from wearwatch.sources.store import Store
-from wearwatch.sources.tables import Database, FileTree
+from wearwatch.sources.tables import Database
+from wearwatch.sources.walk import FileTree
 
 
 @pytest.fixture
@@ -58,3 +59,11 @@ def test_a_named_query_is_written_where_other_tools_can_find_it(spark, odd_dir,
     assert cli.main(["current", out]) == 0
     for written in (read_table(spark, out), spark.read.parquet(capsys.readouterr().out.strip())):
         assert_matches_sql(written, odd_dir, evaluation_sql.CONFUSION_MATRIX)
+
+
+def test_the_sensor_rule_travels_from_the_matrix_through_the_model_to_scoring(spark, inputs, out):
+    assert cli.main(["build-matrix", *inputs, f"--output=plain:{out}/matrix", "--keep-tail"]) == 0
+    assert cli.main(["train", f"--matrix=csv:{out}/matrix/csv", f"--model=plain:{out}/m", f"--report={out}/r"]) == 0
+    assert cli.main(["score-rows", *inputs[:2], f"--model={out}/m", f"--output={out}/scores"]) == 0
+    scored, trained = (spark.read.parquet(f"{out}/{name}") for name in ("scores", "matrix/table"))
+    assert_rows(scored.drop("probability", "predicted_label"), trained.drop("label").distinct())

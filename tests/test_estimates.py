@@ -7,10 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_fleet import write_tables
 from tests.support import assert_rows, sql_frame, sql_rows
 from wearwatch.domain import FEATURES
 from wearwatch.operators import feed, profiles
 from wearwatch.plans import archive, archive_sql, evaluation, monitoring, sensors, sensors_sql
+from wearwatch.sources.scratch import small_frame
 
 
 def assert_quantile(values: pd.Series, share: float, estimate: float, error: float) -> None:
@@ -118,3 +120,16 @@ def test_no_cut_separates_the_regimes_better(spark, data_dir):
 def test_equal_flights_are_all_normal(spark):
     flights = spark.range(3).select(F.col("id").cast("string").alias("path"), F.lit(7.0).alias("value_mean"))
     assert_rows(profiles.regimes(flights), [(path, 7.0, "normal", 7.0) for path in "012"])
+
+
+@pytest.mark.parametrize("far", [-1e20, -1e300, 1.5e308])
+def test_far_out_flights_are_a_regime_of_their_own_and_leave_the_other_centre_exact(spark, far):
+    records = [{"path": str(n), "value_mean": mean} for n, mean in enumerate([far, far, 30.0, 31.0, 32.0, 60.0])]
+    flights = profiles.regimes(small_frame(spark, records, "path string, value_mean double"))
+    own, other = ("normal", "raised") if far < 0 else ("raised", "normal")
+    assert_rows(flights.groupBy("regime", "centre").count(), [(own, far, 2), (other, 38.25, 4)])
+
+
+def test_an_empty_feed_still_has_its_overall_counts(spark, tmp_path):
+    folder = write_tables(tmp_path, sensor_readings=[])
+    assert_rows(sensors.approx_reporting_counts(spark, folder), [("all", 0, 0, 0, 0)])

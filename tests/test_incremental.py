@@ -6,23 +6,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_fleet
-from tests.odd_fleet import LATE, write_tables
-from tests.support import Stop, assert_matches_sql, assert_rows, stop
+from tests.odd_fleet import LATE, flight_file, usage, write_tables
+from tests.support import Stop, assert_matches_sql, assert_rows, rows_written, stop
 from wearwatch.domain import LabelRule
 from wearwatch.errors import UsageError
 from wearwatch.jobs import merges
 from wearwatch.jobs.incremental import (
     REJECTED_USAGE,
-    arrived_before,
     refresh_matrix,
     upsert_daily_means,
     upsert_utilization,
+    withdraw_files,
 )
 from wearwatch.jobs.matrix import MATRIX
 from wearwatch.operators import sensor_files
-from wearwatch.plans import incremental_sql, matrix_sql, sensors_sql
+from wearwatch.plans import incremental_sql, matrix_sql, scoring_sql, sensors_sql
+from wearwatch.sources.progress import arrived_before, take_unread
+from wearwatch.sources.scratch import small_frame
 from wearwatch.sources.store import Store
-from wearwatch.sources.tables import SENSOR_FILES, UTILIZATION, FleetSources
+from wearwatch.sources.tables import SENSOR_FILES, TREE_NODES, UTILIZATION, FleetSources
+from wearwatch.sources.walk import FileTree
 
 
 def test_daily_means_survive_a_stop_and_count_overlapping_batches_once(spark, odd_dir, odd_sources, out, monkeypatch):
@@ -58,7 +61,7 @@ def test_a_refresh_can_be_stopped_and_repeated(spark, odd_dir, odd_sources, out,
         patch.setattr(merges.StoredDays, "replace", stop)
         refresh_matrix(store, odd_sources)
     assert_rows(store.latest().read(MATRIX), before)
-    assert set(store.latest().notes["read_until"].values()) == {str(odd_fleet.EARLY)}
+    assert set(store.latest().notes["latest_arrival"].values()) == {str(odd_fleet.EARLY)}
 
     for _ in range(2):
         assert_matches_sql(refresh_matrix(store, odd_sources), odd_dir, matrix_sql.DISTINCT_MATRIX)
@@ -86,3 +89,74 @@ def test_a_stored_matrix_is_not_refreshed_by_another_rule(spark, odd_sources, ou
     refresh_matrix(Store(spark, out), odd_sources, until=datetime(2000, 1, 1))
     with pytest.raises(UsageError, match='built for .*"horizon_days": 7'):
         refresh_matrix(Store(spark, out), odd_sources, rule=LabelRule(horizon_days=14))
+
+
+def test_rows_stamped_before_all_that_was_seen_still_reach_the_matrix(spark, tmp_path, out):
+    store, day, long_ago = Store(spark, out), date(2023, 5, 5), datetime(2001, 1, 1)
+    folder = write_tables(tmp_path / "tables")
+    refresh_matrix(store, FleetSources.in_folder(folder))
+    stragglers = {
+        "sensor_files": flight_file("QN-NEW", day, 50, 0, landed=long_ago),
+        "aircraft_utilization": usage("QN-NEW", day, loaded=long_ago),
+        "operation_interruptions": (1, "QN-NEW", datetime(2023, 5, 6), "3453", "Delay", long_ago),
+    }
+    write_tables(tmp_path / "tables", **{name: [*odd_fleet.TABLES[name], row] for name, row in stragglers.items()})
+    matrix = refresh_matrix(store, FleetSources.in_folder(folder))
+    assert_rows(matrix.where("aircraft = 'QN-NEW'"), [("QN-NEW", day, 2.5, 2, 10, 50.0, "Maintenance")])
+    assert_matches_sql(matrix, folder, matrix_sql.DISTINCT_MATRIX)
+
+
+def test_each_row_of_a_file_is_taken_once(spark, odd_sources, tmp_path, out):
+    store = Store(spark, out)
+
+    def taken(source, until=None) -> list[str]:
+        return [row.path for row in take_unread(store, SENSOR_FILES, source, "modified_at", until).collect()]
+
+    early, late, again = (taken(odd_sources.sensor_files, until) for until in (LATE, None, None))
+    assert early and late and not again
+    assert sorted(early + late) == sorted(path for path, *_ in odd_fleet.TABLES["sensor_files"])
+    (tmp_path / "a tree").mkdir()
+    for name in ("first.csv", "second 100%.csv"):
+        (tmp_path / "a tree" / name).write_text("text")
+        assert taken(FileTree(f"{tmp_path}/a tree")) == [name]
+
+
+def test_one_file_merged_into_a_large_store_writes_two_rows(spark, sample_dir, out):
+    store, files = Store(spark, out), SENSOR_FILES.read(spark, SENSOR_FILES.located_in(sample_dir))
+    old = upsert_daily_means(store, files).first()
+    before = rows_written(out)
+    one_more = dict(zip(files.columns, flight_file(old.aircraft, old.day, 50, 0, folder="new"), strict=True))
+    means = upsert_daily_means(store, small_frame(spark, [one_more], files.schema.toDDL()))
+    assert before > 2000 and rows_written(out) == before + 2
+    assert_rows(means.where("updated_in = 2").select("aircraft", "day", "readings"), [(*old[:2], old.readings + 1)])
+
+
+def test_the_quarantine_counts_repeats_but_not_replays(spark, tmp_path, out):
+    broken = usage("QA-AAA", None)
+    folder = write_tables(tmp_path, aircraft_utilization=[broken, broken, broken, usage(None, date(2024, 1, 1))])
+    store, facts = Store(spark, out), UTILIZATION.read(spark, UTILIZATION.located_in(folder), "loaded_at")
+    for _ in range(2):
+        upsert_utilization(store, facts)
+    quarantine = store.latest().read(REJECTED_USAGE).select("reason", "copies")
+    assert_rows(quarantine, [("missing_timeid", 3), ("missing_aircraftid", 1)])
+
+
+def test_withdrawn_files_leave_no_trace_and_do_not_come_back(spark, odd_dir, tmp_path, out, monkeypatch):
+    huge = flight_file("QA-AAA", date(2024, 2, 27), 1e300, 0, folder="failing")
+    only_one = flight_file("QA-AAA", date(2024, 3, 2), 70, 0, folder="failing")
+    still_to_come = flight_file("QA-AAA", date(2024, 3, 1), 1, 0, folder="failing")
+    files, store = odd_fleet.TABLES["sensor_files"], Store(spark, out)
+    sources = FleetSources.in_folder(write_tables(tmp_path / "tables", sensor_files=[*files, huge, only_one]))
+    before = refresh_matrix(store, sources, model_location=TREE_NODES.located_in(odd_dir)).collect()
+
+    paths = small_frame(spark, [{"path": file[0]} for file in (huge, only_one, still_to_come)], "path string")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Store, "commit", stop)
+        withdraw_files(store, paths)
+    assert_rows(store.latest().read(MATRIX), before)
+    withdraw_files(store, paths)
+    write_tables(tmp_path / "tables", sensor_files=[*files, huge, only_one, still_to_come])
+    assert_matches_sql(refresh_matrix(store, sources), odd_dir, matrix_sql.DISTINCT_MATRIX)
+    assert_matches_sql(store.latest().read(merges.SCORES), odd_dir, scoring_sql.FLEET_DAY_SCORES)
+    means = merges.stored_means(store.latest()).drop("inserted_in", "updated_in")
+    assert_matches_sql(means, odd_dir, sensors_sql.SENSOR_DAILY_MEAN)

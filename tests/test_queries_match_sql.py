@@ -93,6 +93,7 @@ STATEMENTS = {
     incremental.upsert_sensor_daily_mean: incremental_sql.UPSERTED_DAILY_MEANS,
     incremental.upsert_latest_utilization: incremental_sql.LATEST_UTILIZATION,
     incremental.refresh_matrix_incrementally: incremental_sql.REFRESHED_MATRIX,
+    incremental.withdraw_suspect_files: incremental_sql.DAYS_WITHOUT_SUSPECT_FILES,
     incremental.backfill_matrix_by_month: incremental_sql.MATRIX_BY_MONTH,
     streams.stream_sensor_daily_mean: sensors_sql.SENSOR_DAILY_MEAN,
     streams.stream_flight_means: streams_sql.FLIGHT_MEANS,

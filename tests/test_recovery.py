@@ -8,18 +8,6 @@ from wearwatch.plans import evaluation, incremental, matrix, sensors, streams, t
 from wearwatch.session import in_parallel
 
 
-@pytest.fixture
-def lose_executors(spark):
-    def lose() -> None:
-        environment = spark._jvm.org.apache.spark.SparkEnv.get()
-        blocks = environment.blockManager()
-        environment.mapOutputTracker().removeOutputsOnExecutor(blocks.executorId())
-        for number in list(spark._jsc.getPersistentRDDs()):
-            blocks.master().removeRdd(number, True)
-
-    return lose
-
-
 @pytest.fixture
 def losses(lose_executors, monkeypatch) -> list:
     """Lose the executors whenever a job is about to write from what it has cached; one entry per loss."""

@@ -66,6 +66,8 @@ def test_running_totals_equal_a_plain_window_and_slice_a_hot_group(spark):
     group = Window.partitionBy("group")
     plain = rows.select("*", F.sum("n").over(group.orderBy(F.desc("position"))), F.sum("n").over(group))
     assert_rows(skew.running_totals(rows, ["group"], [F.desc("position")], ["n"]), plain)
+    both_ends = skew.running_totals(rows, ["group"], [F.desc("position")], ["n"], after=["n"])
+    assert both_ends.where("n_upto + n_after = n_total").count() == 9_000
     sizes = skew.in_slices(rows, "group", "position").groupBy("group", skew.SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 9_000 / 5
 
@@ -125,8 +127,11 @@ def test_too_many_wanted_keys_are_not_broadcast(spark, monkeypatch):
     rows = spark.range(10)
     few, many = skew.KeySieve(spark.range(3).union(spark.range(3))), skew.KeySieve(spark.range(4))
     assert_rows(few.passed(rows), spark.range(3))
-    assert_rows(few.rest(rows), spark.range(3, 10))
-    assert many.passed(rows) is rows and many.rest(rows).isEmpty()
+    assert_rows(few.exactly(rows), spark.range(3))
+    assert_rows(many.exactly(rows), spark.range(4))
+    assert many.passed(rows) is rows and "Broadcast" not in final_plan(many.exactly(rows))
+    texts = rows.selectExpr("repeat(string(id), 500) AS id")
+    assert skew.KeySieve(texts.limit(1)).passed(texts) is texts
 
 
 @pytest.mark.parametrize("query", [incremental.refresh_matrix_incrementally, scoring_queries.answer_score_requests])
@@ -160,10 +165,20 @@ def test_sensor_files_are_scanned_and_parsed_once_in_the_jvm(spark, odd_dir, que
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast", plan)
 
 
-def test_both_halves_of_the_matrix_share_one_scan_of_the_files(spark, odd_dir):
+def test_the_matrix_scans_each_source_once(spark, odd_dir):
     data = DataFolder(spark, odd_dir)
     plan = final_plan(matrix.labelled(data.usage(), data.daily_means(), data.events()))
-    assert plan.count("sensor_files.parquet") == 1
+    for table in ("sensor_files", "aircraft_utilization", "operation_interruptions"):
+        assert plan.count(f"{table}.parquet") == 1
+    assert plan.count("SortMergeJoin") == 2
+
+
+def test_answering_narrows_files_and_utilization_before_their_shuffles(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("wearwatch.jobs.scoring.write_table", lambda rows, _location: rows)
+    plan = final_plan(scoring_queries.answer_score_requests(spark, odd_dir))
+    for table in ("sensor_files", "aircraft_utilization"):
+        below_last_shuffle = plan.partition(f"{table}.parquet")[0].rpartition("Exchange hashpartitioning")[2]
+        assert re.search("BroadcastHashJoin .* LeftSemi", below_last_shuffle)
 
 
 def test_files_that_fill_the_cores_are_parsed_where_they_are_read(spark, sample_dir):

@@ -11,15 +11,15 @@ from tests import odd_fleet
 from tests.support import assert_matches_sql, assert_rows, final_plan, settings, sql_rows
 from wearwatch.errors import MissingColumnsError, UsageError
 from wearwatch.jobs import extract
-from wearwatch.jobs.incremental import arrived_before
 from wearwatch.jobs.matrix import build_matrix
 from wearwatch.operators import events, training_rows
 from wearwatch.plans import matrix_sql, sensors_sql
 from wearwatch.sources import tables
 from wearwatch.sources.matrix_csv import MatrixCsv, read_matrix_csv
 from wearwatch.sources.outputs import read_table
-from wearwatch.sources.tables import Database, FileTree, FleetSources
-from wearwatch.sources.walk import WalkedTree
+from wearwatch.sources.progress import arrived_before
+from wearwatch.sources.tables import Database, FleetSources
+from wearwatch.sources.walk import FileTree, WalkedTree
 
 
 @pytest.fixture(scope="module")
@@ -140,6 +140,7 @@ def test_ingesting_a_tree_twice_gives_each_line_once(spark, odd_dir, file_tree,
 
 def test_a_walk_finds_every_file_whatever_its_name(spark, tmp_path):
     texts = {"empty": "", "_late/.hidden": "é", "k=v/10:30 [1]*/a+b%20.gz": "plain\r\n", "a/b/c/d.csv": "deep"}
+    texts |= {"_late/shown.csv": "in a hidden folder", "10:30.csv": "colon", "x._COPYING_": "half", ".x.crc": "sum"}
     (tmp_path / "nothing here").mkdir()
     for path, text in texts.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
@@ -150,6 +151,17 @@ def test_a_walk_finds_every_file_whatever_its_name(spark, tmp_path):
     assert_rows(tables.SENSOR_FILES.read(spark, WalkedTree(str(tmp_path))), expected)
 
 
+def test_one_flat_folder_is_listed_in_bounded_pages_and_read_in_the_jvm(spark, tmp_path):
+    texts = {f"{number}.csv": "x" * (number % 10) for number in range(45)}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    tree = WalkedTree(str(tmp_path), page_size=20)
+    pages = list(tree.pages(spark))
+    assert [page.count() for page in pages] == [20, 20, 5]
+    assert sum(len(page.inputFiles()) for page in pages) == 40 and "Python" not in final_plan(pages[0])
+    assert_rows(tree.read(spark).select("path", "content"), texts.items())
+
+
 @pytest.mark.parametrize("tree", [FileTree, WalkedTree])
 def test_filters_on_path_and_time_spare_a_tree_from_opening_other_files(spark, tmp_path, tree):
     for name in ("old.csv", "other.txt", "wanted.csv"):

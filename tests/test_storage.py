@@ -7,12 +7,14 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import Stop, assert_rows, settings
+from wearwatch.errors import UsageError
 from wearwatch.sources import scratch
 from wearwatch.sources.commits import CommitLog
-from wearwatch.sources.outputs import current_folder, read_table, replacing, write_table
+from wearwatch.sources.outputs import current_folder, plain, read_table, replacing, write_table
 from wearwatch.sources.store import Store, StoredTable
 
 COUNTS = StoredTable("counts", "day date, n int")
+BY_DAY = StoredTable("by_day", COUNTS.schema, keys=["day"])
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 1)
 
 
@@ -66,19 +68,50 @@ def test_changes_are_private_until_they_are_committed(spark, out):
 
 
 @pytest.mark.parametrize("period", ["day", "month"])
-def test_an_upsert_rewrites_only_its_periods_and_can_empty_one(spark, out, period):
+def test_an_upsert_rewrites_nothing_and_can_empty_a_key(spark, out, period):
     store = Store(spark, out, period)
-    store.append(COUNTS, counts(spark, (JANUARY, 1), (FEBRUARY, 2)))
+    store.upsert(BY_DAY, counts(spark, (JANUARY, 1), (FEBRUARY, 2), (FEBRUARY, 2), (None, 7)))
     store.commit()
     store = Store(spark, out)
     assert store.period == period
-    untouched = [path for path in store.read(COUNTS).inputFiles() if "period=2024-01" in path]
+    untouched = set(store.read(BY_DAY).inputFiles())
 
-    new = counts(spark, (FEBRUARY, 3))
-    store.upsert(COUNTS, new, new.select("day"), store.periods_of(new))
-    assert_rows(store.read(COUNTS), [(JANUARY, 1), (FEBRUARY, 3)])
-    store.upsert(COUNTS, counts(spark), new.select("day"), store.periods_of(new))
-    assert store.read(COUNTS).inputFiles() == untouched
+    new = counts(spark, (FEBRUARY, 3), (None, 8))
+    store.upsert(BY_DAY, new)
+    assert_rows(store.read(BY_DAY), [(JANUARY, 1), (FEBRUARY, 3), (None, 8)])
+    store.upsert(BY_DAY, counts(spark), cancel=new)
+    assert_rows(store.read(BY_DAY), [(JANUARY, 1)])
+    assert untouched < set(store.read(BY_DAY).inputFiles())
+
+
+def test_packing_drops_superseded_rows_and_brings_no_cancelled_row_back(spark, out, monkeypatch):
+    monkeypatch.setattr("wearwatch.sources.store._PACK_SIZE", 2)
+    store, other = Store(spark, out), date(2024, 1, 1)
+    store.upsert(BY_DAY, counts(spark, (JANUARY, 1), (other, 1)))
+    store.upsert(BY_DAY, counts(spark, (other, 2)))
+    assert spark.read.parquet(*store.read(BY_DAY).inputFiles()).count() == 2
+    for n in range(3, 7):
+        store.upsert(BY_DAY, counts(spark, (other, n)), cancel=counts(spark, (JANUARY, 0)) if n == 5 else None)
+    assert_rows(store.read(BY_DAY), [(other, 6)])
+
+
+def test_a_plain_output_lies_at_its_location_appears_whole_and_replaces_nothing(spark, out):
+    with pytest.raises(Stop), replacing(spark, plain(out)) as folder:
+        spark.range(9).write.parquet(folder)
+        raise Stop
+    assert not Path(out).exists()
+    assert_rows(write_table(spark.range(1), plain(out), note="kept beside the data"), [(0,)])
+    with pytest.raises(UsageError, match="exists already"):
+        write_table(spark.range(5), plain(out))
+    assert_rows(spark.read.parquet(out), [(0,)])
+
+
+def test_a_staged_table_has_few_files_and_lasts_for_its_block(spark):
+    with scratch.staging(spark, "test") as stage:
+        staged = stage(spark.range(100, numPartitions=20))
+        (file,) = staged.inputFiles()
+        assert_rows(staged, spark.range(100))
+    assert not Path(file.removeprefix("file:")).parents[1].exists()
 
 
 def test_rows_outside_the_replaced_periods_are_refused(spark, out):

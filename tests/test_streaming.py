@@ -2,6 +2,7 @@
 
 import os
 import random
+import threading
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -11,14 +12,17 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_fleet
 from tests.odd_fleet import EARLY, flight_file, usage
-from tests.support import Stop, assert_matches_sql, assert_rows
+from tests.support import Stop, assert_matches_sql, assert_rows, rows_written
 from wearwatch.errors import ModelNotFoundError, UsageError
 from wearwatch.jobs import merges
-from wearwatch.models.registry import load_tree, load_trees, save_tree
+from wearwatch.models import validation
+from wearwatch.models.registry import load_for_scoring, load_tree, load_trees, save_tree
+from wearwatch.operators import skew
 from wearwatch.plans import sensors_sql, streams_sql
 from wearwatch.sources.store import Store
-from wearwatch.sources.tables import TREE_NODES, Database, FileTree, FleetSources
-from wearwatch.streaming import alerts, labels, requests, sensors
+from wearwatch.sources.tables import TREE_NODES, Database, FleetSources
+from wearwatch.sources.walk import FileTree
+from wearwatch.streaming import alerts, labels, requests, retraining, sensors
 from wearwatch.streaming.retraining import RetrainPolicy, start_retraining
 from wearwatch.streaming.runner import Pace
 
@@ -124,7 +128,8 @@ def test_answers(store, landing, odd_dir, odd_sources, models, run_with_a_stop):
     landing.drop_shuffled("score_requests")
     asked = landing.folder("score_requests")
     run_with_a_stop(lambda: requests.start_answering(store, asked, odd_sources, models, FILE_BY_FILE))
-    assert_matches_sql(requests.answers(store).drop("model_id"), odd_dir, streams_sql.TIMED_ANSWERS)
+    given = requests.answers(store).drop("model_id", "trained_until")
+    assert_matches_sql(given, odd_dir, streams_sql.TIMED_ANSWERS)
 
 
 def test_alerts(store, landing, odd_dir, models, run_with_a_stop):
@@ -166,33 +171,121 @@ def test_a_stream_refuses_the_store_of_another_and_a_source_where_nothing_lands(
         sensors.start_flight_means(store, Database({}))
 
 
-def test_the_running_request_stream_switches_to_a_tree_trained_on_settled_labels(
-    spark, store, landing, models, tmp_path
+@pytest.mark.parametrize("limit", [0, skew.MAX_BROADCAST_KEYS])
+def test_all_alerts_follow_a_new_model_on_both_sides_of_the_broadcast_limit(
+    spark, store, landing, odd_dir, models, tmp_path, monkeypatch, limit
 ):
-    model, fleet = str(tmp_path / "model"), Store(spark, str(tmp_path / "fleet"))
-    never_alarms = load_trees(spark, models)[-1]
-    save_tree(spark, never_alarms, model)
-    serving = requests.start_live_answering(store, landing.folder("score_requests"), fleet, model, Pace("0 seconds"))
-
-    def report_and_ask(number: int, start: datetime) -> None:
-        landing.drop("operation_interruptions", (number, "QA-AAA", start, "3453", "Delay", start))
-        policy = RetrainPolicy(report_lag_days=2, every_days=7, min_rows=20)
-        start_retraining(fleet, landing.sources, model, policy=policy).awaitTermination()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    *most, last = odd_fleet.TABLES["aircraft_utilization"]
+    landing.drop("sensor_files", *odd_fleet.TABLES["sensor_files"])
+    for tree, rows in zip(reversed(load_trees(spark, models, newest=2)), (most, [last]), strict=True):
+        save_tree(spark, tree, f"{tmp_path}/model")
+        landing.drop("aircraft_utilization", *rows)
+        alerts.start_alerts(store, landing.sources, f"{tmp_path}/model").awaitTermination()
+    assert_matches_sql(alerts.standing_alerts(store), odd_dir, streams_sql.STANDING_ALERTS)
+
+
+def test_one_more_reading_writes_only_its_own_rows(spark, landing, tmp_path):
+    def reading(flight: int, minute: int) -> tuple:
+        ts = datetime(2024, 1, 1, 12, minute)
+        return flight, f"QA-{flight:03}", ts.date(), ts, 40.0, ts
+
+    streams = {f"{tmp_path}/flights": sensors.start_flight_means, f"{tmp_path}/hours": sensors.start_hourly_stats}
+    for rows, written in (([reading(flight, 0) for flight in range(500)], 1000), ([reading(7, 5)], 1002)):
+        landing.drop("sensor_readings", *rows)
+        for location, start in streams.items():
+            start(Store(spark, location), landing.folder("sensor_readings")).awaitTermination()
+            assert rows_written(location) == written
+
+
+class Retraining:
+    """One aircraft whose sensor is raised before its faults of 14 January and 9 February, and a useless first tree."""
+
+    def __init__(self, spark, landing: Landing, models: str) -> None:
+        self.landing, self.model = landing, f"{landing.root}/model"
+        self.fleet = Store(spark, f"{landing.root}/fleet")
+        save_tree(spark, load_trees(spark, models)[-1], self.model)
+        days = [date(2024, 1, 1) + timedelta(days=n) for n in range(50)]
+        raised = {fault - timedelta(days=n) for fault in (date(2024, 1, 14), date(2024, 2, 9)) for n in range(7)}
+        landing.drop("sensor_files", *(flight_file("QA-AAA", day, 60 if day in raised else 30, 0) for day in days))
+        landing.drop("aircraft_utilization", *(usage("QA-AAA", day) for day in days))
+
+    def report(self, number: int, start: datetime) -> None:
+        self.landing.drop("operation_interruptions", (number, "QA-AAA", start, "3453", "Delay", start))
+
+    def start(self):
+        policy = RetrainPolicy(report_lag_days=2, every_days=7, min_rows=20, test_days=3)
+        return start_retraining(self.fleet, self.landing.sources, self.model, policy=policy)
+
+
+@pytest.fixture
+def trainer(spark, landing, models) -> Retraining:
+    return Retraining(spark, landing, models)
+
+
+def test_requests_are_answered_during_a_fit_and_then_by_the_new_tree(spark, store, landing, trainer, monkeypatch):
+    asked = landing.folder("score_requests")
+    serving = requests.start_live_answering(store, asked, trainer.fleet, trainer.model, Pace("0 seconds"))
+    fitting, may_finish, fit = threading.Event(), threading.Event(), validation.fit
+
+    def held_up(*arguments):
+        fitting.set()
+        assert may_finish.wait(120)
+        return fit(*arguments)
+
+    def ask(number: int) -> None:
         landing.drop("score_requests", (number, "QA-AAA", "100124", EARLY))
         while requests.answers(store).count() < number:
             serving.processAllAvailable()
 
-    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(50)]
-    raised = {day for day in days if date(2024, 1, 8) <= day <= date(2024, 1, 14)}
-    landing.drop("sensor_files", *(flight_file("QA-AAA", day, 60 if day in raised else 30, 0) for day in days))
-    landing.drop("aircraft_utilization", *(usage("QA-AAA", day) for day in days))
-    for number, start in enumerate([datetime(2024, 1, 14), datetime(2024, 2, 9), datetime(2024, 2, 10)], start=1):
-        report_and_ask(number, start)
+    monkeypatch.setattr(validation, "fit", held_up)
+    trainer.report(1, datetime(2024, 1, 14))
+    trainer.start().awaitTermination()
+    assert not fitting.is_set()
+
+    trainer.report(2, datetime(2024, 2, 9))
+    training = trainer.start()
+    assert fitting.wait(120)
+    ask(1)
+    may_finish.set()
+    training.awaitTermination()
+    ask(2)
+    trainer.report(3, datetime(2024, 2, 10))
+    trainer.start().awaitTermination()
+    ask(3)
 
     assert serving.isActive
+    retrained = (4, date(2024, 2, 7), "Maintenance")
     assert_rows(
-        requests.answers(store).select("request_id", "model_id", "predicted_label"),
-        [(1, 3, "NoMaintenance"), (2, 4, "Maintenance"), (3, 4, "Maintenance")],
+        requests.answers(store).select("request_id", "model_id", "trained_until", "predicted_label"),
+        [(1, 3, None, "NoMaintenance"), (2, *retrained), (3, *retrained)],
     )
-    # Complete up to 7 February, the log settles the labels of January's 31 days.
-    assert load_tree(spark, model).routes[0].end.class_counts == [24, 7]
+    # The log settles January's labels. Its last three days are the test, whose labels the six days before overlap.
+    assert load_tree(spark, trainer.model).routes[0].end.class_counts == [15, 7]
+
+
+def test_a_stop_after_saving_publishes_no_second_model(spark, trainer, monkeypatch):
+    save = retraining.save_model
+
+    def save_then_stop(*arguments, **options):
+        save(*arguments, **options)
+        raise Stop
+
+    trainer.report(1, datetime(2024, 1, 14))
+    trainer.report(2, datetime(2024, 2, 9))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+        patch.setattr(retraining, "save_model", save_then_stop)
+        trainer.start().awaitTermination()
+    published = load_for_scoring(spark, trainer.model)
+    trainer.start().awaitTermination()
+    assert published.model_id == 4 and load_for_scoring(spark, trainer.model).identity == published.identity
+
+
+def test_a_clearly_worse_tree_is_not_published(spark, trainer):
+    # These made-up reports label the quiet days of January as due, which the test days then refute.
+    for number, start in enumerate([datetime(2024, 1, 7), datetime(2024, 1, 21), datetime(2024, 2, 9)]):
+        trainer.report(number, start)
+    trainer.start().awaitTermination()
+    trial = trainer.fleet.latest().notes["last_trial"]
+    assert (trial["accepted"], trial["current_correct"], trial["candidate_correct"]) == (False, 3, 0)
+    assert load_for_scoring(spark, trainer.model).model_id == 3

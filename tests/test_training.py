@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tests.odd_fleet import write_tables
+from tests.odd_fleet import TABLES, write_tables
 from tests.support import Stop, assert_rows, sql_frame, sql_rows, stop
 from wearwatch.domain import FEATURES, SEED
 from wearwatch.errors import NoTrainingRowsError
@@ -156,21 +156,40 @@ def test_the_forest_is_accurate_and_calibrated(spark, data_dir, usable):
     assert abs(rows.probability.mean() - (rows.label == "Maintenance").mean()) <= 0.03 + 2 / len(rows) ** 0.5
 
 
-def test_logistic_weights_reach_the_loss_of_newtons_method(spark, data_dir, usable):
-    design = np.column_stack([np.ones(len(usable)), usable[FEATURES]])
-    due = (usable.label == "Maintenance").to_numpy()
+def logistic_loss(rows: pd.DataFrame, weights, features=FEATURES) -> float:
+    logit = weights[0] + rows[features].to_numpy(float) @ weights[1:]
+    return np.logaddexp(0, np.where(rows.label == "Maintenance", -logit, logit)).mean()
 
-    def loss(weights) -> float:
-        return np.logaddexp(0, np.where(due, -1, 1) * (design @ weights)).mean()
 
-    best = np.zeros(5)
+def least_logistic_loss(rows: pd.DataFrame, features=FEATURES) -> float:
+    """The loss that Newton's method reaches on rows without far-out values."""
+    design = np.column_stack([np.ones(len(rows)), rows[features]]).astype(float)
+    due, best = (rows.label == "Maintenance").to_numpy(), np.zeros(len(features) + 1)
     for _ in range(30):
         chance = 1 / (1 + np.exp(-design @ best))
         best += np.linalg.solve(design.T * (chance * (1 - chance)) @ design, design.T @ (due - chance))
+    return logistic_loss(rows, best, features)
+
 
+def test_logistic_weights_reach_the_loss_of_newtons_method(spark, data_dir, usable):
     size, *weights, log_loss = queries.logistic_baseline(spark, data_dir).first()
     assert size == len(usable)
-    assert log_loss == pytest.approx(loss(weights), abs=1e-12) and log_loss == pytest.approx(loss(best), abs=1e-9)
+    assert log_loss == pytest.approx(logistic_loss(usable, weights), abs=1e-12)
+    assert log_loss == pytest.approx(least_logistic_loss(usable), abs=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("level", "label", "free"),
+    [("1e15", "Maintenance", FEATURES), ("1e30", "Maintenance", FEATURES), ("1e30", "NoMaintenance", FEATURES[:3])],
+)
+def test_a_far_out_row_does_not_keep_the_logistic_fit_from_its_least_loss(spark, odd_dir, tmp_path, level, label, free):
+    """The far row can be made to cost nothing. If it goes against the trend, that pins the sensor's weight at zero."""
+    others = sql_frame(odd_dir, USABLE_ROWS)
+    folder = write_tables(tmp_path, archived_matrix=[*TABLES["archived_matrix"], (9999, "1", "1", "1", level, label)])
+    size, *weights, log_loss = queries.logistic_baseline(spark, folder).first()
+    assert size == len(others) + 1
+    assert log_loss == pytest.approx(logistic_loss(sql_frame(folder, USABLE_ROWS), weights), abs=1e-12)
+    assert log_loss == pytest.approx(least_logistic_loss(others, free) * len(others) / size, abs=1e-8)
 
 
 def test_the_backtest_trains_only_on_settled_labels(spark, data_dir):

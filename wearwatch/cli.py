@@ -2,9 +2,11 @@
 
 A SOURCE is the location of a Parquet table, or one of:
   tree:FOLDER   a folder tree of sensor files
-  walk:FOLDER   the same, listed by the executors; for many millions of files
+  walk:FOLDER   the same, listed in pages; for many millions of files
   csv:LOCATION  a training matrix in CSV
   jdbc:FILE     a database table; FILE is local JSON with the options of Spark's JDBC source
+
+An output written as plain:LOCATION goes to exactly that place, which must be new, for other tools to open.
 """
 
 import argparse
@@ -25,10 +27,10 @@ from wearwatch.session import session_builder
 from wearwatch.sources import tables
 from wearwatch.sources.commits import CommitLog
 from wearwatch.sources.matrix_csv import MatrixCsv
-from wearwatch.sources.outputs import write_table
+from wearwatch.sources.outputs import read_table, write_table
 from wearwatch.sources.store import PERIODS, Store
-from wearwatch.sources.tables import Database, FileTree, FleetSources, Source
-from wearwatch.sources.walk import WalkedTree
+from wearwatch.sources.tables import Database, FleetSources, Source
+from wearwatch.sources.walk import FileTree, WalkedTree
 from wearwatch.streaming import alerts, labels, requests, retraining, sensors
 from wearwatch.streaming.runner import Pace
 
@@ -37,6 +39,8 @@ Handler = Callable[[SparkSession, Args], None]
 
 _STORED_RESULTS: dict[str, Callable[[Store], DataFrame]] = {
     "matrix": lambda store: store.read(matrix.MATRIX),
+    "scores": lambda store: store.read(merges.SCORES),
+    "withdrawn-files": lambda store: store.read(merges.WITHDRAWN_FILES),
     "utilization": lambda store: store.read(incremental.LATEST_USAGE),
     "rejected-utilization": lambda store: store.read(incremental.REJECTED_USAGE),
     "daily-means": sensors.daily_means,
@@ -85,6 +89,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--folder": _location("the root of a tree of flight files"),
     "--data": _location("a folder with the input tables as NAME.parquet"),
     "--model": _location("the saved model"),
+    "--score-with": {"metavar": "LOCATION", "help": "a saved model whose scores the store is to keep too"},
+    "--paths": _location("a Parquet table whose column path names sensor files"),
     "--report": _location("where the report goes"),
     "--output": _location("where the results go"),
     "--store": _location("the stored tables of this job"),
@@ -181,23 +187,29 @@ def _report_runs(spark: SparkSession, args: Args) -> None:
     training.report_runs(spark, args.pairs, args.output)
 
 
-@_command("answer", *_SCORED, "--requests", "--model", "--output", "--keep-tail")
+@_command("answer", *_SCORED, "--requests", "--model", "--output")
 def _answer(spark: SparkSession, args: Args) -> None:
-    """Answer a table of requests with the saved tree."""
-    scoring.answer_requests(spark, args.requests, _fleet(args), args.model, args.output, not args.keep_tail)
+    """Answer a table of requests with the saved model."""
+    scoring.answer_requests(spark, args.requests, _fleet(args), args.model, args.output)
 
 
-@_command("score-one", "aircraft", "day", *_SCORED, "--model", "--keep-tail")
+@_command("score-one", "aircraft", "day", *_SCORED, "--model")
 def _score_one(spark: SparkSession, args: Args) -> None:
     """Print the prediction for one aircraft and day."""
-    answer = scoring.score_one(spark, args.aircraft, args.day, _fleet(args), args.model, not args.keep_tail)
+    answer = scoring.score_one(spark, args.aircraft, args.day, _fleet(args), args.model)
     answer.show(vertical=True, truncate=False)
 
 
-@_command("score-fleet", *_SCORED, "--model", "--output", "--keep-tail")
+@_command("score-fleet", *_SCORED, "--model", "--output")
 def _score_fleet(spark: SparkSession, args: Args) -> None:
     """Score every aircraft-day that has both inputs."""
-    scoring.score_fleet(spark, _fleet(args), args.model, args.output, not args.keep_tail)
+    scoring.score_fleet(spark, _fleet(args), args.model, args.output)
+
+
+@_command("score-rows", *_SCORED, "--model", "--output")
+def _score_rows(spark: SparkSession, args: Args) -> None:
+    """Write every distinct feature row with its score to a new, plain table."""
+    scoring.score_feature_rows(spark, _fleet(args), args.model, args.output)
 
 
 @_command("extract-utilization", "--utilization", "--output")
@@ -233,16 +245,24 @@ def _backfill(spark: SparkSession, args: Args) -> None:
     )
 
 
-@_command("refresh-matrix", *_FLEET, *_STORE, "--until", *_RULE)
+@_command("refresh-matrix", *_FLEET, *_STORE, "--until", *_RULE, "--keep-tail", "--score-with")
 def _refresh_matrix(spark: SparkSession, args: Args) -> None:
     """Apply new arrivals to the stored matrix."""
-    incremental.refresh_matrix(_store(spark, args), _fleet(args), args.until, _rule(args))
+    store = _store(spark, args)
+    incremental.refresh_matrix(store, _fleet(args), args.until, _rule(args), not args.keep_tail, args.score_with)
 
 
-@_command("upsert-means", "--sensor-files", *_STORE)
+@_command("withdraw", "--paths", "--store")
+def _withdraw(spark: SparkSession, args: Args) -> None:
+    """Take sensor files back out of the stored means, matrix and scores."""
+    incremental.withdraw_files(Store(spark, args.store), read_table(spark, args.paths))
+
+
+@_command("upsert-means", "--sensor-files", *_STORE, "--keep-tail")
 def _upsert_means(spark: SparkSession, args: Args) -> None:
     """Merge a batch of flight files into the stored daily means."""
-    incremental.upsert_daily_means(_store(spark, args), tables.SENSOR_FILES.read(spark, args.sensor_files))
+    files = tables.SENSOR_FILES.read(spark, args.sensor_files)
+    incremental.upsert_daily_means(_store(spark, args), files, not args.keep_tail)
 
 
 @_command("upsert-utilization", "--utilization", *_STORE)
@@ -255,14 +275,16 @@ def _upsert_utilization(spark: SparkSession, args: Args) -> None:
 @_command("promote", "--fleet-store", "--test-from", "--model", "--report")
 def _promote(spark: SparkSession, args: Args) -> None:
     """Retrain on the stored matrix, and replace the model if the new tree does better."""
-    rows = Store(spark, args.fleet_store).read(matrix.MATRIX)
-    training.retrain_and_promote(rows, args.test_from, args.model, args.report).show(vertical=True)
+    fleet = Store(spark, args.fleet_store)
+    rows, drop_tail = fleet.read(matrix.MATRIX), fleet.settings.get("drop_tail", True)
+    training.retrain_and_promote(rows, args.test_from, args.model, args.report, drop_tail).show(vertical=True)
 
 
-@_command("stream-daily-means", "--sensor-files", *_STREAM)
+@_command("stream-daily-means", "--sensor-files", *_STREAM, "--keep-tail")
 def _stream_daily_means(spark: SparkSession, args: Args) -> None:
     """Keep the daily means current as flight files land."""
-    sensors.start_daily_means(_store(spark, args), args.sensor_files, _pace(args)).awaitTermination()
+    store = _store(spark, args)
+    sensors.start_daily_means(store, args.sensor_files, _pace(args), not args.keep_tail).awaitTermination()
 
 
 @_command("stream-flight-means", "--feed", *_STREAM)

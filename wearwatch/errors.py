@@ -18,3 +18,10 @@ class ModelNotFoundError(UsageError):
 
     def __init__(self, location: str) -> None:
         super().__init__(f"no saved model at {location}; train one first")
+
+
+class UnusableModelError(UsageError):
+    """A model cannot score the fleet."""
+
+    def __init__(self, reason: str) -> None:
+        super().__init__(f"the model cannot be used: {reason}")

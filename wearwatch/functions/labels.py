@@ -1,5 +1,7 @@
 """Conversions between the label text and the yes-or-no fact behind it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ def is_maintenance(label: str = "label") -> Column:
     return F.col(label) == MAINTENANCE
 
 
-def indexed_label() -> Column:
+def indexed_label(classes: Sequence[str] = CLASSES) -> Column:
     """The class number of ``label``. Its metadata gives MLlib both classes, even if only one occurs."""
-    classes = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
-    return is_maintenance().cast("double").alias("indexed_label", metadata=classes)
+    metadata = {"ml_attr": {"type": "nominal", "vals": list(classes)}}
+    return (F.col("label") == classes[1]).cast("double").alias("indexed_label", metadata=metadata)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wearwatch.domain import AIRCRAFT_DAY, DEFAULT_RULE, LabelRule
 from wearwatch.operators import events, sensor_files, utilization
 from wearwatch.session import in_parallel
-from wearwatch.sources.outputs import write_quarantine, write_table
+from wearwatch.sources.outputs import replacing, write_quarantine, write_table
 from wearwatch.sources.tables import INTERRUPTIONS, SENSOR_FILES, UTILIZATION, Source, snapshot
 from wearwatch.sources.walk import WalkedTree
 
@@ -30,8 +30,9 @@ def ingest_sensor_folder(spark: SparkSession, folder: str, output: str) -> DataF
     Opening a small file costs more than parsing it, so each is opened once and packed into the table
     ``output/files``. The readings come from that table, and every other job can take it as its sensor files.
     """
-    packed = write_table(SENSOR_FILES.read(spark, WalkedTree(folder)).hint("rebalance"), f"{output}/files")
-    files = sensor_files.identify(packed)
+    with replacing(spark, f"{output}/files") as packed:
+        WalkedTree(folder).pack(spark, packed)
+    files = sensor_files.identify(SENSOR_FILES.read(spark, f"{output}/files"))
     rejected = sensor_files.rejected(sensor_files.inspect(files))
     return _write_both(sensor_files.readings(files), rejected, output, "readings")
 

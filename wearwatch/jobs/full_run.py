@@ -7,7 +7,7 @@ from wearwatch.jobs.scoring import answer_requests
 from wearwatch.jobs.training import train_and_evaluate
 from wearwatch.sources.commits import CommitLog
 from wearwatch.sources.matrix_csv import MatrixCsv
-from wearwatch.sources.outputs import read_table
+from wearwatch.sources.outputs import PLAIN, read_table
 from wearwatch.sources.tables import FleetSources, Source
 
 
@@ -31,7 +31,7 @@ def run_all(
         "model": lambda: train_and_evaluate(spark, MatrixCsv(f"{matrix}/csv"), model, f"{output}/report"),
         "answers": lambda: answer_requests(spark, requests, sources, model, answers, daily_means=means),
     }
-    progress = CommitLog(spark, f"{output}/progress")
+    progress = CommitLog(spark, f"{output.removeprefix(PLAIN)}/progress")
     remaining = progress.entry.get("remaining") or list(stages)
     for position, stage in enumerate(remaining, start=1):
         stages[stage]()

@@ -3,83 +3,103 @@
 from dataclasses import asdict
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.domain import DEFAULT_RULE, LabelRule
+from wearwatch.domain import AIRCRAFT_DAY, DEFAULT_RULE, LabelRule
+from wearwatch.errors import UsageError
 from wearwatch.jobs import merges
 from wearwatch.jobs.matrix import MATRIX
 from wearwatch.operators import sensor_files, utilization
 from wearwatch.session import in_parallel
+from wearwatch.sources.progress import take_unread
 from wearwatch.sources.scratch import cached
-from wearwatch.sources.store import Store, StoredTable
+from wearwatch.sources.store import Lookup, Store, StoredTable
 from wearwatch.sources.tables import INTERRUPTIONS, SENSOR_FILES, UTILIZATION, FleetSources
 
 LATEST_USAGE = StoredTable(
-    "latest_usage", "aircraft string, day date, fh double, fc int, dm int, loaded_at timestamp_ntz"
+    "latest_usage", "aircraft string, day date, fh double, fc int, dm int, loaded_at timestamp_ntz", keys=AIRCRAFT_DAY
 )
 REJECTED_USAGE = StoredTable(
     "rejected_usage",
     "aircraftid string, timeid date, flighthours double, flightcycles int, delayedminutes double, "
-    "loaded_at timestamp_ntz, reason string",
+    "loaded_at timestamp_ntz, reason string, copies bigint",
     dated_by="loaded_at",
+    keys=[*UTILIZATION.columns, "loaded_at", "reason"],
 )
 
 
-def arrived_before(stamp: str, moment: datetime) -> Column:
-    """Whether the named arrival time is before a moment on the same clock, whatever the session's zone."""
-    return F.col(stamp) < F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
-def upsert_daily_means(store: Store, files: DataFrame) -> DataFrame:
+def upsert_daily_means(store: Store, files: DataFrame, drop_tail: bool = True) -> DataFrame:
     """Merge a batch of sensor files into the stored daily means. A path counts once, however often it comes."""
-    store = store.opened_for("daily means")
-    merges.merge_files(store, sensor_files.inspect(sensor_files.identify(files)))
+    store = store.opened_for("daily means", drop_tail=drop_tail)
+    merges.merge_files(store, sensor_files.inspect(sensor_files.identify(files), drop_tail))
     store.commit()
     return merges.stored_means(store)
 
 
 def upsert_utilization(store: Store, facts: DataFrame) -> DataFrame:
-    """Merge a batch of warehouse rows into the stored copy, in which the latest load of each day wins."""
+    """Merge a batch of warehouse rows into the stored copy, in which the latest load of each day wins.
+
+    An invalid row is quarantined with the number of its ``copies``. Copies share their load, so the most that any
+    batch has shown counts, and a replayed batch adds none.
+    """
     store = store.opened_for("utilization")
-    usage = utilization.valid(facts).select(*LATEST_USAGE.columns)
 
     def merge_valid() -> None:
-        if periods := store.periods_of(usage):
-            winners = utilization.latest(usage.unionByName(store.read(LATEST_USAGE, periods)))
-            store.replace(LATEST_USAGE, winners, periods)
+        usage = utilization.valid(facts).select(*LATEST_USAGE.columns)
+        stored = Lookup(store, usage, AIRCRAFT_DAY).read(LATEST_USAGE)
+        store.upsert(LATEST_USAGE, utilization.latest(usage.unionByName(stored)))
+
+    def merge_rejected() -> None:
+        keys = REJECTED_USAGE.keys
+        counted = REJECTED_USAGE.conform(utilization.rejected(facts).groupBy(*keys).agg(F.count("*").alias("copies")))
+        stored = Lookup(store, counted, keys, "loaded_at").read(REJECTED_USAGE)
+        store.upsert(REJECTED_USAGE, counted.unionByName(stored).groupBy(*keys).agg(F.max("copies").alias("copies")))
 
-    in_parallel(store.spark, merge_valid, lambda: store.add_distinct(REJECTED_USAGE, utilization.rejected(facts)))
+    in_parallel(store.spark, merge_valid, merge_rejected)
     store.commit()
     return store.read(LATEST_USAGE)
 
 
 def refresh_matrix(
-    store: Store, sources: FleetSources, until: datetime | None = None, rule: LabelRule = DEFAULT_RULE
+    store: Store,
+    sources: FleetSources,
+    until: datetime | None = None,
+    rule: LabelRule = DEFAULT_RULE,
+    drop_tail: bool = True,
+    model_location: str | None = None,
 ) -> DataFrame:
-    """Apply what has arrived since the last refresh, and before ``until``, to the stored distinct matrix.
+    """Apply all that is new in the sources, and stamped before ``until``, to the stored distinct matrix.
 
-    Each source is read from its last noted arrival time on, that time included, because more rows with the
-    same stamp may have come since. The merges ignore the rows that they have already seen.
+    A row counts whenever it turns up, however old its stamp. Once a ``model_location`` is given, the store also
+    keeps the score of every day, by whichever model is current there.
     """
-    store, spark = store.opened_for("matrix", **asdict(rule)), store.spark
-
-    def unread(rows: DataFrame, source: str, stamp: str) -> DataFrame:
-        if mark := store.notes.get("read_until", {}).get(source):
-            rows = rows.where(F.col(stamp) >= F.lit(mark).cast("timestamp_ntz"))
-        return rows.where(arrived_before(stamp, until)) if until else rows
-
+    store = store.opened_for("matrix", drop_tail=drop_tail, **asdict(rule))
+    if model_location:
+        store.notes["model"] = model_location
     batch = merges.arrivals(
-        unread(SENSOR_FILES.read(spark, sources.sensor_files), merges.FROM_FILES, "modified_at"),
-        unread(UTILIZATION.read(spark, sources.utilization, "loaded_at"), merges.FROM_UTILIZATION, "loaded_at"),
-        unread(
-            INTERRUPTIONS.read(spark, sources.interruptions, "reported_at"),
-            merges.FROM_INTERRUPTIONS,
-            "reported_at",
-        ),
+        take_unread(store, SENSOR_FILES, sources.sensor_files, "modified_at", until),
+        take_unread(store, UTILIZATION, sources.utilization, "loaded_at", until),
+        take_unread(store, INTERRUPTIONS, sources.interruptions, "reported_at", until),
         rule,
+        drop_tail,
     )
     with cached(batch):
-        merges.merge_into_matrix(store, batch)
+        merges.update_matrix(merges.merge_arrivals(store, batch))
     store.commit()
     return store.read(MATRIX)
+
+
+def withdraw_files(store: Store, paths: DataFrame) -> None:
+    """Take the sensor files of these ``path`` values out of a store's means, matrix and scores.
+
+    The files themselves stay as they are. Their paths are recorded, so a repeat changes nothing and no later
+    refresh brings them back. A day without any other value disappears.
+    """
+    store = store.latest()
+    if store.settings.get("job") not in ("daily means", "matrix"):
+        raise UsageError(f"there are no stored means or matrix at {store.location}")
+    days = merges.withdraw(store, paths)
+    if store.settings["job"] == "matrix":
+        merges.update_matrix(days)
+    store.commit()

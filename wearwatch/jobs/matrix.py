@@ -8,7 +8,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.domain import DEFAULT_RULE, LabelRule
+from wearwatch.domain import AIRCRAFT_DAY, DEFAULT_RULE, LabelRule
 from wearwatch.functions.dates import month_of
 from wearwatch.functions.flight_files import file_name, flight_day
 from wearwatch.operators import events, matrix, sensor_files, utilization
@@ -20,7 +20,9 @@ from wearwatch.sources.store import Store, StoredTable
 from wearwatch.sources.tables import INTERRUPTIONS, SENSOR_FILES, UTILIZATION, FleetSources, snapshot
 
 MATRIX = StoredTable(
-    "matrix", "aircraft string, day date, fh double, fc int, dm int, sensor_avg double, label string"
+    "matrix",
+    "aircraft string, day date, fh double, fc int, dm int, sensor_avg double, label string",
+    keys=AIRCRAFT_DAY,
 )
 
 
@@ -47,6 +49,14 @@ def build_features(spark: SparkSession, sources: FleetSources, output: str) -> D
     return write_table(matrix.feature_rows(usage, sensor_files.daily_means(files)), output)
 
 
+def labelled_rows(spark: SparkSession, sources: FleetSources, options: MatrixOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The labelled matrix as a plan. Nothing is written or quarantined."""
+    files = sensor_files.identify(SENSOR_FILES.read(spark, sources.sensor_files))
+    usage = utilization.valid(UTILIZATION.read(spark, sources.utilization))
+    means = sensor_files.daily_means(files, options.drop_tail)
+    return _label(means, usage, _watched_log(spark, sources, options.rule), options)
+
+
 def build_matrix(
     spark: SparkSession, sources: FleetSources, output: str, options: MatrixOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
@@ -60,9 +70,10 @@ def build_matrix(
     facts = snapshot(UTILIZATION.read(spark, sources.utilization), sources.utilization)
     log = _watched_log(spark, sources, options.rule)
     with cached(sensor_files.inspect(files, options.drop_tail)) as inspected:
+        averaged = sensor_files.as_means(sensor_files.daily_sums(inspected))
         means, *_ = in_parallel(
             spark,
-            lambda: write_table(sensor_files.as_means(sensor_files.daily_sums(inspected)), f"{output}/daily_means"),
+            lambda: write_table(averaged, f"{output}/daily_means", drop_tail=options.drop_tail),
             lambda: write_quarantine(utilization.rejected(facts), f"{output}/quarantine/utilization"),
             lambda: write_quarantine(events.rejected(log, options.rule), f"{output}/quarantine/interruptions"),
         )
@@ -71,7 +82,7 @@ def build_matrix(
             lambda: write_table(_label(means, utilization.valid(facts), log, options), f"{output}/table"),
             lambda: write_quarantine(sensor_files.rejected(inspected), f"{output}/quarantine/sensor_files"),
         )
-    write_matrix_csv(rows, f"{output}/csv")
+    write_matrix_csv(rows, f"{output}/csv", options.drop_tail)
     return rows
 
 

@@ -1,7 +1,8 @@
 """How new arrivals change stored state. The batch refreshes and the streams share these steps.
 
 Every step recognises what it has already applied by its content, so replaying a batch after a stop, or
-offering it twice, changes nothing. None of them commits: the caller commits all its steps together.
+offering it twice, changes nothing. Each writes only the aircraft-days that change. None of them commits: the
+caller commits all its steps together.
 """
 
 from functools import reduce
@@ -11,42 +12,85 @@ from pyspark.sql import functions as F
 
 from wearwatch.domain import AIRCRAFT_DAY, DEFAULT_RULE, LabelRule
 from wearwatch.jobs.matrix import MATRIX
-from wearwatch.operators import events, matrix, sensor_files, utilization
-from wearwatch.operators.skew import KeySieve
+from wearwatch.models.registry import SavedModel, load_for_scoring
+from wearwatch.operators import events, matrix, scoring, sensor_files, utilization
 from wearwatch.session import in_parallel
-from wearwatch.sources.scratch import cached
-from wearwatch.sources.store import Store, StoredTable
+from wearwatch.sources.scratch import cached, small_frame
+from wearwatch.sources.store import Lookup, Store, StoredTable
 
 DAILY_SUMS = StoredTable(
     "daily_sums",
     "aircraft string, day date, files bigint, readings bigint, value_sum double, "
     "inserted_in bigint, updated_in bigint",
+    keys=AIRCRAFT_DAY,
 )
-SEEN_FILES = StoredTable("seen_files", "path string, day date")
+SEEN_FILES = StoredTable(
+    "seen_files",
+    "path string, aircraft string, day date, modified_at timestamp_ntz, readings bigint, value_sum double",
+)
+WITHDRAWN_FILES = StoredTable("withdrawn_files", "path string, aircraft string, day date")
 REJECTED_FILES = StoredTable(
     "rejected_files",
     "path string, modified_at timestamp_ntz, line_no int, line string, reason string",
     dated_by="modified_at",
 )
-USAGE_VERSIONS = StoredTable("usage_versions", "aircraft string, day date, fh double, fc int, dm int")
+USAGE_VERSIONS = StoredTable(
+    "usage_versions", "aircraft string, day date, fh double, fc int, dm int, loaded_at timestamp_ntz"
+)
 WARNING_DAYS = StoredTable("warning_days", "aircraft string, day date")
+SCORES = StoredTable(
+    "scores", "aircraft string, day date, probability double, predicted_label string", keys=AIRCRAFT_DAY
+)
 
 FROM_FILES, FROM_UTILIZATION, FROM_INTERRUPTIONS = "sensor_files", "utilization", "interruptions"
 
 
-def merge_files(store: Store, inspected: DataFrame) -> None:
-    """Add the inspected files with unseen paths to the daily sums, and quarantine what they reject.
+class StoredDays(Lookup):
+    """Exactly the part of a store that holds the aircraft-days of some rows, however many they are."""
+
+    def __init__(self, store: Store, rows: DataFrame) -> None:
+        self.days = rows.select(*AIRCRAFT_DAY).dropna()
+        super().__init__(store, self.days, AIRCRAFT_DAY)
+
+    def means(self) -> DataFrame:
+        """The sensor means of these days."""
+        return sensor_files.as_means(self.read(DAILY_SUMS))
+
+    def files(self) -> DataFrame:
+        """The sums of each of these days' files that is not withdrawn."""
+        return self.read(SEEN_FILES).join(self.read(WITHDRAWN_FILES), "path", "left_anti")
+
+    def scores(self, model: SavedModel) -> DataFrame:
+        """The score and the sensor mean of each of these days that has both inputs."""
+        return scoring.day_scores(matrix.feature_rows(self.read(USAGE_VERSIONS), self.means()), model, "sensor_avg")
+
+    def to_rescore(self, model: SavedModel) -> "StoredDays":
+        """These days, or all days if the store was last scored by another model. The model is noted."""
+        earlier, self.store.notes["scored_by"] = self.store.notes.get("scored_by"), model.identity
+        if earlier == model.identity:
+            return self
+        return StoredDays(self.store, self.days.union(self.store.read(DAILY_SUMS).select(*AIRCRAFT_DAY)))
+
+    def replace(self, table: StoredTable, rows: DataFrame) -> None:
+        """Make ``rows`` all that the table holds for these days."""
+        if not self.is_empty:
+            self.store.upsert(table, rows, cancel=self.read(table))
+
+
+def merge_files(store: Store, inspected: DataFrame) -> DataFrame:
+    """Add the inspected files with unseen paths to the daily sums, quarantine what they reject, and return them.
 
     ``inserted_in`` and ``updated_in`` are the store versions in which a day got its first and last values.
     """
-    with cached(store.unseen(SEEN_FILES, inspected, ["path"]).dropDuplicates(["path"])) as fresh:
-        periods = store.periods_of(fresh)
-        if not periods:
-            return
+    unseen = store.unseen(WITHDRAWN_FILES, store.unseen(SEEN_FILES, inspected, ["path"]), ["path"])
+    with cached(unseen.dropDuplicates(["path"])) as fresh:
+        days = StoredDays(store, fresh)
+        if days.is_empty and fresh.isEmpty():
+            return small_frame(store.spark, [], SEEN_FILES.schema)
         version = F.lit(store.version + 1)
         added = sensor_files.daily_sums(fresh).withColumns({"inserted_in": version, "updated_in": version})
         merged = (
-            added.unionByName(store.read(DAILY_SUMS, periods))
+            added.unionByName(days.read(DAILY_SUMS))
             .groupBy(*AIRCRAFT_DAY)
             .agg(
                 *(F.sum(name).alias(name) for name in ("files", "readings", "value_sum")),
@@ -54,23 +98,41 @@ def merge_files(store: Store, inspected: DataFrame) -> None:
                 F.max("updated_in").alias("updated_in"),
             )
         )
-        in_parallel(
+        files, *_ = in_parallel(
             store.spark,
-            lambda: store.replace(DAILY_SUMS, merged, periods),
             lambda: store.append(SEEN_FILES, fresh),
+            lambda: store.upsert(DAILY_SUMS, merged),
             lambda: store.append(REJECTED_FILES, sensor_files.rejected(fresh)),
         )
+    return files
+
+
+def withdraw(store: Store, paths: DataFrame) -> StoredDays:
+    """Take the files of these ``path`` values out of the daily sums for good, and return the days that change.
+
+    A day is added up anew from its remaining files, since subtracting a huge value would leave a trace. A file
+    that has not arrived yet is ignored when it does.
+    """
+    days = StoredDays(store, store.add_distinct(WITHDRAWN_FILES, sensor_files.identify(paths.select("path").dropna())))
+    first_seen = days.read(DAILY_SUMS).select(*AIRCRAFT_DAY, "inserted_in")
+    sums = sensor_files.daily_sums(days.files()).join(first_seen, AIRCRAFT_DAY)
+    days.replace(DAILY_SUMS, sums.withColumn("updated_in", F.lit(store.version + 1)))
+    return days
 
 
 def arrivals(
-    files: DataFrame, facts: DataFrame, log: DataFrame | None = None, rule: LabelRule = DEFAULT_RULE
+    files: DataFrame,
+    facts: DataFrame,
+    log: DataFrame | None = None,
+    rule: LabelRule = DEFAULT_RULE,
+    drop_tail: bool = True,
 ) -> DataFrame:
     """The sources, as tables or as streams, in one frame with each row's ``source`` and ``arrived_at``.
 
     Every row is keyed by the aircraft-day that it affects, so an event appears once per day that it labels.
     """
     sources = {
-        FROM_FILES: (sensor_files.inspect(sensor_files.identify(files)), "modified_at"),
+        FROM_FILES: (sensor_files.inspect(sensor_files.identify(files), drop_tail), "modified_at"),
         FROM_UTILIZATION: (utilization.valid(facts), "loaded_at"),
     }
     if log is not None:
@@ -83,54 +145,27 @@ def arrivals(
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
 
-def merge_arrivals(store: Store, batch: DataFrame) -> None:
+def merge_arrivals(store: Store, batch: DataFrame) -> StoredDays:
     """Merge a cached batch of `arrivals` into the sums, utilization versions and warning days.
 
-    The latest arrival of each source is noted under ``read_until``. Stamps in the future do not count for
-    that, or one wrong clock would hide all later arrivals.
-    """
-    arrived_at = F.when(F.col("arrived_at") <= F.localtimestamp(), F.col("arrived_at"))
-    latest = dict(batch.groupBy("source").agg(F.max(arrived_at).cast("string")).collect())
-    steps = {
-        FROM_FILES: lambda: merge_files(store, batch.where(F.col("source") == FROM_FILES)),
-        FROM_UTILIZATION: lambda: store.add_distinct(
-            USAGE_VERSIONS, batch.where(F.col("source") == FROM_UTILIZATION)
-        ),
-        FROM_INTERRUPTIONS: lambda: store.add_distinct(
-            WARNING_DAYS, batch.where(F.col("source") == FROM_INTERRUPTIONS)
-        ),
-    }
-    in_parallel(store.spark, *(steps[source] for source in latest))
-    read_until = store.notes.setdefault("read_until", {})
-    for source, stamp in latest.items():
-        if stamp and stamp > read_until.get(source, ""):
-            read_until[source] = stamp
-
-
-class StoredDays:
-    """The part of a store that holds the aircraft-days of a batch, and possibly other whole days.
-
-    Only the batch's periods are read. Against a small batch their other days are dropped in the scan, so the
-    joins that follow grow with the batch and not with the store.
+    Returns the days for which the batch had something new. The latest stamp of each source is noted under
+    ``latest_arrival``; it paces retraining, and has no say in what is read.
     """
+    latest = dict(batch.groupBy("source").agg(F.max("arrived_at").cast("string")).collect())
 
-    def __init__(self, store: Store, batch: DataFrame) -> None:
-        days = batch.select(*AIRCRAFT_DAY).dropna()
-        self._store, self._periods, self._sieve = store, store.periods_of(days), KeySieve(days)
+    def of(source: str) -> DataFrame:
+        return batch.where(F.col("source") == source)
 
-    def read(self, table: StoredTable) -> DataFrame:
-        """A table's rows for these days."""
-        return self._sieve.passed(self._store.read(table, self._periods))
-
-    def means(self) -> DataFrame:
-        """The sensor means of these days."""
-        return sensor_files.as_means(self.read(DAILY_SUMS))
-
-    def replace(self, table: StoredTable, rows: DataFrame) -> None:
-        """Make ``rows`` all that the table holds for these days. They must be built from what `read` gave."""
-        if self._periods:
-            untouched = self._sieve.rest(self._store.read(table, self._periods))
-            self._store.replace(table, untouched.unionByName(table.conform(rows)), self._periods)
+    steps = {
+        FROM_FILES: lambda: merge_files(store, of(FROM_FILES)),
+        FROM_UTILIZATION: lambda: store.add_distinct(USAGE_VERSIONS, of(FROM_UTILIZATION)),
+        FROM_INTERRUPTIONS: lambda: store.add_distinct(WARNING_DAYS, of(FROM_INTERRUPTIONS)),
+    }
+    added = in_parallel(store.spark, *(steps[source] for source in latest))
+    noted = store.notes.setdefault("latest_arrival", {})
+    noted.update({source: max(stamp, noted.get(source, "")) for source, stamp in latest.items() if stamp})
+    nothing = small_frame(store.spark, [], WARNING_DAYS.schema)
+    return StoredDays(store, reduce(lambda days, rows: days.union(rows.select(*AIRCRAFT_DAY)), added, nothing))
 
 
 def stored_means(store: Store) -> DataFrame:
@@ -138,8 +173,11 @@ def stored_means(store: Store) -> DataFrame:
     return sensor_files.as_means(store.read(DAILY_SUMS))
 
 
-def merge_into_matrix(store: Store, batch: DataFrame) -> None:
-    """Merge a cached batch of `arrivals` and upsert the stored matrix's rows for the days that it touches."""
-    merge_arrivals(store, batch)
-    days = StoredDays(store, batch)
+def update_matrix(days: StoredDays) -> None:
+    """Upsert the stored matrix's rows of changed days, and their scores if the store has a ``model`` noted."""
     days.replace(MATRIX, matrix.labelled_distinct(days.read(USAGE_VERSIONS), days.means(), days.read(WARNING_DAYS)))
+    if location := days.store.notes.get("model"):
+        model = load_for_scoring(days.store.spark, location)
+        model.require_rule(days.store.settings["drop_tail"])
+        stale = days.to_rescore(model)
+        stale.replace(SCORES, stale.scores(model))

@@ -1,7 +1,7 @@
-"""Jobs that apply the saved tree.
+"""Jobs that apply a saved model of any kind.
 
-Each loads the model first, so a missing one stops it before any work. ``drop_tail`` must be as it was when
-the model's matrix was built.
+Each loads the model first, so a missing or unusable one stops it before any work, and then computes the sensor
+means by the rule that was saved with the model.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from wearwatch.domain import AIRCRAFT_DAY, BAD_DAY, NO_SENSOR, NO_UTILIZATION, OK, USAGE
 from wearwatch.functions.dates import parse_day
-from wearwatch.functions.labels import label_of
-from wearwatch.models.registry import load_tree
+from wearwatch.models.registry import load_for_scoring
 from wearwatch.operators import matrix, scoring, sensor_files, utilization
 from wearwatch.operators.skew import KeySieve
-from wearwatch.sources.outputs import read_table, write_table
+from wearwatch.sources.outputs import current_folder, plain, read_notes, write_table
 from wearwatch.sources.tables import REQUESTS, SENSOR_FILES, UTILIZATION, FleetSources, Source, snapshot
 
 
@@ -23,37 +22,32 @@ def answer_requests(
     sources: FleetSources,
     model_location: str,
     output: str,
-    drop_tail: bool = True,
     daily_means: str | None = None,
 ) -> DataFrame:
     """Write one answer per request to ``output``: a label, or a status that says what is missing.
 
-    Only the files of requested days are parsed. If ``daily_means`` names the means that the matrix job wrote,
-    none is.
+    Only the files and utilization rows of requested days are parsed and shuffled. If ``daily_means`` names the
+    means that the matrix job wrote, no file is read.
     """
-    tree = load_tree(spark, model_location)
+    model = load_for_scoring(spark, model_location)
     asked = scoring.with_day(snapshot(REQUESTS.read(spark, requests), requests))
+    wanted = KeySieve(asked.select(*AIRCRAFT_DAY))
     if daily_means:
-        means = read_table(spark, daily_means)
+        folder = current_folder(spark, daily_means)
+        model.require_rule(read_notes(spark, folder).get("drop_tail", True))
+        means = wanted.passed(spark.read.parquet(folder))
     else:
-        files = KeySieve(asked.select(*AIRCRAFT_DAY)).passed(_files(spark, sources))
-        means = sensor_files.daily_means(files, drop_tail)
-    return write_table(scoring.answer(asked, scoring.day_answers(_usage(spark, sources), means, tree)), output)
+        means = sensor_files.daily_means(wanted.passed(_files(spark, sources)), model.drop_tail)
+    answers = scoring.day_answers(wanted.passed(_usage(spark, sources)), means, model)
+    return write_table(scoring.answer(asked, answers), output)
 
 
-def score_one(
-    spark: SparkSession,
-    aircraft: str,
-    day_text: str,
-    sources: FleetSources,
-    model_location: str,
-    drop_tail: bool = True,
-) -> DataFrame:
+def score_one(spark: SparkSession, aircraft: str, day_text: str, sources: FleetSources, model_location: str) -> DataFrame:
     """The answer for one aircraft and one ``ddmmyy`` day, with the sensor data behind it.
 
     The pair is pushed into both scans: no other file of a tree is opened, and no other row is parsed.
     """
-    tree = load_tree(spark, model_location)
+    model = load_for_scoring(spark, model_location)
     path = F.col("path")
     named_so = path.contains(f"{day_text}-") & path.endswith(f"-{aircraft}.csv")
     files = sensor_files.identify(SENSOR_FILES.read(spark, sources.sensor_files).where(named_so))
@@ -61,28 +55,36 @@ def score_one(
     day = parse_day(F.lit(day_text))
     this_pair = (F.col("aircraft") == aircraft) & (F.col("day") == day)
 
-    means = sensor_files.daily_means(files.where(this_pair), drop_tail)
+    means = sensor_files.daily_means(files.where(this_pair), model.drop_tail)
     rows = usage.where(this_pair).withColumn("sensor", means.select(F.struct("readings", "sensor_avg")).scalar())
     recorded = F.count("sensor_avg") > 0
     status = F.when(day.isNull(), BAD_DAY).when(F.count("*") == 0, NO_UTILIZATION).when(~recorded, NO_SENSOR)
-    return rows.select(*USAGE, "sensor.*").agg(
+    return model.predict(rows.select(*USAGE, "sensor.*")).agg(
         F.lit(aircraft).alias("aircraft"),
         F.lit(day_text).alias("day_text"),
         status.otherwise(OK).alias("status"),
         *(F.max(name).alias(name) for name in ("readings", "sensor_avg")),
-        F.when(recorded, label_of(F.bool_or(tree.alarm()))).alias("predicted_label"),
+        F.when(recorded, scoring.most_alarming_label()).alias("predicted_label"),
     )
 
 
-def score_fleet(
-    spark: SparkSession, sources: FleetSources, model_location: str, output: str, drop_tail: bool = True
-) -> DataFrame:
+def score_fleet(spark: SparkSession, sources: FleetSources, model_location: str, output: str) -> DataFrame:
     """Write the score of every aircraft-day with both inputs to ``output``, with the id of the model."""
-    tree = load_tree(spark, model_location)
-    means = sensor_files.daily_means(_files(spark, sources), drop_tail)
-    features = matrix.feature_rows(_usage(spark, sources), means)
-    scores = scoring.day_scores(features, tree).withColumn("model_id", F.lit(tree.model_id).cast("bigint"))
-    return write_table(scores, output)
+    model = load_for_scoring(spark, model_location)
+    means = sensor_files.daily_means(_files(spark, sources), model.drop_tail)
+    scores = scoring.day_scores(matrix.feature_rows(_usage(spark, sources), means), model)
+    return write_table(scores.withColumn("model_id", F.lit(model.model_id).cast("bigint")), output)
+
+
+def score_feature_rows(spark: SparkSession, sources: FleetSources, model_location: str, output: str) -> DataFrame:
+    """Write every distinct feature row with its score, for hand-over to other tools.
+
+    The table goes to exactly ``output``, which must be new.
+    """
+    model = load_for_scoring(spark, model_location)
+    means = sensor_files.daily_means(_files(spark, sources), model.drop_tail)
+    features = matrix.feature_rows(matrix.distinct_usage(_usage(spark, sources)), means)
+    return write_table(model.predict(features), plain(output))
 
 
 def _files(spark: SparkSession, sources: FleetSources) -> DataFrame:

@@ -4,22 +4,25 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import Classifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.domain import MAX_DEPTH, SEED, TEST_SHARE
-from wearwatch.functions.labels import is_maintenance
+from wearwatch.jobs.matrix import MatrixOptions, labelled_rows
 from wearwatch.models import registry, validation
-from wearwatch.models.training import decision_tree, fit, logistic_weights, predict, random_forest
+from wearwatch.models.logistic import logistic_weights
+from wearwatch.models.training import USUAL_LAYOUT, Layout, decision_tree, fit, predict, random_forest
 from wearwatch.operators import metrics, training_rows
 from wearwatch.operators.training_rows import TEST, TRAIN
 from wearwatch.session import in_parallel
-from wearwatch.sources.matrix_csv import MatrixCsv
-from wearwatch.sources.outputs import replacing, write_quarantine, write_report, write_table
+from wearwatch.sources.matrix_csv import MatrixCsv, write_matrix_csv
+from wearwatch.sources.outputs import plain, write_quarantine, write_report, write_table
 from wearwatch.sources.scratch import cached, checkpointed, small_frame
-from wearwatch.sources.tables import ARCHIVED_MATRIX, EVALUATION_PAIRS, Source
+from wearwatch.sources.tables import ARCHIVED_MATRIX, EVALUATION_PAIRS, FleetSources, Source
 
 TRIED_DEPTHS = (2, 5, 8)
+DISTINCT_ROWS = MatrixOptions(distinct=True)
 
 
 def train_and_evaluate(
@@ -43,32 +46,50 @@ def train_and_evaluate(
         outcome, *_ = in_parallel(
             spark,
             lambda: _report(_holdout_metrics(model, rows), "Decision tree", report_location),
-            lambda: registry.save_model(spark, model, model_location),
+            lambda: _save(spark, model, matrix, model_location),
             lambda: write_quarantine(training_rows.rejected(checked), f"{report_location}/quarantine"),
         )
     return outcome
 
 
+def train_on_fleet(
+    spark: SparkSession,
+    sources: FleetSources,
+    matrix_location: str,
+    model_location: str,
+    classifier: Classifier,
+    layout: Layout = USUAL_LAYOUT,
+    options: MatrixOptions = DISTINCT_ROWS,
+) -> None:
+    """Fit any classifier on the fleet's whole matrix, for hand-over to other tools.
+
+    The matrix, as CSV, and the model go to exactly the given locations, which must be new.
+    """
+    with cached(labelled_rows(spark, sources, options)) as rows:
+        model = fit(classifier, rows, layout)
+        write_matrix_csv(rows, plain(matrix_location), options.drop_tail)
+    registry.save_model(spark, model, plain(model_location), drop_tail=options.drop_tail)
+
+
 def split_matrix(spark: SparkSession, matrix: Source, output: str, seed: int = SEED) -> DataFrame:
     """Write the usable rows with their features to ``output``, in the partitions train and test."""
     rows = training_rows.usable(_read_in_parts(spark, matrix, seed=seed))
-    with replacing(spark, output) as folder:
-        rows.write.partitionBy("part").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return write_table(rows, output, partition_by="part")
 
 
 def publish_final_tree(spark: SparkSession, matrix: Source, model_location: str, nodes_location: str) -> DataFrame:
     """Fit the tree on all usable rows, save it, and write its nodes as a table."""
     with cached(training_rows.usable(_read(spark, matrix))) as rows:
-        registry.save_model(spark, fit(decision_tree(), rows), model_location)
-    return registry.write_nodes(spark, registry.load_tree(spark, model_location), nodes_location)
+        _save(spark, fit(decision_tree(), rows), matrix, model_location)
+    tree = registry.load_tree(spark, model_location)
+    return registry.write_nodes(spark, tree, nodes_location, _drops_tail(spark, matrix))
 
 
 def predict_after_reload(spark: SparkSession, matrix: Source, model_location: str) -> DataFrame:
     """Train and save the tree, then predict every usable row with both the reloaded and the original model."""
     rows = checkpointed(training_rows.usable(_read_in_parts(spark, matrix)))
     model = fit(decision_tree(), rows.where(_in_part(TRAIN)))
-    registry.save_model(spark, model, model_location)
+    _save(spark, model, matrix, model_location)
     both = predict(registry.load_model(spark, model_location), predict(model, rows, prefix="unsaved_"))
     same = F.expr("probability = unsaved_probability AND predicted_label = unsaved_predicted_label")
     return both.select("row_id", "label", "part", "probability", "predicted_label", same.alias("same_after_reload"))
@@ -80,7 +101,7 @@ def choose_depth(
     """Cross-validate the depths, then fit the best one on all usable rows and save it."""
     with cached(training_rows.usable(_read(spark, matrix))) as rows:
         depth, trials = validation.cross_validate_depth(rows, depths, folds)
-        registry.save_model(spark, fit(decision_tree(depth), rows), model_location)
+        _save(spark, fit(decision_tree(depth), rows), matrix, model_location)
     return trials
 
 
@@ -96,7 +117,7 @@ def train_challenger(spark: SparkSession, matrix: Source, model_location: str, r
         predictions, _ = in_parallel(
             spark,
             lambda: write_table(tested, f"{report_location}/predictions"),
-            lambda: registry.save_model(spark, model, model_location),
+            lambda: _save(spark, model, matrix, model_location),
         )
     _report(metrics.evaluate(predictions), "Random forest", report_location)
     return predictions
@@ -109,29 +130,21 @@ def fit_baseline(spark: SparkSession, matrix: Source, output: str) -> DataFrame:
 
 
 def retrain_and_promote(
-    matrix: DataFrame, test_from: date, model_location: str, report_location: str
+    matrix: DataFrame, test_from: date, model_location: str, report_location: str, drop_tail: bool = True
 ) -> DataFrame:
     """Train a candidate on the labels known before ``test_from`` and try it on the days from then on.
 
-    ``matrix`` has aircraft and day, as the stored matrix does. The candidate replaces the model at
-    ``model_location`` only if it gets more test rows right. The comparison goes to ``report_location``.
+    ``matrix`` has aircraft and day, as the stored matrix does, and its means follow ``drop_tail``. The candidate
+    replaces the model at ``model_location`` only if it gets more test rows right. The comparison goes to
+    ``report_location``.
     """
     spark = matrix.sparkSession
-    current = registry.load_tree(spark, model_location)
-    in_training, in_test = validation.known_before(test_from), F.col("day") >= test_from
-    rows = checkpointed(matrix)
-    counts = rows.agg(
-        F.count_if(in_training).alias("train_rows"),
-        F.count_if(in_test).alias("test_rows"),
-        F.count_if(in_test & (current.alarm() == is_maintenance())).alias("current_correct"),
-    )
-    result = {**counts.first().asDict(), "candidate_correct": 0, "promoted": False}
-    if result["train_rows"]:
-        candidate = fit(decision_tree(), rows.where(in_training))
-        correct = predict(candidate, rows.where(in_test)).where("predicted_label = label").count()
-        result.update(candidate_correct=correct, promoted=correct > result["current_correct"])
-        if result["promoted"]:
-            registry.save_model(spark, candidate, model_location, current.model_id + 1)
+    current = registry.load_for_scoring(spark, model_location)
+    current.require_rule(drop_tail)
+    candidate, trial = validation.challenge(current, checkpointed(matrix), test_from)
+    result = {**trial._asdict(), "promoted": trial.candidate_correct > trial.current_correct}
+    if result["promoted"]:
+        registry.save_model(spark, candidate, model_location, current.model_id + 1, drop_tail=drop_tail)
     schema = "train_rows bigint, test_rows bigint, current_correct bigint, candidate_correct bigint, promoted boolean"
     return write_table(small_frame(spark, [result], schema), report_location)
 
@@ -144,6 +157,15 @@ def report_runs(spark: SparkSession, pairs: Source, output: str) -> DataFrame:
     return table
 
 
+def _save(spark: SparkSession, model: PipelineModel, matrix: Source, location: str) -> None:
+    """Save a model with the sensor rule of the matrix that it learnt from."""
+    registry.save_model(spark, model, location, drop_tail=_drops_tail(spark, matrix))
+
+
+def _drops_tail(spark: SparkSession, matrix: Source) -> bool:
+    return not isinstance(matrix, MatrixCsv) or matrix.drops_tail(spark)
+
+
 def _read(spark: SparkSession, matrix: Source) -> DataFrame:
     return training_rows.checked(ARCHIVED_MATRIX.read(spark, matrix))
 

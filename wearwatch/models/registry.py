@@ -4,51 +4,117 @@ A model location holds either an MLlib pipeline or a Parquet table of tree nodes
 model in one step, so scoring always finds a whole one.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
 from itertools import groupby
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.errors import ModelNotFoundError
+from wearwatch.domain import CLASSES, FEATURES
+from wearwatch.errors import ModelNotFoundError, UnusableModelError
+from wearwatch.models.training import Layout, classifier_of, predict
 from wearwatch.models.tree import NO_NODE, Node, Tree
 from wearwatch.sources import filesystem
 from wearwatch.sources.commits import CommitLog
-from wearwatch.sources.outputs import replacing, write_table
+from wearwatch.sources.outputs import PLAIN, current_folder, read_notes, replacing, write_table
 from wearwatch.sources.scratch import small_frame
 from wearwatch.sources.tables import TREE_NODES
 
-# Trees become part of query plans, so their size is checked on loading. A tree of depth 5 has 63 nodes.
+# A `Tree` becomes part of query plans, so its size is checked. Pipelines are scored without one, at any size.
 MAX_NODES = 100_000
 
-_TREE_STAGE = "_DecisionTreeClassifier_"
 
-
-def save_model(spark: SparkSession, model: PipelineModel, location: str, model_id: int | None = None) -> None:
-    """Replace the model at a location. Unless one is given, its id is one above that of the replaced model."""
+@dataclass(frozen=True)
+class SavedModel:
+    """A model of any kind, ready to score, with what is known about its training.
+
+    ``predict`` adds ``probability`` and ``predicted_label`` to feature rows. Their sensor means must follow
+    ``drop_tail``. ``trained_until`` is the day up to which a retrained model had seen the maintenance log.
+    """
+
+    folder: str
+    model_id: int
+    predict: Callable[[DataFrame], DataFrame]
+    drop_tail: bool = True
+    trained_until: date | None = None
+
+    @property
+    def identity(self) -> str:
+        """Text that tells this model from every other."""
+        return f"{self.folder}#{self.model_id}"
+
+    def require_rule(self, drop_tail: bool) -> None:
+        """Refuse ready-made sensor means that follow another rule than the model's training did."""
+        if drop_tail != self.drop_tail:
+            trained = "without" if self.drop_tail else "with"
+            raise UnusableModelError(f"it was trained {trained} final readings, unlike the stored sensor means")
+
+
+def save_model(
+    spark: SparkSession,
+    model: PipelineModel,
+    location: str,
+    model_id: int | None = None,
+    *,
+    drop_tail: bool = True,
+    trained_until: date | None = None,
+) -> None:
+    """Replace the model at a location, unless scoring could not use the new one.
+
+    Without a ``model_id``, its id is one above that of the replaced model.
+    """
+    layout = Layout.of(model)
     if model_id is None:
-        model_id = CommitLog(spark, location).entry.get("model_id", 0) + 1
-    with replacing(spark, location, model_id=model_id) as folder:
+        model_id = read_notes(spark, current_folder(spark, location)).get("model_id", 0) + 1
+    notes = {
+        "model_id": model_id,
+        "classifier": type(classifier_of(model)).__name__,
+        "features": layout.features,
+        "classes": list(layout.classes),
+        "drop_tail": drop_tail,
+        "trained_until": trained_until and trained_until.isoformat(),
+    }
+    with replacing(spark, location, **notes) as folder:
         model.write().session(spark).save(folder)
 
 
 def save_tree(spark: SparkSession, tree: Tree, location: str) -> None:
     """Replace the model at a location with a node table."""
-    with replacing(spark, location, model_id=tree.model_id) as folder:
-        _node_table(spark, tree).write.parquet(folder)
+    write_nodes(spark, tree, location)
 
 
-def write_nodes(spark: SparkSession, tree: Tree, location: str) -> DataFrame:
+def write_nodes(spark: SparkSession, tree: Tree, location: str, drop_tail: bool = True) -> DataFrame:
     """Write a tree's nodes, with their depths, as a table that people can query and scoring can load."""
-    return write_table(_node_table(spark, tree), location)
+    return write_table(_node_table(spark, tree), location, model_id=tree.model_id, drop_tail=drop_tail)
+
+
+def load_for_scoring(spark: SparkSession, location: str) -> SavedModel:
+    """The current model at a location. A pipeline answers through its own ``transform``, whatever its classifier."""
+    folder = _find(spark, location)
+    notes = read_notes(spark, folder)
+    drop_tail, until = notes.get("drop_tail", True), notes.get("trained_until")
+    if not _is_pipeline(spark, folder):
+        (tree,) = _trees(TREE_NODES.read(spark, folder), location, newest=1)
+        return SavedModel(folder, tree.model_id, tree.predict, drop_tail)
+    scorer = partial(predict, load_model(spark, folder))
+    return SavedModel(folder, notes.get("model_id", 0), scorer, drop_tail, until and date.fromisoformat(until))
 
 
 def load_model(spark: SparkSession, location: str) -> PipelineModel:
-    """The MLlib pipeline at a location."""
-    folder, _ = _find(spark, location)
+    """The MLlib pipeline at a location. One that needs unknown features or gives no probabilities is refused."""
+    folder = _find(spark, location)
     if not _is_pipeline(spark, folder):
         raise ModelNotFoundError(location)
-    return PipelineModel.read().session(spark).load(folder)
+    model = PipelineModel.read().session(spark).load(folder)
+    Layout.of(model)
+    classifier_of(model)
+    return model
 
 
 def load_tree(spark: SparkSession, location: str) -> Tree:
@@ -58,11 +124,12 @@ def load_tree(spark: SparkSession, location: str) -> Tree:
 
 def load_trees(spark: SparkSession, location: str, newest: int | None = None) -> list[Tree]:
     """All trees at a location, or only the ``newest`` so many, the current one first."""
-    folder, model_id = _find(spark, location)
-    if _is_pipeline(spark, folder):
-        table = _pipeline_nodes(spark, folder, model_id)
-    else:
-        table = TREE_NODES.read(spark, folder)
+    folder = _find(spark, location)
+    table = _pipeline_nodes(spark, folder) if _is_pipeline(spark, folder) else TREE_NODES.read(spark, folder)
+    return _trees(table, location, newest)
+
+
+def _trees(table: DataFrame, location: str, newest: int | None) -> list[Tree]:
     rows = table.orderBy(F.desc("model_id")).limit(MAX_NODES + 1).collect()
     models = [(key, list(nodes)) for key, nodes in groupby(rows, lambda row: row.model_id)][:newest]
     if not models:
@@ -72,14 +139,14 @@ def load_trees(spark: SparkSession, location: str, newest: int | None = None) ->
     return [Tree(key, (Node(*row[1:]) for row in nodes)) for key, nodes in models]
 
 
-def _find(spark: SparkSession, location: str) -> tuple[str, int]:
-    """The folder of the current model, and its id if it was saved by this library."""
-    log = CommitLog(spark, location)
+def _find(spark: SparkSession, location: str) -> str:
+    """The folder of the current model."""
+    log = CommitLog(spark, location.removeprefix(PLAIN))
     if log.version:
-        return log.current_folders()[0], log.entry.get("model_id", 0)
-    if not filesystem.exists(spark, location) or log.holds_only_drafts():
+        return log.current_folders()[0]
+    if not filesystem.exists(spark, log.location) or log.holds_only_drafts():
         raise ModelNotFoundError(location)
-    return location, 0
+    return log.location
 
 
 def _is_pipeline(spark: SparkSession, folder: str) -> bool:
@@ -91,20 +158,24 @@ def _node_table(spark: SparkSession, tree: Tree) -> DataFrame:
     return small_frame(spark, tree.records(), schema).coalesce(1)
 
 
-def _pipeline_nodes(spark: SparkSession, folder: str, model_id: int) -> DataFrame:
-    """The Parquet data in which MLlib saves a pipeline's decision tree, as a node table."""
-    stages = [name for name in filesystem.list_names(spark, f"{folder}/stages") if _TREE_STAGE in name]
-    if len(stages) != 1:
-        raise ValueError(f"the pipeline at {folder} does not have exactly one decision tree")
+def _pipeline_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet data in which MLlib saves a decision tree, as a node table in the usual feature and class order."""
+    model = load_model(spark, folder)
+    layout, tree = Layout.of(model), classifier_of(model)
+    assembled = [stage.getOutputCol() for stage in model.stages if isinstance(stage, VectorAssembler)]
+    if not isinstance(tree, DecisionTreeClassificationModel) or [tree.getFeaturesCol()] != assembled:
+        raise UnusableModelError("only a single decision tree over the unchanged features has nodes to show")
+    (stage,) = (name for name in filesystem.list_names(spark, f"{folder}/stages") if name.endswith(tree.uid))
     inner = F.col("leftChild") != NO_NODE
-    class_counts = (F.coalesce(F.get("impurityStats", index), F.lit(0)).cast("bigint") for index in (0, 1))
-    return spark.read.parquet(f"{folder}/stages/{stages[0]}/data").select(
-        F.lit(model_id).cast("bigint").alias("model_id"),
+    feature = F.get(F.lit([FEATURES.index(name) for name in layout.features]), F.col("split.featureIndex"))
+    counts = (F.get("impurityStats", list(layout.classes).index(name)) for name in CLASSES)
+    return spark.read.parquet(f"{folder}/stages/{stage}/data").select(
+        F.lit(read_notes(spark, folder).get("model_id", 0)).cast("bigint").alias("model_id"),
         "id",
         "leftChild",
         "rightChild",
-        "split.featureIndex",
+        F.when(inner, feature).otherwise(NO_NODE),
         F.when(inner, F.get("split.leftCategoriesOrThreshold", 0)),
-        "prediction",
-        F.array(*class_counts),
+        (F.col("prediction") == layout.alarm_class).cast("double"),
+        F.array(*(F.coalesce(count, F.lit(0)).cast("bigint") for count in counts)),
     )

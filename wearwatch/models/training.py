@@ -1,25 +1,70 @@
 """MLlib pipelines that take the four features, without a label, and answer with the label text."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     Classifier,
     DecisionTreeClassifier,
-    LogisticRegression,
+    ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.domain import CLASSES, FEATURES, MAX_BINS, MAX_DEPTH, MODEL_TYPES, SEED
-from wearwatch.errors import NoTrainingRowsError
-from wearwatch.functions.labels import indexed_label, is_maintenance
+from wearwatch.domain import CLASSES, FEATURES, MAINTENANCE, MAX_BINS, MAX_DEPTH, MODEL_TYPES, SEED
+from wearwatch.errors import NoTrainingRowsError, UnusableModelError
+from wearwatch.functions.labels import indexed_label, label_of
 
 _LARGEST_FLOAT = float(np.finfo(np.float32).max)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The columns that a pipeline assembles into its vector, and its classes by number.
+
+    A column may be spelt as in the matrix or as in its CSV header, such as ``sensor_avg`` or ``SensorAVG``.
+    """
+
+    columns: Sequence[str] = tuple(FEATURES)
+    classes: Sequence[str] = CLASSES
+
+    def __post_init__(self) -> None:
+        if unknown := [column for column, feature in zip(self.columns, self.features, strict=True) if not feature]:
+            raise UnusableModelError(f"it needs the unknown features {', '.join(unknown)}")
+        if sorted(self.classes) != sorted(CLASSES):
+            raise UnusableModelError(f"its classes are {', '.join(self.classes)}")
+
+    @classmethod
+    def of(cls, model: PipelineModel) -> "Layout":
+        """The layout that a pipeline's own stages state. If none names the classes, they are in the usual order."""
+        assemblers = [stage for stage in model.stages if isinstance(stage, VectorAssembler)]
+        if len(assemblers) != 1:
+            raise UnusableModelError("it does not assemble its features in exactly one stage")
+        converters = [stage for stage in model.stages if isinstance(stage, IndexToString)]
+        named = [stage.getLabels() for stage in converters if stage.isSet("labels")]
+        named += [stage.labels for stage in model.stages if isinstance(stage, StringIndexerModel)]
+        return cls(assemblers[0].getInputCols(), named[0] if named else CLASSES)
+
+    @property
+    def features(self) -> list[str]:
+        """The feature behind each column."""
+        known = {name.replace("_", ""): name for name in FEATURES}
+        return [known.get(column.lower().replace("_", ""), "") for column in self.columns]
+
+    @property
+    def alarm_class(self) -> int:
+        """The number of the class Maintenance."""
+        return list(self.classes).index(MAINTENANCE)
+
+
+USUAL_LAYOUT = Layout()
+
+
 def decision_tree(max_depth: int = MAX_DEPTH, seed: int = SEED) -> DecisionTreeClassifier:
     """The maintenance classifier: a single Gini tree."""
     return DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=MAX_BINS, seed=seed)
@@ -32,7 +77,7 @@ def random_forest(trees: int = 20, seed: int = SEED) -> RandomForestClassifier:
     )
 
 
-def fit(classifier: Classifier, rows: DataFrame) -> PipelineModel:
+def fit(classifier: Classifier, rows: DataFrame, layout: Layout = USUAL_LAYOUT) -> PipelineModel:
     """Fit the classifier to rows that have the four features and a ``label``.
 
     MLlib reads its input several times, so the rows should be cached or cheap to compute.
@@ -40,43 +85,40 @@ def fit(classifier: Classifier, rows: DataFrame) -> PipelineModel:
     if rows.isEmpty():
         raise NoTrainingRowsError("there are no usable rows to train on")
     stages = [
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        VectorAssembler(inputCols=list(layout.columns), outputCol="features"),
         classifier.setLabelCol("indexed_label"),
-        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=list(CLASSES)),
+        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=list(layout.classes)),
     ]
-    return Pipeline(stages=stages).fit(rows.select(*_model_inputs(), indexed_label()))
+    return Pipeline(stages=stages).fit(rows.select(*_model_inputs(layout), indexed_label(layout.classes)))
+
+
+def classifier_of(model: PipelineModel) -> ProbabilisticClassificationModel:
+    """The stage of a pipeline that gives the probabilities."""
+    found = [stage for stage in model.stages if isinstance(stage, ProbabilisticClassificationModel)]
+    if len(found) != 1:
+        raise UnusableModelError("it does not have exactly one classifier that gives probabilities")
+    return found[0]
 
 
 def predict(model: PipelineModel, rows: DataFrame, prefix: str = "") -> DataFrame:
-    """Add the ``probability`` of Maintenance and the ``predicted_label``. The model sees only the features."""
-    scored = model.transform(rows.select(F.struct(*rows.columns).alias("row"), *_model_inputs()))
+    """Add the ``probability`` of Maintenance and the ``predicted_label``, by the pipeline's own ``transform``.
+
+    The model sees only the features, in its own order and spelling.
+    """
+    layout, classifier = Layout.of(model), classifier_of(model)
+    scored = model.transform(rows.select(F.struct(*rows.columns).alias("row"), *_model_inputs(layout)))
     return scored.select(
         "row.*",
-        vector_to_array(F.col("probability"))[1].alias(f"{prefix}probability"),
-        F.col("predicted_label").alias(f"{prefix}predicted_label"),
-    )
-
-
-def logistic_weights(rows: DataFrame) -> DataFrame:
-    """One row with the unpenalised logistic weights of the unscaled features, and their mean log loss."""
-    model = fit(LogisticRegression(regParam=0.0, tol=1e-9, maxIter=200), rows).stages[1]
-    weights = dict(zip(FEATURES, map(float, model.coefficients.toArray()), strict=True))
-    logit = sum((F.col(name) * weight for name, weight in weights.items()), F.lit(model.intercept))
-    against = F.when(is_maintenance(), -logit).otherwise(logit)
-    # log(1 + exp(x)), in the form that does not overflow.
-    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
-    return rows.agg(
-        F.count("*").alias("usable_rows"),
-        F.lit(model.intercept).alias("intercept"),
-        *(F.lit(weight).alias(f"w_{name}") for name, weight in weights.items()),
-        F.avg(loss).alias("log_loss"),
+        vector_to_array(F.col(classifier.getProbabilityCol()))[layout.alarm_class].alias(f"{prefix}probability"),
+        label_of(F.col(classifier.getPredictionCol()) == layout.alarm_class).alias(f"{prefix}predicted_label"),
     )
 
 
-def _model_inputs() -> list[Column]:
-    """The features in their model types. MLlib refuses infinities, so overflow stops at the largest float."""
-    limit = F.lit(_LARGEST_FLOAT)
+def _model_inputs(layout: Layout) -> list[Column]:
+    """The features in their model types. MLlib takes only finite numbers, so all else becomes the largest float."""
     return [
-        F.when(F.abs(name) > limit, F.signum(name) * limit).otherwise(F.col(name)).cast(kind).alias(name)
-        for name, kind in MODEL_TYPES.items()
+        F.greatest(F.least(F.col(feature), F.lit(_LARGEST_FLOAT)), F.lit(-_LARGEST_FLOAT))
+        .try_cast(MODEL_TYPES[feature])
+        .alias(column)
+        for column, feature in zip(layout.columns, layout.features, strict=True)
     ]

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.domain import FEATURES, MODEL_TYPES
+from wearwatch.functions.labels import label_of
 
 NO_NODE = -1
 DEEPEST_TREE = 30
@@ -132,6 +133,10 @@ class Tree:
         """A row's probability of Maintenance."""
         return self._decide(lambda leaf: _sql_double(leaf.probability))
 
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of Maintenance and the ``predicted_label``."""
+        return rows.withColumns({"probability": self.probability(), "predicted_label": label_of(self.alarm())})
+
     def _decide(self, outcome: Callable[[Node], str]) -> Column:
         def below(node_no: int) -> str:
             node = self._nodes[node_no]

@@ -3,17 +3,19 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial, reduce
+from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.domain import HORIZON_DAYS
 from wearwatch.functions.dates import month_of
 from wearwatch.functions.labels import is_maintenance
-from wearwatch.models.registry import load_tree, save_model
+from wearwatch.models.registry import SavedModel, load_tree, save_model
 from wearwatch.models.training import decision_tree, fit, predict
 from wearwatch.session import in_parallel
-from wearwatch.sources.scratch import checkpointed, scratch_location, small_frame
+from wearwatch.sources.scratch import checkpointed, scratch_folder, small_frame
 
 
 def known_before(start: date, horizon_days: int = HORIZON_DAYS) -> Column:
@@ -21,6 +23,31 @@ def known_before(start: date, horizon_days: int = HORIZON_DAYS) -> Column:
     return F.col("day") <= start - timedelta(days=horizon_days)
 
 
+class Trial(NamedTuple):
+    """How the current model and a candidate did on the same recent rows."""
+
+    train_rows: int
+    test_rows: int
+    current_correct: int
+    candidate_correct: int
+
+
+def challenge(
+    current: SavedModel, rows: DataFrame, test_from: date, horizon_days: int = HORIZON_DAYS, min_rows: int = 1
+) -> tuple[PipelineModel | None, Trial]:
+    """Train a candidate on the labels known before ``test_from``, and try both models on the days from then on.
+
+    With fewer than ``min_rows`` to train on there is no candidate. The rows are read several times.
+    """
+    in_training, in_test = known_before(test_from, horizon_days), F.col("day") >= test_from
+    right = F.count_if(in_test & (F.col("predicted_label") == F.col("label")))
+    sizes = current.predict(rows).agg(F.count_if(in_training), F.count_if(in_test), right).first()
+    if sizes[0] < min_rows:
+        return None, Trial(*sizes, candidate_correct=0)
+    candidate = fit(decision_tree(), rows.where(in_training))
+    return candidate, Trial(*sizes, predict(candidate, rows.where(in_test)).agg(right).first()[0])
+
+
 def cross_validate_depth(rows: DataFrame, depths: Sequence[int], folds: int) -> tuple[int, DataFrame]:
     """The depth with most correct answers over all folds (ties go to the smaller), and each fold's result.
 
@@ -31,9 +58,9 @@ def cross_validate_depth(rows: DataFrame, depths: Sequence[int], folds: int) ->
 
     def try_fold(fold: int) -> list[dict]:
         held_out = F.pmod("row_id", F.lit(folds)) == fold
-        location = scratch_location(spark, "fold")
-        save_model(spark, fit(decision_tree(max(depths)), rows.where(~held_out)), location)
-        tree = load_tree(spark, location)
+        with scratch_folder(spark, "fold") as location:
+            save_model(spark, fit(decision_tree(max(depths)), rows.where(~held_out)), location)
+            tree = load_tree(spark, location)
         right = (F.count_if(held_out & (tree.cut_at(depth).alarm() == is_maintenance())) for depth in depths)
         train_rows, test_rows, *correct = rows.agg(F.count_if(~held_out), F.count_if(held_out), *right).first()
         return [

@@ -150,7 +150,8 @@ def reporting_counts(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
     A theta sketch keeps the ``2 ** sketch_bits`` smallest hashes, so copies and row order cannot move an
     estimate. The default is exact up to 16,384 values and has a standard error of 0.8% beyond. Every scan
-    task sends a sketch per month, so these are merged in lanes first and not all by one task.
+    task sends a sketch per month, so these are merged in lanes first and not all by one task. The row
+    ``all`` is there even for an empty feed.
     """
     counted = {"aircraft_count": ["aircraft"], "flights": ["flight_id"], "aircraft_days": AIRCRAFT_DAY}
     lanes = readings.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
@@ -158,8 +159,10 @@ def reporting_counts(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:
         F.count("*").alias("feed_rows"),
         *(F.theta_sketch_agg(F.xxhash64(*keys), sketch_bits).alias(name) for name, keys in counted.items()),
     )
+    nothing = readings.sparkSession.range(0, 1, 1, 1).select(F.lit("all").alias("period"), F.lit(0).alias("feed_rows"))
     return (
         months.withColumn("period", F.explode(F.array(month_name("month"), F.lit("all"))))
+        .unionByName(nothing, allowMissingColumns=True)
         .groupBy("period")
         .agg(
             F.sum("feed_rows").alias("feed_rows"),

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.domain import AIRCRAFT_DAY, FEATURES, HORIZON_DAYS, MAINTENANCE, NO_MAINTENANCE, TEST_SHARE, USAGE
+from wearwatch.domain import AIRCRAFT_DAY, FEATURES, HORIZON_DAYS, TEST_SHARE, USAGE
 from wearwatch.functions.dates import month_of
 from wearwatch.functions.labels import label_of
-from wearwatch.operators.events import label_window, warning_days, with_label
+from wearwatch.operators.events import label_window, with_label
 from wearwatch.operators.skew import splittable_join
 
+_REPEATS_PER_PART = 16
+
 
 def feature_rows(usage: DataFrame, means: DataFrame, how: str = "inner") -> DataFrame:
     """Each utilization row with the sensor mean of its aircraft and day. Training and scoring share this."""
@@ -33,15 +35,17 @@ def labelled(
 ) -> DataFrame:
     """Each feature row once per event that follows it, as Maintenance, or else once as NoMaintenance.
 
-    This is a left outer join written as an inner and an anti join. Spark can split only the left side of an
-    outer join, and here either side may have a hot aircraft-day. Both halves read the same shuffle.
+    Events are counted per day, and each daily mean is repeated by its count before it meets the utilization. A
+    large count is dealt out in parts first, so no task makes all the repeats of a hot day; and since the last join
+    is an inner one, Spark can split a hot day on either of its sides.
     """
-    features = feature_rows(usage, means)
-    warnings = warning_days(events, horizon_days).select(*AIRCRAFT_DAY)
-    window = label_window(events, horizon_days).select(*AIRCRAFT_DAY)
-    warned = splittable_join(features, warnings, AIRCRAFT_DAY).withColumn("label", F.lit(MAINTENANCE))
-    quiet = splittable_join(features, window, AIRCRAFT_DAY, "left_anti")
-    return warned.unionByName(quiet.withColumn("label", F.lit(NO_MAINTENANCE)))
+    days = means.select(*AIRCRAFT_DAY, "sensor_avg").join(label_window(events, horizon_days), AIRCRAFT_DAY, "left")
+    repeats = F.coalesce("events", F.lit(1))
+    parts = days.select("*", F.explode(F.sequence(F.lit(0), repeats - 1, F.lit(_REPEATS_PER_PART))).alias("made"))
+    in_part = F.least(repeats - F.col("made"), F.lit(_REPEATS_PER_PART)).cast("int")
+    label = F.explode(F.array_repeat(label_of(F.col("events") > 0), in_part)).alias("label")
+    repeated = parts.repartition(*AIRCRAFT_DAY, "made").select(*AIRCRAFT_DAY, "sensor_avg", label)
+    return splittable_join(usage.select(*AIRCRAFT_DAY, *USAGE), repeated, AIRCRAFT_DAY)
 
 
 def labelled_distinct(usage: DataFrame, means: DataFrame, window: DataFrame) -> DataFrame:

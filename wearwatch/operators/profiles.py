@@ -12,6 +12,9 @@ from wearwatch.functions.labels import is_maintenance
 from wearwatch.operators.skew import running_totals
 from wearwatch.sources.scratch import checkpointed
 
+# Values are summed in this unit, so that no sum overflows. Dividing by a power of two loses no digits.
+_MASS_UNIT = 2.0**64
+
 
 def by_label(rows: DataFrame) -> DataFrame:
     """Per label and feature: class size and share, mean, sample deviation, range and exact median."""
@@ -109,16 +112,21 @@ def regimes(flights: DataFrame) -> DataFrame:
     """Divide flights into a normal and a raised regime by exact two-means clustering of ``value_mean``.
 
     In one dimension the best two clusters are the two sides of a cut, and the best cut has the greatest sum
-    of squares between its sides. Running totals rate every cut in one pass, with no iteration.
+    of squares between its sides. Running totals rate every cut in one pass, with no iteration. Each side is summed
+    from its own end and the root of that sum of squares is compared, so a far-out value spoils nothing.
     """
     flights = checkpointed(flights.select("path", "value_mean"))
-    counts = flights.groupBy("value_mean").agg(F.count("*").alias("n"), F.sum("value_mean").alias("mass"))
-    cuts = running_totals(counts, [], ["value_mean"], ["n", "mass"])
+    mass = F.sum(F.col("value_mean") / _MASS_UNIT).alias("mass")
+    counts = flights.groupBy("value_mean").agg(F.count("*").alias("n"), mass)
+    cuts = running_totals(counts, [], ["value_mean"], ["n", "mass"], after=["mass"])
     below, above = F.col("n_upto"), F.col("n_total") - F.col("n_upto")
-    normal = F.col("mass_upto") / below
-    raised = F.try_divide(F.col("mass_total") - F.col("mass_upto"), above)
-    between = F.pow(raised - normal, 2) * below * above
-    rated = F.struct(between, F.col("value_mean").alias("cut"), normal.alias("normal"), raised.alias("raised"))
+    normal, raised = F.col("mass_upto") / below, F.try_divide("mass_after", above)
+    rated = F.struct(
+        (raised - normal) * F.sqrt(below) * F.sqrt(above),
+        F.col("value_mean").alias("cut"),
+        (normal * _MASS_UNIT).alias("normal"),
+        (raised * _MASS_UNIT).alias("raised"),
+    )
     judged = flights.withColumn("best", cuts.agg(F.max(rated)).scalar())
     is_normal = F.col("value_mean") <= F.col("best.cut")
     return judged.select(

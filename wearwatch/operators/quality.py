@@ -6,7 +6,7 @@ Operators that compare several sources take them as a mapping from the name to r
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.domain import AIRCRAFT_DAY, DEFAULT_RULE, USAGE, LabelRule
@@ -35,13 +35,13 @@ def arrival_lags(arrivals: Mapping[str, DataFrame]) -> DataFrame:
 def misspelt_registrations(typed: Mapping[str, DataFrame], files: DataFrame) -> DataFrame:
     """Spellings of ``aircraft`` that miss a registration in the file names only by case, blanks or the dash.
 
-    The matrix matches registrations exactly, so each of these rows is lost to it until the source is mended.
+    Both sides are compared by their upper-cased letters and digits alone. The matrix matches registrations exactly,
+    so each of these rows is lost to it until the source is mended.
     """
     spellings = _stacked(typed, "aircraft").groupBy("source", "aircraft").agg(F.count("*").alias("row_count"))
-    plain = F.upper(F.regexp_replace(F.regexp_replace("aircraft", r"\s", ""), r"\p{Pd}", "-"))
-    suspects = spellings.withColumn("meant", plain).where(F.col("meant") != F.col("aircraft"))
     known = files.select(F.col("aircraft").alias("meant")).distinct()
-    return suspects.join(known, "meant").select("source", "aircraft", "meant", "row_count")
+    alike = spellings.join(known, _bare("aircraft") == _bare("meant")).where(F.col("meant") != F.col("aircraft"))
+    return alike.select("source", "aircraft", "meant", "row_count")
 
 
 def duplicate_incidents(log: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
@@ -88,6 +88,10 @@ def suspect_flights(flights: DataFrame, factor: float = 2.5) -> DataFrame:
     return rated.dropna(subset="fault").select("path", *AIRCRAFT_DAY, "value_mean", "usual_level", "fault")
 
 
+def _bare(registration: str) -> Column:
+    return F.upper(F.regexp_replace(registration, r"[^\p{L}\p{N}]", ""))
+
+
 def _stacked(sources: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     named = (rows.select(F.lit(name).alias("source"), *columns) for name, rows in sources.items())
     return reduce(lambda left, right: left.unionByName(right), named)

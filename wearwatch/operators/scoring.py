@@ -1,23 +1,36 @@
-"""Applying a saved tree to aircraft-days and to users' requests."""
+"""Applying a saved model to aircraft-days and to users' requests."""
 
-from pyspark.sql import DataFrame, Window
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.domain import AIRCRAFT_DAY, BAD_DAY, CLASSES, NO_SENSOR, NO_UTILIZATION, OK, USAGE
 from wearwatch.functions.dates import parse_day
-from wearwatch.functions.labels import label_of
+from wearwatch.functions.labels import is_maintenance, label_of
+from wearwatch.functions.numbers import or_zero
 from wearwatch.models.tree import Tree
 from wearwatch.operators.matrix import distinct_usage, feature_rows
-from wearwatch.operators.skew import splittable_join
+from wearwatch.operators.skew import running_totals, splittable_join
 from wearwatch.sources.scratch import checkpointed, small_frame
 
 
-def day_scores(features: DataFrame, tree: Tree) -> DataFrame:
-    """One score per aircraft-day. If its utilization rows disagree, the most alarming one counts."""
-    return features.groupBy(*AIRCRAFT_DAY).agg(
-        F.max(tree.probability()).alias("probability"),
-        label_of(F.bool_or(tree.alarm())).alias("predicted_label"),
-    )
+class Model(Protocol):
+    """A tree, or any saved model."""
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``probability`` and ``predicted_label`` to rows with the four features."""
+
+
+def most_alarming_label() -> Column:
+    """The aggregate over predicted rows that is Maintenance if any of them is."""
+    return label_of(F.bool_or(is_maintenance("predicted_label")))
+
+
+def day_scores(features: DataFrame, model: Model, *keep: str) -> DataFrame:
+    """One score per aircraft-day, with the day's columns to ``keep``. The most alarming utilization row counts."""
+    days = model.predict(features).groupBy(*AIRCRAFT_DAY, *keep)
+    return days.agg(F.max("probability").alias("probability"), most_alarming_label().alias("predicted_label"))
 
 
 def with_day(requests: DataFrame) -> DataFrame:
@@ -31,30 +44,42 @@ def requested_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return splittable_join(rows, counts, AIRCRAFT_DAY).select(*rows.columns, "requests")
 
 
-def day_answers(usage: DataFrame, means: DataFrame, tree: Tree) -> DataFrame:
+def day_answers(usage: DataFrame, means: DataFrame, model: Model) -> DataFrame:
     """The answer for every aircraft-day with utilization: ``ok`` and a label, or ``no_sensor``."""
-    recorded = F.count("sensor_avg") > 0
-    return (
-        feature_rows(usage, means, "left")
-        .groupBy(*AIRCRAFT_DAY)
-        .agg(
-            F.when(recorded, OK).otherwise(NO_SENSOR).alias("status"),
-            F.when(recorded, label_of(F.bool_or(tree.alarm()))).alias("predicted_label"),
-        )
-    )
+    return _answers(feature_rows(usage, means, "left"), model, AIRCRAFT_DAY)
 
 
-def answer(requests: DataFrame, answers: DataFrame) -> DataFrame:
+def answer(requests: DataFrame, answers: DataFrame, keys: list[str] = AIRCRAFT_DAY) -> DataFrame:
     """Give each dated request the answer of its aircraft-day, or else ``bad_day`` or ``no_utilization``.
 
     A pair is scored once, however often it is asked for. The requests may be a stream.
     """
     unanswered = F.when(F.col("day").isNull(), BAD_DAY).otherwise(NO_UTILIZATION)
-    return splittable_join(requests, answers, AIRCRAFT_DAY, "left").select(
+    return splittable_join(requests, answers, keys, "left").select(
         *requests.columns, F.coalesce("status", unanswered).alias("status"), "predicted_label"
     )
 
 
+def answer_as_of(requests: DataFrame, usage: DataFrame, flights: DataFrame, model: Model) -> DataFrame:
+    """Like `answer`, from just the utilization rows and flight files that had arrived by each ``requested_at``.
+
+    The files and the requests of a day lie on one time line with running sums, so they are never paired.
+    """
+    moment = [*AIRCRAFT_DAY, "requested_at"]
+    landed = flights.select(*AIRCRAFT_DAY, F.col("modified_at").alias("requested_at"), "readings", "value_sum")
+    asked = requests.select(*moment, F.lit(True).alias("asked")).dropna()
+    timeline = (
+        landed.unionByName(asked, allowMissingColumns=True)
+        .groupBy(*moment)
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in ("readings", "value_sum")), F.max("asked").alias("asked"))
+    )
+    so_far = running_totals(timeline, AIRCRAFT_DAY, ["requested_at"], ["readings", "value_sum"]).where("asked")
+    means = so_far.select(*moment, F.try_divide("value_sum_upto", "readings_upto").alias("sensor_avg"))
+    versions = usage.groupBy(*AIRCRAFT_DAY, *USAGE).agg(F.min("loaded_at").alias("loaded_at"))
+    features = splittable_join(means, versions, AIRCRAFT_DAY).where("loaded_at <= requested_at")
+    return answer(requests, _answers(features, model, moment), moment)
+
+
 def readiness(requests: DataFrame, usage: DataFrame, flights: DataFrame) -> DataFrame:
     """Each request's status by the data that had arrived when it was asked, and when both inputs were first in."""
     logged = usage.groupBy(*AIRCRAFT_DAY).agg(F.min("loaded_at").alias("logged_at"))
@@ -109,3 +134,15 @@ def daily_ranking(scores: DataFrame, places: int = 10) -> DataFrame:
     return listed.join(fleet, "day").select(
         "day", "place", "aircraft", "probability", "predicted_label", "scored_aircraft"
     )
+
+
+def _answers(features: DataFrame, model: Model, keys: list[str]) -> DataFrame:
+    recorded = F.count("sensor_avg") > 0
+    return (
+        model.predict(features)
+        .groupBy(*keys)
+        .agg(
+            F.when(recorded, OK).otherwise(NO_SENSOR).alias("status"),
+            F.when(recorded, most_alarming_label()).alias("predicted_label"),
+        )
+    )

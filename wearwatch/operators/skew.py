@@ -10,8 +10,9 @@ from wearwatch.sources.scratch import checkpointed
 
 SLICE = "_slice"
 
-# Keys travel as 64-bit hashes, so this many take 8 MB whatever their own length.
+# A key counts once more for every _KEY_BYTES of its text, so this also bounds the bytes of a broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
+_KEY_BYTES = 64
 
 
 def splittable_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -27,29 +28,35 @@ def splittable_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str
 
 
 class KeySieve:
-    """Divides rows, without a shuffle, into a part that has at least all the ``wanted`` keys, and the rest.
+    """Picks the rows that have one of the ``wanted`` keys, null matching null.
 
-    Up to `MAX_BROADCAST_KEYS` wanted keys are broadcast as hashes and filter the scan; beyond that, all rows
-    pass. Either way, rows with equal keys end up in the same part. Give ``wanted_rows`` if they are counted.
+    Up to `MAX_BROADCAST_KEYS` keys are broadcast and filter the scan. Give their `size` if it is known.
     """
 
-    def __init__(self, wanted: DataFrame, wanted_rows: int | None = None) -> None:
-        key_hash = F.xxhash64(*wanted.columns)
-        hashes = wanted.select(key_hash.alias("_wanted"))
-        size = hashes.count() if wanted_rows is None else wanted_rows
+    def __init__(self, wanted: DataFrame, size: int | None = None) -> None:
+        keys = wanted.toDF(*(f"_wanted_{name}" for name in wanted.columns))
+        if size is None:
+            (size,) = keys.agg(self.size(keys.columns)).first()
         if size > MAX_BROADCAST_KEYS:
-            hashes = hashes.distinct()
-            size = hashes.count()
-        self._hashes = F.broadcast(hashes) if size <= MAX_BROADCAST_KEYS else None
-        self._is_wanted = key_hash == F.col("_wanted")
+            keys = keys.distinct()
+            (size,) = keys.agg(self.size(keys.columns)).first()
+        self._few = size <= MAX_BROADCAST_KEYS
+        self._keys = F.broadcast(keys) if self._few else keys
+        self._match = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns]
+
+    @staticmethod
+    def size(keys: Sequence[str]) -> Column:
+        """The aggregate that is held against the limit."""
+        text = F.concat_ws("", *(F.col(name).cast("string") for name in keys))
+        return or_zero(F.sum(1 + F.floor(F.octet_length(text) / _KEY_BYTES)))
+
+    def exactly(self, rows: DataFrame) -> DataFrame:
+        """The rows with a wanted key and no others. The number of keys decides only how they are joined."""
+        return rows.join(self._keys, self._match, "semi")
 
     def passed(self, rows: DataFrame) -> DataFrame:
-        """The rows with a wanted key, and possibly others."""
-        return rows if self._hashes is None else rows.join(self._hashes, self._is_wanted, "semi")
-
-    def rest(self, rows: DataFrame) -> DataFrame:
-        """The rows that did not pass."""
-        return rows.where(F.lit(False)) if self._hashes is None else rows.join(self._hashes, self._is_wanted, "anti")
+        """At least the rows with a wanted key, without a shuffle. For thinning rows before an exact join."""
+        return self.exactly(rows) if self._few else rows
 
 
 def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -61,23 +68,32 @@ def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame, groups: list[str], order: Sequence[Column | str], measures: list[str]
+    rows: DataFrame, groups: list[str], order: Sequence[Column | str], measures: list[str], after: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<measure>_upto``, the sum up to and including each row, and ``<measure>_total`` of its group.
 
+    The columns in ``after`` get ``<name>_after``, the sum over the later rows. It is added up from the far end,
+    since a difference of two sums would lose it beside one huge value.
+
     A plain window would sort each group in one task. Here a window covers only one slice of a group, and
     the slices are chained through their sums. Groups must not be null, and ``order`` must have no ties.
     """
     sliced = in_slices(rows, *groups, *order)
     whole_group = Window.partitionBy(*groups)
     earlier_slices = whole_group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    slice_sums = sliced.groupBy(*groups, SLICE).agg(*(F.sum(name).alias(name) for name in measures))
-    starts = slice_sums.select(
+    later_slices = whole_group.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    sums = (F.sum(name).alias(name) for name in dict.fromkeys([*measures, *after]))
+    starts = sliced.groupBy(*groups, SLICE).agg(*sums).select(
         *groups,
         SLICE,
         *(or_zero(F.sum(name).over(earlier_slices)).alias(f"{name}_upto") for name in measures),
         *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in measures),
+        *(or_zero(F.sum(name).over(later_slices)).alias(f"{name}_after") for name in after),
     )
-    so_far = Window.partitionBy(*groups, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {f"{name}_upto": F.col(f"{name}_upto") + F.sum(name).over(so_far) for name in measures}
-    return sliced.join(starts, [*groups, SLICE]).withColumns(totals).drop(SLICE)
+    in_slice = Window.partitionBy(*groups, SLICE)
+    so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    from_the_end = in_slice.orderBy(F.desc("_place")).rowsBetween(Window.unboundedPreceding, -1)
+    upto = {f"{name}_upto": F.col(f"{name}_upto") + F.sum(name).over(so_far) for name in measures}
+    beyond = {f"{name}_after": F.col(f"{name}_after") + or_zero(F.sum(name).over(from_the_end)) for name in after}
+    placed = sliced.join(starts, [*groups, SLICE]).withColumns({"_place": F.row_number().over(so_far), **upto})
+    return placed.withColumns(beyond).drop(SLICE, "_place")

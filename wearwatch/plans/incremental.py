@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from wearwatch.domain import AIRCRAFT_DAY, USAGE
 from wearwatch.functions.dates import month_of
 from wearwatch.functions.labels import is_maintenance
-from wearwatch.jobs.incremental import arrived_before, refresh_matrix, upsert_daily_means, upsert_utilization
-from wearwatch.jobs.matrix import backfill_matrix
+from wearwatch.jobs import merges
+from wearwatch.jobs.incremental import refresh_matrix, upsert_daily_means, upsert_utilization, withdraw_files
+from wearwatch.jobs.matrix import MATRIX, backfill_matrix
+from wearwatch.operators.quality import suspect_flights
 from wearwatch.plans.folder import DataFolder
+from wearwatch.sources.progress import arrived_before
 from wearwatch.sources.scratch import scratch_location
 from wearwatch.sources.store import Store
 from wearwatch.sources.tables import SENSOR_FILES, UTILIZATION, FleetSources
@@ -52,6 +55,41 @@ def refresh_matrix_incrementally(spark: SparkSession, data_dir: str, cutoff: dat
     return after.join(old, [*AIRCRAFT_DAY, *USAGE], "left")
 
 
+def withdraw_suspect_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored day before and after the files of failing recorders were withdrawn, twice, from the store."""
+    data, store = DataFolder(spark, data_dir), Store(spark, scratch_location(spark, "withdrawal"))
+    refresh_matrix(store, data.sources, model_location=data.models)
+    before, suspects = store.latest(), suspect_flights(data.flight_means())
+    withdraw_files(store, suspects)
+    withdraw_files(store, suspects)
+    after = store.latest()
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*AIRCRAFT_DAY).agg(F.count("*").alias(name))
+
+    days = before.read(merges.SCORES).select(*AIRCRAFT_DAY, F.col("predicted_label").alias("old_predicted_label"))
+    for facts in (
+        counted(after.read(merges.WITHDRAWN_FILES), "withdrawn_files"),
+        merges.stored_means(before).select(*AIRCRAFT_DAY, F.col("sensor_avg").alias("old_sensor_avg")),
+        merges.stored_means(after),
+        counted(after.read(MATRIX), "matrix_rows"),
+        after.read(merges.SCORES),
+    ):
+        days = days.join(facts, AIRCRAFT_DAY, "left")
+    outcome = F.when(F.col("readings") == 0, "removed").when(F.col("withdrawn_files") > 0, "corrected")
+    return days.fillna(0, ["withdrawn_files", "readings", "matrix_rows"]).select(
+        *AIRCRAFT_DAY,
+        "withdrawn_files",
+        "old_sensor_avg",
+        "old_predicted_label",
+        "readings",
+        "sensor_avg",
+        "matrix_rows",
+        "predicted_label",
+        outcome.otherwise("unchanged").alias("outcome"),
+    )
+
+
 def backfill_matrix_by_month(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """A monthly summary of the matrix table, backfilled up to the cutoff and then restarted for the rest."""
     sources, location = FleetSources.in_folder(data_dir), scratch_location(spark, "backfill")

@@ -1,7 +1,9 @@
 """What the incremental queries return, computed in one go in DuckDB's SQL over the input tables."""
 
 from wearwatch.plans.matrix_sql import DISTINCT_MATRIX, LABELLED_MATRIX, LOADED_UTILIZATION
-from wearwatch.plans.sensors_sql import KEPT_FILE_VALUES
+from wearwatch.plans.quality_sql import SUSPECT_FLIGHT_FILES
+from wearwatch.plans.scoring_sql import FLEET_DAY_SCORES
+from wearwatch.plans.sensors_sql import KEPT_FILE_VALUES, SENSOR_DAILY_MEAN
 
 _CUTOFF = "TIMESTAMP '2024-03-01'"
 
@@ -28,6 +30,27 @@ LEFT JOIN (
 ) earlier USING (aircraft, day, fh, fc, dm)
 """
 
+_DAY_STATE = f"""
+SELECT aircraft, day, readings, sensor_avg, matrix_rows, predicted_label
+FROM ({FLEET_DAY_SCORES}) JOIN ({SENSOR_DAILY_MEAN}) USING (aircraft, day)
+JOIN (SELECT aircraft, day, count(*) AS matrix_rows FROM ({DISTINCT_MATRIX}) GROUP BY ALL) USING (aircraft, day)
+"""
+
+DAYS_WITHOUT_SUSPECT_FILES = f"""
+WITH suspects AS MATERIALIZED ({SUSPECT_FLIGHT_FILES})
+SELECT aircraft, day, coalesce(files, 0) AS withdrawn_files,
+       earlier.sensor_avg AS old_sensor_avg, earlier.predicted_label AS old_predicted_label,
+       coalesce(later.readings, 0) AS readings, later.sensor_avg,
+       coalesce(later.matrix_rows, 0) AS matrix_rows, later.predicted_label,
+       CASE WHEN later.readings IS NULL THEN 'removed' WHEN files > 0 THEN 'corrected' ELSE 'unchanged' END AS outcome
+FROM ({_DAY_STATE}) earlier
+LEFT JOIN (SELECT aircraft, day, count(*) AS files FROM suspects GROUP BY ALL) USING (aircraft, day)
+LEFT JOIN (
+    WITH sensor_files AS (SELECT * FROM main.sensor_files ANTI JOIN suspects USING (path))
+    {_DAY_STATE}
+) later USING (aircraft, day)
+"""
+
 MATRIX_BY_MONTH = f"""
 SELECT date_trunc('month', day)::DATE AS month, count(*) AS matrix_rows,
        count(*) FILTER (label = 'Maintenance') AS maintenance_rows,

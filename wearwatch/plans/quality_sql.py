@@ -69,8 +69,8 @@ WITH typed AS (
     UNION ALL SELECT 'feed', aircraft FROM sensor_readings WHERE flight_day IS NOT NULL
 )
 SELECT source, aircraft, meant, count(*) AS row_count
-FROM (SELECT *, upper(regexp_replace(regexp_replace(aircraft, '[[:space:]]', '', 'g'), '\p{{Pd}}', '-', 'g')) AS meant
-      FROM typed)
+FROM (SELECT *, left(letters, 2) || '-' || substr(letters, 3) AS meant
+      FROM (SELECT *, upper(array_to_string(regexp_extract_all(aircraft, '[\pL\pN]'), '')) AS letters FROM typed))
 WHERE meant <> aircraft AND meant IN (SELECT aircraft FROM ({NAMED_FILES}))
 GROUP BY ALL
 """

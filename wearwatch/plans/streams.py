@@ -34,7 +34,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction requests, each answered exactly once as it arrives."""
     data, store = DataFolder(spark, data_dir), Store(spark, scratch_location(spark, "answers"))
     requests.start_answering(store, REQUESTS.located_in(data_dir), data.sources, data.models).awaitTermination()
-    return requests.answers(store).drop("model_id")
+    return requests.answers(store).drop("model_id", "trained_until")
 
 
 def stream_fleet_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearwatch.domain import CLASSES, FEATURES
 from wearwatch.jobs import training
 from wearwatch.jobs.full_run import run_all
+from wearwatch.jobs.matrix import MatrixOptions
+from wearwatch.jobs.scoring import score_feature_rows
 from wearwatch.models.registry import save_tree
+from wearwatch.models.training import Layout, decision_tree, random_forest
 from wearwatch.models.validation import backtest
 from wearwatch.plans.folder import DataFolder
+from wearwatch.session import in_parallel
 from wearwatch.sources.outputs import read_table
 from wearwatch.sources.scratch import scratch_location
 from wearwatch.sources.tables import ARCHIVED_MATRIX, REQUESTS, FleetSources
@@ -85,3 +91,23 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, test_from: date = PR
     data, output = DataFolder(spark, data_dir), scratch_location(spark, "promotion")
     save_tree(spark, data.tree(), f"{output}/model")
     return training.retrain_and_promote(data.distinct_matrix(), test_from, f"{output}/model", f"{output}/report")
+
+
+def serve_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Three differently built models, each saved and then scoring the fleet from its location alone.
+
+    Under ``output``, each has a folder with its ``matrix``, the ``model`` and its ``scores``.
+    """
+    sources, output = FleetSources.in_folder(data_dir), output or scratch_location(spark, "serving")
+    recipes = {
+        "reordered": {"classifier": decision_tree(), "layout": Layout(FEATURES[::-1], CLASSES[::-1])},
+        "with_tail": {"classifier": decision_tree(), "options": MatrixOptions(drop_tail=False, distinct=True)},
+        "forest": {"classifier": random_forest()},
+    }
+
+    def serve(name: str) -> DataFrame:
+        matrix, model, scores = (f"{output}/{name}/{part}" for part in ("matrix", "model", "scores"))
+        training.train_on_fleet(spark, sources, matrix, model, **recipes[name])
+        return score_feature_rows(spark, sources, model, scores).select(F.lit(name).alias("model"), "*")
+
+    return reduce(DataFrame.unionByName, in_parallel(spark, *(partial(serve, name) for name in recipes)))

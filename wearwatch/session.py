@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs, and a way to run independent actions together."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -32,6 +33,17 @@ def session_builder(app_name: str = "wearwatch") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """A session setting that holds for one block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any], workers: int = 4) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 

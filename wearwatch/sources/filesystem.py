@@ -1,10 +1,9 @@
 """Small metadata operations on whatever file system a location names (HDFS, object store, local)."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -32,23 +31,59 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def arrow_uri(spark: SparkSession, location: str) -> str:
-    """The location in the form that PyArrow's file systems take, for tasks that open files themselves."""
-    return quote(re.sub("^s3a:", "s3:", qualified(spark, location)), safe="/:@")
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder."""
     system, path = _locate(spark, folder)
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+class FoundFile(NamedTuple):
+    """A file that `walk` came across. Its ``path`` is relative to the root."""
+
+    path: str
+    length: int
+    system: Any
+    status: Any
+
+    def modified_millis(self) -> int:
+        """When the file was last changed."""
+        return self.status.getModificationTime()
+
+    def read(self) -> bytes:
+        """The whole content."""
+        return _read(self.system, self.status.getPath()) if self.length else b""
+
+
+def walk(spark: SparkSession, root: str) -> Iterator[FoundFile]:
+    """Every file under a folder, whatever its name. HDFS and object stores hand the entries over page by page."""
+    system, start = _locate(spark, root)
+    if system.getUri().getScheme() == "file":
+        # The checksum layer of the local file system hides some names and cannot open others.
+        system = system.getRawFileSystem()
+
+    def below(folder, prefix: str) -> Iterator[FoundFile]:
+        entries = system.listStatusIterator(folder)
+        has_next, next_entry = entries.hasNext, entries.next
+        while has_next():
+            status = next_entry()
+            path = status.getPath()
+            if status.isDirectory():
+                yield from below(path, f"{prefix}{path.getName()}/")
+            else:
+                yield FoundFile(prefix + path.getName(), status.getLen(), system, status)
+
+    return below(start, "")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
-    system, path = _locate(spark, location)
+    return _read(*_locate(spark, location)).decode()
+
+
+def _read(system, path) -> bytes:
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -62,7 +97,13 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft, path):
+    publish(spark, draft.toString(), location)
+
+
+def publish(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    system, path = _locate(spark, location)
+    if system.exists(path) or not system.rename(_locate(spark, draft)[1], path):
         raise FileExistsError(f"{location} was written by another job in the meantime")
 
 

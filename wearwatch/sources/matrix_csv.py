@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.domain import MODEL_TYPES
-from wearwatch.sources.outputs import current_folder, replacing
+from wearwatch.sources.outputs import current_folder, read_notes, replacing
 
 # The header of every file, and the matrix column behind each field.
 HEADER = {"FH": "fh", "FC": "fc", "DM": "dm", "SensorAVG": "sensor_avg", "Label": "label"}
 
 
-def write_matrix_csv(matrix: DataFrame, location: str) -> None:
-    """Replace the CSV folder at a location with the features and labels, without any key columns."""
-    with replacing(matrix.sparkSession, location) as folder:
+def write_matrix_csv(matrix: DataFrame, location: str, drop_tail: bool = True) -> None:
+    """Replace the CSV folder at a location with the features and labels, without any key columns.
+
+    The rule behind the sensor means is noted beside them, so that training can hand it on to the model.
+    """
+    with replacing(matrix.sparkSession, location, drop_tail=drop_tail) as folder:
         matrix.select(*HEADER.values()).toDF(*HEADER).write.csv(folder, header=True)
 
 
@@ -30,6 +33,10 @@ class MatrixCsv:
 
     location: str
 
+    def drops_tail(self, spark: SparkSession) -> bool:
+        """Whether the sensor means leave out each file's final reading. They do, unless it is noted otherwise."""
+        return read_notes(spark, current_folder(spark, self.location)).get("drop_tail", True)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Every field as text, and a ``row_id`` from the line's position, which a retried task repeats.
 

@@ -1,27 +1,60 @@
-"""Outputs that a rerun replaces as a whole and in one step."""
+"""Outputs that appear as a whole and in one step.
 
+By default a rerun replaces the earlier output, and for that the data lies in a numbered folder under the location.
+At a `plain` location the data lies at exactly that place, where any tool can open it, and is never replaced.
+"""
+
+import json
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearwatch.errors import UsageError
+from wearwatch.sources import filesystem
 from wearwatch.sources.commits import CommitLog
 
+PLAIN = "plain:"
+
+# Spark's readers pass over names that start with an underscore.
+_NOTES_FILE = "_notes.json"
+
+
+def plain(location: str) -> str:
+    """The location, marked so that it and all locations under it are written without numbered folders."""
+    return PLAIN + location.removeprefix(PLAIN)
+
 
 @contextmanager
 def replacing(spark: SparkSession, location: str, **notes: Any) -> Iterator[str]:
-    """Give a new folder to write into; it replaces the location's earlier output if the block succeeds."""
-    log = CommitLog(spark, location)
-    folder = log.new_folder()
-    yield f"{log.location}/{folder}"
-    log.commit([folder], **notes)
+    """Give a new folder to write into; with the ``notes``, it becomes the location's output if the block succeeds."""
+    log, is_plain = CommitLog(spark, location.removeprefix(PLAIN)), location.startswith(PLAIN)
+    if is_plain and filesystem.exists(spark, log.location):
+        raise UsageError(f"{log.location} exists already, and a plain output replaces nothing")
+    name = log.new_folder()
+    folder = f"{log.location}.{uuid.uuid4().hex[:12]}.draft" if is_plain else f"{log.location}/{name}"
+    yield folder
+    if notes:
+        filesystem.create_text(spark, f"{folder}/{_NOTES_FILE}", json.dumps(notes, indent=1))
+    if is_plain:
+        filesystem.publish(spark, folder, log.location)
+    else:
+        log.commit([name])
 
 
 def current_folder(spark: SparkSession, location: str) -> str:
-    """Where the data of a location is: its latest output, or the location itself if no job here wrote it."""
-    log = CommitLog(spark, location)
-    return log.current_folders()[0] if log.version else location
+    """Where the data of a location is: its latest numbered folder, or else the location itself."""
+    log = CommitLog(spark, location.removeprefix(PLAIN))
+    return log.current_folders()[0] if log.version else location.removeprefix(PLAIN)
+
+
+def read_notes(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """What the job that wrote a `current_folder` noted about it, if anything."""
+    file = f"{folder}/{_NOTES_FILE}"
+    noted = not filesystem.is_file(spark, folder) and filesystem.exists(spark, file)
+    return json.loads(filesystem.read_text(spark, file)) if noted else {}
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
@@ -29,12 +62,13 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(current_folder(spark, location))
 
 
-def write_table(rows: DataFrame, location: str) -> DataFrame:
+def write_table(rows: DataFrame, location: str, partition_by: str | None = None, **notes: Any) -> DataFrame:
     """Replace the Parquet table at a location, and return the rows as read from the written files."""
     spark = rows.sparkSession
-    with replacing(spark, location) as folder:
-        rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with replacing(spark, location, **notes) as folder:
+        rows.write.parquet(folder, partitionBy=partition_by)
+    written = location.removeprefix(PLAIN) if location.startswith(PLAIN) else folder
+    return spark.read.schema(rows.schema).parquet(written)
 
 
 def write_quarantine(rejected: DataFrame, location: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wearwatch.session import setting
 from wearwatch.sources import filesystem
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -81,7 +82,9 @@ def compacted(rows: DataFrame) -> Iterator[DataFrame]:
 
     A summary of a large table would otherwise leave one tiny file per task.
     """
-    rows.persist(StorageLevel.DISK_ONLY)
+    # Without this, adaptive execution would not split the hot keys of a cached plan's last join.
+    with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist(StorageLevel.DISK_ONLY)
     try:
         rows.write.format("noop").mode("append").save()
         yield rows.coalesce(fitting_file_count(rows))

@@ -1,17 +1,18 @@
 """Stored state of the incremental and streaming jobs: Parquet tables that change together or not at all.
 
-Each table is partitioned by the calendar period of one column, so a change reads and rewrites only the
-periods that it touches. Changes are visible to the `Store` object that made them at once, and to everyone
-else after `Store.commit`.
+Each table is partitioned by the calendar period of one column, so a lookup reads only the periods that it needs.
+A change writes only its own rows, beside those that are there; in a table with keys, readers take the latest rows
+of each key. Changes are visible to the `Store` object that made them at once, and to all others after
+`Store.commit`.
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,17 +24,25 @@ from wearwatch.sources.scratch import small_frame
 
 PERIODS = ("day", "week", "month")
 
-# Each append adds a folder to its periods. This many folders of as many appends each are packed into one.
+# Each change adds a folder to its periods. This many folders of as many changes each are packed into one, so a row
+# is written again only when the number of changes has grown by this factor.
 _PACK_SIZE = 16
 
+# In a table with keys: the number of the change that wrote a row, and whether the row only cancels earlier ones.
+_CHANGE, _CANCELS = "_change", "_cancels"
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a store: its name, its columns as DDL, and the date or time column that partitions it."""
+    """A table in a store: its name, its columns as DDL, and the date or time column that partitions it.
+
+    A table with ``keys`` can be upserted. Equal keys must imply an equal date.
+    """
 
     name: str
     schema: str
     dated_by: str = "day"
+    keys: Sequence[str] = ()
 
     @cached_property
     def struct(self) -> StructType:
@@ -64,8 +73,9 @@ class Store:
         self._log = CommitLog(spark, location)
         self.period: str = self._log.entry.get("period", period)
         self.notes: dict[str, Any] = self._log.entry.get("notes", {})
-        # By table and period: the folders, oldest first, and how many appends each one holds.
+        # By table and period: the folders, oldest first, and how many changes each one holds.
         self._folders: dict[str, dict[str, dict[str, int]]] = self._log.entry.get("tables", {})
+        self._changes: dict[str, int] = self._log.entry.get("changes", {})
 
     @property
     def version(self) -> int:
@@ -77,6 +87,11 @@ class Store:
         """The folder of the store."""
         return self._log.location
 
+    @property
+    def settings(self) -> dict[str, Any]:
+        """The ``job`` that the store belongs to and that job's settings; empty for a new store."""
+        return json.loads(self.notes.get("purpose", "{}"))
+
     def latest(self) -> "Store":
         """The same store opened anew: with all commits so far, and without uncommitted changes."""
         return Store(self.spark, self.location, self.period)
@@ -91,56 +106,59 @@ class Store:
     def commit(self) -> None:
         """Publish all changes made through this object, in one step."""
         in_use = {name for periods in self._folders.values() for names in periods.values() for name in names}
-        self._log.commit(sorted(in_use), period=self.period, notes=self.notes, tables=self._folders)
+        state = {"period": self.period, "notes": self.notes, "tables": self._folders, "changes": self._changes}
+        self._log.commit(sorted(in_use), **state)
+
+    def period_of(self, column: str) -> Column:
+        """The name of the period that a date or time falls in."""
+        day = F.col(column).cast("date")
+        start = day if self.period == "day" else F.trunc(day, self.period)
+        return F.coalesce(start.cast("string"), F.lit("undated")).alias("period")
 
     def periods_of(self, rows: DataFrame, dated_by: str = "day") -> list[str]:
         """The periods that the rows fall in. The calendar bounds their number, however many rows there are."""
-        return [row[0] for row in rows.select(self._period_of(dated_by)).distinct().collect()]
+        return [row[0] for row in rows.select(self.period_of(dated_by)).distinct().collect()]
 
-    def read(self, table: StoredTable, periods: Collection[str] | None = None) -> DataFrame:
-        """The table, or only some of its periods. A table that was never written is empty."""
-        stored = self._folders.get(table.name, {})
-        return self._scan(table, stored if periods is None else {key: stored.get(key, ()) for key in periods})
+    def holds(self, table: StoredTable) -> bool:
+        """Whether anything was written to the table."""
+        return bool(self._folders.get(table.name))
 
-    def candidates(self, table: StoredTable, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """At least the stored rows that share their keys with one of ``rows``. Equal keys must imply an equal date.
+    def read(
+        self,
+        table: StoredTable,
+        periods: Collection[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table, or only some of its periods. A table that was never written is empty.
 
-        Only the periods and the span of time that the rows cover are read, and against a small batch the
-        other stored rows are dropped in the scan instead of being shuffled.
+        ``narrow`` picks rows by their key or date, before the versions of a key are compared.
         """
-        if not self._folders.get(table.name):
-            return self.read(table)
-        day = F.col(table.dated_by).cast("date")
-        size, periods, start, end = rows.agg(
-            F.count("*"),
-            F.collect_set(self._period_of(table.dated_by)),
-            F.min(day).cast("string"),
-            F.date_add(F.max(day), 1).cast("string"),
-        ).first()
-        stored = self.read(table, periods)
-        stamp, kind = F.col(table.dated_by), stored.schema[table.dated_by].dataType
-        in_span = (stamp >= F.lit(start).cast(kind)) & (stamp < F.lit(end).cast(kind))
-        return KeySieve(rows.select(*keys), size).passed(stored.where(in_span | stamp.isNull()))
+        stored = self._folders.get(table.name, {})
+        folders = stored if periods is None else {key: stored.get(key, ()) for key in periods}
+        rows = self._latest(table, folders, narrow)
+        return rows.where(F.col(_CANCELS).isNull()).select(*table.columns) if table.keys else rows
 
     def unseen(self, table: StoredTable, rows: DataFrame, keys: list[str]) -> DataFrame:
         """The rows whose keys the table does not hold yet. Equal keys must imply an equal date."""
-        return _without(rows, self.candidates(table, rows, keys).select(*keys))
+        if not self.holds(table):
+            return rows
+        return _without(rows, Lookup(self, rows, keys, table.dated_by).candidates(table), keys)
 
-    def append(self, table: StoredTable, rows: DataFrame) -> None:
-        """Add rows beside those that are there."""
-        folder, written = self._write(table, rows)
-        stored = self._folders.setdefault(table.name, {})
-        for period in written:
-            stored.setdefault(period, {})[folder] = 1
-        self._pack(table)
+    def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without keys, and return them as read from the written files."""
+        return self._add(table, table.conform(rows))
+
+    def add_distinct(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """Treat the table as a set: add each row that it does not hold yet, once, and return those."""
+        return self.append(table, self.unseen(table, table.conform(rows).distinct(), table.columns))
 
-    def add_distinct(self, table: StoredTable, rows: DataFrame) -> None:
-        """Treat the table as a set: add each row that it does not hold yet, once."""
-        self.append(table, self.unseen(table, table.conform(rows).distinct(), table.columns))
+    def upsert(self, table: StoredTable, rows: DataFrame, cancel: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of all stored rows with their keys. The keys in ``cancel`` lose their old rows too."""
+        self._add(table, self._numbered(table, rows, cancel))
 
     def replace(self, table: StoredTable, rows: DataFrame, periods: Collection[str]) -> None:
         """Make ``rows`` the whole content of the given periods."""
-        folder, written = self._write(table, rows)
+        folder, written = self._write(table, self._numbered(table, rows) if table.keys else table.conform(rows))
         if strays := set(written) - set(periods):
             raise ValueError(f"rows for {table.name} fall outside the replaced periods: {sorted(strays)}")
         stored = self._folders.setdefault(table.name, {})
@@ -148,27 +166,43 @@ class Store:
             stored.pop(period, None)
         stored.update({period: {folder: 1} for period in written})
 
-    def upsert(self, table: StoredTable, rows: DataFrame, keys: DataFrame, periods: Collection[str]) -> None:
-        """Within the periods, take out the stored rows that match ``keys`` and put ``rows`` in."""
-        kept = _without(self.read(table, periods), keys)
-        self.replace(table, kept.unionByName(rows.select(*table.columns)), periods)
+    def _numbered(self, table: StoredTable, rows: DataFrame, cancel: DataFrame | None = None) -> DataFrame:
+        self._changes[table.name] = number = self._changes.get(table.name, 0) + 1
+        rows = table.conform(rows).withColumn(_CANCELS, F.lit(None).cast("boolean"))
+        if cancel is not None:
+            keys = cancel.select(*dict.fromkeys([*table.keys, table.dated_by])).distinct()
+            rows = rows.unionByName(keys.withColumn(_CANCELS, F.lit(True)), allowMissingColumns=True)
+        return rows.withColumn(_CHANGE, F.lit(number).cast("bigint"))
 
-    def _period_of(self, column: str) -> Column:
-        day = F.col(column).cast("date")
-        start = day if self.period == "day" else F.trunc(day, self.period)
-        return F.coalesce(start.cast("string"), F.lit("undated")).alias("period")
+    def _add(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        folder, written = self._write(table, rows)
+        stored = self._folders.setdefault(table.name, {})
+        for period in written:
+            stored.setdefault(period, {})[folder] = 1
+        self._pack(table)
+        return self._scan(table, dict.fromkeys(written, [folder]))
 
     def _scan(self, table: StoredTable, folders: Mapping[str, Iterable[str]]) -> DataFrame:
+        schema = f"{table.schema}, {_CANCELS} boolean, {_CHANGE} bigint" if table.keys else table.schema
         paths = [f"{self.location}/{name}/period={period}" for period, names in folders.items() for name in names]
-        if not paths:
-            return small_frame(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
+
+    def _latest(
+        self, table: StoredTable, folders: Mapping[str, Iterable[str]], narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The folders' rows without the superseded ones. A period's oldest, and largest, folder supersedes none."""
+        rows = narrow(self._scan(table, folders))
+        newer = {period: list(names)[1:] for period, names in folders.items()}
+        if not table.keys or not any(newer.values()):
+            return rows
+        changed = narrow(self._scan(table, newer)).groupBy(*table.keys).agg(F.max(_CHANGE).alias("_last"))
+        return _without(rows, changed, table.keys, F.col(_CHANGE) < F.col("_last"))
 
     def _pack(self, table: StoredTable) -> None:
-        """Keep a stream's many small appends in few files, without rewriting the large old ones each time."""
+        """Keep a stream's many small changes in few files, without rewriting the large old ones each time."""
         stored = self._folders[table.name]
         while crowded := {period: names for period, folders in stored.items() if (names := _packable(folders))}:
-            packed, _ = self._write(table, self._scan(table, crowded))
+            packed, _ = self._write(table, self._latest(table, crowded, lambda rows: rows))
             for period, names in crowded.items():
                 stored[period][packed] = sum(stored[period].pop(name) for name in names)
 
@@ -176,7 +210,7 @@ class Store:
         """Write rows to a new folder; return its name and the periods in it."""
         folder = self._log.new_folder()
         path = f"{self._log.location}/{folder}"
-        dated = table.conform(rows).select("*", self._period_of(table.dated_by))
+        dated = rows.select("*", self.period_of(table.dated_by))
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             # Adaptive execution splits large periods over many tasks and packs small ones into few files.
             dated = dated.hint("rebalance", "period")
@@ -185,13 +219,58 @@ class Store:
         return folder, [name.removeprefix("period=") for name in names if name.startswith("period=")]
 
 
+class Lookup:
+    """The stored rows that share their ``keys`` with one of ``rows``. Equal keys must imply an equal date.
+
+    Only the periods and the span of time that the rows cover are read, and against a small batch the other
+    stored rows are dropped in the scan instead of being shuffled.
+    """
+
+    def __init__(self, store: Store, rows: DataFrame, keys: Sequence[str], dated_by: str = "day") -> None:
+        self.store, self._rows, self._keys, self._dated_by = store, rows, keys, dated_by
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether there are no keys to look up."""
+        return not self._extent.size
+
+    def read(self, table: StoredTable) -> DataFrame:
+        """Exactly a table's rows with these keys."""
+        return self._read(table, lambda rows: self._sieve.exactly(rows))
+
+    def candidates(self, table: StoredTable) -> DataFrame:
+        """At least a table's rows with these keys, for a caller that goes on to join on them."""
+        return self._read(table, lambda rows: self._sieve.passed(rows))
+
+    @cached_property
+    def _extent(self) -> Row:
+        day = F.col(self._dated_by).cast("date")
+        return self._rows.agg(
+            KeySieve.size(self._keys).alias("size"),
+            F.collect_set(self.store.period_of(self._dated_by)).alias("periods"),
+            F.min(day).cast("string").alias("start"),
+            F.date_add(F.max(day), 1).cast("string").alias("end"),
+        ).first()
+
+    @cached_property
+    def _sieve(self) -> KeySieve:
+        return KeySieve(self._rows.select(*self._keys), self._extent.size)
+
+    def _read(self, table: StoredTable, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not self.store.holds(table):
+            return self.store.read(table)
+        stamp, kind = F.col(table.dated_by), table.struct[table.dated_by].dataType
+        in_span = (stamp >= F.lit(self._extent.start).cast(kind)) & (stamp < F.lit(self._extent.end).cast(kind))
+        return self.store.read(table, self._extent.periods, lambda rows: pick(rows.where(in_span | stamp.isNull())))
+
+
 def _packable(folders: Mapping[str, int]) -> list[str]:
     fewest = min(folders.values())
-    smallest = [name for name, appends in folders.items() if appends == fewest]
+    smallest = [name for name, changes in folders.items() if changes == fewest]
     return smallest if len(smallest) >= _PACK_SIZE else []
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match no row of ``keys`` in its columns, null matching null."""
-    matches = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
-    return rows.alias("rows").join(keys.alias("keys"), matches, "left_anti")
+def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str], *conditions: Column) -> DataFrame:
+    """The rows that match none of the others in the keys, null matching null, and in the conditions."""
+    matches = [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in keys]
+    return rows.alias("rows").join(others.alias("others"), [*matches, *conditions], "left_anti")

@@ -13,7 +13,7 @@ from wearwatch.sources import filesystem
 from wearwatch.sources.matrix_csv import MatrixCsv
 from wearwatch.sources.outputs import read_table
 from wearwatch.sources.scratch import checkpointed
-from wearwatch.sources.walk import WalkedTree
+from wearwatch.sources.walk import FileTree, WalkedTree
 
 # Without a fetch size, PostgreSQL hands a task its whole result at once.
 _JDBC_DEFAULTS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
@@ -43,41 +43,6 @@ class Database:
         return spark.read.load(format="jdbc", **options)
 
 
-@dataclass(frozen=True)
-class FileTree:
-    """A folder tree of UTF-8 files, read as one row of ``path``, ``content`` and ``modified_at`` per file.
-
-    Paths are relative to the root. Like every Spark file source it keeps the whole listing in one process, and
-    passes over empty files and names that start with a dot or an underscore. `WalkedTree` does neither.
-    """
-
-    root: str
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The files that are there now."""
-        return self._load(spark, spark.read)
-
-    def stream(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-        """The files as they land."""
-        return self._load(spark, spark.readStream.options(**options))
-
-    def _load(self, spark: SparkSession, reader) -> DataFrame:
-        root = filesystem.qualified(spark, self.root)
-        files = reader.load(
-            root,
-            format="binaryFile",
-            schema="path string, modificationTime timestamp, length bigint, content binary",
-            recursiveFileLookup=True,
-        )
-        # Spark applies filters on the metadata column before it opens any file.
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        return files.select(
-            F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("path"),
-            F.col("content").cast("string"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        )
-
-
 Source = str | Database | FileTree | WalkedTree | MatrixCsv
 """Where a table is. Plain text is the location of a Parquet file or folder."""
 

@@ -1,76 +1,112 @@
-"""Reading a folder tree with more files than Spark could list in one process."""
+"""Folder trees of small UTF-8 files, read as one row of ``path``, ``content`` and ``modified_at`` per file.
 
-from collections.abc import Iterator
+Paths are relative to the root. The executors open the files, through Spark's binary file source.
+"""
+
+import re
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.errors import UsageError
+from wearwatch.session import setting
 from wearwatch.sources import filesystem
-from wearwatch.sources.scratch import checkpointed, small_frame
+from wearwatch.sources.scratch import scratch_location, small_frame
+
+# Spark passes over names that start with a dot or an underscore, and cannot open a name with a colon.
+_UNREAD_NAME = re.compile(r"(?:^|/)(?:[._]|[^/]*:)[^/]*\Z|\._COPYING_\Z")
+_MAX_HELD_BYTES = 64 << 20
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
-class WalkedTree:
-    """A folder tree that the executors list and read, as one row of ``path``, ``content`` and ``modified_at``.
+class FileTree:
+    """A tree that Spark lists at once.
 
-    Every file counts, also an empty one or one whose name starts with a dot or an underscore. A file is opened
-    only if its row passes the filters on path and time. The executors need PyArrow with access to the root.
+    Like every Spark file source it keeps the whole listing in one process, and passes over empty files and names
+    that start with a dot or an underscore. `WalkedTree` does neither.
     """
 
     root: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The files that are there now. The tree is listed level by level, the folders of a level in parallel."""
+        """The files that are there now."""
+        root = filesystem.qualified(spark, self.root)
+        return _load(spark.read, root, root)
+
+    def stream(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+        """The files as they land."""
+        root = filesystem.qualified(spark, self.root)
+        return _load(spark.readStream.options(**options), root, root)
+
+
+@dataclass(frozen=True)
+class WalkedTree:
+    """A tree of any size and shape, even one flat folder, that is handed to Spark ``page_size`` names at a time.
+
+    Every file counts. The few that Spark would pass over are added to their page as the listing meets them.
+    """
+
+    root: str
+    page_size: int = 100_000
+
+    def pages(self, spark: SparkSession) -> Iterator[DataFrame]:
+        """The files that are there now, in one page or more. Only the current page's names are held."""
         if not filesystem.exists(spark, self.root):
             raise UsageError(f"there is no folder at {self.root}")
-        uri = filesystem.arrow_uri(spark, self.root)
-        # A path is tiny beside the work that it stands for, so adaptive execution must not merge these tasks.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        folders, levels = small_frame(spark, [{"path": ""}], "path string"), []
-        while not folders.isEmpty():
-            entries = checkpointed(_entries(uri, folders.repartition(tasks, "path")))
-            levels.append(entries.where(~F.col("is_folder")))
-            folders = entries.where("is_folder").select("path")
-        files = reduce(lambda upper, lower: upper.union(lower), levels).repartition(tasks, "path")
-        modified_at = F.timestamp_micros("modified_micros").cast("timestamp_ntz")
-        return files.select("path", _content(uri, F.col("path")).alias("content"), modified_at.alias("modified_at"))
-
-
-def _entries(uri: str, folders: DataFrame) -> DataFrame:
-    """What lies directly in each of the folders. All paths are relative to the root."""
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
-        tree = fs.SubTreeFileSystem(root, system)
-        for batch in batches:
-            for folder in batch["path"].to_pylist():
-                if found := tree.get_file_info(fs.FileSelector(folder)):
-                    yield pa.record_batch(
-                        {
-                            "path": [entry.path for entry in found],
-                            "is_folder": [entry.type == fs.FileType.Directory for entry in found],
-                            "modified_micros": [(entry.mtime_ns or 0) // 1000 for entry in found],
-                        }
-                    )
-
-    return folders.mapInArrow(list_folders, "path string, is_folder boolean, modified_micros bigint")
-
-
-def _content(uri: str, path: Column) -> Column:
-    @F.arrow_udf("binary")
-    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, root = fs.FileSystem.from_uri(uri)
-
-        def read(name: str) -> bytes:
-            with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                return stream.read()
-
-        for names in batches:
-            yield pa.array([read(name) for name in names.to_pylist()], pa.binary())
-
-    return read_files(path).cast("string")
+        root = filesystem.qualified(spark, self.root).rstrip("/")
+        paths, others, held = [], [], 0
+        for file in filesystem.walk(spark, root):
+            if len(paths) + len(others) == self.page_size or held > _MAX_HELD_BYTES:
+                yield _page(spark, root, paths, others)
+                paths, others, held = [], [], 0
+            if file.length and not _UNREAD_NAME.search(file.path):
+                paths.append(f"{root}/{file.path}")
+            else:
+                others.append({"path": file.path, "content": file.read(), "millis": file.modified_millis()})
+                held += file.length
+        yield _page(spark, root, paths, others)
+
+    def pack(self, spark: SparkSession, folder: str) -> None:
+        """Write all files into a new folder as a Parquet table of few, large files."""
+        for page in self.pages(spark):
+            _append(page, folder)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The files that are there now. All pages but the last are first packed into the shared folder."""
+        pages, packed = self.pages(spark), None
+        last = next(pages)
+        for page in pages:
+            packed = packed or scratch_location(spark, "files")
+            _append(last, packed)
+            last = page
+        return spark.read.parquet(packed).union(last) if packed else last
+
+
+def _load(reader, root: str, paths: str | list[str]) -> DataFrame:
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = reader.load(paths, format="binaryFile", schema=schema, recursiveFileLookup=True)
+    # Spark applies filters on the metadata column before it opens any file.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return files.select(
+        F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("path"),
+        F.col("content").cast("string"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+    )
+
+
+def _page(spark: SparkSession, root: str, paths: list[str], others: list[dict]) -> DataFrame:
+    listed = small_frame(spark, others, "path string, content binary, millis bigint")
+    modified_at = F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_at")
+    rows = listed.select("path", F.col("content").cast("string"), modified_at)
+    if not paths:
+        return rows
+    # By default Spark would start a task for each of up to ten thousand paths, as if they were folders.
+    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        return _load(spark.read.option("__globPaths__", False), root, paths).union(rows)
+
+
+def _append(page: DataFrame, folder: str) -> None:
+    page.hint("rebalance").write.mode("append").parquet(folder)

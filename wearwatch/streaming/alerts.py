@@ -1,18 +1,17 @@
 """Maintenance alerts, raised and withdrawn as sensor files and utilization rows arrive in either order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.domain import AIRCRAFT_DAY
+from wearwatch.functions.labels import is_maintenance
 from wearwatch.jobs import merges
-from wearwatch.models.registry import load_tree
-from wearwatch.operators.matrix import feature_rows
+from wearwatch.models.registry import load_for_scoring
 from wearwatch.sources.store import Store, StoredTable
 from wearwatch.sources.tables import SENSOR_FILES, UTILIZATION, FleetSources
 from wearwatch.streaming.runner import CATCH_UP, Pace, merge_stream
 
-ALERTS = StoredTable("alerts", "aircraft string, day date, probability double, sensor_avg double")
+ALERTS = StoredTable("alerts", "aircraft string, day date, probability double, sensor_avg double", keys=AIRCRAFT_DAY)
 
 
 def start_alerts(
@@ -20,25 +19,25 @@ def start_alerts(
 ) -> StreamingQuery:
     """Score an aircraft-day once both sources have it, and again whenever either adds to it.
 
-    An alert stands while the prediction is Maintenance; a later file can withdraw it.
+    An alert stands while the prediction is Maintenance; a later file can withdraw it. All alerts come from one
+    model: a restart with another first scores every stored day again.
     """
-    tree = load_tree(store.spark, model_location)
-
-    def rescore(state: Store, batch: DataFrame) -> None:
-        merges.merge_arrivals(state, batch)
-        days = merges.StoredDays(state, batch)
-        scores = (
-            feature_rows(days.read(merges.USAGE_VERSIONS), days.means())
-            .groupBy(*AIRCRAFT_DAY, "sensor_avg")
-            .agg(F.max(tree.probability()).alias("probability"), F.bool_or(tree.alarm()).alias("alarm"))
-        )
-        days.replace(ALERTS, scores.where("alarm"))
+    model = load_for_scoring(store.spark, model_location)
+    store = store.opened_for("alerts", drop_tail=model.drop_tail)
+
+    def rescore(days: merges.StoredDays) -> None:
+        days.replace(ALERTS, days.scores(model).where(is_maintenance("predicted_label")))
+
+    if store.notes.setdefault("scored_by", model.identity) != model.identity:
+        rescore(merges.StoredDays(store, store.read(ALERTS)).to_rescore(model))
+        store.commit()
 
     arrivals = merges.arrivals(
         SENSOR_FILES.stream(store.spark, sources.sensor_files, **pace.read_options),
         UTILIZATION.stream(store.spark, sources.utilization, "loaded_at", **pace.read_options),
+        drop_tail=model.drop_tail,
     )
-    return merge_stream(arrivals, store.opened_for("alerts"), rescore, pace)
+    return merge_stream(arrivals, store, lambda state, batch: rescore(merges.merge_arrivals(state, batch)), pace)
 
 
 def standing_alerts(store: Store) -> DataFrame:

@@ -8,12 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.domain import AIRCRAFT_DAY, DEFAULT_RULE, LabelRule
 from wearwatch.functions.labels import label_of
+from wearwatch.jobs.merges import StoredDays
 from wearwatch.operators import events, utilization
+from wearwatch.session import in_parallel
 from wearwatch.sources.store import Store, StoredTable
 from wearwatch.sources.tables import INTERRUPTIONS, UTILIZATION, FleetSources
 from wearwatch.streaming.runner import CATCH_UP, Pace, merge_stream
 
-DAY_LABELS = StoredTable("day_labels", "aircraft string, day date, events bigint, label string")
+DAY_LABELS = StoredTable("day_labels", "aircraft string, day date, events bigint, label string", keys=AIRCRAFT_DAY)
+SERVICE_DAYS = StoredTable("service_days", "aircraft string, day date")
+WARNINGS = StoredTable("warnings", "aircraft string, day date, interruption_id bigint")
 
 
 def start_day_labels(
@@ -21,20 +25,16 @@ def start_day_labels(
 ) -> StreamingQuery:
     """Label each day in service, and relabel it when a late report comes in.
 
-    The two streams meet in an aggregation instead of a stream-stream join. Either may come first, and the
-    state is two counters per aircraft-day, however many rows stand behind them.
+    The two streams meet in stored sets, of days in service and of the days that each event labels. So either may
+    come first, and Spark keeps no state on the executors.
     """
     facts = UTILIZATION.stream(store.spark, sources.utilization, **pace.read_options)
-    log = INTERRUPTIONS.stream(store.spark, sources.interruptions, **pace.read_options)
+    log = INTERRUPTIONS.stream(store.spark, sources.interruptions, "interruption_id", **pace.read_options)
     logged = utilization.valid(facts).select(*AIRCRAFT_DAY, F.lit(False).alias("is_event"))
     warnings = events.warning_days(events.maintenance_events(log, rule), rule.horizon_days)
-    days = (
-        logged.unionByName(warnings.select(*AIRCRAFT_DAY, F.lit(True).alias("is_event")))
-        .groupBy(*AIRCRAFT_DAY)
-        .agg(F.count_if("is_event").alias("events"), F.count_if(~F.col("is_event")).alias("logged"))
-    )
-    labels = days.where(F.col("logged") > 0).withColumn("label", label_of(F.col("events") > 0))
-    return merge_stream(labels, store.opened_for("labels", **asdict(rule)), _upsert_labels, pace)
+    warned = warnings.select(*WARNINGS.columns, F.lit(True).alias("is_event"))
+    both = logged.unionByName(warned, allowMissingColumns=True)
+    return merge_stream(both, store.opened_for("labels", **asdict(rule)), _upsert_labels, pace)
 
 
 def day_labels(store: Store) -> DataFrame:
@@ -42,6 +42,13 @@ def day_labels(store: Store) -> DataFrame:
     return store.latest().read(DAY_LABELS)
 
 
-def _upsert_labels(store: Store, changed: DataFrame) -> None:
-    if periods := store.periods_of(changed):
-        store.upsert(DAY_LABELS, changed, changed.select(*AIRCRAFT_DAY), periods)
+def _upsert_labels(store: Store, batch: DataFrame) -> None:
+    logged, warned = in_parallel(
+        store.spark,
+        lambda: store.add_distinct(SERVICE_DAYS, batch.where(~F.col("is_event"))),
+        lambda: store.add_distinct(WARNINGS, batch.where("is_event")),
+    )
+    days = StoredDays(store, logged.union(warned.select(*AIRCRAFT_DAY)))
+    if not days.is_empty:
+        counted = days.read(SERVICE_DAYS).join(events.per_day(days.read(WARNINGS)), AIRCRAFT_DAY, "left")
+        store.upsert(DAY_LABELS, counted.fillna({"events": 0}).withColumn("label", label_of(F.col("events") > 0)))

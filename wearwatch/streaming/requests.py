@@ -6,18 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.domain import AIRCRAFT_DAY
 from wearwatch.jobs import merges
-from wearwatch.models.registry import load_tree
+from wearwatch.models.registry import SavedModel, load_for_scoring
 from wearwatch.operators import scoring, sensor_files, utilization
 from wearwatch.operators.skew import KeySieve
-from wearwatch.sources.outputs import write_table
-from wearwatch.sources.store import Store, StoredTable
+from wearwatch.sources.outputs import current_folder, write_table
+from wearwatch.sources.store import Lookup, Store, StoredTable
 from wearwatch.sources.tables import REQUESTS, SENSOR_FILES, UTILIZATION, FleetSources
 from wearwatch.streaming.runner import CATCH_UP, Pace, merge_stream
 
 ANSWERS = StoredTable(
     "answers",
     "request_id bigint, requested_at timestamp_ntz, aircraft string, day date, status string, "
-    "predicted_label string, model_id bigint",
+    "predicted_label string, model_id bigint, trained_until date",
     dated_by="requested_at",
 )
 
@@ -29,14 +29,15 @@ def start_answering(
 
     Every aircraft-day is scored once up front, so a micro-batch only looks its answers up.
     """
-    tree = load_tree(store.spark, model_location)
+    model = load_for_scoring(store.spark, model_location)
     files = sensor_files.identify(SENSOR_FILES.read(store.spark, sources.sensor_files))
     usage = utilization.valid(UTILIZATION.read(store.spark, sources.utilization))
-    scored = scoring.day_answers(usage, sensor_files.daily_means(files), tree)
+    scored = scoring.day_answers(usage, sensor_files.daily_means(files, model.drop_tail), model)
     prepared = write_table(scored, f"{store.location}/day_answers")
 
     def respond(state: Store, batch: DataFrame) -> None:
-        _append_answers(state, batch, KeySieve(batch.select(*AIRCRAFT_DAY)).passed(prepared), tree.model_id)
+        answered = scoring.answer(batch, KeySieve(batch.select(*AIRCRAFT_DAY)).passed(prepared))
+        _append_answers(state, answered, batch, model)
 
     return merge_stream(_request_stream(store.spark, requests, pace), store.opened_for("answers"), respond, pace)
 
@@ -44,24 +45,30 @@ def start_answering(
 def start_live_answering(
     store: Store, requests: str, fleet_store: Store, model_location: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Answer each request exactly once, with the newest model and the newest state of the fleet.
+    """Answer each request exactly once, with the newest model and the fleet data that had arrived when it was asked.
 
     ``fleet_store`` is that of the retraining stream or of the matrix refresh. Each micro-batch looks
     up the latest commits, so a new model takes over between two batches without a pause.
     """
-    load_tree(store.spark, model_location)
+    model = load_for_scoring(store.spark, model_location)
 
     def respond(state: Store, batch: DataFrame) -> None:
-        tree = load_tree(state.spark, model_location)
-        days = merges.StoredDays(fleet_store.latest(), batch)
-        scored = scoring.day_answers(days.read(merges.USAGE_VERSIONS), days.means(), tree)
-        _append_answers(state, batch, scored, tree.model_id)
+        nonlocal model
+        folder = current_folder(state.spark, model_location)
+        # A numbered folder never changes, but a plain table of trees may have got a newer one.
+        if folder != model.folder or folder == model_location:
+            model = load_for_scoring(state.spark, model_location)
+        fleet = fleet_store.latest()
+        model.require_rule(fleet.settings.get("drop_tail", model.drop_tail))
+        days = merges.StoredDays(fleet, batch)
+        answered = scoring.answer_as_of(batch, days.read(merges.USAGE_VERSIONS), days.files(), model)
+        _append_answers(state, answered, batch, model)
 
     return merge_stream(_request_stream(store.spark, requests, pace), store.opened_for("answers"), respond, pace)
 
 
 def answers(store: Store) -> DataFrame:
-    """The answers given so far by either stream, each with the id of the model that gave it."""
+    """The answers given so far by either stream, each with the id and ``trained_until`` of its model."""
     return store.latest().read(ANSWERS)
 
 
@@ -69,6 +76,8 @@ def _request_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return scoring.with_day(REQUESTS.stream(spark, source, "requested_at", **pace.read_options))
 
 
-def _append_answers(store: Store, batch: DataFrame, day_answers: DataFrame, model_id: int) -> None:
-    waiting = store.unseen(ANSWERS, batch, ["request_id"])
-    store.append(ANSWERS, scoring.answer(waiting, day_answers).withColumn("model_id", F.lit(model_id)))
+def _append_answers(store: Store, answered: DataFrame, batch: DataFrame, model: SavedModel) -> None:
+    """Store the answers to those of the batch's requests that have none yet."""
+    earlier = Lookup(store, batch, ["request_id"], "requested_at").candidates(ANSWERS)
+    source = {"model_id": F.lit(model.model_id), "trained_until": F.lit(model.trained_until).cast("date")}
+    store.append(ANSWERS, answered.join(earlier, "request_id", "left_anti").withColumns(source))

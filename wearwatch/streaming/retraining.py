@@ -1,17 +1,19 @@
 """Keeping the labelled matrix current, and retraining the tree as its labels mature."""
 
+import math
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.domain import DEFAULT_RULE, LabelRule
 from wearwatch.jobs import merges
 from wearwatch.jobs.matrix import MATRIX
-from wearwatch.models.registry import save_model
-from wearwatch.models.training import decision_tree, fit
-from wearwatch.models.validation import known_before
+from wearwatch.models.registry import load_for_scoring, save_model
+from wearwatch.models.validation import Trial, challenge, known_before
+from wearwatch.sources.scratch import cached
 from wearwatch.sources.store import Store
 from wearwatch.sources.tables import INTERRUPTIONS, SENSOR_FILES, UTILIZATION, FleetSources
 from wearwatch.streaming.runner import CATCH_UP, Pace, merge_stream
@@ -21,13 +23,19 @@ from wearwatch.streaming.runner import CATCH_UP, Pace, merge_stream
 class RetrainPolicy:
     """When labels can be trusted, and when enough has changed to train again.
 
-    The interruption log counts as complete up to ``report_lag_days`` before its latest report. A new tree is
-    trained once that day has moved on by ``every_days``, provided that ``min_rows`` labels are settled.
+    The interruption log counts as complete up to ``report_lag_days`` before its latest report. A candidate is
+    tried once that day has moved on by ``every_days``. The last ``test_days`` with settled labels test it, and it
+    needs ``min_rows`` earlier ones to train on.
     """
 
     report_lag_days: int = 7
     every_days: int = 7
     min_rows: int = 50
+    test_days: int = 14
+
+    def accepts(self, trial: Trial) -> bool:
+        """A candidate has seen newer data, so it wins unless it is worse by more than the test's standard error."""
+        return trial.test_rows > 0 and trial.candidate_correct >= trial.current_correct - math.sqrt(trial.test_rows) / 2
 
 
 WEEKLY = RetrainPolicy()
@@ -41,35 +49,55 @@ def start_retraining(
     policy: RetrainPolicy = WEEKLY,
     rule: LabelRule = DEFAULT_RULE,
 ) -> StreamingQuery:
-    """Merge the three sources into the stored matrix, and save a new model whenever the policy says so.
+    """Merge the three sources into the stored matrix, and let a new tree challenge the saved model when one is due.
 
-    Run `wearwatch.streaming.requests.start_live_answering` beside it to serve each model as it appears.
+    The matrix and every new tree follow the saved model's sensor rule. Run
+    `wearwatch.streaming.requests.start_live_answering` beside this stream to serve each model as it appears.
     """
+    drop_tail = load_for_scoring(store.spark, model_location).drop_tail
 
     def merge(state: Store, batch: DataFrame) -> None:
-        merges.merge_into_matrix(state, batch)
-        # Requests should not wait for training to see the new data.
-        state.commit()
-        _retrain_if_due(state, model_location, policy, rule)
+        merges.update_matrix(merges.merge_arrivals(state, batch))
+        if not batch.where(F.col("source") == merges.FROM_INTERRUPTIONS).isEmpty():
+            # Requests should not wait for training to see the new data.
+            state.commit()
+            _retrain_if_due(state, model_location, policy, rule)
 
     arrivals = merges.arrivals(
         SENSOR_FILES.stream(store.spark, sources.sensor_files, **pace.read_options),
         UTILIZATION.stream(store.spark, sources.utilization, "loaded_at", **pace.read_options),
         INTERRUPTIONS.stream(store.spark, sources.interruptions, "reported_at", **pace.read_options),
         rule,
+        drop_tail,
     )
-    return merge_stream(arrivals, store.opened_for("matrix", **asdict(rule)), merge, pace)
+    return merge_stream(arrivals, store.opened_for("matrix", drop_tail=drop_tail, **asdict(rule)), merge, pace)
 
 
 def _retrain_if_due(store: Store, model_location: str, policy: RetrainPolicy, rule: LabelRule) -> None:
-    latest_report = store.notes["read_until"].get(merges.FROM_INTERRUPTIONS)
-    if not latest_report:
+    """A published model carries its own ``trained_until``, so a batch that is replayed does not publish another."""
+    others = dict(store.notes["latest_arrival"])
+    # The log's clock counts only as far as another source bears it out, or one wrong stamp would settle all labels.
+    now = min(others.pop(merges.FROM_INTERRUPTIONS, ""), max(others.values(), default=""))
+    if not now:
+        return
+    complete_until = date.fromisoformat(now[:10]) - timedelta(days=policy.report_lag_days)
+
+    def too_soon_after(day: date | None) -> bool:
+        return day is not None and (complete_until - day).days < policy.every_days
+
+    last = store.notes.get("last_trial")
+    if too_soon_after(last and date.fromisoformat(last["until"])):
+        return
+    current = load_for_scoring(store.spark, model_location)
+    current.require_rule(store.settings["drop_tail"])
+    if too_soon_after(current.trained_until):
         return
-    complete_until = date.fromisoformat(latest_report[:10]) - timedelta(days=policy.report_lag_days)
-    trained_until = date.fromisoformat(store.notes.get("trained_until", date.min.isoformat()))
-    if (complete_until - trained_until).days < policy.every_days:
+    test_from = complete_until - timedelta(days=rule.horizon_days + policy.test_days - 1)
+    with cached(store.read(MATRIX).where(known_before(complete_until, rule.horizon_days))) as settled:
+        candidate, trial = challenge(current, settled, test_from, rule.horizon_days, policy.min_rows)
+    if candidate is None:
         return
-    settled = store.read(MATRIX).where(known_before(complete_until, rule.horizon_days))
-    if settled.count() >= policy.min_rows:
-        save_model(store.spark, fit(decision_tree(), settled), model_location)
-        store.notes["trained_until"] = complete_until.isoformat()
+    if accepted := policy.accepts(trial):
+        rules = {"drop_tail": current.drop_tail, "trained_until": complete_until}
+        save_model(store.spark, candidate, model_location, current.model_id + 1, **rules)
+    store.notes["last_trial"] = {"until": complete_until.isoformat(), "accepted": accepted, **trial._asdict()}

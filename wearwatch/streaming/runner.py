@@ -44,7 +44,7 @@ CATCH_UP = Pace()
 
 
 def merge_stream(
-    rows: DataFrame, store: Store, merge: Callable[[Store, DataFrame], None], pace: Pace, *, cache: bool = True
+    rows: DataFrame, store: Store, merge: Callable[[Store, DataFrame], object], pace: Pace, *, cache: bool = True
 ) -> StreamingQuery:
     """Apply ``merge`` to each micro-batch and commit its changes together, in a store opened for this stream.
 

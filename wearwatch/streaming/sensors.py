@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wearwatch.functions.dates import hour_of
 from wearwatch.jobs import merges
 from wearwatch.operators import feed, sensor_files
 from wearwatch.operators.feed import FLIGHT
 from wearwatch.operators.tracks import TRACK, without_seen
 from wearwatch.session import in_parallel
 from wearwatch.sources.scratch import cached
-from wearwatch.sources.store import Store, StoredTable
-from wearwatch.sources.tables import SENSOR_FEED, SENSOR_FILES, FileTree
+from wearwatch.sources.store import Lookup, Store, StoredTable
+from wearwatch.sources.tables import SENSOR_FEED, SENSOR_FILES
+from wearwatch.sources.walk import FileTree
 from wearwatch.streaming.runner import CATCH_UP, Pace, merge_stream
 
 LATE_AFTER_HOURS = 2
@@ -24,12 +26,14 @@ FLIGHT_SUMS = StoredTable(
     "flight_sums",
     "flight_id bigint, aircraft string, day date, readings bigint, value_sum double, "
     "last_ts timestamp_ntz, last_value double",
+    keys=FLIGHT,
 )
 HOURLY_SUMS = StoredTable(
     "hourly_sums",
     "aircraft string, hour_start timestamp_ntz, readings bigint, late_readings bigint, "
     "value_sum double, value_max double",
     dated_by="hour_start",
+    keys=["aircraft", "hour_start"],
 )
 LATE_READINGS = StoredTable(
     "late_readings",
@@ -38,10 +42,13 @@ LATE_READINGS = StoredTable(
 )
 
 
-def start_daily_means(store: Store, source: str | FileTree, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_daily_means(
+    store: Store, source: str | FileTree, pace: Pace = CATCH_UP, drop_tail: bool = True
+) -> StreamingQuery:
     """Merge flight files into the stored daily means as they land, however long after the flight."""
     files = sensor_files.identify(SENSOR_FILES.stream(store.spark, source, **pace.read_options))
-    return merge_stream(sensor_files.inspect(files), store.opened_for("daily means"), merges.merge_files, pace)
+    store = store.opened_for("daily means", drop_tail=drop_tail)
+    return merge_stream(sensor_files.inspect(files, drop_tail), store, merges.merge_files, pace)
 
 
 def daily_means(store: Store) -> DataFrame:
@@ -88,18 +95,21 @@ def hourly_stats(store: Store) -> DataFrame:
 @contextmanager
 def _fresh(store: Store, tracks: DataFrame) -> Iterator[DataFrame]:
     """A batch's tracks, cached, without the readings that earlier batches had."""
-    with cached(tracks), cached(without_seen(tracks, store.candidates(SEEN_TRACKS, tracks, TRACK))) as fresh:
-        yield fresh
+    with cached(tracks):
+        seen = Lookup(store, tracks, TRACK, "start").candidates(SEEN_TRACKS)
+        with cached(without_seen(tracks, seen)) as fresh:
+            yield fresh
 
 
 def _merge_flights(store: Store, batch: DataFrame) -> None:
     """Sum up the readings not seen before, and combine those sums with the stored ones of their flights."""
     with _fresh(store, feed.flight_tracks(batch)) as fresh:
-        if periods := store.periods_of(fresh):
-            flights = feed.combine_flight_sums(store.read(FLIGHT_SUMS, periods), feed.flight_sums(fresh))
+        touched = Lookup(store, fresh, FLIGHT)
+        if not touched.is_empty:
+            flights = feed.combine_flight_sums(touched.read(FLIGHT_SUMS), feed.flight_sums(fresh))
             in_parallel(
                 store.spark,
-                lambda: store.replace(FLIGHT_SUMS, flights, periods),
+                lambda: store.upsert(FLIGHT_SUMS, flights),
                 lambda: store.append(SEEN_TRACKS, fresh),
             )
 
@@ -107,11 +117,12 @@ def _merge_flights(store: Store, batch: DataFrame) -> None:
 def _merge_hours(store: Store, tracks: DataFrame) -> None:
     """Add the readings not seen before to the sums of their hours, and set the late ones aside."""
     with _fresh(store, tracks) as fresh:
-        if periods := store.periods_of(fresh, "start"):
-            hours = feed.add_to_hourly_sums(store.read(HOURLY_SUMS, periods), fresh)
+        touched = Lookup(store, fresh.withColumn("hour_start", hour_of(F.col("start"))), HOURLY_SUMS.keys, "start")
+        if not touched.is_empty:
+            hours = feed.add_to_hourly_sums(touched.read(HOURLY_SUMS), fresh)
             in_parallel(
                 store.spark,
-                lambda: store.replace(HOURLY_SUMS, hours, periods),
+                lambda: store.upsert(HOURLY_SUMS, hours),
                 lambda: store.append(SEEN_TRACKS, fresh),
                 lambda: store.append(LATE_READINGS, feed.late_readings(fresh)),
             )
