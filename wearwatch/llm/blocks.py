@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ from wearwatch.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges
 BLOCK_SIZE = 1 << 20
 BLOCK_ROWS = 4096
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -118,6 +119,15 @@ def text_digest() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have rows go to Python four blocks at a time, unless the session has its own limit.
+
+    Spark's default is ten thousand rows, of which a task holds several copies on both sides.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * BLOCK_SIZE)
+
+
 def annotate(
     docs: DataFrame,
     schema: str,
@@ -130,6 +140,7 @@ def annotate(
     ``compute`` gets a block of texts and returns an array or a list per column. To work on something other than
     the text, name that as ``source`` and say with ``split`` how a batch of it is cut into blocks.
     """
+    limit_batches(docs.sparkSession)
     columns = StructType.fromDDL(schema)
     fields = list(to_arrow_type(columns))
 

@@ -23,7 +23,7 @@ from wearwatch.llm.blocks import TextBlock, annotate, slices, text_blocks, text_
 from wearwatch.llm.bloom import perhaps_in
 from wearwatch.llm.components import LINK_SCHEMA, connected_components, spanning_stars
 from wearwatch.llm.minmax_hash import Similarity, band_keys, shingle_sets
-from wearwatch.sources.scratch import Stage, checkpointed, staging
+from wearwatch.sources.scratch import Stage, compact_checkpoint, staging
 
 # Each side of a tile is planned to hold at most so many texts and so many bytes of text.
 TILE_TEXTS = 512
@@ -51,12 +51,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         texts = stage(_texts_of(docs, candidates))
         others = stage(_beside_pivots(members, candidates, stage))
 
-        roots = connected_components(_pivot_links(others, texts, similarity), stage)
+        roots = connected_components(stage(_pivot_links(others, texts, similarity)), stage)
         tiles = _tiles(stage(_rooted(others.drop("pivot"), roots)), stage)
         further = stage(_tile_links(tiles.join(texts, "node"), similarity))
         if not further.isEmpty():
             roots = connected_components(roots.union(further), stage)
-        return checkpointed(_report(signed, stage(_rooted(nodes, roots)), stage))
+        return compact_checkpoint(_report(signed, stage(_rooted(nodes, roots)), stage))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -66,7 +66,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     report = find_near_duplicates(docs, similarity)
     verdicts = report.groupBy("doc_id", "digest", "kept").count()
-    affected = checkpointed(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    affected = compact_checkpoint(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     suspect = perhaps_in(affected, "doc_id")
 
     key = F.struct("doc_id", text_digest().alias("digest")).alias("key")
