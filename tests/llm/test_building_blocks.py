@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 
 from tests.llm.corpus import frame, lowered, words_of
 from tests.support import assert_rows, settings
-from wearwatch.llm import bloom
+from wearwatch.llm import bloom, components
 from wearwatch.llm.blocks import BLOCK_SIZE, TextBlock, slices
 from wearwatch.llm.components import connected_components
 from wearwatch.llm.learning import labelled_sample
@@ -47,10 +47,15 @@ def test_a_bloom_filter_of_any_size_loses_no_key(spark, monkeypatch):
     assert wanted.where(bloom.perhaps_in(wanted, "id")).count() == 2_000
 
 
-def test_a_long_chain_and_a_large_star_are_each_one_component_across_partitions(spark):
+def test_a_long_chain_and_a_large_star_are_each_one_component_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_IN_MEMORY", 20)
     chain = random.Random(1).sample(range(300), 300)
     links = [*zip(chain, chain[1:], strict=False), *((5000, leaf) for leaf in range(1000, 3000)), (7000, 7000)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), staging(spark, "test") as stage:
+    small_pieces = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10",
+    }
+    with settings(spark, small_pieces), staging(spark, "test") as stage:
         roots = connected_components(frame(spark, links, "a long, b long").repartition(8), stage)
         assert_rows(roots, [*((n, 0) for n in range(1, 300)), *((n, 1000) for n in [*range(1001, 3000), 5000])])
 

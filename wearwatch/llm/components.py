@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     """
     stars = links.toDF("node", "root").mapInArrow(_reduce, LINK_SCHEMA)
     while True:
-        stars = stage(stars.repartition("node").mapInArrow(_reduce, LINK_SCHEMA))
+        stars = stage(stars.repartition("node").sortWithinPartitions("node").mapInArrow(_reduce, LINK_SCHEMA))
         if _settled(stars):
             return stars
         above = stage(stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above")))
@@ -51,17 +51,14 @@ def _settled(stars: DataFrame) -> bool:
 
 
 def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, count = [], 0
+    """Stars for each memory load of links. The last node's link is held over, since more of its links may follow."""
+    held, count = [np.zeros((2, 0), np.int64)], 0
     for batch in batches:
-        held.append(batch)
+        held.append(np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]))
         count += len(batch)
         if count >= LINKS_IN_MEMORY:
-            yield _stars_of(held)
-            held, count = [], 0
-    if held:
-        yield _stars_of(held)
-
-
-def _stars_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    links = pa.Table.from_batches(batches)
-    return pa.record_batch(list(spanning_stars(links[0].to_numpy(), links[1].to_numpy())), ["node", "root"])
+            stars = np.stack(spanning_stars(*np.hstack(held)))
+            unfinished = stars[0] == held[-1][0, -1]
+            yield pa.record_batch(list(stars[:, ~unfinished]), ["node", "root"])
+            held, count = [stars[:, unfinished]], 0
+    yield pa.record_batch(list(spanning_stars(*np.hstack(held))), ["node", "root"])
