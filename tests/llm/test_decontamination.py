@@ -54,17 +54,18 @@ def test_texts_of_two_words_give_the_brute_force_result_for_any_gram_and_filter(
 
 def test_ten_words_are_a_leak_and_nine_are_not(spark):
     item = prose("item", 30).split()
-    texts = [" ".join(item[3:12]), " ".join(["x", *item[3:13], "y", *item[10:22]]), " ".join(item[:5]), " ".join(item[5:10])]
+    texts = map(" ".join, [item[3:12], ["x", *item[3:13], "y", *item[10:22]], item[:5], item[5:10]])
     found = find_contamination(numbered(spark, texts), frame(spark, [(1, " ".join(item))], ITEMS)).collect()
     assert {row.doc_id: list(map(tuple, row.passages)) for row in found if row.n_hit} == {1: [(1, 11), (12, 24)]}
 
 
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
-    items = [(1, None), (2, "?!"), (None, "ONE"), (3, LONG_TEXT[-200:]), (4, prose(6)), (4, prose(6)), (5, prose("no id"))]
+    items = [(1, None), (2, "?!"), (None, "ONE"), (3, LONG_TEXT[-200:]), *[(4, prose(6))] * 2, (5, prose("no id"))]
     benchmark, expected = frame(spark, items, ITEMS), brute_force(ODD_ROWS, items)
     assert_rows(find_contamination(odd_docs, benchmark).select(*COLUMNS), expected)
     clean = drop_contaminated(odd_docs, benchmark)
     assert clean.columns == odd_docs.columns
-    assert_rows(clean.select("doc_id", "text"), [row for row, hit in zip(ODD_ROWS, expected, strict=True) if not hit[-1]])
+    not_hit = [row for row, (*_, hit) in zip(ODD_ROWS, expected, strict=True) if not hit]
+    assert_rows(clean.select("doc_id", "text"), not_hit)
     assert drop_contaminated(no_docs, benchmark).collect() == []
     assert drop_contaminated(odd_docs, frame(spark, [], ITEMS)).count() == len(ODD_ROWS)

@@ -17,7 +17,7 @@ from wearwatch.errors import UsageError
 from wearwatch.llm.arrays import Ragged, changes, ranges, sequence_hashes
 from wearwatch.llm.blocks import TextBlock, annotate, byte_class, text_digest
 from wearwatch.llm.bloom import BloomFilter, bloom_filter, perhaps_in
-from wearwatch.sources.scratch import checkpointed, staging
+from wearwatch.sources.scratch import compact_checkpoint, staging
 
 _WORD = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 _WINDOW = np.dtype([("start", np.int32), ("length", np.int32), ("fingerprint", np.uint64), ("content", np.uint64)])
@@ -47,33 +47,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
         suspects = scanned.where(F.size("windows") > 0)
         matches = suspects.select("digest", F.inline("windows")).join(items, _JOIN_KEY)
-        stretch = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-        hits = matches.groupBy("digest").agg(
-            _merged(F.sort_array(F.collect_set(stretch))).alias("passages"),
+        gathered = matches.groupBy("digest").agg(
+            F.collect_set(F.struct("start", "length")).alias("windows"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
+        hits = _with_passages(gathered)
         judged = suspects.drop("windows").join(stage(hits), "digest", "left")
         rows = judged.unionByName(scanned.where(F.size("windows") == 0).drop("windows"), allowMissingColumns=True)
 
-        passages = F.coalesce("passages", F.array())
-        n_hit = F.aggregate(passages, F.lit(0).cast("long"), lambda total, each: total + each["end"] - each["start"])
         report = rows.select(
             "doc_id",
             "digest",
             "n_words",
-            n_hit.alias("n_hit"),
-            passages.alias("passages"),
+            F.zeroifnull("n_hit").alias("n_hit"),
+            F.coalesce("passages", F.array()).alias("passages"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
             F.col("passages").isNotNull().alias("contaminated"),
         )
-        return checkpointed(report)
+        return compact_checkpoint(report)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows in which ``find_contamination`` hits no word, with all their columns. Few clean rows are shuffled."""
     leaked = find_contamination(docs, benchmark, window, gram).where("contaminated")
     suspect = perhaps_in(leaked, "doc_id")
-    digests = checkpointed(leaked.select("digest").distinct())
+    digests = compact_checkpoint(leaked.select("digest").distinct())
     cleared = docs.where(suspect).join(digests, text_digest() == digests["digest"], "left_anti")
     return docs.where(~suspect).union(cleared)
 
@@ -132,13 +130,16 @@ def _by_text(words: Ragged, windows: np.ndarray) -> object:
     return Ragged.from_rows(windows, rows, len(words.lengths)).to_arrow()
 
 
-def _merged(stretches: Column) -> Column:
-    """Sorted stretches, with those that overlap or touch made one."""
+def _with_passages(hits: DataFrame) -> DataFrame:
+    """Replace ``windows`` by ``n_hit``, the number of words that they cover, and by those words' unbroken runs."""
+    words = F.transform("windows", lambda each: F.sequence(each["start"], each["start"] + each["length"] - 1))
 
-    def add(passages: Column, stretch: Column) -> Column:
-        last = F.try_element_at(passages, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], stretch["end"]))
-        extended = F.array_append(F.slice(passages, 1, F.size(passages) - 1), longer)
-        return F.when(stretch["start"] <= last["end"], extended).otherwise(F.array_append(passages, stretch))
+    def without_neighbour(step: int) -> Column:
+        return F.filter("covered", lambda word, place: ~F.get("covered", place + step).eqNullSafe(word + step))
 
-    return F.aggregate(stretches, F.array().cast("array<struct<start: int, end: int>>"), add)
+    def passage(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + 1).alias("end"))
+
+    runs = F.zip_with(without_neighbour(-1), without_neighbour(1), passage)
+    covered = hits.withColumn("covered", F.sort_array(F.array_distinct(F.flatten(words))))
+    return covered.withColumns({"n_hit": F.size("covered").cast("long"), "passages": runs}).drop("windows", "covered")
