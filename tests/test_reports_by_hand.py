@@ -66,7 +66,11 @@ def test_split_leakage(run):
 def test_quarantine_summary(run):
     result = run(
         quality.quarantine_summary,
-        sensor_files=[("x.txt", "", noon(1)), flight_file(PLANE, day(1), 40), flight_file(PLANE, day(2), "", "?", 4, 0)],
+        sensor_files=[
+            ("x.txt", "", noon(1)),
+            flight_file(PLANE, day(1), 40),
+            flight_file(PLANE, day(2), "", "?", 4, 0),
+        ],
         aircraft_utilization=[usage(PLANE, None), usage(PLANE, None), usage(PLANE, day(1))],
         operation_interruptions=[fault(1, 2, aircraft=None), fault(2, 2, aircraft=None, kind="Inspection")],
         archived_matrix=[(1, "1", "1", "1", "40", "maybe"), (2, "1", "1", "1", "40", "Maintenance")],

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Stop, assert_rows, settings
@@ -107,10 +108,10 @@ def test_a_plain_output_lies_at_its_location_appears_whole_and_replaces_nothing(
 
 
 def test_a_staged_table_has_few_files_and_lasts_for_its_block(spark):
-    with scratch.staging(spark, "test") as stage:
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}), scratch.staging(spark, "test") as stage:
         staged = stage(spark.range(100, numPartitions=20))
         (file,) = staged.inputFiles()
-        assert_rows(staged, spark.range(100))
+        assert sorted(pq.read_table(file.removeprefix("file://"))["id"].to_pylist()) == list(range(100))
     assert not Path(file.removeprefix("file:")).parents[1].exists()
 
 

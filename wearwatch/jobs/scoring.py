@@ -42,7 +42,9 @@ def answer_requests(
     return write_table(scoring.answer(asked, answers), output)
 
 
-def score_one(spark: SparkSession, aircraft: str, day_text: str, sources: FleetSources, model_location: str) -> DataFrame:
+def score_one(
+    spark: SparkSession, aircraft: str, day_text: str, sources: FleetSources, model_location: str
+) -> DataFrame:
     """The answer for one aircraft and one ``ddmmyy`` day, with the sensor data behind it.
 
     The pair is pushed into both scans: no other file of a tree is opened, and no other row is parsed.

@@ -70,8 +70,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def fitting_file_count(rows: DataFrame) -> int:
-    """How many files suit rows whose size Spark knows, such as those of a table or a filled cache."""
-    size = int(str(rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """How many files suit the size of the tables, or of the filled cache, that the rows come from."""
+    size = _input_bytes(rows)
     per_core = min(rows.sparkSession.sparkContext.defaultParallelism, size // SMALL_FILE + 1)
     return min(max(per_core, size // FULL_FILE), 2**31 - 1)
 
@@ -82,11 +82,14 @@ def compacted(rows: DataFrame) -> Iterator[DataFrame]:
 
     A summary of a large table would otherwise leave one tiny file per task.
     """
+    if _has_few_tasks(rows):
+        yield rows
+        return
     # Without this, adaptive execution would not split the hot keys of a cached plan's last join.
     with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
         rows.persist(StorageLevel.DISK_ONLY)
     try:
-        rows.write.format("noop").mode("append").save()
+        rows.select().write.format("noop").mode("append").save()
         yield rows.coalesce(fitting_file_count(rows))
     finally:
         rows.unpersist()
@@ -113,3 +116,17 @@ def small_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schem
     columns = StructType.fromDDL(schema)
     table = pa.table({name: [record[name] for record in records] for name in columns.names})
     return spark.createDataFrame(table, columns)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of all that a plan reads, which is huge if it has none."""
+    leaves = rows.select("*")._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+
+
+def _has_few_tasks(rows: DataFrame) -> bool:
+    """Whether the input is at most a split per core, and Spark merges the partitions of small shuffles by itself."""
+    spark = rows.sparkSession
+    conf = spark._jsparkSession.sessionState().conf()
+    merges = conf.adaptiveExecutionEnabled() and conf.coalesceShufflePartitionsEnabled()
+    return merges and _input_bytes(rows) <= spark.sparkContext.defaultParallelism * conf.filesMaxPartitionBytes()
