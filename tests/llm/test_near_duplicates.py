@@ -1,6 +1,7 @@
 """Groups of near copies against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, frame, lowered, prose, with_clashes, words_of
 from tests.support import assert_matches_sql, assert_rows
-from wearwatch.llm import near_duplicates, queries, queries_sql
+from wearwatch.llm import divided_buckets, near_duplicates, queries, queries_sql
 from wearwatch.llm.arrays import Ragged, mix
 from wearwatch.llm.minmax_hash import Similarity, signatures
 from wearwatch.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -47,9 +48,9 @@ def test_minima_with_maxima_are_unbiased_and_vary_less_than_as_many_minima():
     assert both.mean() == pytest.approx(0.5, abs=0.005) and both.var() < 0.8 * minima.var()
 
 
-@pytest.mark.parametrize("tile_texts", [7, near_duplicates.TILE_TEXTS])
+@pytest.mark.parametrize("tile_texts", [7, divided_buckets.TILE_TEXTS])
 def test_drifting_families_of_copies_give_the_components_of_all_pairs(spark, monkeypatch, tile_texts):
-    monkeypatch.setattr(near_duplicates, "TILE_TEXTS", tile_texts)
+    monkeypatch.setattr(divided_buckets, "TILE_TEXTS", tile_texts)
     draw = random.Random(tile_texts)
     texts = [prose(family, 100) for family in range(3)]
     for _ in range(150):
@@ -66,20 +67,34 @@ def test_a_tie_with_the_threshold_links_and_short_texts_are_one_shingle(spark):
     assert_rows(found.select("doc_id", "component_id"), enumerate([0, 0, 2, 3, 4, 4, 6, 7]))
 
 
-def test_a_group_with_a_third_of_all_rows_is_compared_in_linear_time(spark, monkeypatch):
-    draw, compared = random.Random(3), []
-    texts = [edited(prose("hot", 300), n % 2, draw) for n in range(1000)] + [prose(n, 20) for n in range(2000)]
-    for name in ("_pivot_links", "_tile_links"):
+@pytest.fixture
+def compared(monkeypatch) -> Counter:
+    """How many texts are sent to meet a pivot, and how many into tiles."""
+    counts = Counter()
+    for module, name in ((near_duplicates, "_pivot_links"), (divided_buckets, "_tile_links")):
 
-        def counting(rows, *arguments, compare=getattr(near_duplicates, name)):
-            compared.append(rows.drop("bucket").distinct().count())
+        def counting(rows, *arguments, compare=getattr(module, name), name=name):
+            counts[name] += rows.drop("bucket").distinct().count()
             return compare(rows, *arguments)
 
-        monkeypatch.setattr(near_duplicates, name, counting)
+        monkeypatch.setattr(module, name, counting)
+    return counts
+
+
+def test_a_group_with_a_third_of_all_rows_is_compared_in_linear_time(spark, compared):
+    draw = random.Random(3)
+    texts = [edited(prose("hot", 300), n % 2, draw) for n in range(1000)] + [prose(n, 20) for n in range(2000)]
     assert find_near_duplicates(frame(spark, enumerate(texts))).where("kept").count() == 2001
-    pairs, in_tiles = compared
     # The 501 distinct texts of the group make 125,250 pairs.
-    assert pairs < 5 * 501 and in_tiles == 0
+    assert compared["_pivot_links"] < 5 * 501 and compared["_tile_links"] == 0
+
+
+@pytest.mark.parametrize("own_words", [15, 40])
+def test_texts_that_share_only_a_template_reach_no_tile(spark, compared, monkeypatch, own_words):
+    monkeypatch.setattr(divided_buckets, "TILE_TEXTS", 1)
+    texts = [prose("template", 100) + "".join(f" own{n}-{k}" for k in range(own_words)) for n in range(300)]
+    assert find_near_duplicates(frame(spark, enumerate(texts))).where("kept").count() == 300
+    assert compared["_pivot_links"] > 0 and compared["_tile_links"] == 0
 
 
 def test_odd_rows_and_no_rows(spark, no_docs):
@@ -88,5 +103,6 @@ def test_odd_rows_and_no_rows(spark, no_docs):
     assert_rows(find_near_duplicates(docs).drop("digest"), expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), {row for row, verdict in zip(rows, expected, strict=True) if verdict[-1]})
+    firsts = {row for row, (*_, is_first) in zip(rows, expected, strict=True) if is_first}
+    assert_rows(kept.select("doc_id", "text"), firsts)
     assert drop_near_duplicates(no_docs).collect() == []

@@ -49,11 +49,13 @@ def bloom_filter(hashes: DataFrame) -> BloomFilter:
 
 
 def perhaps_in(keys: DataFrame, name: str) -> Column:
-    """A condition that holds for every row whose column ``name`` has a value of that in ``keys``, and few others."""
-    wide = F.col(name) if dict(keys.dtypes)[name] == "binary" else F.col(name).cast("long")
-    known = bloom_filter(keys.select(F.xxhash64(wide)))
+    """A condition that holds for every row whose column ``name`` has a value of that in ``keys``, and few others.
+
+    The column must have the same type on both sides.
+    """
+    known = bloom_filter(keys.select(F.xxhash64(name)))
 
     def probe(hashes: pa.Array) -> pa.Array:
         return pa.array(known.may_hold(hashes.to_numpy().view(np.uint64)))
 
-    return F.arrow_udf(probe, "boolean")(F.xxhash64(wide))
+    return F.arrow_udf(probe, "boolean")(F.xxhash64(name))

@@ -9,9 +9,10 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from wearwatch.llm.arrays import GOLDEN, Ragged, mix, offsets_of, sequence_hashes
-from wearwatch.llm.blocks import TextBlock
+from wearwatch.llm.blocks import TextBlock, text_blocks
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,14 @@ class Similarity:
         band_differs = max(1 - (self.percent / 100) ** self.band_rows, self.miss_rate)
         return self.band_rows * math.ceil(math.log(self.miss_rate) / math.log(band_differs) / 2)
 
-    def reached(self, shared: np.ndarray, left_size: np.ndarray, right_size: np.ndarray) -> np.ndarray:
-        """Whether sets of these sizes with so many common shingles are near copies."""
+    def sets(self, texts: pa.Array) -> Ragged:
+        """The shingle sets of one text or more."""
+        parts = [shingle_sets(block, self.shingle_words) for block in text_blocks(texts)]
+        lengths = np.concatenate([part.lengths for part in parts])
+        return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
+    def reached(self, shared, left_size, right_size):
+        """Whether sets of these sizes with so many common shingles are near copies. Takes arrays or columns."""
         return 100 * shared >= self.percent * (left_size + right_size - shared)
 
 

@@ -3,8 +3,7 @@
 1. Equal texts become one node, and nodes that agree in a band of their min-max signature share a bucket.
 2. Each member of a bucket is compared with one pivot, the bucket's most central member. That is linear in the size
    of the bucket, and settles it if the others end up in one component.
-3. In a bucket that is still divided, the members outside its largest component are compared with all the rest, in
-   tiles of bounded size that each return only a spanning forest.
+3. A bucket that is still divided is searched for all further links; see `wearwatch.llm.divided_buckets`.
 
 The components are therefore those that comparing every two members of every bucket would give. All comparisons
 are on full shingle sets, and only the texts that take part in one are shuffled.
@@ -15,22 +14,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.llm.arrays import GOLDEN, Ragged, offsets_of
-from wearwatch.llm.blocks import TextBlock, annotate, slices, text_blocks, text_digest, whole_text
+from wearwatch.llm.arrays import GOLDEN, Ragged
+from wearwatch.llm.blocks import TextBlock, annotate, slices, text_digest, whole_text
 from wearwatch.llm.bloom import perhaps_in
-from wearwatch.llm.components import LINK_SCHEMA, connected_components, spanning_stars
+from wearwatch.llm.components import connected_components
+from wearwatch.llm.divided_buckets import remaining_links
 from wearwatch.llm.minmax_hash import Similarity, band_keys, shingle_sets
 from wearwatch.sources.scratch import Stage, compact_checkpoint, staging
 
-# Each side of a tile is planned to hold at most so many texts and so many bytes of text.
-TILE_TEXTS = 512
-TILE_BYTES = 4 << 20
-
-_SHINGLES_PER_PRODUCT = 2048
-
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id``, ``digest`` (of the text), ``n_shingles``, ``component_id`` and ``kept``.
@@ -52,8 +46,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         others = stage(_beside_pivots(members, candidates, stage))
 
         roots = connected_components(stage(_pivot_links(others, texts, similarity)), stage)
-        tiles = _tiles(stage(_rooted(others.drop("pivot"), roots)), stage)
-        further = stage(_tile_links(tiles.join(texts, "node"), similarity))
+        further = remaining_links(stage(_rooted(others.drop("pivot"), roots)), texts, similarity, stage)
         if not further.isEmpty():
             roots = connected_components(roots.union(further), stage)
         return compact_checkpoint(_report(signed, stage(_rooted(nodes, roots)), stage))
@@ -122,7 +115,7 @@ def _pivot_links(others: DataFrame, texts: DataFrame, similarity: Similarity) ->
         for batch in batches:
             for rows in slices(sum(pc.binary_length(batch[side]).to_numpy() for side in ("text", "pivot_text"))):
                 pairs = batch[rows]
-                left, right = (_sets(pairs[side], similarity) for side in ("text", "pivot_text"))
+                left, right = (similarity.sets(pairs[side]) for side in ("text", "pivot_text"))
                 linked = similarity.reached(_shared_by_row(left, right), left.lengths, right.lengths)
                 yield pairs.select(["node", "pivot"]).filter(linked)
 
@@ -135,58 +128,6 @@ def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _tiles(members: DataFrame, stage: Stage) -> DataFrame:
-    """The members of divided buckets, dealt so that each outsider meets every member in one tile.
-
-    A tile is named by ``bucket``, ``across`` and ``down``, and ``probes`` marks the outsiders that it compares.
-    Of several buckets with the same members, one is enough.
-    """
-    parts = members.groupBy("bucket", "root").agg(
-        F.count("*").alias("texts"),
-        F.sum("bytes").alias("bytes"),
-        F.bit_xor(F.xxhash64("node")).alias("membership"),
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("texts", "bytes", "root")).alias("largest"),
-        F.sum("texts").alias("texts"),
-        F.sum("bytes").alias("bytes"),
-        F.bit_xor("membership").alias("membership"),
-    )
-    divided = buckets.where("texts > largest.texts").dropDuplicates(["membership", "largest"])
-    plans = divided.select(
-        "bucket",
-        F.col("largest.root").alias("main"),
-        _sides(F.expr("texts - largest.texts"), F.expr("bytes - largest.bytes")).alias("width"),
-        _sides(F.col("texts"), F.col("bytes")).alias("height"),
-    )
-    planned = members.join(stage(plans), "bucket")
-
-    def dealt(rows: DataFrame, own: str, own_count: str, every: str, count: str, probes: bool) -> DataFrame:
-        place = F.pmod(F.xxhash64("node"), F.col(own_count)).alias(own)
-        copies = F.explode(F.sequence(F.lit(0), F.col(count) - 1)).alias(every)
-        return rows.select("bucket", "node", "root", place, copies, F.lit(probes).alias("probes"))
-
-    outsiders = dealt(planned.where("root != main"), "across", "width", "down", "height", True)
-    everyone = dealt(planned, "down", "height", "across", "width", False)
-    seats = outsiders.unionByName(everyone).groupBy("bucket", "across", "down", "node", "root")
-    return seats.agg(F.max("probes").alias("probes"))
-
-
-def _sides(texts: Column, size: Column) -> Column:
-    return F.least(texts, F.ceil(F.greatest(texts / TILE_TEXTS, size / TILE_BYTES)))
-
-
-def _tile_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    def link(tile: pa.Table) -> pa.Table:
-        sets, roots = _sets(tile["text"].combine_chunks(), similarity), tile["root"].to_numpy()
-        probes = np.flatnonzero(tile["probes"].to_numpy())
-        linked = similarity.reached(_shared_with_all(sets, probes), sets.lengths[probes, None], sets.lengths)
-        probe, member = np.nonzero(linked & (roots[probes, None] != roots))
-        return pa.table(list(spanning_stars(roots[probes[probe]], roots[member])), ["node", "root"])
-
-    return tiles.groupBy("bucket", "across", "down").applyInArrow(link, LINK_SCHEMA)
-
-
 def _report(signed: DataFrame, nodes: DataFrame, stage: Stage) -> DataFrame:
     least = stage(nodes.groupBy("root").agg(F.min("doc_id").alias("least")))
     rows = signed.join(nodes.join(least, "root").select("digest", "least"), "digest", "left")
@@ -195,31 +136,7 @@ def _report(signed: DataFrame, nodes: DataFrame, stage: Stage) -> DataFrame:
     return rows.select("doc_id", "digest", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
-def _sets(texts: pa.Array, similarity: Similarity) -> Ragged:
-    parts = [shingle_sets(block, similarity.shingle_words) for block in text_blocks(texts)]
-    lengths = np.concatenate([part.lengths for part in parts])
-    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
-
-
 def _shared_by_row(left: Ragged, right: Ragged) -> np.ndarray:
     """The size of the intersection of the two sets in each row."""
     ours, theirs = (pa.array(side.values + side.rows.astype(np.uint64) * GOLDEN) for side in (left, right))
     return left.sums(pc.is_in(ours, theirs).to_numpy(zero_copy_only=False))
-
-
-def _shared_with_all(sets: Ragged, probes: np.ndarray) -> np.ndarray:
-    """The size of the intersection of each probe with every other set, as products of incidence matrices."""
-    order = np.argsort(sets.values)
-    same = sets.values[order[1:]] == sets.values[order[:-1]]
-    follows, precedes = np.append(False, same), np.append(same, False)
-    rows = sets.rows[order[follows | precedes]]
-    columns = np.cumsum(~follows[follows | precedes]) - 1
-
-    shared = np.zeros((len(probes), len(sets.lengths)))
-    count = columns.max(initial=-1) + 1
-    for first in range(0, count, _SHINGLES_PER_PRODUCT):
-        start, end = np.searchsorted(columns, [first, first + _SHINGLES_PER_PRODUCT])
-        incidence = np.zeros((len(sets.lengths), min(_SHINGLES_PER_PRODUCT, count - first)), np.float32)
-        incidence[rows[start:end], columns[start:end] - first] = 1
-        shared += incidence[probes] @ incidence.T
-    return shared
