@@ -5,12 +5,14 @@ which return just a spanning forest. A bucket that needs several tiles is mostly
 and nothing else. Such members are ruled out first, in linear time, by a bound that loses no link.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.llm.arrays import Ragged
+from wearwatch.llm.arrays import Ragged, signed
 from wearwatch.llm.blocks import TextBlock, annotate
 from wearwatch.llm.bloom import bloom_filter
 from wearwatch.llm.components import LINK_SCHEMA, spanning_stars
@@ -71,16 +73,20 @@ def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity, stage:
     has at least these, and is at least as large as the smallest member of the bucket that is still in the running.
     """
 
-    def shingles(block: TextBlock) -> dict[str, pa.Array]:
-        return {"shingles": shingle_sets(block, similarity.shingle_words).to_arrow()}
+    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = similarity.sets(batch["text"])
+            uses = pa.table({"shingle": signed(sets.values), "root": batch["root"].take(sets.rows)})
+            ends = uses.group_by("shingle", use_threads=False).aggregate([("root", "min"), ("root", "max")])
+            yield from ends.select(["shingle", "root_min", "root_max"]).to_batches()
 
     def sizes(block: TextBlock) -> dict[str, np.ndarray]:
         sets = shingle_sets(block, similarity.shingle_words)
         return {"size": sets.lengths, "common": sets.sums(common.may_hold(sets.values))}
 
     own = stage(members.select("node", "root").distinct().join(texts, "node"))
-    uses = annotate(own, "shingles array<long>", shingles).select("root", F.explode("shingles").alias("shingle"))
-    spread = uses.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_common"))
+    by_shingle = own.mapInArrow(owners, "shingle long, root_min long, root_max long").groupBy("shingle")
+    spread = by_shingle.agg((F.min("root_min") < F.max("root_max")).alias("is_common"))
     common = bloom_filter(stage(spread.where("is_common").select("shingle")))
 
     measured = annotate(own, "size long, common long", sizes).select("node", "size", "common")
