@@ -37,14 +37,16 @@ def test_the_query_beats_the_majority_class_on_its_held_out_labels(spark, sample
 
 def test_the_host_of_a_page_is_metadata(spark):
     docs = frame(spark, [(n, prose(0)) for n in range(200)])
-    pages = frame(spark, [(n, f"https://{'news' if n % 2 else 'bets'}.example/{n}", "Title") for n in range(200)], PAGES)
+    hosts = ["bets.example", "news.example"]
+    pages = frame(spark, [(n, f"https://{hosts[n % 2]}/{n}", "Title") for n in range(200)], PAGES)
     labels = frame(spark, [(n, n % 2) for n in range(100)], "doc_id long, quality int")
     result = classify_quality(docs, labels, pages, fields=[], schedule=Schedule(exchanges=1))
     assert_rows(result.select("doc_id", "kept"), [(n, n % 2 == 1) for n in range(200)])
 
 
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs, odd_labels):
-    pages = frame(spark, [(None, None, None), (1, None, None), (6, "not a url", ""), (6, "http://a.example", "A")], PAGES)
+    odd_pages = [(None, None, None), (1, None, None), (6, "not a url", ""), (6, "http://a.example", "A")]
+    pages = frame(spark, odd_pages, PAGES)
     result = classify_quality(odd_docs.withColumn("source", F.lit(None)), odd_labels, pages, fields=["source"])
     assert_rows(result, [(key, 0.5, 0.5, 0.5, True) for key, _ in ODD_ROWS])
     assert classify_quality(no_docs, odd_labels, pages, fields=[]).collect() == []

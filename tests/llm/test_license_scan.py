@@ -47,7 +47,9 @@ def test_the_query_finds_every_notice_with_built_in_functions_alone(spark, sampl
         "All rights reserved.": RESERVED,
         "Released under the MIT License.": "MIT",
     }
-    expected = [(key, "".join({notices.get(line, "") for line in text.split("\n")})) for key, text in sample_texts.items()]
+    expected = [
+        (key, "".join({notices.get(line, "") for line in text.split("\n")})) for key, text in sample_texts.items()
+    ]
     found = queries.licenses(spark, sample_dir)
     assert_rows(found.select("doc_id", "licenses"), expected)
     assert not re.search("Python|Arrow|Pandas", final_plan(found))

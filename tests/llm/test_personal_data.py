@@ -101,11 +101,12 @@ def test_look_alikes_stay_and_pattern_spans_are_never_lost(spark, tagger):
     ]
     scanned = scan_personal_data(numbered(spark, [*harmless, "é😀x@192.0.2.1!"]), tagger)
     assert in_order(scanned, "redacted_text") == [*harmless, "é😀[EMAIL]!"]
-    assert [tuple(span) for span in in_order(scanned, "spans")[-1]] == [(2, 13, "email", "pattern"), (4, 13, "ip", "pattern")]
+    assert in_order(scanned, "spans")[-1] == [(2, 13, "email", "pattern"), (4, 13, "ip", "pattern")]
 
 
 def test_the_tagger_learns_from_hand_labelled_spans(spark):
-    draw, rows = random.Random(2), [(None, None), ("no spans", None), ("odd spans", [None, (None, 3, "ip"), (0, 3, "?")])]
+    draw = random.Random(2)
+    rows = [(None, None), ("no spans", None), ("odd spans", [None, (None, 3, "ip"), (0, 3, "?")])]
     for number in range(300):
         before, value = prose(number, 5), f"{draw.randrange(1000, 9999)}/{draw.randrange(100_000, 999_999)}"
         rows.append((f"{before} {value} {prose(-number, 5)}", [(len(before) + 1, len(before) + 12, "phone")]))

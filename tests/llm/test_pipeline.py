@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, ODD_ROWS, digest, frame, prose
 from tests.support import assert_rows
+from wearwatch.llm.__main__ import main
 from wearwatch.sources import scratch
 
 LEAK = prose("benchmark", 20)
@@ -46,14 +47,21 @@ def test_every_stage_takes_effect_even_if_executors_are_lost_all_along(spark, fo
     result = corpus_pipeline.run(spark, folder)
     kept = {n: prose(n) for n in range(0, 60, 2)} | {105: f"{prose(105)} [SECRET]"}
     expected = [(key, text, len(text), digest([text]), True) for key, text in kept.items()]
-    assert_rows(result.selectExpr("doc_id", "text", "n_chars", "decoded_sha256", "n_tokens = size(token_ids)"), expected)
+    checked = ["doc_id", "text", "n_chars", "decoded_sha256", "n_tokens = size(token_ids)"]
+    assert_rows(result.selectExpr(*checked), expected)
 
 
-@pytest.mark.parametrize(("stage", "dropped"), list(zip(corpus_pipeline.STAGES, [7, 1, 0, 0, 0], strict=True)))
+# The first stage drops the seven texts of under fifty words and the one in capitals, the second a repeated row.
+@pytest.mark.parametrize(("stage", "dropped"), list(zip(corpus_pipeline.STAGES, [8, 1, 0, 0, 0], strict=True)))
 def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, odd_docs, no_docs, stage, dropped):
     _, function = stage
     result = function(spark, odd_docs, folder)
-    passed_on = [name for name in CLASHING if name != "token_ids"]
-    assert_rows(result.select(*(f"`{name}`" for name in passed_on)), [("mine",) * len(passed_on)] * (len(ODD_ROWS) - dropped))
+    passed_on = [f"`{name}`" for name in CLASHING if name != "token_ids"]
+    assert_rows(result.select(*passed_on), [("mine",) * len(passed_on)] * (len(ODD_ROWS) - dropped))
     assert result.dtypes == odd_docs.dtypes or stage == corpus_pipeline.STAGES[-1]
     assert function(spark, no_docs, folder).collect() == []
+
+
+def test_the_command_line_writes_a_query(spark, folder, out):
+    main(["secrets", f"--data={folder}", f"--output={out}"])
+    assert_rows(spark.read.parquet(out).where("n_assign > 0").select("doc_id"), [(105,)])
