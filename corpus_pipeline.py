@@ -14,12 +14,12 @@ from wearwatch.llm.piece_codec import encode_and_decode
 from wearwatch.llm.quality_rules import fit_ngram_model, judge_quality
 from wearwatch.llm.queries import read, standard_piece_model, token_summary
 from wearwatch.llm.secret_scan import scan_secrets
-from wearwatch.sources.scratch import scratch_location, staging
+from wearwatch.sources.scratch import scratch_folder, scratch_location
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, too repetitive or poor by the n-gram model. Null and empty texts are too short."""
-    model = fit_ngram_model(docs, read(spark, sf_dir, "labels"))
+    model = fit_ngram_model(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
     return judge_quality(_packed(docs), model).where("kept").select("row.*")
 
 
@@ -69,12 +69,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     output = output or scratch_location(spark, "corpus")
     docs = read(spark, sf_dir, "documents")
-    *earlier, last = (function for _, function in STAGES)
-    with staging(spark, "corpus-stages") as write_and_read:
-        for function in earlier:
-            docs = write_and_read(function(spark, docs, sf_dir))
-        last(spark, docs, sf_dir).write.parquet(output)
-    return spark.read.parquet(output)
+    with scratch_folder(spark, "corpus-stages") as folder:
+        for name, function in STAGES:
+            location = output if name == STAGES[-1][0] else f"{folder}/{name}"
+            function(spark, docs, sf_dir).write.parquet(location)
+            docs = spark.read.parquet(location)
+    return docs
 
 
 def _packed(docs: DataFrame) -> DataFrame:
