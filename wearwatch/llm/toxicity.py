@@ -23,7 +23,6 @@ MIN_TOXIC_TEXTS = 2
 MAX_USES_PER_TEXT = 8
 
 _FOLDS = range(5)
-_ROWS_PER_TASK = 2000
 
 
 @dataclass(frozen=True)
@@ -54,13 +53,16 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 10_00
 
         *without_fold, lexicon = _lexicons(sample, base_rate)
         folds = (_with_features(sample.where(F.col("fold") == f), without_fold[f], "features") for f in _FOLDS)
-        rows = stage(reduce(DataFrame.union, folds).drop("text")).coalesce(total // _ROWS_PER_TASK + 1)
+        rows = stage(reduce(DataFrame.union, folds).drop("text"))
+        # In one fixed order, equally good splits are decided alike on every run. The sample's bound keeps this small.
+        rows = rows.coalesce(1).sortWithinPartitions(vector_to_array(F.col("features")), "label")
         booster = GBTClassifier(maxIter=trees, maxDepth=3, maxBins=128, stepSize=0.3, minInstancesPerNode=2, seed=0)
         fitted = booster.fit(rows.where("fold != 0"))
 
         # A faint copy of the diagonal leaves the trees' own probability in force where the fold has no rows.
         diagonal = docs.sparkSession.range(0, 3, 1, 1).selectExpr("id / 2 as raw", "id / 2 as label", "0.5d as weight")
-        observed = _with_chance(rows.where("fold = 0"), fitted, "features", "raw").select("raw", "label", F.lit(1.0))
+        by_chance = _with_chance(rows.where("fold = 0"), fitted, "features", "raw").groupBy("raw")
+        observed = by_chance.agg(F.avg("label"), F.count("*")).coalesce(1)
         calibration = IsotonicRegression(featuresCol="raw", weightCol="weight").fit(diagonal.union(observed))
         return ToxicityModel(base_rate, lexicon, fitted, calibration)
 
