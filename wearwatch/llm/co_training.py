@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from wearwatch.llm.arrays import Ragged
 from wearwatch.llm.blocks import CAPITAL, LETTER, TextBlock, annotate, byte_class
-from wearwatch.llm.learning import Example, HashedModel, agreed_labels, fit_hashed_model, fit_logistic
+from wearwatch.llm.learning import Example, HashedModel, agreed_labels, drawn, fit_hashed_model, fit_logistic, lot
 from wearwatch.llm.text_counts import text_counts
-from wearwatch.sources.scratch import checkpointed, staging
+from wearwatch.sources.scratch import compact_checkpoint, staging
 
 VIEWS = ("content", "metadata")
 BUCKETS = 1 << 16
@@ -59,13 +59,13 @@ def classify_quality(
     """
     with staging(docs.sparkSession, "co-training") as stage:
         rows = stage(_views(docs, pages, fields).join(agreed_labels(labels, "quality"), "doc_id", "left"))
-        labelled = _drawn(rows.where("label is not null"), schedule.max_labelled, salt=0)
+        labelled = _sample(rows.where("label is not null"), schedule.max_labelled, salt=0)
         guessed = {view: {} for view in VIEWS}
         models, held_out = _fit_views(labelled, guessed)
 
         for exchange in range(1, schedule.exchanges + 1):
             sure = _confident(_with_log_odds(rows.where("label is null"), models), schedule.confidence)
-            for row in _drawn(sure, schedule.guesses, salt=exchange):
+            for row in _sample(sure, schedule.guesses, salt=exchange):
                 guessed[row["learner"]][row["doc_id"]] = _example(row["buckets"], row["label"])
             models, held_out = _fit_views(labelled, guessed)
 
@@ -77,7 +77,7 @@ def classify_quality(
             *(_chance(each).alias(f"{view}_score") for view, each in zip(VIEWS, odds, strict=True)),
             _chance(combined).alias("score"),
         )
-        return checkpointed(scores.withColumn("kept", F.col("score") >= 0.5))
+        return compact_checkpoint(scores.withColumn("kept", F.col("score") >= 0.5))
 
 
 def _views(docs: DataFrame, pages: DataFrame | None, fields: Sequence[str]) -> DataFrame:
@@ -141,8 +141,8 @@ def _fact(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}="), value.cast("string"))
 
 
-def _drawn(rows: DataFrame, limit: int, salt: int) -> list[dict]:
-    return rows.orderBy(F.xxhash64(F.lit(salt), *rows.columns)).limit(limit).toArrow().to_pylist()
+def _sample(rows: DataFrame, limit: int, salt: int) -> list[dict]:
+    return drawn(rows, limit, lot(F.lit(salt), *rows.columns)).to_pylist()
 
 
 def _example(buckets: Sequence[int], label: float) -> Example:

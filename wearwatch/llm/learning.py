@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm.arrays import Ragged
 from wearwatch.llm.blocks import whole_text
+from wearwatch.sources.scratch import cached
 
 # A training row: its distinct hash buckets, their values as a vector of length one, and its label.
 Example = tuple[np.ndarray, np.ndarray, float]
@@ -38,6 +40,21 @@ def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
     return spread.where("label = highest").drop("highest")
 
 
+def lot(*values: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the values."""
+    return F.abs(F.xxhash64(*values) / 2.0**63)
+
+
+def drawn(rows: DataFrame, limit: int, by: Column) -> pa.Table:
+    """The ``limit`` rows with the least `lot`.
+
+    They are counted and thinned first; otherwise each of a cluster's tasks would send that many to one place.
+    """
+    with cached(rows):
+        likely = rows.where(by <= (2 * limit + 100) / max(rows.count(), 1))
+        return likely.orderBy(by).limit(limit).toArrow()
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """``doc_id``, ``label`` and whole ``text`` of at most ``max_rows`` labelled documents.
 
@@ -46,8 +63,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     present = agreed_labels(labels, column).join(texts, "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    chosen = docs.sparkSession.createDataFrame(drawn(present, max_rows, lot("doc_id")), present.schema)
+    return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wearwatch.llm.blocks import text_blocks, whole_text
+from wearwatch.llm.learning import lot
 from wearwatch.llm.personal_patterns import KINDS, pattern_spans
 from wearwatch.llm.spans import SPAN_LIST, Span
 
@@ -82,7 +83,7 @@ _DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io")
 
 
 def weakly_labelled(docs: DataFrame, max_passages: int = 6000) -> DataFrame:
-    """``text`` and ``spans`` of at most ``max_passages`` passages, drawn by hash from the whole corpus.
+    """``text`` and ``spans`` of at most ``max_passages`` distinct passages, drawn by hash from the whole corpus.
 
     Those in which the patterns find something are ``LABELLED_WEIGHT`` times as likely to be drawn and stay as they
     are. The others receive the made-up values.
@@ -101,8 +102,9 @@ def weakly_labelled(docs: DataFrame, max_passages: int = 6000) -> DataFrame:
             rows = [row if row["spans"] else _with_values(row["text"]) for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    passages = docs.select(whole_text().alias("text")).mapInArrow(cut, schema)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / F.when(F.size("spans") > 0, LABELLED_WEIGHT).otherwise(1)
+    likely = docs.where(lot("doc_id", "text") <= LABELLED_WEIGHT * max_passages / max(docs.count(), 1))
+    passages = likely.select(whole_text().alias("text")).mapInArrow(cut, schema).distinct()
+    draw = lot("text") / F.when(F.size("spans") > 0, LABELLED_WEIGHT).otherwise(1)
     return passages.orderBy(draw, "text").limit(max_passages).mapInArrow(fill, schema)
 
 
