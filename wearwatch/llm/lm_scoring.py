@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from wearwatch.errors import UsageError
 from wearwatch.llm.arrays import Ragged, changes, tally
-from wearwatch.llm.blocks import TextBlock, annotate, text_blocks, whole_text
+from wearwatch.llm.blocks import TextBlock, annotate, limit_batches, text_blocks, whole_text
 from wearwatch.llm.context_tree import DEPTHS, byte_grams, gram_probabilities
-from wearwatch.sources.scratch import checkpointed, staging
+from wearwatch.sources.scratch import compact_checkpoint, staging
 
 COUNTS_IN_MEMORY = 1_500_000
 
@@ -75,7 +75,7 @@ def score_texts(docs: DataFrame, learn_from: Column, depth: int = 3, max_broadca
             "score",
             (F.col("score") * -math.log2(10) / F.col("n_grams")).alias("bits_per_byte"),
         )
-        return checkpointed(report)
+        return compact_checkpoint(report)
 
 
 def _tokens(block: TextBlock) -> Ragged:
@@ -101,6 +101,7 @@ def _key_counts(rows: DataFrame, depth: int) -> DataFrame:
         if held:
             yield _summed(held)
 
+    limit_batches(rows.sparkSession)
     partial = rows.select("text", "held_out").mapInArrow(count, "key long, count long, uses long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
 

@@ -49,7 +49,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _id_remainder(5) == 0
     scored = score_toxicity(docs, fit_toxicity_model(docs, read(spark, data_dir, "labels").where(~held_out)))
     predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted)
+    return _report(scored, held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     judged = judge_quality(docs, fit_ngram_model(docs, read(spark, data_dir, "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
+    return _report(judged, *counts, "base_failed", "kept", "quality_probability")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of SentencePiece tokens in each document, with digests of the ids and of their decoded text."""
     coded = encode_and_decode(read(spark, data_dir, "documents"), standard_piece_model())
-    return coded.select("doc_id", *token_summary())
+    return _report(coded, *token_summary())
 
 
 def token_summary() -> list[Column]:
@@ -130,6 +130,11 @@ def token_summary() -> list[Column]:
     ]
 
 
+def _report(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """A few small values per document, packed so that writing them does not leave a tiny file per scan task."""
+    return rows.select("doc_id", *columns).hint("rebalance")
+
+
 def _id_remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
@@ -157,8 +162,8 @@ def _span_report(found: DataFrame, kinds: Sequence[str], order: Callable[[Column
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda span: span["found_by"] == BY_PATTERN)
-    return found.select(
-        "doc_id",
+    return _report(
+        found,
         *map(count, kinds),
         _list_digest(written(base)).alias("base_sha256"),
         F.array_join(written(F.col("spans")), ",").alias("spans"),
