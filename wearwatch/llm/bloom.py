@@ -58,4 +58,5 @@ def perhaps_in(keys: DataFrame, name: str) -> Column:
     def probe(hashes: pa.Array) -> pa.Array:
         return pa.array(known.may_hold(hashes.to_numpy().view(np.uint64)))
 
-    return F.arrow_udf(probe, "boolean")(F.xxhash64(name))
+    # Declared nondeterministic only to keep the optimizer from moving a later join in front of it.
+    return F.arrow_udf(probe, "boolean").asNondeterministic()(F.xxhash64(name))

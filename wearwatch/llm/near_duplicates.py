@@ -82,17 +82,23 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _distinct_texts(signed: DataFrame) -> DataFrame:
-    """Per text with words, the row with the least id, which stands for all its copies."""
+    """Per text with words, the row with the least id, which stands for all its ``copies``."""
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "node", "bytes")).alias("first")
-    texts = signed.where("n_shingles > 0").groupBy("digest").agg(first)
-    return texts.select("digest", "first.doc_id", "first.node", "first.bytes")
+    texts = signed.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
+    return texts.select("digest", "copies", "first.doc_id", "first.node", "first.bytes")
 
 
 def _bucket_members(signed: DataFrame, nodes: DataFrame, stage: Stage) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's ``size``, for buckets of more than one node."""
-    entries = signed.join(nodes, "node", "left_semi").select("node", F.explode("buckets").alias("bucket"))
-    shared = stage(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    return entries.where(perhaps_in(shared, "bucket")).join(shared, "bucket")
+    """``bucket``, ``node`` and the bucket's ``size``, for buckets of more than one node.
+
+    Only the signatures of texts with copies are shuffled to pick the one that stands for them.
+    """
+    copied = perhaps_in(nodes.where("copies > 1"), "digest")
+    distinct = signed.where(~copied).unionByName(signed.where(copied).join(nodes, "node", "left_semi"))
+    entry = F.explode("buckets").alias("bucket")
+    shared = stage(distinct.select(entry).groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    likely = signed.select("node", entry).where(perhaps_in(shared, "bucket"))
+    return likely.join(nodes, "node", "left_semi").join(shared, "bucket")
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
