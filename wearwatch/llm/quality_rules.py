@@ -70,6 +70,7 @@ def judge_quality(docs: DataFrame, model: HashedModel, thresholds: Thresholds =
 def _features(block: TextBlock) -> tuple[Ragged, np.ndarray]:
     """Per text, its hash buckets and the root of each one's share of the n-grams: a vector of length one."""
     words, points = block.words(), block.code_points
+    # A key is the text's row above its bucket. A block has few enough rows for that to fit 32 bits.
     first_bucket = np.arange(len(block) + 1, dtype=np.uint32) << BUCKET_BITS
     keys = []
     for length in WORD_NGRAMS:
