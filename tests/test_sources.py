@@ -151,6 +151,15 @@ def test_a_walk_finds_every_file_whatever_its_name(spark, tmp_path):
     assert_rows(tables.SENSOR_FILES.read(spark, WalkedTree(str(tmp_path))), expected)
 
 
+def test_a_walk_reaches_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    texts = {"empty": "", "_late/.hidden": "é", "a/b/c.csv": "deep"}
+    for path, text in texts.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(text.encode())
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.walked.link./tree", tmp_path.as_uri())
+    assert_rows(WalkedTree("viewfs://walked/tree", page_size=2).read(spark).select("path", "content"), texts.items())
+
+
 def test_one_flat_folder_is_listed_in_bounded_pages_and_read_in_the_jvm(spark, tmp_path):
     texts = {f"{number}.csv": "x" * (number % 10) for number in range(45)}
     for name, text in texts.items():

@@ -1,9 +1,12 @@
 """Small metadata operations on whatever file system a location names (HDFS, object store, local)."""
 
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from functools import partial
+from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -38,41 +41,47 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 class FoundFile(NamedTuple):
-    """A file that `walk` came across. Its ``path`` is relative to the root."""
+    """A file that `walk` came across: its ``path`` relative to the root, its length, and ways to ask for more."""
 
     path: str
     length: int
-    system: Any
-    status: Any
-
-    def modified_millis(self) -> int:
-        """When the file was last changed."""
-        return self.status.getModificationTime()
-
-    def read(self) -> bytes:
-        """The whole content."""
-        return _read(self.system, self.status.getPath()) if self.length else b""
+    modified_millis: Callable[[], int]
+    read: Callable[[], bytes]
 
 
 def walk(spark: SparkSession, root: str) -> Iterator[FoundFile]:
-    """Every file under a folder, whatever its name. HDFS and object stores hand the entries over page by page."""
+    """Every file under a folder, whatever its name, without ever holding the whole listing of a folder."""
     system, start = _locate(spark, root)
-    if system.getUri().getScheme() == "file":
-        # The checksum layer of the local file system hides some names and cannot open others.
-        system = system.getRawFileSystem()
-
-    def below(folder, prefix: str) -> Iterator[FoundFile]:
-        entries = system.listStatusIterator(folder)
-        has_next, next_entry = entries.hasNext, entries.next
-        while has_next():
-            status = next_entry()
-            path = status.getPath()
-            if status.isDirectory():
-                yield from below(path, f"{prefix}{path.getName()}/")
-            else:
-                yield FoundFile(prefix + path.getName(), status.getLen(), system, status)
-
-    return below(start, "")
+    uri = system.makeQualified(start).toUri()
+    return _walk_mounted(uri.getPath(), "") if uri.getScheme() == "file" else _walk_remote(system, start, "")
+
+
+def _walk_remote(system, folder, prefix: str) -> Iterator[FoundFile]:
+    """HDFS and object stores hand the entries over page by page."""
+    entries = system.listStatusIterator(folder)
+    while entries.hasNext():
+        status = entries.next()
+        path = status.getPath()
+        name = prefix + path.getName()
+        if status.isDirectory():
+            yield from _walk_remote(system, path, f"{name}/")
+        else:
+            yield FoundFile(name, status.getLen(), status.getModificationTime, partial(_read, system, path))
+
+
+def _walk_mounted(folder: str, prefix: str) -> Iterator[FoundFile]:
+    """Hadoop's local file system would list a folder all at once, hide some names and fail to open others."""
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if entry.is_dir():
+                yield from _walk_mounted(entry.path, f"{prefix}{entry.name}/")
+            elif entry.is_file():
+                yield _mounted_file(entry, prefix)
+
+
+def _mounted_file(entry: os.DirEntry, prefix: str) -> FoundFile:
+    status = entry.stat()
+    return FoundFile(prefix + entry.name, status.st_size, lambda: status.st_mtime_ns // 10**6, Path(entry).read_bytes)
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -65,7 +65,8 @@ class WalkedTree:
             if file.length and not _UNREAD_NAME.search(file.path):
                 paths.append(f"{root}/{file.path}")
             else:
-                others.append({"path": file.path, "content": file.read(), "millis": file.modified_millis()})
+                content = file.read() if file.length else b""
+                others.append({"path": file.path, "content": content, "millis": file.modified_millis()})
                 held += file.length
         yield _page(spark, root, paths, others)
 
