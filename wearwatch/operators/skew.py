@@ -42,6 +42,8 @@ class KeySieve:
             (size,) = keys.agg(self.size(keys.columns)).first()
         self._few = size <= MAX_BROADCAST_KEYS
         self._keys = F.broadcast(keys) if self._few else keys
+        self._hashes = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted")))
+        self._same_hash = F.xxhash64(*wanted.columns) == F.col("_wanted")
         self._match = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns]
 
     @staticmethod
@@ -56,7 +58,7 @@ class KeySieve:
 
     def passed(self, rows: DataFrame) -> DataFrame:
         """At least the rows with a wanted key, without a shuffle. For thinning rows before an exact join."""
-        return self.exactly(rows) if self._few else rows
+        return rows.join(self._hashes, self._same_hash, "semi") if self._few else rows
 
 
 def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
