@@ -2,15 +2,27 @@
 
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, in_order, numbered, prose
 from tests.support import assert_rows, final_plan
 from wearwatch.llm import queries
-from wearwatch.llm.license_catalog import ALL_RIGHTS_RESERVED, RESTRICTED, TEXTS, KnownLicense
-from wearwatch.llm.license_scan import scan_licenses
+from wearwatch.llm.license_catalog import ALL_RIGHTS_RESERVED, RESTRICTED, TEXTS, KnownDigest, KnownLicense
+from wearwatch.llm.license_scan import canonical_digest, scan_licenses
 
 RESERVED = ALL_RIGHTS_RESERVED.license_id
 
+# The long licences by the names of their files on a Debian system.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+LONG_LICENSES = {
+    "Artistic": "Artistic-1.0-Perl",
+    **{name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()},
+    **{name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()},
+}
+
 
 def as_comment(text: str) -> str:
     """The text in capitals and British spelling, wrapped anew inside a comment, under copyright lines."""
@@ -25,6 +37,25 @@ def test_every_known_text_is_recognised_whole_in_another_layout(spark):
     assert_rows(found, [(number, [name], True) for number, name in enumerate(TEXTS)])
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
+def test_long_licences_are_recognised_whole_with_and_without_their_appendix(spark):
+    cases = {}
+    for file, name in LONG_LICENSES.items():
+        text = (SYSTEM_LICENSES / file).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        respelt = "Copyright 2024 Example Ltd\n" + textwrap.indent(text.replace("icense", "icence").upper(), "# ")
+        cases |= dict.fromkeys([text, terms, respelt], name)
+    found = scan_licenses(numbered(spark, cases)).drop("category")
+    assert_rows(found, [(number, [name], True) for number, name in enumerate(cases.values())])
+    amended = numbered(spark, [f"{text}\nNot for commercial use." for text in cases])
+    assert scan_licenses(amended).where("is_license_text").isEmpty()
+
+
+def test_every_known_text_is_told_from_its_relatives_within_a_longer_text(spark):
+    docs = numbered(spark, [f"{prose(1)}\n\n{as_comment(text)}\n\n{prose(2)}" for text in TEXTS.values()])
+    assert_rows(scan_licenses(docs).drop("category"), [(number, [name], False) for number, name in enumerate(TEXTS)])
+
+
 def test_notices_and_headers_are_found_within_longer_texts_and_resemblance_is_not_enough(spark):
     cases = {
         f"The MIT License (MIT)\n\nCopyright 2020 Example\n\n{TEXTS['MIT']}": (["MIT"], "permissive", True),
@@ -61,6 +92,15 @@ def test_a_catalog_of_ones_own(spark):
     assert in_order(scan_licenses(docs, catalog), "licenses") == [["LicenseRef-House"], []]
 
 
+def test_a_text_known_by_its_digest_has_that_licence_and_none_that_it_quotes(spark):
+    text = "House terms. Do not mark files with\nSee the other terms."
+    (digest,) = spark.range(1).select(canonical_digest(F.lit(text))).first()
+    catalog = [KnownDigest("House", RESTRICTED, digest), KnownLicense("Other", RESTRICTED, "See the other terms.")]
+    docs = numbered(spark, [text.upper(), f"Old {text}"])
+    assert in_order(scan_licenses(docs, catalog), "licenses") == [["House"], ["Other"]]
+    assert in_order(scan_licenses(docs, catalog[:1]), "licenses") == [["House"], []]
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert_rows(scan_licenses(odd_docs), [(key, [], None, False) for key, _ in set(ODD_ROWS)])
     assert scan_licenses(no_docs).collect() == []

@@ -1,5 +1,6 @@
 """Licence texts, standard file headers and one-line notices, under their SPDX identifiers."""
 
+from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
@@ -16,6 +17,16 @@ class KnownLicense(NamedTuple):
     text: str
 
 
+class KnownDigest(NamedTuple):
+    """A licence that is known only as a whole, by the ``canonical_digest`` of its text."""
+
+    license_id: str
+    category: str
+    digest: str
+
+
+Catalog = Sequence[KnownLicense | KnownDigest]
+
 ALL_RIGHTS_RESERVED = KnownLicense("LicenseRef-All-Rights-Reserved", RESTRICTED, "All rights reserved.")
 
 # Each licence's category and the names that notices call it by, besides its identifier.
@@ -23,14 +34,21 @@ _LICENSES = {
     "0BSD": (PERMISSIVE, "Zero-Clause BSD"),
     "AGPL-3.0": (COPYLEFT, "AGPLv3", "GNU Affero General Public License, version 3"),
     "Apache-2.0": (PERMISSIVE, "Apache License 2.0", "Apache License, Version 2.0"),
+    "Artistic-1.0-Perl": (WEAK_COPYLEFT, "Perl Artistic License"),
     "BSD-2-Clause": (PERMISSIVE, "2-Clause BSD", "Simplified BSD"),
     "BSD-3-Clause": (PERMISSIVE, "3-Clause BSD", "New BSD"),
     "CC0-1.0": (PUBLIC_DOMAIN, "CC0", "CC0 1.0 Universal"),
+    "GFDL-1.2": (COPYLEFT, "GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3": (COPYLEFT, "GNU Free Documentation License, version 1.3"),
+    "GPL-1.0": (COPYLEFT, "GPLv1", "GNU General Public License, version 1"),
     "GPL-2.0": (COPYLEFT, "GPLv2", "GNU GPL v2", "GNU General Public License, version 2"),
     "GPL-3.0": (COPYLEFT, "GPLv3", "GNU GPL v3", "GNU General Public License, version 3"),
     "ISC": (PERMISSIVE,),
+    "LGPL-2.0": (WEAK_COPYLEFT, "LGPLv2", "GNU Library General Public License, version 2"),
+    "LGPL-2.1": (WEAK_COPYLEFT, "LGPLv2.1", "GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": (WEAK_COPYLEFT, "LGPLv3", "GNU Lesser General Public License, version 3"),
     "MIT": (PERMISSIVE, "MIT License (MIT)"),
+    "MPL-1.1": (WEAK_COPYLEFT, "Mozilla Public License 1.1", "Mozilla Public License, version 1.1"),
     "MPL-2.0": (WEAK_COPYLEFT, "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
     "Unlicense": (PUBLIC_DOMAIN,),
     "Zlib": (PERMISSIVE,),
@@ -149,9 +167,45 @@ TEXTS = {
     "Zlib": _ZLIB,
 }
 
+# The canonical digests of the long licences, from the texts that Debian ships. A second digest is that of the text
+# up to "END OF TERMS AND CONDITIONS", since many projects leave the appendix out.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": (
+        "9d17d09ee49be7fefa8018e47a2111eea0eb3ff57bc916b90362a4fa49669dd5",
+        "eba3b1c800b4c59939b8fff04f91a116171d4dc89a79e1cdd2939fcce8d1ff10",
+    ),
+    "Artistic-1.0-Perl": ("e6a9745e82046b2d2ceaa423b9f00093bf398fc1afc093bc69ecfd125444a068",),
+    "CC0-1.0": ("b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a",),
+    "GFDL-1.2": ("7f23da36bd530a94196084104523d667840cad10668bc6eeb6259a94470935c4",),
+    "GFDL-1.3": ("3e06188912f380184d42128c682e132b57d2cd48a6800613fe2b04a76cb482ed",),
+    "GPL-1.0": (
+        "8daa9de8fae3d292c95eaa0b44526a6974b7b08f042e93dbe2eee6ea00c834ac",
+        "d66848f66ef3477ffb27587c5dbdb27e72bec7841a765d1dd16d90572baa32c8",
+    ),
+    "GPL-2.0": (
+        "574a76f1a2b6ee53c2886f83cdbece179a0cc7a84c73c4bc5662166017248788",
+        "62825bf6b7dad28660f64f86e18acbabff5082c6c485d2cf003f8b3bd6324a7b",
+    ),
+    "GPL-3.0": (
+        "dbed971556a35dc0821e6a445f0677b87e9305e8a32178570a30686586fa73e3",
+        "0d4adfa22599af30bd6ca61be4016f1a3f24cd8ee938c3df9c41e643633819dc",
+    ),
+    "LGPL-2.0": (
+        "fd835ac95829e47a2e7ca6bb70093bb10862055557ea9748264c7d6e05519211",
+        "9717686b6e5807558d0879cab6ad123710f0f91ee34326cab04fbbe2e618abad",
+    ),
+    "LGPL-2.1": (
+        "2dc81aa2abffce34e63c9d0afdc1586af6d1b139890903d5b7aeeb1078ba3767",
+        "bde87bdcf1ea77c3ae18885ebdd7e6afae75b12be23ad19e69abe012db45e744",
+    ),
+    "LGPL-3.0": ("b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59",),
+    "MPL-1.1": ("95eca212fb947922ee77f794fbc9f789838011202055e7f7072c734f20fc8cb9",),
+    "MPL-2.0": ("78d7818a7d2babcccb99f66b300f4416d7336deb262526fdddfb0b5a93c967fe",),
+}
+
 
-def known_licenses() -> list[KnownLicense]:
-    """The texts with and without a title, and the usual notices for every name of every licence."""
+def known_licenses() -> Catalog:
+    """The short texts with and without a title, the long ones' digests, and the usual notices for every name."""
     known = [ALL_RIGHTS_RESERVED]
     subjects = ["", *(f"This {subject} is " for subject in _SUBJECTS)]
     for license_id, (category, *names) in _LICENSES.items():
@@ -161,4 +215,5 @@ def known_licenses() -> list[KnownLicense]:
         if text := TEXTS.get(license_id):
             wordings += [text, *(f"{title}\n\n{text}" for title in titles)]
         known += [KnownLicense(license_id, category, wording) for wording in wordings]
+        known += [KnownDigest(license_id, category, digest) for digest in LONG_TEXT_DIGESTS.get(license_id, ())]
     return known

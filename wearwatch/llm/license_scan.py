@@ -1,12 +1,10 @@
 """Name the licences of documents by looking up digests of their canonical text. Only built-in functions are used."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.llm.blocks import text_digest, whole_text
-from wearwatch.llm.license_catalog import ALL_RIGHTS_RESERVED, CATEGORIES, KnownLicense, known_licenses
+from wearwatch.llm.license_catalog import ALL_RIGHTS_RESERVED, CATEGORIES, Catalog, known_licenses
 from wearwatch.sources.scratch import small_frame
 
 # Spellings and wordings that count as the same in a licence, each with the one that stands for both.
@@ -43,51 +41,68 @@ def canonical_lines(text: Column) -> Column:
     return F.regexp_replace(plain, r"[^a-z\n\p{L}\p{N}]++", "")
 
 
-def scan_licenses(docs: DataFrame, catalog: Sequence[KnownLicense] | None = None) -> DataFrame:
+def canonical_digest(text: Column) -> Column:
+    """The digest by which a whole text is looked up, as a catalog's ``KnownDigest`` states it."""
+    return _digest(canonical_lines(text))
+
+
+def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     """Per document: ``doc_id``, its sorted ``licenses``, their strictest ``category`` and ``is_license_text``.
 
     The entire text is looked up in the catalog, by default ``known_licenses()``; ``is_license_text`` says that it
-    was found. So is each entire paragraph and line, which finds notices and headers within longer texts. Nothing
-    matches by resemblance: one changed word makes another licence. "All rights reserved" is reported only where no
-    licence grants anything.
+    was found, and the document then has that licence alone, whatever it quotes. Each entire line, paragraph and pair
+    of neighbouring paragraphs is looked up too, which finds notices and headers within longer texts. Nothing matches
+    by resemblance: one changed word makes another licence. "All rights reserved" is reported only where no licence
+    grants anything.
 
     A null or empty text, like any other without a match, has no licences and a null category. Long texts are read
     whole. Rows equal in id (or null) and text are reported once. Other columns are ignored; no rows give no rows.
     """
     texts = docs.select("doc_id", text_digest().alias("document"), canonical_lines(whole_text()).alias("lines"))
     entire = F.regexp_replace("lines", _LEADING_RESERVATION, "")
-    parts = F.concat(F.array(entire), F.array_remove(_paragraphs(), F.col("lines")), F.split("lines", "\n"))
+    passages = F.when(F.col("lines").contains("\n\n"), _passages()).otherwise(F.array())
+    parts = F.concat(F.array(entire), passages, F.split("lines", "\n"))
     units = texts.select("doc_id", "document", F.posexplode(parts).alias("place", "part"))
     units = units.select("doc_id", "document", (F.col("place") == 0).alias("entire"), _digest("part").alias("digest"))
 
     # The catalog is a list in the caller's memory, and its digests are smaller than it.
     known = F.broadcast(_digests(docs.sparkSession, known_licenses() if catalog is None else catalog))
-    found = F.col("license").isNotNull()
-    matches = units.join(known, "digest", "left").where(F.col("entire") | found)
+    matches = units.join(known, "digest", "left").where(F.col("entire") | F.col("license").isNotNull())
     gathered = matches.groupBy("doc_id", "document").agg(
         F.sort_array(F.collect_set("license")).alias("found"),
-        F.bool_or(F.col("entire") & found).alias("is_license_text"),
+        F.collect_set(F.when(F.col("entire"), F.col("license"))).alias("whole"),
     )
+    is_text = F.size("whole") > 0
     grants = F.filter("found", lambda each: each["id"] != ALL_RIGHTS_RESERVED.license_id)
-    standing = F.when(F.size(grants) > 0, grants).otherwise(F.col("found"))
+    standing = F.when(is_text, F.col("whole")).when(F.size(grants) > 0, grants).otherwise(F.col("found"))
     category = F.get(F.lit(list(CATEGORIES)), F.array_max(standing["strictness"]))
-    return gathered.select("doc_id", standing["id"].alias("licenses"), category.alias("category"), "is_license_text")
-
-
-def _digests(spark: SparkSession, catalog: Sequence[KnownLicense]) -> DataFrame:
-    """The ``digest`` of each wording and of its long paragraphs, where that belongs to just one ``license``."""
-    records = [{"id": name, "strictness": CATEGORIES.index(kind), "text": text} for name, kind, text in catalog]
-    entries = small_frame(spark, records, "id string, strictness int, text string")
-    texts = entries.select(F.struct("id", "strictness").alias("license"), canonical_lines(F.col("text")).alias("lines"))
-    telling = F.filter(_paragraphs(), lambda paragraph: F.length(paragraph) >= MIN_PARAGRAPH_LETTERS)
-    parts = texts.select("license", F.explode(F.array_append(telling, F.col("lines"))).alias("part"))
-    owners = parts.groupBy(_digest("part").alias("digest")).agg(F.collect_set("license").alias("owners"))
+    verdict = standing["id"].alias("licenses"), category.alias("category"), is_text.alias("is_license_text")
+    return gathered.select("doc_id", *verdict)
+
+
+def _digests(spark: SparkSession, catalog: Catalog) -> DataFrame:
+    """Each stated ``digest`` and those of the wordings and their long passages, if it has just one ``license``."""
+    records = [
+        {"strictness": CATEGORIES.index(entry.category), "text": None, "digest": None} | entry._asdict()
+        for entry in catalog
+    ]
+    entries = small_frame(spark, records, "license_id string, strictness int, text string, digest string")
+    named = F.struct(F.col("license_id").alias("id"), "strictness").alias("license")
+    texts = entries.select(named, "digest", canonical_lines(F.col("text")).alias("lines"))
+    telling = F.filter(_passages(), lambda passage: F.length(passage) >= MIN_PARAGRAPH_LETTERS)
+    parts = texts.select("license", "digest", F.explode_outer(F.array_append(telling, F.col("lines"))).alias("part"))
+    by_digest = parts.groupBy(F.coalesce("digest", _digest("part")).alias("digest"))
+    owners = by_digest.agg(F.collect_set("license").alias("owners"))
     return owners.where(F.size("owners") == 1).select("digest", F.col("owners")[0].alias("license"))
 
 
-def _paragraphs() -> Column:
-    return F.split("lines", "\n\n+")
+def _passages() -> Column:
+    """Each paragraph, alone and with the next. A licence that only omits a clause of another differs in a pair."""
+    paragraphs = F.split("lines", "\n\n+")
+    following = F.slice(paragraphs, 2, F.size(paragraphs))
+    pairs = F.zip_with(paragraphs, following, lambda first, second: F.concat(first, second))
+    return F.concat(paragraphs, F.array_compact(pairs))
 
 
-def _digest(lines: str) -> Column:
+def _digest(lines: Column | str) -> Column:
     return F.sha2(F.replace(lines, F.lit("\n"), F.lit("")), 256)
