@@ -74,6 +74,14 @@ def test_a_key_in_padding_or_at_the_end_of_a_long_text_is_masked_and_harmless_st
     assert in_order(scanned, "redacted_text") == [*harmless, "[SECRET]", '[SECRET]"', f"{LONG_TEXT} [SECRET]"]
 
 
+def test_a_random_key_that_touches_a_known_shape_is_masked_too(spark):
+    # All three keys are made up for the test.
+    access, hexadecimal, key = "AKIA" + "Q7" * 8, "5f" * 16, "q8Zr2LmX0vTb7KdW4nYc9HsJ3pGf6AeU"
+    docs = numbered(spark, [f"{access}/{key}", f"use {key}_{hexadecimal}_{key} now", f"builds/nightly/{hexadecimal}"])
+    expected = ["[SECRET][SECRET]", "use [SECRET][SECRET][SECRET] now", "builds/nightly/[SECRET]"]
+    assert in_order(scan_secrets(docs), "redacted_text") == expected
+
+
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     scanned = scan_secrets(odd_docs).select("doc_id", "spans", "redacted_text", "kept")
     assert_rows(scanned, [(key, [], text, "mine") for key, text in ODD_ROWS])

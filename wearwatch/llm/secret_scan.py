@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wearwatch.llm.blocks import TextBlock
-from wearwatch.llm.spans import Span, beside, mark
+from wearwatch.llm.spans import Span, gaps, mark
 
 PATTERN_KINDS = ("assign", "access", "hex")
 ENTROPY = "entropy"
@@ -77,9 +77,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``spans`` (start, end, kind, found_by), in order of position, and ``redacted_text`` to every row.
 
-    The known shapes are always reported, each kind leftmost and without overlap. Every other run of key
-    characters is a candidate. It is reported whole, as kind ``entropy``, if some window of it lies within a
-    character class and reaches that class's entropy (a tie counts), unless the allow-list names it.
+    The known shapes are always reported, each kind leftmost and without overlap. Every run of key characters
+    outside them is a candidate, even if it touches one. It is reported whole, as kind ``entropy``, if some window of
+    it lies within a character class and reaches that class's entropy (a tie counts), unless the allow-list names it.
 
     A null or empty text has no spans and stays as it is. Each row is scanned by its whole text alone, so null ids
     and repeated rows need no care. Other columns stay, unless they have the name of a new one. No rows give no rows.
@@ -101,8 +101,9 @@ def scan_secrets(
     def find(block: TextBlock) -> dict[int, list[Span]]:
         found = {row: sorted(_known_shapes(text)) for row, text in block.containing(any_sign)}
         for row, text in block.containing(candidates.pattern):
-            random = (Span(*hit.span(), ENTROPY, ENTROPY) for hit in candidates.finditer(text) if is_secret(hit[0]))
-            found[row] = beside(found.get(row, []), random)
+            known = found.get(row, [])
+            hits = (hit for start, end in gaps(known, len(text)) for hit in candidates.finditer(text, start, end))
+            found[row] = sorted(known + [Span(*hit.span(), ENTROPY, ENTROPY) for hit in hits if is_secret(hit[0])])
         return found
 
     return mark(docs, find, lambda span: MASK)

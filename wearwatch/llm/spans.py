@@ -1,7 +1,7 @@
 """Marked stretches of a text, and the text with those stretches masked."""
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 from typing import Any, NamedTuple
 
@@ -31,6 +31,17 @@ def beside(certain: Iterable[Span], further: Iterable[Span]) -> list[Span]:
     return sorted(ordered + [span for span in further if reach[bisect_left(starts, span.end)] <= span.start])
 
 
+def gaps(spans: Sequence[Span], length: int) -> Iterator[tuple[int, int]]:
+    """The start and end of each stretch of a text that none of the spans covers. The spans are in order."""
+    done = 0
+    for span in spans:
+        if span.start > done:
+            yield done, span.start
+        done = max(done, span.end)
+    if done < length:
+        yield done, length
+
+
 def masked(text: str, spans: Sequence[Span], mask: Callable[[Span], str]) -> str:
     """The text with a mask in place of each span. The spans are in order, and overlapping ones share a mask."""
     parts, done = [], 0
