@@ -5,15 +5,20 @@ and ``benchmark``. All but the last return the columns of ``docs``. The operator
 rows and other special cases; in every stage no rows give no rows, and extra columns pass through unchanged.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearwatch.errors import UsageError
 from wearwatch.llm.decontamination import drop_contaminated
 from wearwatch.llm.near_duplicates import drop_near_duplicates
 from wearwatch.llm.piece_codec import encode_and_decode
 from wearwatch.llm.quality_rules import fit_ngram_model, judge_quality
 from wearwatch.llm.queries import read, standard_piece_model, token_summary
 from wearwatch.llm.secret_scan import scan_secrets
+from wearwatch.sources import filesystem
+from wearwatch.sources.outputs import current_folder, read_notes, write_table
 from wearwatch.sources.scratch import scratch_folder, scratch_location
 
 
@@ -61,20 +66,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, work: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents. Each is written as Parquet, which the next one reads.
 
     The last is written to ``output``, which must not exist, or else to a new folder under ``spark.checkpoint.dir``.
-    The tables in between are removed at the end.
+    The tables in between are removed at the end, unless they are given a ``work`` folder. A stopped run that is
+    started again with that folder goes on after its last finished stage, or starts over if an input file changed.
     """
     output = output or scratch_location(spark, "corpus")
-    docs = read(spark, sf_dir, "documents")
-    with scratch_folder(spark, "corpus-stages") as folder:
-        for name, function in STAGES:
-            location = output if name == STAGES[-1][0] else f"{folder}/{name}"
-            function(spark, docs, sf_dir).write.parquet(location)
-            docs = spark.read.parquet(location)
-    return docs
+    if filesystem.exists(spark, output):
+        raise UsageError(f"{output} exists already")
+    docs, source = read(spark, sf_dir, "documents"), _input_state(spark, sf_dir) if work else sf_dir
+    with nullcontext(work) if work else scratch_folder(spark, "corpus-stages") as folder:
+        for name, function in STAGES[:-1]:
+            location = f"{folder}/{name}"
+            if read_notes(spark, current_folder(spark, location)).get("made_from") != source:
+                write_table(function(spark, docs, sf_dir), location, made_from=source)
+            source = current_folder(spark, location)
+            docs = spark.read.parquet(source)
+        _, last = STAGES[-1]
+        last(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def _input_state(spark: SparkSession, sf_dir: str) -> str:
+    """A hash of the paths, sizes and times of each table's files. No column of theirs is read."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    listings = (read(spark, sf_dir, table).select(file).distinct() for table in ("documents", "labels", "benchmark"))
+    return ",".join(str(files.agg(F.bit_xor("file")).first()[0]) for files in listings)
 
 
 def _packed(docs: DataFrame) -> DataFrame:
