@@ -1,10 +1,13 @@
 """The stages on a corpus with one planted case for each. The credential is made up for the test."""
 
+import shutil
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, ODD_ROWS, digest, frame, prose
-from tests.support import assert_rows
+from tests.support import Stop, assert_rows
+from wearwatch.errors import UsageError
 from wearwatch.llm.__main__ import main
 from wearwatch.sources import scratch
 
@@ -51,6 +54,36 @@ def test_every_stage_takes_effect_even_if_executors_are_lost_all_along(spark, fo
     assert_rows(result.selectExpr(*checked), expected)
 
 
+def test_a_stopped_run_goes_on_where_it_was_unless_an_input_changed(spark, folder, tmp_path, monkeypatch):
+    data, work, ran, failing = str(shutil.copytree(folder, tmp_path / "data")), str(tmp_path / "work"), [], {2}
+
+    def dropping(number: int):
+        def function(_spark, docs, _folder):
+            ran.append(number)
+            if number in failing:
+                raise Stop
+            return docs.where(f"doc_id != {number}")
+
+        return f"without_{number}", function
+
+    def stages_run(output: str) -> list[int]:
+        ran.clear()
+        result = corpus_pipeline.run(spark, data, str(tmp_path / output), work)
+        assert_rows(result.select("doc_id"), [(key,) for key in [*range(4, 60), *PLANTED]])
+        return ran
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(number) for number in range(4)])
+    with pytest.raises(Stop):
+        stages_run("first")
+    failing.clear()
+    assert stages_run("first") == [2, 3]
+    with pytest.raises(UsageError, match="exists already"):
+        stages_run("first")
+    assert ran == []
+    frame(spark, [(2, prose(2))], "item_id long, text string").write.parquet(f"{data}/benchmark.parquet", "append")
+    assert stages_run("second") == [0, 1, 2, 3]
+
+
 # The first stage drops the seven texts of under fifty words and the one in capitals, the second a repeated row.
 @pytest.mark.parametrize(("stage", "dropped"), list(zip(corpus_pipeline.STAGES, [8, 1, 0, 0, 0], strict=True)))
 def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, odd_docs, no_docs, stage, dropped):
