@@ -7,7 +7,8 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, frame, lowered, numbered, prose
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, settings
+from wearwatch.errors import UsageError
 from wearwatch.llm import bloom, queries, queries_sql
 from wearwatch.llm.decontamination import drop_contaminated, find_contamination
 
@@ -48,8 +49,27 @@ def test_texts_of_two_words_give_the_brute_force_result_for_any_gram_and_filter(
 
     docs = [(n, text(draw.randrange(40))) for n in range(300)]
     items = [(n % 12, text(length)) for n, length in enumerate([0, 4, 7, 8, 9, 9, 10, 10, 11, *range(20, 26)])]
-    found = find_contamination(frame(spark, docs), frame(spark, items, ITEMS), gram=gram)
-    assert_rows(found.select(*COLUMNS), brute_force(docs, items))
+    corpus, benchmark, expected = frame(spark, docs), frame(spark, items, ITEMS), brute_force(docs, items)
+    assert_rows(find_contamination(corpus, benchmark, gram=gram).select(*COLUMNS), expected)
+    assert_rows(drop_contaminated(corpus, benchmark, gram=gram), [docs[key] for key, *_, hit in expected if not hit])
+
+
+def test_an_instruction_shared_by_many_items_is_not_paired_with_each_of_its_occurrences(spark):
+    """Pairing would give 21 windows x 10,000 occurrences x 20,000 items, over four billion rows."""
+    instruction = prose("instruction", 30)
+    items = [(n, f"{instruction} {n}") for n in range(20_000)] + [(-1, prose("other"))]
+    docs = list(enumerate([f"{instruction} x " * 10_000, f"{instruction} 7 {prose('other')}", prose("clean")]))
+    corpus, benchmark = frame(spark, docs), frame(spark, items, ITEMS)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = find_contamination(corpus, benchmark).select("doc_id", "n_hit", "item_ids")
+        assert_rows(found, [(0, 300_000, list(range(20_000))), (1, 111, list(range(-1, 20_000))), (2, 0, [])])
+        assert_rows(drop_contaminated(corpus, benchmark), docs[2:])
+
+
+@pytest.mark.parametrize("operator", [find_contamination, drop_contaminated])
+def test_a_gram_longer_than_the_window_is_refused(spark, no_docs, operator):
+    with pytest.raises(UsageError, match="gram"):
+        operator(no_docs, frame(spark, [], ITEMS), window=4, gram=5)
 
 
 def test_ten_words_are_a_leak_and_nine_are_not(spark):

@@ -3,10 +3,12 @@
 The fingerprint of a window of words is the least hash among its k-grams. Neighbouring windows mostly share it, so
 a text has few fingerprints, yet two texts with a whole window in common always have one in common. Documents look
 their fingerprints up in a filter of the benchmark's. Each hit is extended to the windows that chose it, and only
-these are shuffled and joined with the benchmark's windows. The benchmark may be of any size.
+these are shuffled and joined with the benchmark's distinct windows. The benchmark may be of any size.
+
+A window names the set of items that have it by one hash, its ``owners``. So an instruction that thousands of items
+repeat matches each of its occurrences once, and its items are listed once per text.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from wearwatch.errors import UsageError
 from wearwatch.llm.arrays import Ragged, changes, ranges, sequence_hashes
 from wearwatch.llm.blocks import TextBlock, annotate, byte_class, text_digest
-from wearwatch.llm.bloom import BloomFilter, bloom_filter, perhaps_in
+from wearwatch.llm.bloom import bloom_filter, perhaps_in
 from wearwatch.sources.scratch import compact_checkpoint, staging
 
 _WORD = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
@@ -37,21 +39,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     ids are each judged by their own text. An item id is listed once however often it occurs, and an item with a
     null id hits words without being listed. Other columns are ignored, and an empty benchmark hits nothing.
     """
-    if not 1 <= gram <= window:
-        raise UsageError("gram must be between 1 and window")
     with staging(docs.sparkSession, "decontamination") as stage:
-        items = stage(_item_windows(benchmark, window, gram))
-        lengths = sorted(row.length for row in items.select("length").distinct().collect())
-        known = bloom_filter(items.select(F.explode(F.array("fingerprint", "content"))))
-        scanned = stage(_suspect_windows(docs, known, lengths, gram))
+        items = stage(_item_windows(benchmark, window, gram).distinct())
+        known = stage(items.groupBy(_JOIN_KEY).agg(F.bit_xor(F.xxhash64("item_id")).alias("owners")))
+        scanned = stage(_suspect_windows(docs, known, gram))
 
         suspects = scanned.where(F.size("windows") > 0)
-        matches = suspects.select("digest", F.inline("windows")).join(items, _JOIN_KEY)
+        matches = suspects.select("digest", F.inline("windows")).join(known, _JOIN_KEY)
         gathered = matches.groupBy("digest").agg(
-            F.collect_set(F.struct("start", "length")).alias("windows"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set(F.struct("start", "length")).alias("windows"), F.collect_set("owners").alias("owners")
         )
-        hits = _with_passages(gathered)
+        owning = items.join(known, _JOIN_KEY).select("owners", "item_id").distinct()
+        hits = _with_item_ids(stage(_with_passages(gathered)), owning)
         judged = suspects.drop("windows").join(stage(hits), "digest", "left")
         rows = judged.unionByName(scanned.where(F.size("windows") == 0).drop("windows"), allowMissingColumns=True)
 
@@ -68,12 +67,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
-    """The rows in which ``find_contamination`` hits no word, with all their columns. Few clean rows are shuffled."""
-    leaked = find_contamination(docs, benchmark, window, gram).where("contaminated")
-    suspect = perhaps_in(leaked, "doc_id")
-    digests = compact_checkpoint(leaked.select("digest").distinct())
-    cleared = docs.where(suspect).join(digests, text_digest() == digests["digest"], "left_anti")
-    return docs.where(~suspect).union(cleared)
+    """The rows in which ``find_contamination`` hits no word, with all their columns.
+
+    One confirmed window is enough, so neither passages nor items are gathered. Few clean rows are shuffled.
+    """
+    with staging(docs.sparkSession, "decontamination") as stage:
+        known = stage(_item_windows(benchmark, window, gram).select(_JOIN_KEY).distinct())
+        suspects = _suspect_windows(docs, known, gram).where(F.size("windows") > 0)
+        matches = suspects.select("doc_id", "digest", F.inline("windows")).join(known, _JOIN_KEY, "left_semi")
+        leaked = compact_checkpoint(matches.select("doc_id", "digest").distinct())
+    suspect, keys = perhaps_in(leaked, "doc_id"), leaked.select(F.struct("doc_id", "digest").alias("key"))
+    is_leaked = F.struct("doc_id", text_digest().alias("digest")) == keys["key"]
+    return docs.where(~suspect).union(docs.where(suspect).join(keys, is_leaked, "left_anti"))
 
 
 def winnow(words: Ragged, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +93,9 @@ def winnow(words: Ragged, window: int, gram: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    if not 1 <= gram <= window:
+        raise UsageError("gram must be between 1 and window")
+
     def compute(block: TextBlock) -> dict[str, object]:
         words = block.words(_WORD)
         lengths, found = np.minimum(words.lengths, window), []
@@ -98,19 +106,23 @@ def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
         return {"windows": _by_text(words, np.concatenate(found))}
 
     windows = annotate(benchmark.select("item_id", "text"), _WINDOWS, compute)
-    return windows.select("item_id", F.inline("windows")).drop("start").distinct()
+    return windows.select("item_id", F.inline("windows")).drop("start")
 
 
-def _suspect_windows(docs: DataFrame, known: BloomFilter, lengths: Sequence[int], gram: int) -> DataFrame:
+def _suspect_windows(docs: DataFrame, known: DataFrame, gram: int) -> DataFrame:
+    """Every row with those of its ``windows`` that may be among the known ones."""
+    lengths = sorted(row.length for row in known.select("length").distinct().collect())
+    sieve = bloom_filter(known.select(F.explode(F.array("fingerprint", "content"))))
+
     def compute(block: TextBlock) -> dict[str, object]:
         words, found = block.words(_WORD), [np.zeros(0, _WINDOW)]
         for length in lengths:
             starts, fingerprints = winnow(words, length, gram)
             kept = np.flatnonzero(changes(fingerprints))
-            hit = known.may_hold(fingerprints[kept])
+            hit = sieve.may_hold(fingerprints[kept])
             chosen = ranges(kept[hit], np.diff(kept, append=len(starts))[hit])
             windows = _extend(words, starts[chosen], length, fingerprints[chosen])
-            found.append(windows[known.may_hold(windows["content"])])
+            found.append(windows[sieve.may_hold(windows["content"])])
         return {"n_words": words.lengths, "windows": _by_text(words, np.concatenate(found))}
 
     scanned = annotate(docs.select("doc_id", "text"), f"n_words long, {_WINDOWS}", compute)
@@ -130,6 +142,13 @@ def _by_text(words: Ragged, windows: np.ndarray) -> object:
     return Ragged.from_rows(windows, rows, len(words.lengths)).to_arrow()
 
 
+def _with_item_ids(hits: DataFrame, owning: DataFrame) -> DataFrame:
+    """Replace ``owners`` by the sorted ids of all the items that they stand for."""
+    quoted = hits.select("digest", F.explode("owners").alias("owners")).join(owning, "owners")
+    listed = quoted.groupBy("digest").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return hits.drop("owners").join(listed, "digest")
+
+
 def _with_passages(hits: DataFrame) -> DataFrame:
     """Replace ``windows`` by ``n_hit``, the number of words that they cover, and by those words' unbroken runs."""
     words = F.transform("windows", lambda each: F.sequence(each["start"], each["start"] + each["length"] - 1))
