@@ -4,10 +4,13 @@ import hashlib
 import random
 import re
 import string
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearwatch.llm.blocks import TextBlock
 from wearwatch.sources.scratch import small_frame
 
 _SYLLABLES = "ba ce di fo gu ha ji ko lu me ni po ra se tu vi wo zé".split()
@@ -76,6 +79,17 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def bytes_per_character(compute) -> float:
+    """The most memory that a function takes on a block of one text of about six million characters."""
+    block = TextBlock(pa.array([5 * LONG_TEXT]))
+    tracemalloc.start()
+    try:
+        compute(block)
+        return tracemalloc.get_traced_memory()[1] / (5 * len(LONG_TEXT))
+    finally:
+        tracemalloc.stop()
+
+
 def digest(parts) -> str:
     """The SHA-256 of values joined by commas."""
     return hashlib.sha256(",".join(map(str, parts)).encode()).hexdigest()

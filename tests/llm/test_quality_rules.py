@@ -2,14 +2,15 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, in_order, numbered, prose, words_of
+from tests.llm.corpus import ODD_ROWS, bytes_per_character, in_order, numbered, prose, words_of
 from tests.support import assert_rows
-from wearwatch.llm import queries
+from wearwatch.llm import quality_rules, queries
 from wearwatch.llm.blocks import TextBlock
 from wearwatch.llm.quality_rules import fit_ngram_model, judge_quality
 from wearwatch.llm.text_counts import text_counts
@@ -38,6 +39,20 @@ def test_counts_equal_brute_force(texts):
     assert list(zip(*(counts[name] for name in COUNTS), strict=True)) == list(map(counted, texts))
 
 
+@given(st.lists(st.text("abé \n", max_size=30), min_size=1, max_size=4), st.integers(1, 9))
+def test_counting_ngrams_in_parts_loses_and_doubles_none(texts, size):
+    block = TextBlock(pa.array(texts))
+    buckets, values = quality_rules._features(block)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality_rules, "BLOCK_SIZE", size)
+        parted_buckets, parted_values = quality_rules._features(block)
+    assert parted_buckets.to_arrow() == buckets.to_arrow() and np.array_equal(parted_values, values)
+
+
+def test_the_ngrams_of_a_very_long_text_are_never_held_together():
+    assert bytes_per_character(quality_rules._features) < 20
+
+
 def test_the_query_counts_every_document(spark, sample_dir, sample_texts):
     rows = queries.quality_rules(spark, sample_dir).collect()
     assert_rows((row[:6] for row in rows), [(key, *counted(text)) for key, text in sample_texts.items()])

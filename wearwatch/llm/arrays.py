@@ -1,5 +1,6 @@
 """Many lists of unequal length as one numpy array, and 64-bit hashing of their values."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -47,6 +48,16 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[firsts], np.diff(firsts, append=len(ordered))
 
 
+def tally_parts(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The `tally` of values that come in one part or more, of which one is held at a time."""
+    tallies = map(tally, parts)
+    values, counts = next(tallies)
+    for more_values, more_counts in tallies:
+        values, places = np.unique(np.concatenate([values, more_values]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, more_counts])).astype(np.int64)
+    return values, counts
+
+
 def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """One hash for the ``length`` hashes from each start on. It depends on their order."""
     combined = hashes[starts]

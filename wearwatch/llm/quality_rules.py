@@ -1,13 +1,14 @@
 """Keep or reject documents by fixed rules and by a logistic regression on hashed word and character n-grams."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.llm.arrays import Ragged, tally
-from wearwatch.llm.blocks import TextBlock, annotate, text_blocks
+from wearwatch.llm.arrays import Ragged, tally_parts
+from wearwatch.llm.blocks import BLOCK_SIZE, TextBlock, annotate, text_blocks
 from wearwatch.llm.learning import Example, HashedModel, fit_hashed_model, labelled_sample, sigmoid
 from wearwatch.llm.text_counts import SCHEMA, text_counts
 from wearwatch.sources.scratch import cached
@@ -69,24 +70,34 @@ def judge_quality(docs: DataFrame, model: HashedModel, thresholds: Thresholds =
 
 def _features(block: TextBlock) -> tuple[Ragged, np.ndarray]:
     """Per text, its hash buckets and the root of each one's share of the n-grams: a vector of length one."""
-    words, points = block.words(), block.code_points
     # A key is the text's row above its bucket. A block has few enough rows for that to fit 32 bits.
     first_bucket = np.arange(len(block) + 1, dtype=np.uint32) << BUCKET_BITS
-    keys = []
-    for length in WORD_NGRAMS:
-        grams = words.ngrams(length)
-        keys.append(first_bucket[grams.rows] | (grams.values >> 64 - BUCKET_BITS).astype(np.uint32))
-    owners, hashes = np.repeat(first_bucket[:-1], points.lengths), points.values * _GOLDEN_32
-    for length in range(2, max(CHARACTER_NGRAMS) + 1):
-        hashes = ((hashes[:-1] ^ hashes[:-1] >> 15) + points.values[length - 1 :]) * _GOLDEN_32
-        if length in CHARACTER_NGRAMS:
-            owner = owners[length - 1 :]
-            keys.append((owner | hashes >> 32 - BUCKET_BITS)[owner == owners[: len(owner)]])
-    found, counts = tally(np.concatenate(keys))
+    found, counts = tally_parts(_keys(block, first_bucket[:-1]))
     buckets = Ragged(found & (1 << BUCKET_BITS) - 1, np.searchsorted(found, first_bucket))
     return buckets, np.sqrt(counts / np.repeat(buckets.sums(counts), buckets.lengths), dtype=np.float32)
 
 
+def _keys(block: TextBlock, first_bucket: np.ndarray) -> Iterator[np.ndarray]:
+    """The keys of all n-grams. Those of a text that is longer than a block come in several parts."""
+    grams = map(block.words().ngrams, WORD_NGRAMS)
+    of_words = [first_bucket[each.rows] | (each.values >> 64 - BUCKET_BITS).astype(np.uint32) for each in grams]
+    starts = range(0, max(len(block.code_points.values), 1), BLOCK_SIZE)
+    for start, share in zip(starts, np.array_split(np.concatenate(of_words), len(starts)), strict=True):
+        yield np.concatenate([share, *_character_keys(block.code_points, first_bucket, start)])
+
+
+def _character_keys(points: Ragged, first_bucket: np.ndarray, start: int) -> Iterator[np.ndarray]:
+    """By length, the keys of the character n-grams that begin at the ``BLOCK_SIZE`` places from ``start`` on."""
+    end = start + BLOCK_SIZE + max(CHARACTER_NGRAMS) - 1
+    values, owners = points.values[start:end], np.repeat(first_bucket, np.diff(points.offsets.clip(start, end)))
+    hashes = values * _GOLDEN_32
+    for length in range(2, max(CHARACTER_NGRAMS) + 1):
+        hashes = ((hashes[:-1] ^ hashes[:-1] >> 15) + values[length - 1 :]) * _GOLDEN_32
+        if length in CHARACTER_NGRAMS:
+            owner = owners[length - 1 :][:BLOCK_SIZE]
+            yield (owner | hashes[:BLOCK_SIZE] >> 32 - BUCKET_BITS)[owner == owners[: len(owner)]]
+
+
 def _examples(sample: DataFrame, thresholds: Thresholds, max_bytes: int) -> list[Example]:
     size = F.octet_length("text")
     with cached(sample):
