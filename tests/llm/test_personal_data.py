@@ -9,14 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, digest, frame, in_order, numbered, prose
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bytes_per_character, digest, frame, in_order, numbered, prose
 from tests.support import assert_rows
 from wearwatch.llm import queries
 from wearwatch.llm.blocks import TextBlock
 from wearwatch.llm.personal_data import fit_tagger, scan_personal_data
 from wearwatch.llm.personal_examples import weakly_labelled
 from wearwatch.llm.personal_patterns import KINDS, pattern_spans
-from wearwatch.llm.tagger import STRIDE, Tagger, best_path, loss_and_gradient, untrained
+from wearwatch.llm.tagger import STRIDE, Tagger, best_path, loss_and_gradient, tag, untrained
 
 RESPELT = {
     "maria at example dot org": "[EMAIL]",
@@ -72,16 +72,22 @@ def test_the_gradient_equals_finite_differences():
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_skipping_plain_stretches_leaves_the_viterbi_path_unchanged(seed):
+def test_skipping_plain_stretches_and_decoding_in_loads_leave_the_viterbi_path_unchanged(seed):
     draw = np.random.default_rng(seed)
     scores, transitions = draw.normal(0, 3, (300, 5)), draw.normal(0, 1, (5, 5))
     scores[:, 0] += seed / 2
-    best, paths = transitions[0] + scores[0], [[tag] for tag in range(5)]
+    best, paths = transitions[0] + scores[0], [[new] for new in range(5)]
     for step in scores[1:]:
         options = best[:, None] + transitions
-        best, paths = options.max(axis=0) + step, [[*paths[old], tag] for tag, old in enumerate(options.argmax(axis=0))]
-    found = best_path(scores.reshape(30, 10, 5).transpose(1, 2, 0), np.ones(300, bool), transitions)
-    assert found.tolist() == paths[(best + transitions[:, 0]).argmax()]
+        best, paths = options.max(axis=0) + step, [[*paths[old], new] for new, old in enumerate(options.argmax(axis=0))]
+    for count in (1, 7, 30):
+        loads = np.array_split(scores.reshape(30, 10, 5).transpose(1, 2, 0), count, axis=2)
+        found = best_path(loads, np.ones(300, bool), transitions)
+        assert found.tolist() == paths[(best + transitions[:, 0]).argmax()]
+
+
+def test_the_scores_of_a_very_long_text_are_never_held_together(tagger):
+    assert bytes_per_character(lambda block: tag(tagger, block.code_points)) < 20
 
 
 def test_other_spellings_are_found_at_every_place_in_a_window(spark, tagger):

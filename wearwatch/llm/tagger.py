@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from wearwatch.llm.arrays import Ragged, offsets_of, ranges
+from wearwatch.llm.arrays import Ragged
 
 # A window scores STRIDE characters and overlaps each of its neighbours by OVERLAP more, which serve as context.
 STRIDE = 224
@@ -113,48 +113,65 @@ def tag(tagger: Tagger, texts: Ragged) -> np.ndarray:
     The network reads overlapping windows, and each character takes its scores from the window that has context on
     both its sides. One best path is then found over the whole text, so spans cross the windows' borders freely.
     """
-    offsets = offsets_of(-(-(texts.lengths + OVERLAP) // STRIDE) * STRIDE)
-    places = ranges(offsets[:-1], texts.lengths)
-    stream = np.full(offsets[-1] + 2 * OVERLAP, _PADDING, np.uint8)
-    stream[OVERLAP:][places] = symbols_of(texts.values)
+    padding = OVERLAP + -(texts.lengths + OVERLAP) % STRIDE
+    in_text = np.repeat(np.tile([True, False], len(padding)), np.column_stack([texts.lengths, padding]).ravel())
+    stream = np.full(len(in_text) + 2 * OVERLAP, _PADDING, np.uint8)
+    stream[OVERLAP:-OVERLAP][in_text] = symbols_of(texts.values)
     windows = sliding_window_view(stream, STRIDE + 2 * OVERLAP)[::STRIDE]
-    scores = np.zeros((STRIDE, len(tagger.bias), len(windows)), np.float32)
-    for first in range(0, len(windows), WINDOWS_AT_ONCE):
-        part = slice(first, first + WINDOWS_AT_ONCE)
-        _score_windows(tagger, windows[part].T, scores[:, :, part])
-    scores += tagger.bias[:, None]
-    in_text = np.zeros(offsets[-1], bool)
-    in_text[places] = True
-    return best_path(scores, in_text, tagger.transitions)[places]
+    loads = (windows[first : first + WINDOWS_AT_ONCE] for first in range(0, len(windows), WINDOWS_AT_ONCE))
+    return best_path((_window_scores(tagger, load.T) for load in loads), in_text, tagger.transitions)[in_text]
 
 
-def best_path(scores: np.ndarray, in_text: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The exact Viterbi path through scores by place in a window, tag and window. Between texts the tag is 0.
+def best_path(loads: Iterable[np.ndarray], in_text: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The exact Viterbi path through consecutive loads of scores, each by place in a window, tag and window.
 
-    A run of tags other than 0 is on the best path only if it gains something over all 0, and if no beginning or end
-    of it loses more than a transition can make up for. Running sums of the most that each position can gain show
-    where that is impossible, and the search skips those stretches.
+    Between texts the tag is 0. Where it is 0 whatever follows, the path up to there is final and its scores are
+    let go. So only one load and the unfinished run before it are held, however long a text is.
     """
-    stride, entering = len(scores), transitions.max(axis=0) - transitions[0, 0]
+    tags, held, first, done = np.zeros(len(in_text), np.uint8), [], 0, 0
+    for load in loads:
+        scores, stride = np.concatenate([*held, load], axis=2), len(load)
+        end = first + stride * scores.shape[2]
+        reachable, promising = _possible_runs(scores, transitions)
+        reachable &= in_text[first:end]
+        reachable[: done - first] = False
+        final = end - first if end == len(in_text) else np.flatnonzero(~reachable).max(initial=-1) + 1
+        tags[done : first + final] = _viterbi(scores, (reachable & promising)[:final], transitions)[done - first :]
+        held, first, done = [scores[:, :, final // stride :]], first + final - final % stride, first + final
+    return tags
+
+
+def _possible_runs(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a tag other than 0 is possible: judging by the places up to there, and by those from there on.
+
+    A run of such tags is on the best path only if it gains something over all 0, and if no beginning or end of it
+    loses more than a transition can make up for. Running sums of the most that each place can gain show both.
+    """
+    entering = transitions.max(axis=0) - transitions[0, 0]
     gain = scores[:, 1] + entering[1]
     for other in range(2, len(transitions)):
         np.maximum(gain, scores[:, other] + entering[other], out=gain)
     gained = np.concatenate([[0], np.cumsum((gain - scores[:, 0]).T.astype(np.float64, order="C"))])
     peak, trough = np.maximum.accumulate(gained[:0:-1])[::-1], np.minimum.accumulate(gained[:-1])
-    open_ended = in_text & (peak - trough >= transitions[0, 0] - transitions[1:, 0].max())
-    open_ended &= np.minimum(peak - gained[:-1], gained[1:] - trough) >= -np.ptp(transitions, axis=0).max()
-    starts, ends = np.flatnonzero(np.diff(open_ended, prepend=False, append=False)).reshape(-1, 2).T
+    gains = peak - trough >= transitions[0, 0] - transitions[1:, 0].max()
+    bearable = -np.ptp(transitions, axis=0).max()
+    return gained[1:] - trough >= bearable, gains & (peak - gained[:-1] >= bearable)
+
+
+def _viterbi(scores: np.ndarray, searched: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The best tags if all places but the ``searched`` ones have 0. Their stretches are decoded side by side."""
+    starts, ends = np.flatnonzero(np.diff(searched, prepend=False, append=False)).reshape(-1, 2).T
     order = np.argsort(starts - ends)
     starts, lengths = starts[order], (ends - starts)[order]
 
     best = np.full((len(starts), len(transitions)), -np.inf)
     best[:, 0], pointers = 0, []
     for step, active in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
-        window, place = np.divmod(starts[:active] + step, stride)
+        window, place = np.divmod(starts[:active] + step, len(scores))
         options = best[:active, None, :] + transitions.T
         pointers.append(options.argmax(axis=2).astype(np.uint8))
         best[:active] = options.max(axis=2) + scores[place, :, window]
-    tags, current = np.zeros(len(in_text), np.uint8), (best + transitions[:, 0]).argmax(axis=1)
+    tags, current = np.zeros(len(searched), np.uint8), (best + transitions[:, 0]).argmax(axis=1)
     for step in reversed(range(len(pointers))):
         active = len(pointers[step])
         tags[starts[:active] + step] = current[:active]
@@ -176,8 +193,9 @@ def _step(
     state *= gates[:, 2]
 
 
-def _score_windows(tagger: Tagger, windows: np.ndarray, scores: np.ndarray) -> None:
+def _window_scores(tagger: Tagger, windows: np.ndarray) -> np.ndarray:
     batch, hidden = windows.shape[1], tagger.output.shape[2]
+    scores = np.zeros((STRIDE, len(tagger.bias), batch), np.float32)
     windows = np.ascontiguousarray(windows, np.intp)
     inputs = np.ones((2, tagger.recurrent.shape[2], batch), np.float32)
     gates, cell = np.empty((2, 4, hidden, batch), np.float32), np.zeros((2, hidden, batch), np.float32)
@@ -191,6 +209,8 @@ def _score_windows(tagger: Tagger, windows: np.ndarray, scores: np.ndarray) -> N
             forward, backward = tagger.output @ state
             scores[t - OVERLAP] += forward
             scores[~(t - OVERLAP)] += backward
+    scores += tagger.bias[:, None]
+    return scores
 
 
 def _crf(scores: np.ndarray, tags: np.ndarray, tagger: Tagger) -> tuple[float, np.ndarray, np.ndarray]:
