@@ -15,7 +15,7 @@ from wearwatch.llm import queries
 from wearwatch.llm.blocks import TextBlock
 from wearwatch.llm.personal_data import fit_tagger, scan_personal_data
 from wearwatch.llm.personal_examples import weakly_labelled
-from wearwatch.llm.personal_patterns import KINDS, pattern_spans
+from wearwatch.llm.personal_patterns import KINDS, pattern_spans, plausible
 from wearwatch.llm.tagger import STRIDE, Tagger, best_path, loss_and_gradient, tag, untrained
 
 RESPELT = {
@@ -60,6 +60,12 @@ def test_patterns_take_linear_time_on_long_runs():
     assert list(pattern_spans(TextBlock(pa.array(["@" + "a" * 500_000, "1" * 500_000 + ".1.1.1"])))) == []
 
 
+def test_only_an_address_in_plain_words_needs_a_common_domain():
+    addresses = ["maria at example dot org", "Maria at example.co.UK", "maria [at] example [dot] it", "m @ example.in"]
+    assert all(plausible("email", value) for value in addresses)
+    assert not any(plausible("email", value) for value in ["Look at the dot on", "meet at noon.Then", "maria at org"])
+
+
 def test_the_gradient_equals_finite_differences():
     draw = np.random.default_rng(1)
     weights = Tagger(*(part + draw.normal(0, 0.3, part.shape) for part in untrained(2, hidden=3, embedded=2)))

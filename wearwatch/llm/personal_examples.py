@@ -25,20 +25,21 @@ PASSAGE_LENGTH = 240
 LABELLED_WEIGHT = 4
 VALUES_PER_WORD = 0.12
 
-# Spellings of made-up values: # is a digit, N a number up to 255, W a word, T a top-level domain, and H and K are
-# random keys in hexadecimal and in capitals.
+# Spellings of made-up values: # is a digit, N a number up to 255, W a word, I an initial, U one of the user names,
+# T a top-level domain, and H and K are random keys in hexadecimal and in capitals.
+USER_NAMES = ("W", "W##", "W.W", "W.W##", "W.##", "I.W", "W.I", "W_W")
 SPELLINGS = {
     "email": (
-        "W@W.T",
-        "W.W##@W.W.T",
+        "U@W.T",
+        "U@W.W.T",
         "W at W dot T",
-        "W.W at W dot T",
-        "W [at] W [dot] T",
-        "W.## [at] W# [dot] W [dot] T",
-        "W##(at)W(dot)T",
-        "W.W (at) W.T",
-        "W[at]W.T",
-        "W @ W.T",
+        "U at W dot T",
+        "U [at] W [dot] T",
+        "U [at] W# [dot] W [dot] T",
+        "U(at)W(dot)T",
+        "U (at) W.T",
+        "U[at]W.T",
+        "U @ W.T",
     ),
     "ip": ("N.N.N.N", "N[.]N[.]N[.]N", "N.N.N[.]N", "N dot N dot N dot N"),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####"),
@@ -145,6 +146,8 @@ def _made_up(spelling: str, words: list[str], random: Random) -> str:
         "#": lambda: drawn(string.digits, 1, 1),
         "N": lambda: str(random.randrange(random.choice([10, 100, 256]))),
         "W": lambda: random.choice(words) if words and random.random() < 0.5 else drawn(string.ascii_lowercase, 3, 9),
+        "I": lambda: drawn(string.ascii_lowercase, 1, 1),
+        "U": lambda: _made_up(random.choice(USER_NAMES), words, random),
         "T": lambda: random.choice(_DOMAINS),
         "H": lambda: drawn("0123456789abcdef", 8, 40),
         "K": lambda: drawn(string.ascii_uppercase + string.digits, 8, 24),

@@ -20,6 +20,11 @@ _ANY_SIGN = r"@|[0-9][\x20().-]*[0-9][\x20().-]*[0-9][\x20().-]*[0-9]"
 _NUMBER = re.compile("[0-9]+")
 _ADDRESS = re.compile(r"(?>\w.*?(?:@|\bat\b)).*(?:\.|\bdot\b\W+)[^\W\d]{2,}", re.IGNORECASE)
 
+# Common top-level domains that are no everyday English words. An address in plain words must end in one, since
+# a sentence such as "look at the dot on the map" has the same shape.
+_DOMAINS = "biz com edu gov info mil net org au br ca ch cn de dk es eu fi fr io jp nl pl pt ru se uk".split()
+_UNLIKE_PROSE = re.compile(rf"[@(\[]|\b(?:{'|'.join(_DOMAINS)})\W*+\Z", re.IGNORECASE)
+
 # A digit doubled, with the two digits of the result added, as the Luhn check needs it.
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
@@ -41,7 +46,7 @@ def pattern_spans(block: TextBlock) -> Iterator[tuple[int, str, list[Span]]]:
 def plausible(kind: str, value: str) -> bool:
     """Whether a string can be personal data of this kind, however it is spelt."""
     if kind == "email":
-        return bool(_ADDRESS.match(value))
+        return bool(_ADDRESS.match(value) and _UNLIKE_PROSE.search(value))
     numbers = _NUMBER.findall(value)
     if kind == "ip":
         return len(numbers) == 4 and all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in numbers)
