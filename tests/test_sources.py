@@ -1,6 +1,8 @@
 """Reading from databases, file trees and CSV, and the jobs that extract one source."""
 
+import gc
 import os
+import weakref
 from datetime import date, datetime
 from pathlib import Path
 
@@ -171,6 +173,46 @@ def test_one_flat_folder_is_listed_in_bounded_pages_and_read_in_the_jvm(spark, t
     assert_rows(tree.read(spark).select("path", "content"), texts.items())
 
 
+def test_a_walk_lets_go_of_finished_pages(spark, tmp_path):
+    for number in range(5):
+        (tmp_path / f"{number}.csv").write_text("x")
+    handles = []
+    # Python's own collections come too seldom to count on, and must not decide the outcome.
+    gc.disable()
+    try:
+        for page in WalkedTree(str(tmp_path), page_size=1).pages(spark):
+            assert page.count() == 1
+            handles.append(weakref.ref(page._jdf))
+        assert [handle() is None for handle in handles[:-2]] == [True] * 3
+    finally:
+        gc.enable()
+
+
+def test_a_page_of_small_files_is_packed_by_few_tasks_into_one_file(spark, tmp_path, out):
+    texts = {f"{number}.csv": str(number) for number in range(600)}
+    (tmp_path / "tree").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "tree" / name).write_text(text)
+    untuned = {
+        "spark.sql.files.openCostInBytes": "4m",
+        "spark.sql.files.maxPartitionBytes": "4m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    }
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "packing")
+    try:
+        with settings(spark, untuned):
+            WalkedTree(f"{tmp_path}/tree").pack(spark, out)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("packing") for stage in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert max(tasks) <= 2 * context.defaultParallelism
+    packed = spark.read.parquet(out)
+    assert len(packed.inputFiles()) == 1
+    assert_rows(packed.select("path", "content"), texts.items())
+
+
 @pytest.mark.parametrize("tree", [FileTree, WalkedTree])
 def test_filters_on_path_and_time_spare_a_tree_from_opening_other_files(spark, tmp_path, tree):
     for name in ("old.csv", "other.txt", "wanted.csv"):

@@ -3,6 +3,7 @@
 Paths are relative to the root. The executors open the files, through Spark's binary file source.
 """
 
+import gc
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -19,6 +20,9 @@ from wearwatch.sources.scratch import scratch_location, small_frame
 _UNREAD_NAME = re.compile(r"(?:^|/)(?:[._]|[^/]*:)[^/]*\Z|\._COPYING_\Z")
 _MAX_HELD_BYTES = 64 << 20
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_CACHE_BYTES = "spark.sql.hive.filesourcePartitionFileCacheSize"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_FILE_PER_CORE = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
 
 
 @dataclass(frozen=True)
@@ -47,13 +51,14 @@ class WalkedTree:
     """A tree of any size and shape, even one flat folder, that is handed to Spark ``page_size`` names at a time.
 
     Every file counts. The few that Spark would pass over are added to their page as the listing meets them.
+    Spark needs some kilobytes for each name, so ``page_size`` sets the memory that a walk takes.
     """
 
     root: str
-    page_size: int = 100_000
+    page_size: int = 20_000
 
     def pages(self, spark: SparkSession) -> Iterator[DataFrame]:
-        """The files that are there now, in one page or more. Only the current page's names are held."""
+        """The files that are there now, in one page or more. A page that the caller drops is freed."""
         if not filesystem.exists(spark, self.root):
             raise UsageError(f"there is no folder at {self.root}")
         root = filesystem.qualified(spark, self.root).rstrip("/")
@@ -62,6 +67,8 @@ class WalkedTree:
             if len(paths) + len(others) == self.page_size or held > _MAX_HELD_BYTES:
                 yield _page(spark, root, paths, others)
                 paths, others, held = [], [], 0
+                # Handles on JVM objects lie in reference cycles, which keep the listings of finished pages alive.
+                gc.collect()
             if file.length and not _UNREAD_NAME.search(file.path):
                 paths.append(f"{root}/{file.path}")
             else:
@@ -105,9 +112,16 @@ def _page(spark: SparkSession, root: str, paths: list[str], others: list[dict])
     if not paths:
         return rows
     # By default Spark would start a task for each of up to ten thousand paths, as if they were folders.
-    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+    # It would also keep the listing in a cache that outlives the page.
+    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism), setting(spark, _LISTING_CACHE_BYTES, 0):
         return _load(spark.read.option("__globPaths__", False), root, paths).union(rows)
 
 
 def _append(page: DataFrame, folder: str) -> None:
-    page.hint("rebalance").write.mode("append").parquet(folder)
+    """Add a page to the table, with as few tasks and files as suit its bytes.
+
+    By default Spark would count each file as 4 MB and start thousands of tasks, and it keeps a record of every one.
+    """
+    spark = page.sparkSession
+    with setting(spark, _OPEN_COST, "4k"), setting(spark, _FILE_PER_CORE, "false"):
+        page.hint("rebalance").write.mode("append").parquet(folder)
