@@ -7,12 +7,12 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stop, assert_rows, settings
+from tests.support import Stop, assert_rows, final_plan, settings
 from wearwatch.errors import UsageError
 from wearwatch.sources import scratch
 from wearwatch.sources.commits import CommitLog
 from wearwatch.sources.outputs import current_folder, plain, read_table, replacing, write_table
-from wearwatch.sources.store import Store, StoredTable
+from wearwatch.sources.store import Lookup, Store, StoredTable
 
 COUNTS = StoredTable("counts", "day date, n int")
 BY_DAY = StoredTable("by_day", COUNTS.schema, keys=["day"])
@@ -158,3 +158,19 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("size, broadcast", [(100, True), (60_000, False)])
+def test_only_a_small_batch_is_looked_up_by_broadcast(spark, out, size, broadcast):
+    def numbers(start: int, end: int):
+        return spark.range(start, end).selectExpr(f"date'{JANUARY}' AS day", "int(id) AS n")
+
+    store, keyed = Store(spark, out), StoredTable("keyed", COUNTS.schema, keys=COUNTS.columns)
+    store.append(COUNTS, numbers(0, size))
+    store.upsert(keyed, numbers(0, size))
+    store.upsert(keyed, numbers(size // 2, size))
+    batch = numbers(10, size + 10)
+    found, unseen = Lookup(store, batch, keyed.keys).read(keyed), store.unseen(COUNTS, batch, COUNTS.columns)
+    assert ["Broadcast" in final_plan(rows) for rows in (found, unseen)] == [broadcast, broadcast]
+    assert_rows(found, numbers(10, size))
+    assert_rows(unseen, numbers(size, size + 10))

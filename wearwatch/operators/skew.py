@@ -30,18 +30,21 @@ def splittable_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str
 class KeySieve:
     """Picks the rows that have one of the ``wanted`` keys, null matching null.
 
-    Up to `MAX_BROADCAST_KEYS` keys are broadcast and filter the scan. Give their `size` if it is known.
+    The keys are ``few`` if they are within `MAX_BROADCAST_KEYS` and the caller's own ``limit``. Then they are
+    broadcast and filter the scan. Give their `size` if it is known.
     """
 
-    def __init__(self, wanted: DataFrame, size: int | None = None) -> None:
+    def __init__(self, wanted: DataFrame, size: int | None = None, limit: int = MAX_BROADCAST_KEYS) -> None:
+        limit = min(limit, MAX_BROADCAST_KEYS)
         keys = wanted.toDF(*(f"_wanted_{name}" for name in wanted.columns))
         if size is None:
             (size,) = keys.agg(self.size(keys.columns)).first()
-        if size > MAX_BROADCAST_KEYS:
+        if size > limit:
             keys = keys.distinct()
             (size,) = keys.agg(self.size(keys.columns)).first()
-        self._few = size <= MAX_BROADCAST_KEYS
-        self._keys = F.broadcast(keys) if self._few else keys
+        self.few = size <= limit
+        # Spark goes by the size of the compressed files, and would broadcast millions of keys by itself.
+        self._keys = F.broadcast(keys) if self.few else keys.hint("merge")
         self._hashes = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted")))
         self._same_hash = F.xxhash64(*wanted.columns) == F.col("_wanted")
         self._match = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns]
@@ -58,7 +61,7 @@ class KeySieve:
 
     def passed(self, rows: DataFrame) -> DataFrame:
         """At least the rows with a wanted key, without a shuffle. For thinning rows before an exact join."""
-        return rows.join(self._hashes, self._same_hash, "semi") if self._few else rows
+        return rows.join(self._hashes, self._same_hash, "semi") if self.few else rows
 
 
 def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -28,6 +28,9 @@ PERIODS = ("day", "week", "month")
 # is written again only when the number of changes has grown by this factor.
 _PACK_SIZE = 16
 
+# Every batch makes several lookups, and each one that broadcasts its keys first gathers them in one process.
+_SMALL_BATCH_KEYS = 50_000
+
 # In a table with keys: the number of the change that wrote a row, and whether the row only cancels earlier ones.
 _CHANGE, _CANCELS = "_change", "_cancels"
 
@@ -223,7 +226,8 @@ class Lookup:
     """The stored rows that share their ``keys`` with one of ``rows``. Equal keys must imply an equal date.
 
     Only the periods and the span of time that the rows cover are read, and against a small batch the other
-    stored rows are dropped in the scan instead of being shuffled.
+    stored rows are dropped in the scan instead of being shuffled. Of a large batch, neither the keys nor the
+    stored rows that they pick are broadcast, here or in the join that follows.
     """
 
     def __init__(self, store: Store, rows: DataFrame, keys: Sequence[str], dated_by: str = "day") -> None:
@@ -254,14 +258,19 @@ class Lookup:
 
     @cached_property
     def _sieve(self) -> KeySieve:
-        return KeySieve(self._rows.select(*self._keys), self._extent.size)
+        return KeySieve(self._rows.select(*self._keys), self._extent.size, _SMALL_BATCH_KEYS)
 
     def _read(self, table: StoredTable, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if not self.store.holds(table):
             return self.store.read(table)
         stamp, kind = F.col(table.dated_by), table.struct[table.dated_by].dataType
         in_span = (stamp >= F.lit(self._extent.start).cast(kind)) & (stamp < F.lit(self._extent.end).cast(kind))
-        return self.store.read(table, self._extent.periods, lambda rows: pick(rows.where(in_span | stamp.isNull())))
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            picked = pick(rows.where(in_span | stamp.isNull()))
+            return picked if self._sieve.few else picked.hint("merge")
+
+        return self.store.read(table, self._extent.periods, narrow)
 
 
 def _packable(folders: Mapping[str, int]) -> list[str]:
